@@ -77,8 +77,12 @@ class ReaderSchema:
 
     @classmethod
     def from_avro(cls, schema_json: str) -> ReaderSchema:
+        """An Avro record's fields and defaults. Numbers widen, but strings and enums are kept apart."""
         record = parse_schema(schema_json)
-        return cls(spark_type(record), defaults=record)
+        columns = spark_type(record)
+        texts = [column.name for column in columns if column.dataType == STRING]
+        kinds = {name: {option.kind for option in record.fields[name].options} & {"string", "enum"} for name in texts}
+        return cls(columns, kinds, record)
 
 
 def decode(payload: Column, schemas: Mapping[int, str] | Column, reader: ReaderSchema, filled: bool = False) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.columns import floor_to, is_delete
 from rowtide.functions.wire import ReaderSchema
-from rowtide.model import LSN, MINUTE_MS, OP, SourceTable
+from rowtide.model import LSN, MINUTE_MS, OP, SOURCE_TS, SourceTable
 from rowtide.operators import changelog as changelogs
 from rowtide.operators.codec import decode_lenient
 from rowtide.operators.reconcile import missing_changes, newer_than_stored
@@ -19,7 +20,7 @@ from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sinks.window_files import WINDOW, WindowFiles
-from rowtide.sources.json_envelopes import image_columns, parse_changes
+from rowtide.sources.json_envelopes import discover_columns, parse_changes
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.storage import materialize
 
@@ -69,20 +70,16 @@ def merge_changes(changes: DataFrame, replica: VersionedTable, table: SourceTabl
     return applied.drop("replaced")
 
 
-def write_replicas(lines: DataFrame, tables: Sequence[SourceTable], root: str) -> dict[str, VersionedTable]:
-    """Write the current rows of each table in a JSON change feed to ``<root>/<topic>``.
-
-    The rows of undeclared tables go to ``<root>/undeclared``, with their topic and their image as a variant.
-    """
-    (key,) = {table.key for table in tables}
+def write_replicas(lines: DataFrame, root: str, key: str = "id") -> dict[str, VersionedTable]:
+    """Write the current rows of every table in a JSON change feed, with its columns, to ``<root>/table-<topic>``."""
     changes = parse_changes(lines, key).select("topic", key, "lsn", "line_no", "op", "source_ts_ms", "image")
-    living = materialize(deciding_changes(changes, key).where(~is_delete("op")).drop("line_no", "op"))
+    alive = deciding_changes(changes, key).where(~is_delete("op"))
+    living = materialize(alive.selectExpr("image", f"lsn AS {LSN}", f"source_ts_ms AS {SOURCE_TS}", "topic"), "topic")
     replicas = {}
-    for table in tables:
-        rows = living.where(F.col("topic") == table.topic).select(*image_columns(table.row), "lsn", "source_ts_ms")
-        replicas[table.topic] = VersionedTable.holding(rows, f"{root}/{table.topic}", [key])
-    others = living.where(~F.col("topic").isin(list(replicas)))
-    return {**replicas, "undeclared": VersionedTable.holding(others, f"{root}/undeclared", ["topic", key])}
+    for topic, columns in discover_columns(living).items():
+        rows = living.where(F.col("topic") == topic).select(*columns, LSN, SOURCE_TS)
+        replicas[topic] = VersionedTable.holding(rows, f"{root}/table-{quote(topic, safe='')}", [key])
+    return replicas
 
 
 def compact_window_files(

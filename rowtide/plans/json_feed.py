@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_delete
+from rowtide.functions.json_values import typed
 from rowtide.jobs.maintenance import write_replicas
-from rowtide.model import BIGINT, METADATA_SCHEMA, STRING, SourceTable, struct_of
+from rowtide.model import BIGINT, LSN, METADATA_SCHEMA, SOURCE_TS, STRING, SourceTable, struct_of
 from rowtide.operators import relations
 from rowtide.operators.change_audits import without_resends
 from rowtide.plans.dataset import DEPOT_CUSTOMERS, DEPOT_ORDERS, DEPOT_TABLES, Dataset, Run
 from rowtide.sources.json_envelopes import CHANGE, field_census, image_columns, parse_changes
-from rowtide.storage import materialize
+from rowtide.storage import materialize, no_rows
 from rowtide.streaming.json_ingest import ingest_lines, ingest_tables
 from rowtide.streaming.replicas import keep_joined_view
 
@@ -59,11 +60,14 @@ def envelope_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_table_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current rows of every table in the feed, and return them together."""
-    replicas = write_replicas(Dataset(spark, data_dir).read("envelope_lines"), DEPOT_TABLES, Run(spark, "state").folder)
-    columns = ["topic", "id", "lsn", "source_ts_ms"]
-    others = replicas.pop("undeclared").read().select(*columns, *image_columns(OVERVIEW))
-    declared = [replica.read().withColumn("topic", F.lit(topic)) for topic, replica in replicas.items()]
-    return _stacked([*declared, others]).select(*columns, *OVERVIEW.names)
+    shown = [no_rows(spark, struct_of(struct_of(topic=STRING, id=BIGINT, lsn=BIGINT, source_ts_ms=BIGINT), OVERVIEW))]
+    lines = Dataset(spark, data_dir).read("envelope_lines")
+    for topic, replica in write_replicas(lines, Run(spark, "replicas").folder).items():
+        own = [field for field in OVERVIEW if field.name in replica.schema.names]
+        values = [typed(F.col(field.name).cast("variant"), field.dataType).alias(field.name) for field in own]
+        place = [F.lit(topic).alias("topic"), "id", F.col(LSN).alias("lsn"), F.col(SOURCE_TS).alias("source_ts_ms")]
+        shown.append(replica.read().select(*place, *values))
+    return _stacked(shown)
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

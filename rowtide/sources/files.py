@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from rowtide.storage import SharedPath, no_rows
 
 # A backlog is worked off in batches of about this size, so that a failure repeats one batch and not all of it.
-DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
+BATCH_BYTES_SETTING = "spark.rowtide.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,5 +30,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         # The file source insists on an existing folder unless it is given a pattern.
         parent, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
-    limit = {} if "maxFilesPerTrigger" in options else DEFAULT_BATCH_LIMIT
-    return spark.readStream.schema(schema).options(**{**limit, **options}).parquet(path).to(schema)
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    return spark.readStream.schema(schema).options(**options).parquet(path).to(schema)

@@ -14,6 +14,9 @@ from rowtide.model import BIGINT, OPS, STRING
 
 CHANGE, TOMBSTONE, BAD = "change", "tombstone", "bad"
 
+# A feed with more columns than this over all its tables uses field names as data.
+MAX_DISCOVERED_COLUMNS = 100_000
+
 # The envelope's own fields: column, then JSON path and type.
 ENVELOPE_FIELDS = {
     "lsn": (("source", "lsn"), BIGINT),
@@ -65,10 +68,35 @@ def image_columns(row: StructType, integers_as_text: Collection[str] = ()) -> li
     ]
 
 
+def _image_fields() -> Column:
+    return F.col("image").cast("map<string, variant>")
+
+
 def field_census(changes: DataFrame) -> DataFrame:
     """Which top-level fields the images of each topic have had, with which JSON type, and over which positions."""
-    fields = F.explode(F.col("image").cast("map<string, variant>")).alias("field_name", "value")
-    typed_fields = changes.select("topic", "lsn", fields).withColumn("json_type", json_type(F.col("value")))
-    return typed_fields.groupBy("topic", "field_name", "json_type").agg(
+    fields = changes.select("topic", "lsn", F.explode(_image_fields()).alias("field_name", "value"))
+    return fields.groupBy("topic", "field_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("lines"), F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn")
     )
+
+
+def discover_columns(changes: DataFrame) -> dict[str, list[Column]]:
+    """For each topic, columns that hold all fields of its images without loss.
+
+    A field that only ever held text, integers or booleans gets that type, and any other stays a variant. Of
+    names that differ only in case, which Spark cannot tell apart, all but one get underscores appended.
+    """
+    fields = changes.select("topic", F.explode(_image_fields()).alias("name", "value"))
+    kind = F.nullif(F.schema_of_variant("value"), F.lit("VOID"))
+    plain = {name: F.coalesce(F.bool_and(kind == name), F.lit(False)) for name in ("STRING", "BIGINT", "BOOLEAN")}
+    common = F.coalesce(*(F.when(always, name) for name, always in plain.items()), F.lit("VARIANT"))
+    found = fields.groupBy("topic", "name").agg(common).take(MAX_DISCOVERED_COLUMNS + 1)
+    if len(found) > MAX_DISCOVERED_COLUMNS:
+        raise ValueError(f"the feed has more than {MAX_DISCOVERED_COLUMNS} columns; declare its tables instead")
+    tables: dict[str, dict[str, Column]] = {}
+    for topic, name, data_type in sorted(found, key=lambda row: (not row.name.islower(), row.name)):
+        columns, label = tables.setdefault(topic, {}), name or "_"
+        while label.lower() in columns:
+            label += "_"
+        columns[label.lower()] = _image_fields()[name].cast(data_type).alias(label)
+    return {topic: list(columns.values()) for topic, columns in tables.items()}

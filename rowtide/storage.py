@@ -104,14 +104,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/rowtide/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result outlives any executor.
 
     Parquet, unlike ``checkpoint()``, lets later steps prune columns, count cheaply and know the size.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
