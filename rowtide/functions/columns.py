@@ -71,5 +71,5 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into every later filter that uses it. It does not do so with the
     output of a generator, so the columns go through one that yields exactly one row.
     """
-    fields = [value.alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.withColumn("_computed", computed).selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")

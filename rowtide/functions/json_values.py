@@ -6,13 +6,15 @@ exactly the faults that a change feed has to surface.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def parse_sealed(text: Column) -> Column:
-    """Parse ``[<text>, <hash of text>]``; ``unseal`` takes the document out again.
+    """Parse ``[<text>, <hash of text>]``, so that the document is element 0.
 
     Spark's parser stops after the first value and ignores the rest of a line. It reaches the hash, as the
     second element, only if the text is exactly one JSON value.
@@ -20,15 +22,15 @@ def parse_sealed(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def unseal(sealed: Column, text: Column) -> Column:
-    """The document inside ``parse_sealed(text)``, or null if ``text`` is not one strict JSON value."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+def is_intact(sealed: Column, text: Column) -> Column:
+    """True if ``sealed``, the result of ``parse_sealed(text)``, came from one strict JSON value."""
+    return F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
 
 
-def member(document: Column, *names: str) -> Column:
-    """The value under a path of exact field names; null where it is absent."""
-    return F.try_variant_get(document, "$" + "".join(f'["{name}"]' for name in names), "variant")
+def members(value: Column, names: Sequence[str], path: str = "$") -> Column:
+    """The fields of exactly these names of the object at ``path``, as a struct of variants, in one look-up."""
+    shape = ", ".join(f"`{name}`: variant" for name in names)
+    return F.try_variant_get(value, path, f"struct<{shape}>")
 
 
 def json_type(value: Column) -> Column:
@@ -41,8 +43,9 @@ def json_type(value: Column) -> Column:
 def typed(value: Column, kind: T.DataType, integers_as_text: bool = False) -> Column:
     """``value`` as ``kind`` if it has the matching JSON type, otherwise null."""
     if isinstance(kind, T.StructType):
-        fields = [typed(member(value, field.name), field.dataType).alias(field.name) for field in kind]
-        return F.when(json_type(value) == "object", F.struct(*fields))
+        found = members(value, kind.names)
+        fields = [typed(found[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(found.isNotNull(), F.struct(*fields))
     if isinstance(kind, T.ArrayType):
         return F.transform(value.try_cast("array<variant>"), lambda item: typed(item, kind.elementType))
     if isinstance(kind, T.FractionalType):

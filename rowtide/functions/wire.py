@@ -30,6 +30,9 @@ for _module in (avro_schema, avro_read, avro_write, sys.modules[__name__]):
 
 HEADER_BYTES = 5
 
+# Schema texts by id, or a column with each row's own.
+WriterSchemas = Mapping[int, str] | Column
+
 # Why bytes do not decode; the first that applies is reported.
 ERRORS = ("too_short", "bad_marker", "unknown_schema", "bad_body")
 
@@ -85,12 +88,11 @@ class ReaderSchema:
         return cls(columns, kinds, record)
 
 
-def decode(payload: Column, schemas: Mapping[int, str] | Column, reader: ReaderSchema, filled: bool = False) -> Column:
+def decode(payload: Column, schemas: WriterSchemas, reader: ReaderSchema, filled: bool = False) -> Column:
     """Decode into a struct of ``schema_id``, ``error``, the ``FINDINGS`` and ``record``.
 
-    ``schemas`` maps ids to schema text, or is a column with each message's own. Null bytes give neither an
-    error nor a record. A reader without columns only validates. With ``filled``, a further array of that
-    name tells, in the writer's field order, which fields are not null.
+    Null bytes give neither an error nor a record. A reader without columns only validates. With ``filled``, a
+    further array of that name tells, in the writer's field order, which fields are not null.
     """
     result = struct_of(schema_id=BIGINT, error=STRING)
     if reader.columns.fields:
@@ -101,7 +103,7 @@ def decode(payload: Column, schemas: Mapping[int, str] | Column, reader: ReaderS
     return _apply(kernel, result, schemas, payload)
 
 
-def encode(record: Column, writer_id: Column, schemas: Mapping[int, str] | Column) -> Column:
+def encode(record: Column, writer_id: Column, schemas: WriterSchemas) -> Column:
     """Encode a struct into a struct of ``payload`` and ``misfit``, the first field that does not fit.
 
     Both are null for a null record and for a null or unknown ``writer_id``.
@@ -131,7 +133,7 @@ def differences(schema_json: Column, reader: ReaderSchema) -> Column:
     return F.arrow_udf(compare_all, result)(schema_json)
 
 
-def _apply(kernel, result: T.StructType, schemas: Mapping[int, str] | Column, *inputs: Column) -> Column:
+def _apply(kernel, result: T.StructType, schemas: WriterSchemas, *inputs: Column) -> Column:
     if isinstance(schemas, Column):
 
         def with_own_schema(texts: pa.Array, *arrays: pa.Array) -> pa.Array:

@@ -14,13 +14,14 @@ from rowtide.functions.wire import ReaderSchema
 from rowtide.model import LSN, MINUTE_MS, OP, SOURCE_TS, SourceTable
 from rowtide.operators import changelog as changelogs
 from rowtide.operators.codec import decode_lenient
+from rowtide.operators.discovery import discover_columns
 from rowtide.operators.reconcile import missing_changes, newer_than_stored
 from rowtide.operators.relations import deciding_changes
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sinks.window_files import WINDOW, WindowFiles
-from rowtide.sources.json_envelopes import discover_columns, parse_changes
+from rowtide.sources.json_envelopes import parse_changes
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.storage import materialize
 
@@ -50,9 +51,9 @@ def backfill(messages: DataFrame, registry: SchemaRegistry, changelog: AppendTab
     # The replay covers a short stretch of the log, so Parquet statistics skip most of the changelog.
     low, high = replayed.agg(F.min(LSN), F.max(LSN)).first()
     nearby = changelog.read().where(F.col(LSN).between(F.lit(low), F.lit(high)))
-    missing = materialize(missing_changes(replayed, nearby, table))
-    changelog.append(missing)
-    return missing
+    load = Load()
+    changelog.append(missing_changes(replayed, nearby, table), load)
+    return changelog.read_load(load)
 
 
 def store_replica(changelog: DataFrame, table: SourceTable, path: str) -> VersionedTable:

@@ -39,7 +39,7 @@ def column_changes(changes: DataFrame, columns: Sequence[str], key: str = "id")
 def before_image_breaks(changes: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
     """Updates whose old row is not what the change before them left, so that one in between is lost."""
     order = KeyOrder.fit(changes, [key, "topic"], ["lsn"])
-    linked = order.scan(without_resends(changes, key), last=previous(F.struct("lsn", "op", "after")))
+    linked = order.scan(order.greatest_per_place(changes, ["record_no"]), last=previous(F.struct("lsn", "op", "after")))
     checked = linked.where((F.col("op") == UPDATE) & F.isnotnull("before") & (F.col("last.op") != DELETE))
     differing = differing_names("before", "last.after", columns).alias("differing")
     breaks = checked.select("topic", key, "lsn", F.col("last.lsn").alias("previous_lsn"), differing)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_delete
 from rowtide.model import LSN, OP, OPS, SOURCE_TS, SourceTable
-from rowtide.operators.skew import greatest_per_key, lookup_join
+from rowtide.operators.skew import KeyOrder, greatest_per_key, lookup_join
 
 
 def has_place(table: SourceTable) -> Column:
@@ -20,8 +20,15 @@ def has_place(table: SourceTable) -> Column:
     return F.isnotnull(table.key) & F.isnotnull(LSN)
 
 
+def changes_in_order(changelog: DataFrame, table: SourceTable) -> tuple[DataFrame, KeyOrder]:
+    """Each change once, with the columns of ``table``, and the order in which to scan each key's changes."""
+    order = KeyOrder.fit(changelog, [table.key], [LSN])
+    placed = changelog.where(has_place(table)).select(table.changelog_schema.names)
+    return order.greatest_per_place(placed, table.copy_order), order
+
+
 def distinct_changes(changelog: DataFrame, table: SourceTable) -> DataFrame:
-    return greatest_per_key(changelog.where(has_place(table)), [table.key, LSN], table.copy_order)
+    return changes_in_order(changelog, table)[0].select(table.changelog_schema.names)
 
 
 def latest_changes(changelog: DataFrame, table: SourceTable) -> DataFrame:
@@ -35,7 +42,9 @@ def current_state(changelog: DataFrame, table: SourceTable) -> DataFrame:
 
 def state_as_of(changelog: DataFrame, table: SourceTable, moment_ms: int) -> DataFrame:
     """The living rows after all changes with a source time at or before ``moment_ms``."""
-    return current_state(distinct_changes(changelog, table).where(F.col(SOURCE_TS) <= moment_ms), table)
+    changes = distinct_changes(changelog, table).where(F.col(SOURCE_TS) <= moment_ms)
+    newest = changes.groupBy(table.key).agg(F.max_by(F.struct("*"), LSN).alias("change"))
+    return newest.select("change.*").where(~is_delete())
 
 
 def soft_delete_state(changelog: DataFrame, table: SourceTable) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import wire
-from rowtide.functions.columns import with_computed_once
 from rowtide.functions.wire import ReaderSchema
 from rowtide.model import MESSAGE_ID
 from rowtide.operators.envelopes import image
-from rowtide.sources.registry import JOINED_SCHEMA, SchemaRegistry
+from rowtide.sources.registry import Coding, SchemaRegistry
 
 
 def decode(
@@ -27,15 +26,21 @@ def decode(
     filled: bool = False,
 ) -> DataFrame:
     """Add the struct of ``wire.decode``, reading each value of ``source`` with its own writer schema."""
-    payload = F.col(source)
-    rows, schemas = registry.schemas_for(rows, wire.schema_id(payload))
-    return with_computed_once(rows, **{into: wire.decode(payload, schemas, reader, filled)}).drop(JOINED_SCHEMA)
+    return registry.with_coded(rows, **{into: _decoding(source, reader, filled)})
 
 
 def encode(rows: DataFrame, registry: SchemaRegistry, record: Column, schema_id: Column, into: str) -> DataFrame:
     """Add the struct of ``wire.encode``, writing ``record`` with the schema that each row names."""
-    rows, schemas = registry.schemas_for(rows, schema_id)
-    return with_computed_once(rows, **{into: wire.encode(record, schema_id, schemas)}).drop(JOINED_SCHEMA)
+    return registry.with_coded(rows, **{into: _encoding(record, schema_id)})
+
+
+def _decoding(source: str, reader: ReaderSchema, filled: bool = False) -> Coding:
+    payload = F.col(source)
+    return wire.schema_id(payload), lambda schemas: wire.decode(payload, schemas, reader, filled)
+
+
+def _encoding(record: Column, schema_id: Column) -> Coding:
+    return schema_id, lambda schemas: wire.encode(record, schema_id, schemas)
 
 
 def outcome(source: str = "msg_value") -> Column:
@@ -86,11 +91,12 @@ def decode_key_value(
     messages: DataFrame, registry: SchemaRegistry, key_reader: ReaderSchema, value_reader: ReaderSchema
 ) -> DataFrame:
     """Add the records ``key`` and ``value``, each with a status of "null", "ok" or "error"."""
-    for side, reader in (("key", key_reader), ("value", value_reader)):
+    sides = {"key": _decoding("msg_key", key_reader), "value": _decoding("msg_value", value_reader)}
+    rows = registry.with_coded(messages, **sides)
+    for side in sides:
         status = F.when(F.isnull(f"msg_{side}"), "null").when(F.isnull(f"{side}.error"), "ok").otherwise("error")
-        decoded = decode(messages, registry, reader, f"msg_{side}", side)
-        messages = decoded.withColumns({f"{side}_status": status, side: F.col(f"{side}.record")})
-    return messages
+        rows = rows.withColumns({f"{side}_status": status, side: F.col(f"{side}.record")})
+    return rows
 
 
 def decode_subject(messages: DataFrame, registry: SchemaRegistry, subject: str, reader: ReaderSchema) -> DataFrame:
@@ -126,9 +132,13 @@ def encode_records(flattened: DataFrame, registry: SchemaRegistry, partitions: i
     its partition, and the record's number is its offset, so each key keeps its order without a shuffle.
     """
     rows = flattened
-    for side, record in (("key", "record_key"), ("value", "row")):
+    for side in ("key", "value"):
         rows = registry.with_latest_id(rows, F.concat("topic", F.lit(f"-{side}")), f"_{side}_schema")
-        rows = encode(rows, registry, F.col(record), F.col(f"_{side}_schema"), f"_{side}")
+    rows = registry.with_coded(
+        rows,
+        _key=_encoding(F.col("record_key"), F.col("_key_schema")),
+        _value=_encoding(F.col("row"), F.col("_value_schema")),
+    )
     has_key = F.isnotnull("record_key")
     reason = (
         F.when(image().isNull(), "no_image")

@@ -56,7 +56,7 @@ def fit(histories: DataFrame) -> PipelineModel:
     """A logistic regression of ``deleted_later`` on the features."""
     examples = histories.select(*FEATURES, F.col("deleted_later").cast("double").alias("label"))
     # One featureless example of each class keeps the fit defined when the past has no deletes, or no rows.
-    priors = histories.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in FEATURES), F.col("id").cast("double"))
+    priors = histories.sparkSession.range(0, 2, 1, 1).selectExpr(*("0D" for _ in FEATURES), "double(id)")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),

@@ -19,14 +19,14 @@ from rowtide.storage import materialize
 # The kernel travels inside the tasks, so that executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What one task contracts in memory: about 200 MB of NumPy arrays.
+# What one task merges in memory: about 200 MB of NumPy arrays.
 EDGES_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of ``edges``, two BIGINT columns. A component is its least node.
 
-    In each pass every task contracts the edges it holds. A node that several tasks saw links their results,
+    In each pass every task merges the nodes of its edges. A node that several tasks saw links their results,
     and those links are the much smaller graph of the next pass.
     """
     spark = edges.sparkSession
@@ -40,14 +40,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Ranges keep the edges of an ordinary node together, and spread those of a hub over many tasks.
         ends = [F.xxhash64(F.lit(level), end) for end in ("a", "b")]
         tasks = max(spark.sparkContext.defaultParallelism, -(-size // EDGES_PER_TASK))
-        local = _contract(edges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends)))
+        local = _merge_locally(edges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends)))
         # A node has at most one root per task.
         roots = materialize(local.groupBy("node").agg(F.collect_set("component").alias("roots")))
         levels.append(roots.select("node", F.array_min("roots").alias("component")))
         links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
         edges = links.where("a <> b").distinct()
 
-    labels = _contract(edges.repartition(1))
+    # What is left has been counted, and is no more than one task's share.
+    labels = _merge_locally(edges.repartition(1))
     for finer in reversed(levels):
         coarser = labels.toDF("component", "merged_into")
         joined = lookup_join(finer, materialize(coarser), ["component"])
@@ -55,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _merge_locally(edges: DataFrame) -> DataFrame:
     return edges.mapInArrow(_least_connected_nodes, "node BIGINT, component BIGINT")
 
 

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_delete
 from rowtide.model import DELETE, INSERT, LSN, OP, OPS, SOURCE_TS, UPDATE, SourceTable
-from rowtide.operators.changelog import distinct_changes
-from rowtide.operators.skew import KeyOrder, following, previous, sum_before
+from rowtide.operators.changelog import changes_in_order
+from rowtide.operators.skew import following, previous, sum_before
 
 
-def _log_order(changelog: DataFrame, table: SourceTable) -> KeyOrder:
-    return KeyOrder.fit(changelog, [table.key], [LSN])
-
-
-def _with_after(changelog: DataFrame, table: SourceTable) -> DataFrame:
-    """Distinct changes with ``after``, the values that they leave behind; null for a delete."""
-    after = F.when(~is_delete(), F.struct(*table.values)).alias("after")
-    return distinct_changes(changelog, table).select(table.key, LSN, OP, SOURCE_TS, after)
+def _with_after(changes: DataFrame, table: SourceTable) -> DataFrame:
+    """Add ``after``, the values that a change leaves behind; null for a delete."""
+    return changes.withColumn("after", F.when(~is_delete(), F.struct(*table.values)))
 
 
 def row_versions(changelog: DataFrame, table: SourceTable) -> DataFrame:
@@ -26,8 +21,8 @@ def row_versions(changelog: DataFrame, table: SourceTable) -> DataFrame:
 
     A change that alters nothing, such as a repeated snapshot, continues the version.
     """
-    order = _log_order(changelog, table)
-    compared = order.scan(_with_after(changelog, table), last=previous(F.struct("after")))
+    changes, order = changes_in_order(changelog, table)
+    compared = order.scan(_with_after(changes, table), last=previous(F.struct("after")))
     turns = compared.where("NOT (after <=> last.after)")
     opens = F.isnotnull("after")
     versions = order.scan(turns, closing=following(F.struct(LSN, SOURCE_TS)), opened=sum_before(opens.cast("int")))
@@ -45,7 +40,8 @@ def row_versions(changelog: DataFrame, table: SourceTable) -> DataFrame:
 
 def before_and_after(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """Each change with its old and new values. The old ones come from the change before, also for a delete."""
-    changes = _log_order(changelog, table).scan(_with_after(changelog, table), last=previous(F.struct(LSN, "after")))
+    changes, order = changes_in_order(changelog, table)
+    changes = order.scan(_with_after(changes, table), last=previous(F.struct(LSN, "after")))
     sides = {"before": F.col("last.after"), "after": F.col("after")}
     return changes.select(
         table.key,
@@ -56,16 +52,10 @@ def before_and_after(changelog: DataFrame, table: SourceTable) -> DataFrame:
     )
 
 
-def distinct_operations(changelog: DataFrame, table: SourceTable) -> DataFrame:
-    """The key and metadata of ``distinct_changes``, which do not depend on the values and so need not read them."""
-    keys_only = table.with_only()
-    return distinct_changes(changelog.select(keys_only.changelog_schema.names), keys_only)
-
-
 def sequence_violations(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """Changes that cannot follow the one before them, which shows that one in between was lost."""
-    operations = distinct_operations(changelog, table)
-    changes = _log_order(changelog, table).scan(operations, last=previous(F.struct(LSN, OP)))
+    changes, order = changes_in_order(changelog, table.with_only())
+    changes = order.scan(changes, last=previous(F.struct(LSN, OP)))
     op, last = F.col(OP), F.col("last")
     alive = last.isNotNull() & ~is_delete(last[OP])
     violation = (

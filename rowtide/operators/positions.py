@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import column
 from rowtide.model import PARTITION
-from rowtide.operators.skew import KeyOrder, following, max_before, previous, sum_before
+from rowtide.operators.skew import KeyOrder, broadcast_if_small, following, max_before, previous, sum_before
 from rowtide.storage import materialize
 
 GROUP_PARTITION = ["consumer_group", *PARTITION]
@@ -27,7 +27,7 @@ def saved_offsets(commits: DataFrame) -> DataFrame:
 
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages at or above their partition's ``next_offset``, and all of a partition without one."""
-    placed = messages.join(offsets.select(*PARTITION, "next_offset"), PARTITION, "left")
+    placed = messages.join(broadcast_if_small(offsets.select(*PARTITION, "next_offset")), PARTITION, "left")
     return placed.where("next_offset IS NULL OR msg_offset >= next_offset").select(messages.columns)
 
 

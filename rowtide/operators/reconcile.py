@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import differing_names, floor_to, is_delete
+from rowtide.functions.columns import differing_names, floor_to
 from rowtide.model import DELETE, INSERT, LSN, OP, SNAPSHOT, UPDATE, SourceTable
-from rowtide.operators.changelog import current_state, has_place
-from rowtide.operators.history import distinct_operations
-from rowtide.operators.skew import KeyOrder, key_total, least_per_key, sum_before
+from rowtide.operators.changelog import current_state, distinct_changes, has_place, latest_changes
+from rowtide.operators.skew import least_per_key
 
 
 def repairs(replica: DataFrame, source: DataFrame, table: SourceTable) -> DataFrame:
@@ -66,8 +65,8 @@ def newest_snapshot(changelog: DataFrame, table: SourceTable) -> int | None:
         return rows.where(has_place(table) & (F.col(OP) == SNAPSHOT)).agg(F.max(LSN)).first()[0]
 
     # Only if every snapshot row at the last position loses to another copy must all changes be resolved.
-    confirmed = newest(distinct_operations(changelog.where(F.col(LSN) == F.lit(newest(changelog))), table))
-    return newest(distinct_operations(changelog, table)) if confirmed is None else confirmed
+    confirmed = newest(latest_changes(changelog.where(F.col(LSN) == F.lit(newest(changelog))), table.with_only()))
+    return newest(distinct_changes(changelog, table.with_only())) if confirmed is None else confirmed
 
 
 def missed_deletes(changelog: DataFrame, table: SourceTable) -> DataFrame:
@@ -101,13 +100,3 @@ def newer_than_stored(
     paired = arrived.join(stored.select(*keys, F.struct(*names).alias("replaced")), list(keys), "left")
     stored_place = F.struct(*(F.col("replaced")[name].alias(name) for name in order))
     return paired.where(F.isnull("replaced") | (F.struct(*order) > stored_place))
-
-
-def split_key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
-    """Cut unique keys into ``ranges`` consecutive ranges whose sizes differ by at most one; fewer if keys are."""
-    keys = rows.select(key)
-    ranked = KeyOrder.fit(keys, [], [key]).scan(keys, rank=sum_before(F.lit(1)), total=key_total(F.lit(1)))
-    range_no = F.expr(f"int(rank * least({ranges:d}, total) div total) AS range_no")
-    return ranked.groupBy(range_no).agg(
-        F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
-    )

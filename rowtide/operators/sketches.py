@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import utc_date, window_start_ms
@@ -14,6 +14,9 @@ from rowtide.operators.volume import timed_writes
 # 2**14 registers: at most 16 KiB per sketch, with a standard error of 0.8 %.
 HLL_PRECISION = 14
 
+# Quantiles are exact up to this many keys, and beyond that off by less than a thousandth in rank.
+KLL_SIZE = 4096
+
 # Sketches of the input's tasks are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 64
 
@@ -44,17 +47,40 @@ def changed_keys_per_week(sketches: DataFrame) -> DataFrame:
     return weeks.where("row_count IS NOT NULL")
 
 
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+
+
 def frequent_keys(rows: DataFrame, key: str, one_in: int = 1000) -> DataFrame:
     """The keys that hold at least one row in ``one_in``, and none that holds less than half as many.
 
-    The sketch errs by less than a quarter of that share, so reporting from three quarters on is safe both ways.
+    The summed sketches err by less than a quarter of that share, so reporting from three quarters on is safe.
+    """
+    top = F.expr(f"approx_top_k({key}, {8 * one_in}, {16 * one_in}) AS top")
+    groups = _in_merge_groups(rows.where(F.isnotnull(key))).agg(top, F.count("*").alias("total"))
+    merged = groups.selectExpr("flatten(collect_list(top)) AS top", "sum(total) AS total")
+    estimates = merged.selectExpr("inline(top)", "total").groupBy(F.col("item").alias(key), "total")
+    estimates = estimates.agg(F.sum("count").alias("estimated_rows"))
+    return estimates.where(f"4 * {one_in} * estimated_rows >= 3 * total").drop("total")
+
+
+def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
+    """Where ``ranges`` of about equal size meet, however the keys are spread. A cut is a range's least key.
+
+    The keys are unique integers. Unlike ``percentile_approx``, the sketch keeps them exact beyond 2**53.
     """
-    tracked = 16 * one_in
-    groups = rows.where(F.isnotnull(key)).groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-    partial = groups.agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("total"))
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total")
-    return top.where(f"4 * {one_in} * count >= 3 * total").selectExpr(f"item AS {key}", "count AS estimated_rows")
+    groups = _in_merge_groups(rows).agg(F.kll_sketch_agg_bigint(key, KLL_SIZE).alias("sketch"))
+    merged = groups.agg(F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"), F.count("*").alias("groups"))
+    starts = F.kll_sketch_get_quantile_bigint("sketch", F.lit([step / ranges + 1e-9 for step in range(ranges)]))
+    return sorted(set(merged.select(F.when(F.col("groups") > 0, starts)).first()[0] or []))[1:]
+
+
+def split_key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
+    """The least key, greatest key and exact size of each range between the ``balanced_cuts``."""
+    range_no = sum(((F.col(key) >= cut).cast("int") for cut in balanced_cuts(rows, key, ranges)), F.lit(0))
+    return rows.withColumn("range_no", range_no).groupBy("range_no").agg(
+        F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
+    )
 
 
 def delivery_lag(deliveries: DataFrame, accuracy: int = 10_000) -> DataFrame:

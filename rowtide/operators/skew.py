@@ -24,6 +24,9 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 16
 SAMPLES_PER_SLICE = 32
 
+# Rows of keys and numbers, so some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 SLICE = "_slice"
 
 
@@ -38,6 +41,11 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow, cheaply counted ``lookup`` for broadcast if it is small; otherwise Spark shuffles the join."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
@@ -173,6 +181,7 @@ class KeyOrder:
     order: list[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    has_piles: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
@@ -184,21 +193,40 @@ class KeyOrder:
         sample = rows.select(*keys, *order).sample(1 / stride, seed=0)
         sample = sample.select(_key_hash(keys).alias("_hash"), F.struct(*order).alias("cut"))
         ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_hash").orderBy("cut")) - 1)
-        chosen = ranked.where(f"rank > 0 AND rank % {per_slice} = 0")
-        cuts = chosen.groupBy("_hash").agg(F.sort_array(F.collect_set("cut")).alias("_cuts"))
+        per_key = ranked.where(f"rank > 0 AND rank % {per_slice} = 0").groupBy("_hash")
+        cuts = per_key.agg(F.sort_array(F.collect_set("cut")).alias("_cuts"), F.count("*").alias("wanted"))
         fixed = cuts.toArrow()
         if not fixed.num_rows:
             return cls(HotKeys(keys, []), order)
-        hot = HotKeys(keys, fixed["_hash"].to_pylist())
-        most_cuts = max(len(key_cuts) for key_cuts in fixed["_cuts"])
-        return cls(hot, order, rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts)
+        sizes = [len(key_cuts) for key_cuts in fixed["_cuts"]]
+        return cls(
+            HotKeys(keys, fixed["_hash"].to_pylist()),
+            order,
+            rows.sparkSession.createDataFrame(fixed, cuts.schema).drop("wanted"),
+            most_cuts=max(sizes),
+            # Cuts coincide where more than a slice of rows is piled up at one place in the order.
+            has_piles=sizes != fixed["wanted"].to_pylist(),
+        )
+
+    def greatest_per_place(self, rows: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+        """Of the rows with the same key and order, keep the greatest by ``tie_break``, nulls lowest.
+
+        A scan or a per-key aggregate of the outcome reuses its shuffle and its sort.
+        """
+        if self.has_piles:
+            hot = self.hot.is_hot
+            thinned = greatest_per_key(rows.where(hot), [*self.hot.keys, *self.order], tie_break)
+            rows = rows.where(~hot).unionByName(thinned)
+        place = F.struct(*self.order)
+        marked = self._sliced(rows).withColumn("_next_place", F.lead(place).over(self._window(*tie_break)))
+        return marked.where(~F.col("_next_place").eqNullSafe(place)).drop("_next_place")
 
     def scan(self, rows: DataFrame, **results: Running) -> DataFrame:
-        """Add a column for each of ``results``. A second scan of the outcome reuses its partitioning."""
+        """Add a column for each of ``results``. A second scan of the outcome reuses its shuffle and its sort."""
         keys = self.hot.keys
         inputs = {name: f"_{name}_input" for name in results}
         rows = self._sliced(rows).withColumns({inputs[name]: running.value for name, running in results.items()})
-        within = Window.partitionBy(*keys, SLICE).orderBy(*self.order)
+        within = self._window()
         scanned = rows.withColumns({name: running.over(inputs[name], within) for name, running in results.items()})
         if self.cuts is None:
             return scanned.drop(*inputs.values())
@@ -206,7 +234,7 @@ class KeyOrder:
         place = F.struct(*self.order)
         slices = rows.where(self.hot.is_hot).groupBy(*keys, SLICE)
         slices = slices.agg(*(running.summary(inputs[name], place).alias(name) for name, running in results.items()))
-        across = Window.partitionBy(_key_hash(keys), *keys).orderBy(SLICE)
+        across = Window.partitionBy(*keys).orderBy(SLICE)
         carried = {name: f"_{name}_carried" for name in results}
         carries = slices.select(
             F.struct(*keys, SLICE).alias("_owner"),
@@ -216,13 +244,15 @@ class KeyOrder:
         merged = joined.withColumns({name: running.merge(name, carried[name]) for name, running in results.items()})
         return merged.drop("_owner", *inputs.values(), *carried.values())
 
+    def _window(self, *tie_break: str) -> WindowSpec:
+        partition = self.hot.keys if self.cuts is None else [*self.hot.keys, SLICE]
+        return Window.partitionBy(*partition).orderBy(*self.order, *tie_break)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of its key's cuts at or below it, found by binary search."""
-        if SLICE in rows.columns:
+        if self.cuts is None or SLICE in rows.columns:
             return rows
         rows = rows.withColumn(SLICE, F.lit(0))
-        if self.cuts is None:
-            return rows
         rows = rows.join(F.broadcast(self.cuts), _key_hash(self.hot.keys) == F.col("_hash"), "left")
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col(SLICE) + (1 << bit)

@@ -19,8 +19,8 @@ from rowtide.storage import materialize
 def schema_usage(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """How much each schema is used for the keys and values of each topic. Only headers are read."""
     sides = messages.selectExpr("topic", "msg_ts", "stack(2, 'key', msg_key, 'value', msg_value) AS (side, bytes)")
-    headers = sides.where(wire.has_header(F.col("bytes"))).groupBy("topic", "side", wire.header("bytes").alias("header"))
-    usage = headers.agg(
+    headers = sides.where(wire.has_header(F.col("bytes"))).withColumn("header", wire.header("bytes"))
+    usage = headers.groupBy("topic", "side", "header").agg(
         F.count("*").alias("messages"),
         F.sum(F.octet_length("bytes")).alias("total_bytes"),
         F.min("msg_ts").alias("first_ts"),
@@ -50,7 +50,7 @@ def schema_drift(messages: DataFrame, registry: SchemaRegistry, columns: StructT
 def strict_blockers(messages: DataFrame, registry: SchemaRegistry, reader: ReaderSchema) -> DataFrame:
     """Per partition, the first message that would fail a strict load, and how many would load before it."""
     checked = decode(messages, registry, reader).select(*MESSAGE_ID, strict_fault().alias("fault"))
-    # Offsets alone keep the pass over all messages a hash aggregation; words are told apart by their fault.
+    # Messages are decoded once. The bitmaps of their offsets then answer how many lie below any one of them.
     words = materialize(offset_words(checked, F.min("msg_offset").alias("low"), per=["fault"]))
     first_bad = words.where("fault IS NOT NULL").groupBy(*PARTITION).agg(
         F.min("low").alias("first_bad_offset"), F.min_by("fault", "low").alias("first_fault")

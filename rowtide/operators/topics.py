@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import byte_count, hex_text, utc_date, window_start_ms
-from rowtide.model import MINUTE_MS, PARTITION, TRANSPORT_WINDOW_MS
-from rowtide.operators.skew import KeyOrder, greatest_per_key, previous, sum_before
+from rowtide.model import MINUTE_MS, PARTITION, TOPIC_WINDOW, TRANSPORT_WINDOW_MS
+from rowtide.operators.skew import KeyOrder, broadcast_if_small, greatest_per_key, previous, sum_before
 
 
 def key_and_value(messages: DataFrame, *keep: str) -> DataFrame:
@@ -95,6 +95,29 @@ def partition_skew(messages: DataFrame) -> DataFrame:
     )
 
 
+def hot_keys_per_window(panes: DataFrame, window_ms: int, slide_ms: int, one_in: int, at_least: int) -> DataFrame:
+    """The keys with ``at_least`` messages, and one in ``one_in`` of their topic's, in a sliding window.
+
+    ``panes`` counts the ``messages`` per topic, key and slide (``pane_ms``), in one or more ``lot``s. A key with
+    that share of a window has it in one of the window's panes and lots too, and each of these has at most
+    ``one_in`` such keys. So only they are spread over the overlapping windows.
+    """
+
+    def over_windows(counts: DataFrame, total: str, *keys: str) -> DataFrame:
+        starts = F.sequence(F.col("pane_ms") - (window_ms - slide_ms), "pane_ms", F.lit(slide_ms))
+        windows = counts.withColumn("window_start_ms", F.explode(starts)).groupBy(*TOPIC_WINDOW, *keys)
+        return windows.agg(F.sum("messages").alias(total))
+
+    part, key_hash = ["topic", "pane_ms", "lot"], F.xxhash64("topic", "msg_key")
+    totals = panes.groupBy(*part).agg(F.sum("messages").alias("total"))
+    large = panes.join(broadcast_if_small(totals), part).where(F.col("messages") * one_in >= F.col("total"))
+    suspects = broadcast_if_small(large.select(key_hash.alias("suspect")))
+    per_key = over_windows(panes.join(suspects, key_hash == F.col("suspect"), "left_semi"), "key_messages", "msg_key")
+    per_window = over_windows(totals.withColumnRenamed("total", "messages"), "window_messages")
+    frequent = per_key.where(F.col("key_messages") >= at_least).join(per_window, TOPIC_WINDOW)
+    return frequent.where(F.col("key_messages") * one_in >= F.col("window_messages"))
+
+
 def reconcile_relay(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per topic and minute, how many distinct values are on the bus as often as in the topic, and how many not.
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import floor_to, is_delete, utc_date
 from rowtide.model import DAY_MS, HOUR_MS, LSN, OP, OPS, SOURCE_TS, WRITE_OPS, SourceTable
-from rowtide.operators.changelog import has_place
-from rowtide.operators.history import distinct_operations
+from rowtide.operators.changelog import distinct_changes, has_place
 from rowtide.operators.skew import KeyOrder, previous, sum_before
 from rowtide.storage import materialize
 
@@ -22,7 +21,7 @@ def timed_writes(changelog: DataFrame) -> DataFrame:
 
 def daily_growth(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """Each day's changes by operation, and the number of living rows at its end."""
-    dated = distinct_operations(changelog, table).where(F.isnotnull(SOURCE_TS))
+    dated = distinct_changes(changelog, table.with_only()).where(F.isnotnull(SOURCE_TS))
     key_days = dated.groupBy(table.key, utc_date(SOURCE_TS).alias("change_date")).agg(
         *(F.count_if(F.col(OP) == op).alias(name) for name, op in OP_COUNTS.items()),
         F.count_if(F.isnull(OP) | ~F.col(OP).isin(*OPS)).alias("others"),
@@ -70,7 +69,7 @@ def hourly_volume(changelog: DataFrame, table: SourceTable, from_ms: int, to_ms:
 
 
 def volume_anomalies(hours: DataFrame, tolerance: float = 5) -> DataFrame:
-    """Judge each hour against the median, and the median deviation, of the same hour on the other days."""
+    """Compare each hour with the median, and the median deviation, of the same hour on the other days."""
     same_time = Window.partitionBy(F.pmod("hour_start_ms", F.lit(DAY_MS)))
     excess = F.col("volume") - F.col("expected")
     margin = tolerance * F.greatest("spread", F.lit(1.0))

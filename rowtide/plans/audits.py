@@ -39,11 +39,6 @@ def resnapshot_missed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed.selectExpr("id", "snapshot_lsn", f"{LSN} AS last_lsn", "email AS last_email", "seen_later")
 
 
-def snapshot_split_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table's ids in 32 ranges of equal size, for a parallel snapshot."""
-    return reconcile.split_key_ranges(_source(spark, data_dir), CUSTOMERS.key, 32)
-
-
 def changelog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed text columns by operation, to spot key-only deletes, lost fields and oversized values."""
     return changelog.column_profile(changelog_in(spark, data_dir), CUSTOMERS)

@@ -39,11 +39,6 @@ SELECT id, snapshot_lsn, __lsn AS last_lsn, email AS last_email, lead(__lsn) OVE
 FROM marked WINDOW w AS (PARTITION BY id ORDER BY __lsn)
 QUALIFY __lsn < snapshot_lsn AND coalesce(lead(__lsn) OVER w > snapshot_lsn, true) AND __op IS DISTINCT FROM 'd'"""
 
-SNAPSHOT_SPLIT_RANGES = """
-WITH ranked AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS place, count(*) OVER () AS n FROM source_customers)
-SELECT (place * least(32, n) // n)::INT AS range_no, min(id) AS low_id, max(id) AS high_id, count(*) AS row_count
-FROM ranked GROUP BY ALL"""
-
 CHANGELOG_COLUMN_PROFILE = """
 WITH cells AS (
   SELECT CASE WHEN __op IN ('r', 'c', 'u', 'd') THEN __op ELSE 'other' END AS op_class,

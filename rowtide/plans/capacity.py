@@ -16,7 +16,7 @@ from rowtide.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# The four weeks under review. Models learn from the time before TODAY_MS and are judged on the time after.
+# The four weeks that are analysed. Models learn from the time before TODAY_MS and are tested on the time after.
 START_MS, TODAY_MS, END_MS = epoch_ms("2024-01-01"), epoch_ms("2024-01-22"), epoch_ms("2024-01-29")
 FORECAST_MS = 6 * DAY_MS
 RISK_HORIZON_MS = 7 * DAY_MS
@@ -58,6 +58,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_keys(changelog_in(spark, data_dir), CUSTOMERS.key)
 
 
+def snapshot_split_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source table's ids in 32 ranges of about equal size, for a parallel snapshot."""
+    return sketches.split_key_ranges(Dataset(spark, data_dir).read("source_customers"), CUSTOMERS.key, 32)
+
+
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the delay from source change to bus, per topic and minute."""
     data, reader = Dataset(spark, data_dir), ReaderSchema.for_table(METADATA_SCHEMA, SOURCE_TS)

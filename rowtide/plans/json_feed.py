@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rowtide.functions.columns import is_delete
 from rowtide.functions.json_values import typed
@@ -13,8 +14,9 @@ from rowtide.jobs.maintenance import write_replicas
 from rowtide.model import BIGINT, LSN, METADATA_SCHEMA, SOURCE_TS, STRING, SourceTable, struct_of
 from rowtide.operators import relations
 from rowtide.operators.change_audits import without_resends
+from rowtide.operators.discovery import field_census
 from rowtide.plans.dataset import DEPOT_CUSTOMERS, DEPOT_ORDERS, DEPOT_TABLES, Dataset, Run
-from rowtide.sources.json_envelopes import CHANGE, field_census, image_columns, parse_changes
+from rowtide.sources.json_envelopes import CHANGE, image_columns, parse_changes
 from rowtide.storage import materialize, no_rows
 from rowtide.streaming.json_ingest import ingest_lines, ingest_tables
 from rowtide.streaming.replicas import keep_joined_view
@@ -27,7 +29,7 @@ def _stacked(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def _changes(spark: SparkSession, data_dir: str, tables: list[SourceTable], **fields) -> DataFrame:
+def _changes(spark: SparkSession, data_dir: str, tables: list[SourceTable], **fields: DataType) -> DataFrame:
     changes = parse_changes(Dataset(spark, data_dir).read("envelope_lines"))
     own = changes.where(F.col("topic").isin([table.topic for table in tables]))
     return own.select("topic", "id", "lsn", "line_no", "op", *image_columns(struct_of(**fields)))
@@ -73,19 +75,19 @@ def multi_table_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of an order, with its customer as that stood at the same point of the log."""
     fields = {"customer_id": BIGINT, "total_cents": BIGINT, "last_name": STRING, "email": STRING}
-    changes = materialize(without_resends(_changes(spark, data_dir, [DEPOT_ORDERS, DEPOT_CUSTOMERS], **fields), sent_order="line_no"))
+    sent = _changes(spark, data_dir, [DEPOT_ORDERS, DEPOT_CUSTOMERS], **fields)
+    changes = materialize(without_resends(sent, sent_order="line_no"))
     is_order = F.col("topic") == DEPOT_ORDERS.topic
     orders = changes.where(is_order).select("id", "lsn", "op", "customer_id", "total_cents")
     joined = relations.join_as_of(orders, changes.where(~is_order), "customer_id", ["last_name", "email"])
     deleted = is_delete("parent.op")
-    return joined.withColumnsRenamed({"id": "order_id", "lsn": "order_lsn"}).withColumns(
-        {
-            "customer_lsn": F.col("parent.lsn"),
-            "customer_state": F.when(F.isnull("parent"), "unknown").when(deleted, "deleted").otherwise("alive"),
-            "last_name": F.when(~deleted, F.col("parent.last_name")),
-            "email": F.when(~deleted, F.col("parent.email")),
-        }
-    ).drop("parent")
+    customer = {
+        "customer_lsn": F.col("parent.lsn"),
+        "customer_state": F.when(F.isnull("parent"), "unknown").when(deleted, "deleted").otherwise("alive"),
+        "last_name": F.when(~deleted, F.col("parent.last_name")),
+        "email": F.when(~deleted, F.col("parent.email")),
+    }
+    return joined.withColumns(customer).drop("parent").withColumnsRenamed({"id": "order_id", "lsn": "order_lsn"})
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# State grows with the number of changed keys, so it is kept on disk and not on the executors' heap.
-STATE_STORE_SETTINGS = {
+# Streaming jobs use these wherever their session does not choose otherwise.
+STREAM_SETTINGS = {
+    # A batch is cached only for a few writes, and compressing it would take longer than all of them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Unlike the default INT96, this type has statistics that let time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State grows with the number of changed keys, so it is kept on disk and not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -15,11 +21,10 @@ STATE_STORE_SETTINGS = {
 }
 
 SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has statistics that let time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,3 +38,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those of ``settings`` that the session leaves open."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rowtide.sinks.load import Destination, Load
-from rowtide.storage import NumberedFiles, SharedPath, cached
+from rowtide.storage import NumberedFiles, SharedPath, cached, no_rows
 
 
 class AppendTable:
@@ -32,7 +32,7 @@ class AppendTable:
         self._root = SharedPath(spark, path)
         self._schemas = NumberedFiles(self._root / "_schemas")
         if self._schemas.latest()[1] is None:
-            if _visible(self._root):
+            if _data_files(self._root):
                 schema = spark.read.parquet(path).schema
             elif schema is None:
                 raise FileNotFoundError(f"there is no table at {path}")
@@ -71,17 +71,15 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Append ``rows``, matched by column name, unless ``load`` has been appended before."""
-        receipt = self._root / f"_loads/{load or Load()}"
-        if receipt.exists():
-            staged = receipt.read_text()
-        else:
-            schema = self.schema
-            if unknown := sorted(set(rows.columns) - set(schema.names)):
-                raise ValueError(f"the table at {self.path} has no columns {unknown}")
-            staged = f"_staged/{uuid.uuid4().hex}"
-            rows.to(schema).write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{staged}")
-            receipt.create_text(staged)
-        _publish(self._root / staged, self._root, len(self.partition_by))
+        receipt = self._receipt(load or Load())
+        if not receipt.exists():
+            receipt.create_text(json.dumps(self._stage(rows)))
+        decided = json.loads(receipt.read_text())
+        for folder in {name.rpartition("/")[0] for name in decided["files"]} - {""}:
+            (self._root / folder).make_folder()
+        for name in decided["files"]:
+            if (waiting := self._root / f"{decided['staged']}/{name}").exists():
+                waiting.move_to(self._root / name)
         if self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
 
@@ -89,6 +87,25 @@ class AppendTable:
         schema = self.schema
         return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
+    def read_load(self, load: Load) -> DataFrame:
+        """The rows that one load appended."""
+        schema = self.schema
+        files = [f"{self._root.path}/{name}" for name in json.loads(self._receipt(load).read_text())["files"]]
+        if not files:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*files).to(schema)
+
+    def _receipt(self, load: Load) -> SharedPath:
+        return self._root / f"_loads/{load}"
+
+    def _stage(self, rows: DataFrame) -> dict:
+        schema = self.schema
+        if unknown := sorted(set(rows.columns) - set(schema.names)):
+            raise ValueError(f"the table at {self.path} has no columns {unknown}")
+        staged = f"_staged/{uuid.uuid4().hex}"
+        rows.to(schema).write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{staged}")
+        return {"staged": staged, "files": _data_files(self._root / staged, len(self.partition_by))}
+
 
 def open_table(spark: SparkSession, name_or_path: str, schema: StructType) -> AppendTable:
     """The table at a path, or for a name without a slash the one in the catalog; created if it is missing."""
@@ -107,14 +124,7 @@ def append_or_set_aside(
         set_aside.append(routed.where("NOT _accepted").select("_aside.*"), load)
 
 
-def _visible(folder: SharedPath) -> list[str]:
-    return [name for name in folder.names() if "=" in name or not name.startswith(("_", "."))]
-
-
-def _publish(staged: SharedPath, target: SharedPath, depth: int) -> None:
-    for name in _visible(staged):
-        if depth:
-            (target / name).make_folder()
-            _publish(staged / name, target / name, depth - 1)
-        elif not (target / name).exists():
-            (staged / name).move_to(target / name)
+def _data_files(folder: SharedPath, depth: int = 0) -> list[str]:
+    """The paths, relative to ``folder``, that Spark would read under ``depth`` levels of partition folders."""
+    names = [name for name in folder.names() if "=" in name or not name.startswith(("_", "."))]
+    return [f"{name}/{file}" for name in names for file in _data_files(folder / name, depth - 1)] if depth else names

@@ -82,7 +82,7 @@ class VersionedTable:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
         current = self._current()
         if not self.has_taken(load):
-            self._commit(replace(current, base=self._write(rows.select(self.schema.names)), patches=[]), load)
+            self._commit(replace(current, base=self._write(rows, self.schema), patches=[]), load)
 
     def merge(
         self,
@@ -106,7 +106,7 @@ class VersionedTable:
             return
         if superseded is not None:
             patch = patch.unionByName(superseded.select(*self.keys, F.lit(True).alias(REMOVED)), True)
-        merged = replace(current, patches=[*current.patches, self._write(patch)])
+        merged = replace(current, patches=[*current.patches, self._write(patch, self._patch_schema())])
         self._commit(self._folded(merged) if len(merged.patches) > self.max_patches else merged, load)
 
     def obsolete_folders(self) -> list[str]:
@@ -127,9 +127,8 @@ class VersionedTable:
     def _folder(self, name: str) -> SharedPath:
         return self._root / f"data/{name}"
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, schema: StructType) -> str:
         name = uuid.uuid4().hex
-        schema = self._patch_schema() if REMOVED in rows.columns else self.schema
         rows.to(schema).write.parquet(self._folder(name).path)
         return name
 
@@ -163,5 +162,5 @@ class VersionedTable:
     def _folded(self, version: _Version) -> _Version:
         """Fold the patches into one, or into the base once they amount to a quarter of it."""
         if 4 * sum(self._folder(name).size() for name in version.patches) >= self._folder(version.base).size():
-            return replace(version, base=self._write(self._rows(version)), patches=[])
-        return replace(version, patches=[self._write(self._net(self._patches(version)))])
+            return replace(version, base=self._write(self._rows(version), self.schema), patches=[])
+        return replace(version, patches=[self._write(self._net(self._patches(version)), self._patch_schema())])

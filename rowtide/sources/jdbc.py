@@ -51,7 +51,7 @@ class JdbcTable:
         return int(self._first_row(self.position_query)[0])
 
     def even_cuts(self, ranges: int) -> list[int]:
-        """Cuts for ranges of equal width. For unevenly spread keys, take them from ``split_key_ranges``."""
+        """Cuts for ranges of equal width. For unevenly spread keys, take them from ``balanced_cuts``."""
         low, high = self._first_row(f"SELECT MIN({self.key}) AS low_key, MAX({self.key}) AS high_key FROM {self.table}")
         return [] if low is None else [int(low) + int(high - low + 1) * step // ranges for step in range(1, ranges)]
 

@@ -9,21 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.columns import is_delete, with_computed_once
-from rowtide.functions.json_values import json_type, member, parse_sealed, typed, unseal
-from rowtide.model import BIGINT, OPS, STRING
+from rowtide.functions.json_values import is_intact, members, parse_sealed, typed
+from rowtide.model import BIGINT, OPS, ORIGIN_SCHEMA, STRING
 
 CHANGE, TOMBSTONE, BAD = "change", "tombstone", "bad"
 
-# A feed with more columns than this over all its tables uses field names as data.
-MAX_DISCOVERED_COLUMNS = 100_000
-
-# The envelope's own fields: column, then JSON path and type.
-ENVELOPE_FIELDS = {
-    "lsn": (("source", "lsn"), BIGINT),
-    "source_ts_ms": (("source", "ts_ms"), BIGINT),
-    "tx_id": (("source", "tx_id"), BIGINT),
-    "capture_ts_ms": (("ts_ms",), BIGINT),
-}
+ENVELOPE_FIELDS = ("lsn", "source_ts_ms", "tx_id", "capture_ts_ms")
 
 
 def parse_lines(lines: DataFrame, key: str = "id") -> DataFrame:
@@ -33,22 +24,35 @@ def parse_lines(lines: DataFrame, key: str = "id") -> DataFrame:
     of a delete or else the new row, still untyped since one feed carries many tables. A line is a change if
     it is one strict JSON object with a known operation, a topic, a log position and an integer key.
     """
-    text, document, image = F.col("line_text"), F.col("_document"), F.col("image")
-    rows = with_computed_once(lines, _sealed=parse_sealed(text))
-    rows = with_computed_once(rows, _document=unseal(F.col("_sealed"), text))
-    server, schema, table = (typed(member(document, "source", part), STRING) for part in ("name", "schema", "table"))
-    op = typed(member(document, "op"), STRING)
-    rows = with_computed_once(
-        rows,
+    own, source = F.col("_own"), F.col("_source")
+    server, schema, table = (typed(source[part], STRING) for part in ("name", "schema", "table"))
+    numbers = dict(zip(ENVELOPE_FIELDS, (source["lsn"], source["ts_ms"], source["tx_id"], own["ts_ms"]), strict=True))
+    numbers[key] = members(F.col("_image"), [key])[key]
+    parsed = with_computed_once(
+        _with_json_parts(lines),
+        _intact=is_intact(F.col("_sealed"), F.col("line_text")),
+        _is_null=own.isNull() & F.is_variant_null(F.try_variant_get("_sealed", "$[0]", "variant")),
         topic=F.concat(server, F.lit("."), schema, F.lit("."), table),
-        op=op,
-        image=F.when(is_delete(op), member(document, "before")).otherwise(member(document, "after")),
+        op=F.col("_op"),
+        image=F.col("_image"),
+        **{name: typed(value, BIGINT) for name, value in numbers.items()},
+    )
+    complete = F.col("op").isin(*OPS) & F.isnotnull("topic") & F.isnotnull("lsn") & F.isnotnull(key)
+    status = F.when(F.col("_intact") & complete, CHANGE).when(F.expr("_intact AND _is_null"), TOMBSTONE).otherwise(BAD)
+    return parsed.select(*lines.columns, status.alias("status"), "topic", "op", *numbers, "image")
+
+
+def _with_json_parts(lines: DataFrame) -> DataFrame:
+    """Parse each line, and look up each part that several columns draw on only once."""
+    sealed = F.col("_sealed")
+    before, after = (F.try_variant_get(sealed, f"$[0].{side}", "variant") for side in ("before", "after"))
+    return (
+        lines.withColumn("_sealed", parse_sealed(F.col("line_text")))
+        .withColumn("_own", members(sealed, ["op", "ts_ms"], "$[0]"))
+        .withColumn("_source", members(sealed, ORIGIN_SCHEMA.names, "$[0].source"))
+        .withColumn("_op", typed(F.col("_own.op"), STRING))
+        .withColumn("_image", F.when(is_delete("_op"), before).otherwise(after))
     )
-    fields = {name: typed(member(document, *path), kind) for name, (path, kind) in ENVELOPE_FIELDS.items()}
-    rows = rows.withColumns({**fields, key: typed(member(image, key), BIGINT)})
-    complete = F.col("op").isin(*OPS) & F.col("topic").isNotNull() & F.col("lsn").isNotNull() & F.col(key).isNotNull()
-    status = F.when(complete, CHANGE).when(F.is_variant_null(document), TOMBSTONE).otherwise(BAD)
-    return with_computed_once(rows, status=status).drop("_sealed", "_document")
 
 
 def parse_changes(lines: DataFrame, key: str = "id") -> DataFrame:
@@ -61,42 +65,5 @@ def image_columns(row: StructType, integers_as_text: Collection[str] = ()) -> li
 
     The text columns in ``integers_as_text`` also take an integer, for source columns that changed type.
     """
-    image = F.col("image")
-    return [
-        typed(member(image, field.name), field.dataType, field.name in integers_as_text).alias(field.name)
-        for field in row
-    ]
-
-
-def _image_fields() -> Column:
-    return F.col("image").cast("map<string, variant>")
-
-
-def field_census(changes: DataFrame) -> DataFrame:
-    """Which top-level fields the images of each topic have had, with which JSON type, and over which positions."""
-    fields = changes.select("topic", "lsn", F.explode(_image_fields()).alias("field_name", "value"))
-    return fields.groupBy("topic", "field_name", json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("lines"), F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn")
-    )
-
-
-def discover_columns(changes: DataFrame) -> dict[str, list[Column]]:
-    """For each topic, columns that hold all fields of its images without loss.
-
-    A field that only ever held text, integers or booleans gets that type, and any other stays a variant. Of
-    names that differ only in case, which Spark cannot tell apart, all but one get underscores appended.
-    """
-    fields = changes.select("topic", F.explode(_image_fields()).alias("name", "value"))
-    kind = F.nullif(F.schema_of_variant("value"), F.lit("VOID"))
-    plain = {name: F.coalesce(F.bool_and(kind == name), F.lit(False)) for name in ("STRING", "BIGINT", "BOOLEAN")}
-    common = F.coalesce(*(F.when(always, name) for name, always in plain.items()), F.lit("VARIANT"))
-    found = fields.groupBy("topic", "name").agg(common).take(MAX_DISCOVERED_COLUMNS + 1)
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"the feed has more than {MAX_DISCOVERED_COLUMNS} columns; declare its tables instead")
-    tables: dict[str, dict[str, Column]] = {}
-    for topic, name, data_type in sorted(found, key=lambda row: (not row.name.islower(), row.name)):
-        columns, label = tables.setdefault(topic, {}), name or "_"
-        while label.lower() in columns:
-            label += "_"
-        columns[label.lower()] = _image_fields()[name].cast(data_type).alias(label)
-    return {topic: list(columns.values()) for topic, columns in tables.items()}
+    image = members(F.col("image"), row.names)
+    return [typed(image[field.name], field.dataType, field.name in integers_as_text).alias(field.name) for field in row]

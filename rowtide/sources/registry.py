@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import with_computed_once
+from rowtide.functions.wire import WriterSchemas
 from rowtide.model import REGISTRY_SCHEMA
 
 # A registry within both limits (64 MiB in all) travels inside the tasks; a larger one is joined to the messages.
 MAX_INLINE_SCHEMAS = 2048
 MAX_INLINE_SCHEMA_BYTES = 32 * 1024
 
-JOINED_SCHEMA = "_schema_json"
+# The id of the schema that each row needs, and how to build a column once the schemas are at hand.
+Coding = tuple[Column, Callable[[WriterSchemas], Column]]
 
 
 class SchemaRegistry:
@@ -73,9 +76,15 @@ class SchemaRegistry:
         latest = latest.agg(F.max_by("schema_id", "version_no").alias(name))
         return rows.join(latest, subject == F.col("_subject"), "left").drop("_subject")
 
-    def schemas_for(self, rows: DataFrame, schema_id: Column) -> tuple[DataFrame, Mapping[int, str] | Column]:
-        """Make writer schemas available to ``rows``: as a mapping if the registry is small, else as a column."""
-        if self._inline is not None:
-            return rows, {row.schema_id: row.schema_json for row in self._inline}
-        texts = self.table.select(F.col("schema_id").alias("_schema_id"), F.col("schema_json").alias(JOINED_SCHEMA))
-        return rows.join(texts, schema_id == F.col("_schema_id"), "left").drop("_schema_id"), F.col(JOINED_SCHEMA)
+    def with_coded(self, rows: DataFrame, **columns: Coding) -> DataFrame:
+        """Add columns that need writer schemas, all in one pass."""
+        known = rows.columns
+        coded = {}
+        for name, (schema_id, build) in columns.items():
+            if self._inline is not None:
+                coded[name] = build({row.schema_id: row.schema_json for row in self._inline})
+            else:
+                texts = self.table.select("schema_id", "schema_json").toDF(f"_{name}_id", f"_{name}_json")
+                rows = rows.join(texts, schema_id == F.col(f"_{name}_id"), "left")
+                coded[name] = build(F.col(f"_{name}_json"))
+        return with_computed_once(rows, **coded).select(*known, *coded)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowtide.session import STATE_STORE_SETTINGS
+from rowtide.session import STREAM_SETTINGS, unless_set
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.storage import SharedPath, cached
@@ -48,9 +48,11 @@ class Consumer:
         """Names this consumer's loads. A new checkpoint counts batches from 0 again, so it gets a new id."""
         return self.remember(spark, "writer", lambda: uuid.uuid4().hex)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.state_path("checkpoint")).trigger(**trigger).start()
+        # A query copies the session's settings when it starts.
+        with unless_set(spark, STREAM_SETTINGS):
+            query = writer.option("checkpointLocation", self.state_path("checkpoint")).trigger(**trigger).start()
         if not self.interval:
             query.awaitTermination()
         return query
@@ -68,7 +70,7 @@ class Consumer:
             with cached(batch) if reused else nullcontext():
                 handle(batch, Load(writer_id, number))
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(run))
+        return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(run))
 
     def keep_merged(self, aggregate: DataFrame, table: VersionedTable, delete: Column | None = None) -> StreamingQuery:
         """Merge the rows of a streaming aggregate into ``table`` whenever they change."""
@@ -80,18 +82,4 @@ class Consumer:
             else:
                 table.merge(changed, load, delete)
 
-        with _unless_set(aggregate.sparkSession, STATE_STORE_SETTINGS):
-            return self.each_batch(aggregate, merge, "update")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a query to copy them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+        return self.each_batch(aggregate, merge, "update")

@@ -29,7 +29,7 @@ from rowtide.model import (
 )
 from rowtide.operators import codec
 from rowtide.operators.changelog import has_place
-from rowtide.operators.skew import lookup_join
+from rowtide.operators.skew import broadcast_if_small
 from rowtide.operators.topics import assign_windows
 from rowtide.sinks.append_table import AppendTable, append_or_set_aside, open_table
 from rowtide.sinks.load import Load
@@ -44,9 +44,6 @@ log = logging.getLogger(__name__)
 FAILED_ROW_SCHEMA = struct_of(DELIVERY_SCHEMA, schema_id=BIGINT, reason=STRING, field_name=STRING)
 VERDICTS = ("accepted", "rejected", "dropped")
 
-# Stands for "no window" in the journal, where null would not join. No window starts at an odd millisecond.
-_NO_WINDOW = -(2**62) - 1
-
 
 def ingest_topic(
     topic: KeyedTopic,
@@ -96,15 +93,17 @@ class WindowWriter:
         schema = struct_of(WINDOW_LINE_SCHEMA, day_ms=BIGINT)
         self._journal = AppendTable(files.spark, consumer.state_path("journal"), schema, ["day_ms"])
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load) -> None:
         line = json_line(F.struct(*rows.drop("msg_ts").columns)).alias("line")
-        lines = assign_windows(rows, length_ms=self._files.window_ms).select(WINDOW, line).fillna({WINDOW: _NO_WINDOW})
-        with cached(lines.withColumn("day_ms", floor_to(WINDOW, DAY_MS))) as lines:
-            self._journal.append(lines, load)
-            days = [row.day_ms for row in lines.select("day_ms").distinct().collect()]
-            known = self._journal.read().where(F.col("day_ms").isin(days))
-            whole = lookup_join(known, lines.select(WINDOW).distinct(), [WINDOW], "left_semi")
-            self._files.write_windows(whole.withColumn(WINDOW, F.nullif(WINDOW, F.lit(_NO_WINDOW))))
+        lines = assign_windows(rows, length_ms=self._files.window_ms).select(WINDOW, line)
+        # Lines without a time are filed under -1, at which no day starts.
+        self._journal.append(lines.withColumn("day_ms", F.coalesce(floor_to(WINDOW, DAY_MS), F.lit(-1))), load)
+
+        arrived = self._journal.read_load(load)
+        days = [row.day_ms for row in arrived.select("day_ms").distinct().collect()]
+        touched = broadcast_if_small(arrived.select(F.col(WINDOW).alias("touched")).distinct())
+        known = self._journal.read().where(F.col("day_ms").isin(days))
+        self._files.write_windows(known.join(touched, F.col(WINDOW).eqNullSafe(F.col("touched")), "left_semi"))
 
 
 def ingest_by_arrival(
@@ -116,8 +115,8 @@ def ingest_by_arrival(
     Nothing can be late, so files are only ever added. Schemas registered later need a restart.
     """
     rows = codec.decode_lenient(topic.stream(consumer), registry, ReaderSchema.for_table(source.changelog_schema))
-    lines = rows.select(json_line(F.struct("*")).alias("line"))
-    return consumer.start(files.stream_writer(assign_windows(lines, F.current_timestamp(), files.window_ms)))
+    lines = assign_windows(rows.select(json_line(F.struct("*")).alias("line")), F.current_timestamp(), files.window_ms)
+    return consumer.start(files.spark, files.stream_writer(lines))
 
 
 def log_counts(load: Load, counts: Mapping[str, int]) -> None:

@@ -13,7 +13,6 @@ from rowtide.model import BIGINT, LINE_SCHEMA, LSN, OP, SOURCE_TS, STRING, Sourc
 from rowtide.sinks.append_table import AppendTable, append_or_set_aside, open_table
 from rowtide.sinks.load import Load
 from rowtide.sources.json_envelopes import BAD, CHANGE, ENVELOPE_FIELDS, TOMBSTONE, image_columns, parse_lines
-from rowtide.storage import cached
 from rowtide.streaming.consumer import Consumer
 
 QUARANTINED_LINE_SCHEMA = struct_of(LINE_SCHEMA, reason=STRING)
@@ -27,7 +26,11 @@ def ingest_lines(
     columns = ["line_no", "topic", "op", *ENVELOPE_FIELDS, *image_columns(row)]
     target = open_table(lines.sparkSession, table, parsed.select(*columns).schema)
     quarantine = AppendTable(lines.sparkSession, quarantine_path, QUARANTINED_LINE_SCHEMA)
-    return consumer.each_batch(parsed, lambda batch, load: append_or_set_aside(batch, columns, target, quarantine, load))
+
+    def load_batch(batch: DataFrame, load: Load) -> None:
+        append_or_set_aside(batch, columns, target, quarantine, load)
+
+    return consumer.each_batch(parsed, load_batch)
 
 
 def ingest_tables(
@@ -56,11 +59,9 @@ def ingest_tables(
     )
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            for target, source in targets:
-                own = batch.where(F.isnull("reason") & (F.col("topic") == source.topic))
-                typed = own.select("line_no", *image_columns(source.row, integers_as_text), OP, SOURCE_TS, LSN)
-                target.append(typed, load)
-            set_aside.append(batch.where(F.isnotnull("reason")).select(QUARANTINED_LINE_SCHEMA.names), load)
+        for target, source in targets:
+            own = batch.where(F.isnull("reason") & (F.col("topic") == source.topic))
+            target.append(own.select("line_no", *image_columns(source.row, integers_as_text), OP, SOURCE_TS, LSN), load)
+        set_aside.append(batch.where(F.isnotnull("reason")).select(QUARANTINED_LINE_SCHEMA.names), load)
 
-    return consumer.each_batch(routed, load_batch)
+    return consumer.each_batch(routed, load_batch, reused=True)

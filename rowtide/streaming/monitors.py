@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,12 +18,13 @@ from rowtide.model import (
     OP,
     SECOND_MS,
     STRING,
+    TOPIC_WINDOW,
     TRANSPORT_WINDOW_MS,
     UPDATE,
     struct_of,
 )
 from rowtide.operators import codec
-from rowtide.operators.topics import assign_windows
+from rowtide.operators.topics import assign_windows, hot_keys_per_window
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
@@ -31,7 +32,6 @@ from rowtide.sources.registry import SchemaRegistry
 from rowtide.storage import cached
 from rowtide.streaming.consumer import Consumer
 
-TOPIC_WINDOW = ["topic", "window_start_ms"]
 DECODE_METRICS = "decoding"
 
 
@@ -80,28 +80,6 @@ def count_operations(
     return consumer.keep_merged(counts, VersionedTable(deliveries.sparkSession, path, counts.schema, TOPIC_WINDOW))
 
 
-def hot_keys_per_window(panes: DataFrame, window_ms: int, slide_ms: int, one_in: int, at_least: int) -> DataFrame:
-    """The keys with ``at_least`` messages and one in ``one_in`` of a sliding window's.
-
-    ``panes`` counts the ``messages`` per topic, key and slide (``pane_ms``), in one or more ``lot``s. A key with
-    that share of a window has it in one of the window's lots and panes too, and each of these has at most
-    ``one_in`` such keys. So only they are spread over the overlapping windows.
-    """
-
-    def over_windows(counts: DataFrame, *keys: str) -> DataFrame:
-        starts = F.sequence(F.col("pane_ms") - (window_ms - slide_ms), "pane_ms", F.lit(slide_ms))
-        return counts.withColumn("window_start_ms", F.explode(starts)).groupBy(*TOPIC_WINDOW, *keys).sum("messages")
-
-    # Spark learns at run time that the totals and suspects are small, and otherwise splits skewed partitions.
-    totals = panes.groupBy("topic", "pane_ms", "lot").agg(F.sum("messages").alias("total"))
-    shares = panes.join(totals, ["topic", "pane_ms", "lot"])
-    suspects = shares.where(F.col("messages") * one_in >= F.col("total")).select("topic", "msg_key").distinct()
-    per_key = over_windows(panes.join(suspects, ["topic", "msg_key"], "left_semi"), "msg_key")
-    per_window = over_windows(totals.withColumnRenamed("total", "messages")).toDF(*TOPIC_WINDOW, "window_messages")
-    paired = per_key.toDF(*TOPIC_WINDOW, "msg_key", "key_messages").join(per_window, TOPIC_WINDOW)
-    return paired.where(f"key_messages >= {at_least:d} AND key_messages * {one_in:d} >= window_messages")
-
-
 def watch_hot_keys(
     messages: DataFrame,
     path: str,
@@ -122,9 +100,9 @@ def watch_hot_keys(
     reach = window_ms - slide_ms
 
     def apply(batch: DataFrame, load: Load) -> None:
-        with cached(batch.groupBy(batch.columns).agg(F.count("*").alias("messages"))) as counts:
-            panes.append(counts.withColumn("lot", F.lit(load.sequence)), load)
-            first, last = counts.agg(F.min("pane_ms"), F.max("pane_ms")).first()
+        counts = batch.groupBy(batch.columns).agg(F.count("*").alias("messages"))
+        panes.append(counts.withColumn("lot", F.lit(load.sequence)), load)
+        first, last = panes.read_load(load).agg(F.min("pane_ms"), F.max("pane_ms")).first()
         if first is not None:
             touched = F.col("window_start_ms").between(first - reach, last)
             nearby = panes.read().where(F.col("pane_ms").between(first - reach, last + reach))
@@ -157,7 +135,7 @@ def count_with_cutoff(
     still_open = VersionedTable(spark, open_path, schema, TOPIC_WINDOW)
     closed, late = AppendTable(spark, closed_path, schema), AppendTable(spark, late_path, messages.schema)
 
-    def is_closed_by(windows: DataFrame):
+    def is_closed_by(windows: DataFrame) -> Column:
         newest = F.lit(windows.agg(F.max("newest_ms")).first()[0]).cast("bigint")
         return F.coalesce(F.col("window_start_ms") + (window_ms + lateness_ms) <= newest, F.lit(False))
 

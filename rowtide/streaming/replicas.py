@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.columns import is_delete
 from rowtide.model import BIGINT, BOOLEAN, LSN, STRING, SourceTable, struct_of
-from rowtide.operators.change_audits import without_resends
 from rowtide.operators.changelog import latest_changes
 from rowtide.operators.reconcile import newer_than_stored
 from rowtide.operators.relations import deciding_changes
@@ -63,7 +62,7 @@ def keep_history(
     def apply(batch: DataFrame, load: Load) -> None:
         affected = batch.unionByName(reopened(batch)) if history.version else batch
         order = KeyOrder.fit(affected, row, ["lsn"])
-        linked = order.scan(without_resends(affected, key), closing=following(F.struct("lsn", "op")))
+        linked = order.scan(order.greatest_per_place(affected, ["record_no"]), closing=following(F.struct("lsn", "op")))
         history.merge(linked.withColumns({"to_lsn": F.col("closing.lsn"), "closed_by": F.col("closing.op")}), load)
 
     return consumer.each_batch(changes, apply, reused=True)

@@ -16,7 +16,9 @@ from rowtide.sources.topics import OFFSETS_SCHEMA, FileTopic, KeyedTopic
 from rowtide.streaming.consumer import Consumer
 
 
-def relay(topic: KeyedTopic, destination: Destination | str, consumer: Consumer, start: str = "latest") -> StreamingQuery:
+def relay(
+    topic: KeyedTopic, destination: Destination | str, consumer: Consumer, start: str = "latest"
+) -> StreamingQuery:
     """Republish each value, byte for byte, under the same topic name. A path names a bus kept as files."""
     payloads = values_only(topic.stream(consumer, start))
     if isinstance(destination, str):
@@ -45,7 +47,7 @@ def resume_group(topic: FileTopic, commits: DataFrame, output_path: str, consume
 
     def receive(batch: DataFrame, load: Load) -> None:
         output.append(batch, load)
-        reached = end_offsets(batch).unionByName(offsets.read() if offsets.version else saved)
+        reached = end_offsets(output.read_load(load)).unionByName(offsets.read() if offsets.version else saved)
         offsets.replace(reached.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset")), load)
 
     return consumer.each_batch(topic.stream(consumer, "earliest", saved), receive)

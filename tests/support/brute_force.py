@@ -69,7 +69,8 @@ def grouped(rows, key):
 
 def newest_per_id(rows):
     def rank(row):
-        return [(row[at] is not None, row[at].encode() if isinstance(row[at], str) else row[at]) for at in (6, 5, 4, 3, 1, 2)]
+        _, first_name, last_name, email, op, source_ms, lsn = row
+        return [(value is not None, value) for value in (lsn, source_ms, op, email, first_name, last_name)]
 
     placed = [row for row in rows if row[0] is not None and row[6] is not None]
     return {key: max(copies, key=rank) for key, copies in grouped(placed, lambda row: row[0]).items()}
@@ -165,7 +166,8 @@ class BruteForce:
     def topic_decode_report(self):
         for row, value in self.deliveries():
             if row["payload"] is not None:
-                yield row["message_id"], row["topic"], value.error, value.error and row["payload"].hex(), *by_name(value.fields)
+                failed_bytes = value.error and row["payload"].hex()
+                yield row["message_id"], row["topic"], value.error, failed_bytes, *by_name(value.fields)
 
     def topic_decode_key_value(self):
         for row, value in self.messages(OUTLET):
@@ -188,7 +190,8 @@ class BruteForce:
         return self._outcome_counts(self.deliveries())
 
     def strict_ingest_blockers(self):
-        for partition, own in grouped(self.messages(SHOP, OUTLET), lambda p: (p[0]["topic"], p[0]["partition_no"])).items():
+        partitions = grouped(self.messages(SHOP, OUTLET), lambda pair: (pair[0]["topic"], pair[0]["partition_no"]))
+        for partition, own in partitions.items():
             bad = [(row["msg_offset"], strict_fault(v), n) for n, (row, v) in enumerate(own) if strict_fault(v)]
             yield *partition, len(own), len(bad), *(bad[0] if bad else (None, None, len(own)))
 

@@ -16,7 +16,8 @@ HOT_ID = 7
 IDS = [-101, -100, -1, 0, 1, 2, 3, 5, 8, 13, 99, 100, 250, 251, 252, 253, 254, 255, 2**31 - 1, -(2**31)]
 WIDE_IDS = [*IDS, 2**31, 2**53 + 1, 2**53 + 2, -(2**62), *range(1000, 1030)]
 NAMES = ["", " ", "Ann", "ann", "Ann ", "Zoë", "Zoë", "Ａ", "😀", 'say "hi"', "two\nlines\r", "x" * 200, "null"]
-EMAILS = ["", "none", "@", "a@b@C.example ", " A@X.example", "a@x.example", "É@É.example", "b@y.example", "c@ z.example"]
+EMAILS = ["", "none", "@", "a@b@C.example ", " A@X.example", "a@x.example"]
+EMAILS += ["É@É.example", "b@y.example", "c@ z.example"]
 TOPICS = ["shop.sales.customers", "outlet.sales.customers", "shop.sales.orders", "kiosk.crm.contacts"]
 JANUARY, BUSY_MINUTES = epoch_ms("2024-01-01"), epoch_ms("2024-01-28 23:54")
 
@@ -44,7 +45,8 @@ class _Maker:
         self.registry = list(stored_rows(sample_dir, "schema_versions"))
         for version_no, (schema_id, fields) in enumerate(ODD_SCHEMAS.items(), start=1):
             text = json.dumps({"type": "record", "name": "Odd", "fields": fields})
-            self.registry.append(dict(schema_id=schema_id, subject="odd-value", version_no=version_no, schema_json=text))
+            version = {"schema_id": schema_id, "subject": "odd-value", "version_no": version_no, "schema_json": text}
+            self.registry.append(version)
         self.schemas = {row["schema_id"]: json.loads(row["schema_json"]) for row in self.registry}
 
     def chance(self, share):
@@ -64,15 +66,19 @@ class _Maker:
 
     def source_ms(self):
         day = self.pick([-19724, 0, 14, 15, 19, 20, 21, 22, 27])
-        return self.mostly(JANUARY + day * DAY_MS + self.random.randrange(-2, 3) * 30 * MINUTE_MS + self.pick([-1, 0, 1]))
+        half_hours = self.random.randrange(-2, 3)
+        return self.mostly(JANUARY + day * DAY_MS + half_hours * 30 * MINUTE_MS + self.pick([-1, 0, 1]))
 
     def transport_time(self):
         seconds = self.pick([0, 2, 10, 30, 60, 62, 70, 120, 358, 360])
         moment = EPOCH + timedelta(milliseconds=BUSY_MINUTES * self.chance(0.97), seconds=seconds)
         return moment + timedelta(microseconds=self.pick([-1, 0, 0, 1500]))
 
+    def name(self):
+        return self.mostly(self.pick(NAMES) if self.chance(0.4) else "Ann")
+
     def person(self, ids=IDS):
-        names = {name: self.mostly(self.pick(NAMES) if self.chance(0.4) else "Ann") for name in ("first_name", "last_name")}
+        names = {"first_name": self.name(), "last_name": self.name()}
         return {"id": self.mostly(self.id(ids)), **names, "email": self.mostly(self.pick(EMAILS))}
 
     def change(self, ids=IDS):
@@ -80,7 +86,8 @@ class _Maker:
 
     def envelope(self, server, table, image):
         names = {"name": server, "schema": self.mostly("sales"), "table": table}
-        source = {**names, "ts_ms": self.source_ms(), "lsn": self.lsn(), "tx_id": self.mostly(self.random.randrange(150))}
+        source = {**names, "ts_ms": self.source_ms(), "lsn": self.lsn()}
+        source["tx_id"] = self.mostly(self.random.randrange(150))
         captured = self.mostly((source["ts_ms"] or 0) + self.pick([-5, 0, 7, 300, 2000, 2001]))
         sides = {side: self.mostly(image()) for side in ("before", "after")}
         return {**sides, "source": self.mostly(source), "op": self.op(), "ts_ms": captured}
@@ -97,7 +104,8 @@ class _Maker:
 
     def envelopes(self):
         for record_no in range(-3, 600, 2):
-            envelope = self.envelope("shop", self.pick(["customers", "customers", "leads", "unregistered"]), self.person)
+            table = self.pick(["customers", "customers", "leads", "unregistered"])
+            envelope = self.envelope("shop", table, self.person)
             key = {"id": (envelope["after"] or self.person())["id"]}
             yield {"record_no": record_no, "record_key": self.mostly(key), "envelope": self.mostly(envelope)}
 
@@ -105,9 +113,10 @@ class _Maker:
         def loosely(value):
             return self.pick([None, "17", 17, 1.0, 1e3, True, [1], {"id": 1}, 2**63]) if self.chance(0.08) else value
 
+        paid = {"status": "paid", "total_cents": -5}
         images = {
             "customers": lambda: {**self.person(WIDE_IDS), "EMAIL": "other"},
-            "orders": lambda: {"id": self.pick(WIDE_IDS), "customer_id": self.id(), "status": "paid", "total_cents": -5},
+            "orders": lambda: {"id": self.pick(WIDE_IDS), "customer_id": self.id(), **paid},
             "addresses": lambda: {"id": self.id(), "customer_id": self.id([4, 5]), "town": "Ely", "postal_code": 17},
             "leads": lambda: {"id": self.id(), "email": self.pick(EMAILS), "a.b": 1},
         }
@@ -137,7 +146,8 @@ class _Maker:
                 "extras": dict.fromkeys(self.random.sample(NAMES, self.pick([0, 4])), self.pick(NAMES)),
             }
             return {**change, **order}
-        further = {"points": self.mostly(3), "phone": self.mostly("000"), "next": self.mostly({"id": 1, "next": {"id": 2}})}
+        further = {"points": self.mostly(3), "phone": self.mostly("000")}
+        further["next"] = self.mostly({"id": 1, "next": {"id": 2}})
         return {**change, **further, "id": str(change["id"]) if self.chance(0.2) else change["id"]}
 
     def encoded(self, topic, side):
@@ -159,7 +169,8 @@ class _Maker:
                 for _ in range(size):
                     value = values[0] if self.chance(0.1) else self.pick(values)
                     time = self.mostly(self.transport_time())
-                    rows.append((topic, partition_no, offset, self.encoded(topic, "key"), value, time, 0 if time else -1))
+                    key = self.encoded(topic, "key")
+                    rows.append((topic, partition_no, offset, key, value, time, 0 if time else -1))
                     offset += self.pick([1] * 12 + [2, 130])
         return rows
 

@@ -6,6 +6,7 @@ import logging
 import math
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -33,7 +34,8 @@ def test_changed_keys_are_within_five_percent(spark, larger_sample_dir):
     found = capacity.approx_changed_keys(spark, larger_sample_dir).collect()
     assert {row.change_date: row.row_count for row in found} == {day: len(rows) for day, rows in days.items()}
     for row in found:
-        assert (row.ids_day, row.ids_week) == pytest.approx((keys(row.change_date, 1), keys(row.change_date, 7)), rel=0.05)
+        assert row.ids_day == pytest.approx(keys(row.change_date, 1), rel=0.05)
+        assert row.ids_week == pytest.approx(keys(row.change_date, 7), rel=0.05)
     stored = sketches.daily_key_sketches(changelog_in(spark, larger_sample_dir), CUSTOMERS)
     span = sketches.changed_keys_between(stored, date(2024, 1, 3), date(2024, 1, 20))
     assert span == pytest.approx(keys(date(2024, 1, 20), 18), rel=0.05)
@@ -51,11 +53,30 @@ def test_hot_keys_of_the_changelog(spark, data_dir):
 
 
 def test_hot_keys_among_far_more_keys_than_the_sketch_tracks(spark):
-    rows = spark.range(600_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN -int(sqrt(id / 5)) ELSE id END AS id")
+    rows = spark.range(600_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -int(sqrt(id / 5)) ELSE id END AS id")
     counts = Counter(rows.toArrow()["id"].to_pylist())
     assert_frequent_keys(dict(sketches.frequent_keys(rows, "id").collect()), counts)
 
 
+@pytest.mark.parametrize("size", [0, 1, 31, 32, 33, 63, 1000, 300_000])
+def test_key_ranges_are_balanced_across_holes_and_for_huge_keys(spark, size):
+    keys = spark.range(size).selectExpr("IF(id % 3 = 0, -id * id, 4611686018427387904 + id) AS id")
+    ranges = sorted(sketches.split_key_ranges(keys, "id", 32).collect())
+    assert [row.range_no for row in ranges] == list(range(min(32, size)))
+    assert sum(row.row_count for row in ranges) == size
+    assert all(abs(row.row_count - size / len(ranges)) <= size / 200 + 2 for row in ranges)
+    assert all(left.high_id < right.low_id for left, right in pairwise(ranges))
+
+
+def test_the_source_table_is_split_whole(spark, data_dir):
+    sizes = [row.row_count for row in capacity.snapshot_split_ranges(spark, data_dir).collect()]
+    assert (len(sizes), sum(sizes)) == (32, len(stored_rows(data_dir, "source_customers")))
+
+
+def test_no_rows_have_no_hot_keys(spark):
+    assert sketches.frequent_keys(spark.range(5).selectExpr("bigint(NULL) AS id"), "id").isEmpty()
+
+
 def test_delivery_lag_percentiles_are_close_in_rank(spark, data_dir):
     messages = {
         (row["topic"], window(row["publish_ts"], MINUTE_MS), row["message_id"], millis(row["publish_ts"]) - source_ms)
@@ -113,5 +134,8 @@ def test_delete_risk_ranks_about_as_well_as_recency_or_better(spark, larger_samp
 def test_later_rows_do_not_influence_a_prediction(spark, odd_dir, tmp_path, plan):
     past = [row for row in stored_rows(odd_dir, "customer_changelog") if (row["__source_ts_ms"] or 0) < TODAY_MS]
     add_file(tmp_path / "customer_changelog.parquet", past, CUSTOMERS.changelog_schema)
-    with_future, without = ({row[0]: row[2] for row in plan(spark, folder).collect()} for folder in (odd_dir, str(tmp_path)))
-    assert with_future == pytest.approx(without)
+
+    def predictions(folder):
+        return {key: prediction for key, _, prediction in plan(spark, str(folder)).collect()}
+
+    assert predictions(odd_dir) == pytest.approx(predictions(tmp_path))

@@ -49,7 +49,8 @@ def test_every_captured_record_is_published_or_set_aside(spark, data, registry,
 def test_every_record_is_valid_or_quarantined_once(spark, data, at):
     records = data.read("change_envelopes")
     validate_records(records, at("valid"), at("invalid"))
-    assert bag(spark.read.parquet(at("valid"))) + bag(spark.read.parquet(at("invalid")).drop("broken_rules")) == bag(records)
+    valid, invalid = spark.read.parquet(at("valid")), spark.read.parquet(at("invalid"))
+    assert bag(valid) + bag(invalid.drop("broken_rules")) == bag(records)
 
 
 def test_every_delivery_is_accepted_rejected_or_dropped(spark, data, registry, consumer, at, one_file_per_batch):
@@ -89,7 +90,8 @@ def test_converting_or_compacting_twice_changes_nothing_more(data, registry):
 
 def test_repartitioning_keeps_keys_together_and_in_order(spark, data_dir):
     rows = sorted(transport.topic_repartition(spark, data_dir).collect())
-    assert bag(row[:2] for row in rows) == bag(Dataset(spark, data_dir).messages(CUSTOMERS.topic).select(MESSAGE_ID[1:]))
+    originals = Dataset(spark, data_dir).messages(CUSTOMERS.topic)
+    assert bag(row[:2] for row in rows) == bag(originals.select("partition_no", "msg_offset"))
     homes = {(row.key_hex, row.new_partition) for row in rows if row.key_hex is not None}
     assert len(homes) == len(dict(homes))
     assert max(Counter(partition for _, partition in homes).values()) <= 2 * len(homes) / 32 + 10
@@ -138,7 +140,8 @@ def test_upkeep_in_place_keeps_the_current_state(spark, data, at):
     assert bag(VersionedTable(spark, at("record")).read()) == bag(once.where("erased").groupBy("id").count())
 
     cleaned = maintenance.remove_repeats(landed, CUSTOMERS, at("cleaned"), at("unplaced")).read()
-    assert cleaned.agg(F.sum("copies")).first()[0] + VersionedTable(spark, at("unplaced")).read().count() == landed.count()
+    unplaced = VersionedTable(spark, at("unplaced")).read()
+    assert cleaned.agg(F.sum("copies")).first()[0] + unplaced.count() == landed.count()
 
 
 def test_repairs_make_the_digests_match(data):

@@ -10,7 +10,7 @@ import pytest
 
 from rowtide.cli import main
 from rowtide.jobs.maintenance import compact_window_files
-from rowtide.model import COMMIT_SCHEMA, MESSAGE_SCHEMA
+from rowtide.model import COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA
 from rowtide.plans.dataset import CUSTOMERS
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.versioned_table import VersionedTable
@@ -21,7 +21,6 @@ from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.ingest import ingest_by_arrival, ingest_evolving, ingest_topic
 from rowtide.streaming.monitors import DECODE_METRICS, count_decoding, count_with_cutoff
 from rowtide.streaming.transport import archive, relay, resume_group
-from rowtide.model import REGISTRY_SCHEMA
 from tests.support.brute_force import BruteForce
 from tests.support.faults import run_with_crashes
 from tests.support.frames import add_file, bag, frame
@@ -62,7 +61,8 @@ def test_latest_is_fixed_at_the_first_start(spark, topic, send, consumer, tmp_pa
     send(message(6, b"while stopped"), message(7, None), message(8, b""), message(0, b"new partition", partition=1))
     for _ in range(2):
         relay(topic, bus, consumer)
-    assert bag(AppendTable(spark, bus).read().select("payload")) == bag([(b"while stopped",), (b"",), (b"new partition",)])
+    relayed = [row.payload for row in AppendTable(spark, bus).read().collect()]
+    assert sorted(relayed) == [b"", b"new partition", b"while stopped"]
 
 
 def test_a_topic_that_does_not_exist_yet_is_empty(spark, topic, send, consumer, tmp_path):
@@ -103,7 +103,8 @@ def test_a_group_saves_its_new_offsets_and_receives_nothing_twice(spark, topic,
     for _ in range(2):
         resume_group(topic, commits, str(tmp_path / "received"), consumer)
     assert bag(spark.read.parquet(str(tmp_path / "received")).select("msg_offset")) == bag([(2,), (4,), (0,)])
-    assert bag(VersionedTable(spark, consumer.state_path("offsets")).read().drop("topic")) == bag([(0, 5), (1, 1), (5, 70)])
+    offsets = VersionedTable(spark, consumer.state_path("offsets")).read()
+    assert bag(offsets.drop("topic")) == bag([(0, 5), (1, 1), (5, 70)])
 
 
 def test_an_archive_replays_as_a_topic(spark, topic, send, tmp_path):
@@ -126,7 +127,9 @@ def test_an_archive_replays_as_a_topic(spark, topic, send, tmp_path):
         ({"schema_id": 7}, "wrong_type id"),
     ],
 )
-def test_a_strict_load_names_the_message_and_lands_nothing(spark, topic, send, change, registry, consumer, fields, complaint):
+def test_a_strict_load_names_the_message_and_lands_nothing(
+    spark, topic, send, change, registry, consumer, fields, complaint
+):
     table = consumer.state_path("table")
     send(message(0, change()), message(41, fields and change(**fields), partition=3))
     with pytest.raises(Exception, match=f"partition 3, offset 41: {complaint}"):
@@ -160,7 +163,7 @@ def test_arrival_windows_follow_the_clock(spark, topic, send, change, registry,
     assert row == list(CHANGE.values())
 
 
-def test_a_table_gains_the_columns_of_a_newly_registered_version(spark, topic, send, change, schemas, consumer, tmp_path):
+def test_a_table_gains_the_columns_of_a_new_version(spark, topic, send, change, schemas, consumer, tmp_path):
     registry = SchemaRegistry.at(spark, str(tmp_path / "registry"))
     outputs = {"table": str(tmp_path / "table"), "quarantine_path": str(tmp_path / "quarantine")}
     for version_no, schema_id in enumerate([4, 9], start=1):
@@ -177,7 +180,8 @@ def test_progress_shows_the_counts_of_each_batch(topic, send, change, registry,
     send(message(0, change()), message(1, None), message(2, b""))
     send(message(3, change()))
     query = count_decoding(topic.stream(consumer), registry, str(tmp_path / "counts"), consumer)
-    assert bag(progress.observedMetrics[DECODE_METRICS] for progress in query.recentProgress) == bag([(3, 1, 1), (1, 1, 0)])
+    counts = [progress.observedMetrics[DECODE_METRICS] for progress in query.recentProgress]
+    assert bag(counts) == bag([(3, 1, 1), (1, 1, 0)])
 
 
 def test_closed_windows_leave_the_state_and_late_messages_are_kept(spark, topic, send, consumer, tmp_path):
@@ -212,9 +216,11 @@ def test_the_command_line_runs_both_routes(spark, sample_dir, tmp_path):
 
     typed = {"registry": f"{sample_dir}/schema_versions.parquet", "columns": CUSTOMERS.row.toDDL()}
     keyed = {"topic": "shop.sales.leads", "messages": tmp_path / "topics"}
-    run("capture", records=f"{sample_dir}/change_envelopes.parquet", to=keyed["messages"], set_aside=tmp_path / "aside", **typed)
+    records = f"{sample_dir}/change_envelopes.parquet"
+    run("capture", records=records, to=keyed["messages"], set_aside=tmp_path / "aside", **typed)
     run("ingest", table=tmp_path / "direct", **keyed, **typed)
     run("relay", to=tmp_path / "bus", start="earliest", **keyed)
-    run("ingest-bus", bus=tmp_path / "bus", topic=keyed["topic"], table=tmp_path / "relayed", failed_rows=tmp_path / "failed", **typed)
+    outputs = {"table": tmp_path / "relayed", "failed_rows": tmp_path / "failed"}
+    run("ingest-bus", bus=tmp_path / "bus", topic=keyed["topic"], **outputs, **typed)
     direct = bag(spark.read.parquet(str(tmp_path / "direct")))
     assert direct and direct == bag(spark.read.parquet(str(tmp_path / "relayed")))

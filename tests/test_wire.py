@@ -129,9 +129,11 @@ def test_the_apache_library_reads_our_bytes_and_writes_the_same(spark, record):
     (ours,) = write_all(EVERYTHING, [record])
     library = spark._jvm.org.apache.avro
     schema = library.Schema.Parser().parse(json.dumps(EVERYTHING))
-    datum = library.generic.GenericDatumReader(schema).read(None, library.io.DecoderFactory.get().binaryDecoder(ours, None))
+    decoder = library.io.DecoderFactory.get().binaryDecoder(ours, None)
+    datum = library.generic.GenericDatumReader(schema).read(None, decoder)
     theirs = spark._jvm.java.io.ByteArrayOutputStream()
-    library.generic.GenericDatumWriter(schema).write(datum, library.io.EncoderFactory.get().directBinaryEncoder(theirs, None))
+    encoder = library.io.EncoderFactory.get().directBinaryEncoder(theirs, None)
+    library.generic.GenericDatumWriter(schema).write(datum, encoder)
     assert bytes(theirs.toByteArray()) == ours
 
 
@@ -170,7 +172,8 @@ def test_decimals_are_exact_or_refused():
     assert read_all(schema, bodies) == values
     assert read_all(schema, bodies, pa.decimal128(12, 2)) == [*values[:6], None]
     assert read_all(schema, bodies[:2], pa.decimal128(5, 1)) == [0, None]
-    assert write_all({**schema, "precision": 2, "scale": 1}, [Decimal("0.25"), Decimal("10")], pa.decimal128(5, 2)) == [None, None]
+    narrow = {**schema, "precision": 2, "scale": 1}
+    assert write_all(narrow, [Decimal("0.25"), Decimal("10")], pa.decimal128(5, 2)) == [None, None]
 
 
 def test_times_keep_their_unit():
@@ -206,7 +209,8 @@ def test_known_rows_encode_and_misfits_are_named(spark, registry):
 
 
 def test_absent_fields_take_defaults_of_any_type(spark):
-    defaults = {"flag": True, "single": 1, "blob": "ÿ", "suit": "hearts", "origin": None, "route": [{"x": 1, "tag": ""}]}
+    defaults = {"flag": True, "single": 1, "blob": "ÿ", "suit": "hearts", "origin": None}
+    defaults["route"] = [{"x": 1, "tag": ""}]
     fields = [{"name": name, "type": FIELD_TYPES[name], "default": value} for name, value in defaults.items()]
     narrow = {"type": "record", "name": "Row", "namespace": "test", "fields": [{"name": "id", "type": "long"}]}
     wide = {**narrow, "fields": narrow["fields"] + fields}
@@ -215,4 +219,5 @@ def test_absent_fields_take_defaults_of_any_type(spark):
     for schema_id in schemas:
         payload = wire.encode(F.struct("id"), F.lit(schema_id), schemas)["payload"]
         record = wire.decode(payload, schemas, wire.ReaderSchema.from_avro(schemas[2]))["record"]
-        assert bag(row.select(record.alias("row")).select("row.*")) == bag([(5, True, 1.0, b"\xff", "hearts", None, [(1, "")])])
+        decoded = row.select(record.alias("row")).select("row.*")
+        assert bag(decoded) == bag([(5, True, 1.0, b"\xff", "hearts", None, [(1, "")])])
