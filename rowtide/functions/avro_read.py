@@ -16,6 +16,7 @@ PADDING = 16
 SKIP = pa.null()
 _MAP_KEY = AvroType("string")
 _MAX_BLOCK_ITEMS = 2**31 - 1
+_MAX_NESTING = 100
 
 # The Avro types that a column of each plain type takes.
 _TAKES = {
@@ -73,6 +74,7 @@ class Bodies:
         self.data, self.positions, self.ends = data, starts, ends
         self.broken = np.zeros(len(starts), bool)
         self.refused = np.zeros(len(starts), bool)
+        self._nesting = 0
 
     def read(self, avro: AvroType, rows: np.ndarray, target: pa.DataType, kinds: Collection[str] = ()) -> pa.Array:
         """The next value of each body as ``target``. ``kinds`` overrides which Avro types that takes."""
@@ -194,7 +196,14 @@ class Bodies:
 
     def _record(self, avro: AvroType, rows: np.ndarray, target: pa.DataType) -> pa.Array | None:
         wanted = {} if target == SKIP else {field.name: field.type for field in target}
-        found = {name: self.read(child, rows, wanted.get(name, SKIP)) for name, child in avro.fields.items()}
+        found = {}
+        if self._nesting < _MAX_NESTING:
+            self._nesting += 1
+            found = {name: self.read(child, rows, wanted.get(name, SKIP)) for name, child in avro.fields.items()}
+            self._nesting -= 1
+        else:
+            # Otherwise one message of a recursive schema could exhaust the stack and stop the whole job.
+            self._fail(rows)
         columns = [found[name] if name in found else pa.nulls(len(rows), kind) for name, kind in wanted.items()]
         return pa.StructArray.from_arrays(columns, fields=list(target)) if wanted else None
 
@@ -216,6 +225,7 @@ class Bodies:
                 keys.append(self.read(_MAP_KEY, rows[places], pa.string()))
             items.append(self.read(avro.item, rows[places], item_type))
             if target == SKIP:
+                # Items that take no bytes, such as nulls, need not be stepped through.
                 left[self.positions[rows[places]] == before] = 0
         if target == SKIP:
             return None

@@ -77,7 +77,7 @@ def write_replicas(lines: DataFrame, root: str, key: str = "id") -> dict[str, Ve
     alive = deciding_changes(changes, key).where(~is_delete("op"))
     living = materialize(alive.selectExpr("image", f"lsn AS {LSN}", f"source_ts_ms AS {SOURCE_TS}", "topic"), "topic")
     replicas = {}
-    for topic, columns in discover_columns(living).items():
+    for topic, columns in discover_columns(living, reserved=[LSN, SOURCE_TS]).items():
         rows = living.where(F.col("topic") == topic).select(*columns, LSN, SOURCE_TS)
         replicas[topic] = VersionedTable.holding(rows, f"{root}/table-{quote(topic, safe='')}", [key])
     return replicas

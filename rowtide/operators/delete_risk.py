@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,12 @@ from rowtide.functions.columns import is_delete
 from rowtide.model import DAY_MS, INSERT, LSN, OP, SOURCE_TS, UPDATE, SourceTable
 from rowtide.operators.changelog import has_place
 
-FEATURES = ("written", "written_lately", "written_this_week", "week_writes", "inserted", "returned")
+# Measures of a row's activity, each with the least weight that it may get. Busy rows are the ones that get
+# deleted, so activity never lowers the risk, and where the past shows nothing the more recent write ranks higher.
+FEATURES = {"written": 0.0, "day_freshness": 0.0, "week_freshness": 0.05, "week_writes": 0.0}
+
+# Deletes are rare, so weights are held back as if this many rows had shown no effect. That fades with more data.
+PRIOR_ROWS = 500
 
 
 def histories_at(changelog: DataFrame, table: SourceTable, moment_ms: int, horizon_ms: int) -> DataFrame:
@@ -30,21 +36,13 @@ def histories_at(changelog: DataFrame, table: SourceTable, moment_ms: int, horiz
         F.max(F.when(past & is_delete(), lsn)).alias("last_delete_lsn"),
         F.max(F.when(write, time)).alias("last_write_ms"),
         F.count_if(write & (time >= moment_ms - 7 * DAY_MS)).alias("week_writes"),
-        (F.count_if(past & (op == INSERT)) > 0).alias("inserted"),
         F.bool_or(~past & is_delete()).alias("deleted_later"),
     )
 
     def freshness(days: int) -> Column:
         return F.coalesce(F.exp((F.col("last_write_ms").cast("double") - moment_ms) / (days * DAY_MS)), F.lit(0.0))
 
-    features = (
-        F.isnotnull("last_write_ms"),
-        freshness(1),
-        freshness(7),
-        F.log1p("week_writes"),
-        F.col("inserted"),
-        F.isnotnull("last_delete_lsn"),
-    )
+    features = (F.isnotnull("last_write_ms"), freshness(1), freshness(7), F.log1p("week_writes"))
     return per_key.where("NOT (last_lsn <=> last_delete_lsn)").select(
         table.key,
         "deleted_later",
@@ -57,11 +55,14 @@ def fit(histories: DataFrame) -> PipelineModel:
     examples = histories.select(*FEATURES, F.col("deleted_later").cast("double").alias("label"))
     # One featureless example of each class keeps the fit defined when the past has no deletes, or no rows.
     priors = histories.sparkSession.range(0, 2, 1, 1).selectExpr(*("0D" for _ in FEATURES), "double(id)")
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples.union(priors))
+    regression = LogisticRegression(
+        regParam=PRIOR_ROWS / (examples.count() + 2),
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), list(FEATURES.values())),
+        maxIter=30,
+        tol=1e-4,
+    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, regression]).fit(examples.union(priors))
 
 
 def score(model: PipelineModel, histories: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,11 @@ def field_census(changes: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(changes: DataFrame) -> dict[str, list[Column]]:
+def discover_columns(changes: DataFrame, reserved: Collection[str] = ()) -> dict[str, list[Column]]:
     """For each topic, columns that hold all fields of its images without loss.
 
-    A field that only ever held text, integers or booleans gets that type, and any other stays a variant. Of
-    names that differ only in case, which Spark cannot tell apart, all but one get underscores appended.
+    A field that only ever held text, integers or booleans gets that type, and any other stays a variant. A name
+    that is ``reserved``, or that differs from another only in case, gets underscores appended.
     """
     fields = changes.select("topic", F.explode(_image_fields()).alias("name", "value"))
     kind = F.nullif(F.schema_of_variant("value"), F.lit("VOID"))
@@ -39,7 +41,7 @@ def discover_columns(changes: DataFrame) -> dict[str, list[Column]]:
     tables: dict[str, dict[str, Column]] = {}
     for topic, name, data_type in sorted(found, key=lambda row: (not row.name.islower(), row.name)):
         columns, label = tables.setdefault(topic, {}), name or "_"
-        while label.lower() in columns:
+        while label.lower() in columns or label.lower() in reserved:
             label += "_"
         columns[label.lower()] = _image_fields()[name].cast(data_type).alias(label)
     return {topic: list(columns.values()) for topic, columns in tables.items()}

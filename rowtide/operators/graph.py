@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import lookup_join, min_slice_rows
+from rowtide.operators.skew import lookup_join, single_task_rows
 from rowtide.storage import materialize
 
 # The kernel travels inside the tasks, so that executors need no installed copy of the library.
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for level in count():
         edges = materialize(edges)
         size = edges.count()
-        if levels and size <= min_slice_rows(spark):
+        if levels and size <= single_task_rows(spark):
             break
         # Ranges keep the edges of an ordinary node together, and spread those of a hub over many tasks.
         ends = [F.xxhash64(F.lit(level), end) for end in ("a", "b")]

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import column
 from rowtide.session import shuffle_partitions
 
-# A key with fewer rows than this is never worth splitting.
-MIN_SLICE_ROWS_SETTING = "spark.rowtide.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 200_000
+# Up to this many rows are not worth dividing. The slices of a larger input hold at least a quarter as many.
+SINGLE_TASK_ROWS_SETTING = "spark.rowtide.singleTaskRows"
+DEFAULT_SINGLE_TASK_ROWS = 200_000
 
 # A slice is at least 1/MAX_SLICES of the input. That bounds the number of hot keys, cuts and carried
 # values, which are all that this module collects or broadcasts, whatever the size of the data.
@@ -46,17 +46,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def single_task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SINGLE_TASK_ROWS_SETTING, str(DEFAULT_SINGLE_TASK_ROWS)))
 
 
 def _sampling(rows: DataFrame) -> tuple[int, int] | None:
-    """One row in how many to sample, and how many samples make a slice; None if all rows fit in one."""
+    """One row in how many to sample, and how many samples make a slice; None if the rows are few."""
     spark, total = rows.sparkSession, rows.count()
+    if total <= single_task_rows(spark):
+        return None
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(min_slice_rows(spark), total // slices)
+    slice_rows = max(1, single_task_rows(spark) // 4, total // slices)
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
-    return (stride, slice_rows // stride) if total > slice_rows else None
+    return stride, slice_rows // stride
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

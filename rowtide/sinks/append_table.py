@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,21 @@ class AppendTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
     ):
-        self.spark, self.path, self.partition_by = spark, path, list(partition_by)
+        self.spark, self.path = spark, path
         self.catalog_name: str | None = None
         self._root = SharedPath(spark, path)
-        self._schemas = NumberedFiles(self._root / "_schemas")
-        if self._schemas.latest()[1] is None:
+        self._definitions = NumberedFiles(self._root / "_schemas")
+        if self._definitions.latest()[1] is None:
+            if (self._root / "_spark_metadata").exists():
+                raise ValueError(f"{path} belongs to a streaming file sink, which would hide appended rows")
             if _data_files(self._root):
-                schema = spark.read.parquet(path).schema
+                schema, partition_by = spark.read.parquet(path).schema, _partition_columns(self._root)
             elif schema is None:
                 raise FileNotFoundError(f"there is no table at {path}")
-            self._schemas.create(1, schema.toNullable().json())
+            # Another job may be creating the table at the same moment.
+            with suppress(FileExistsError):
+                self._define(1, schema, partition_by)
+        self.partition_by = json.loads(self._definitions.latest()[1])["partition_by"]
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, name: str, schema: StructType, path: str | None = None) -> AppendTable:
@@ -54,20 +60,22 @@ class AppendTable:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self._schemas.latest()[1]))
+        if self.catalog_name:
+            return self.spark.table(self.catalog_name).schema
+        return StructType.fromJson(json.loads(self._definitions.latest()[1])["schema"])
 
     def add_columns(self, columns: Sequence[StructField]) -> None:
         """Add those of ``columns`` that the table lacks. Earlier rows read as null in them."""
-        number, _ = self._schemas.latest()
+        number, _ = self._definitions.latest()
         fields = {field.name.lower(): field for field in self.schema}
         known = len(fields)
         for column in columns:
             fields.setdefault(column.name.lower(), column)
-        if len(fields) > known:
+        widened = StructType(list(fields.values())).toNullable()
+        if len(widened) > known:
+            self._define(number + 1, widened, self.partition_by)
             if self.catalog_name:
-                added = StructType(list(fields.values())[known:])
-                self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD COLUMNS ({added.toDDL()})")
-            self._schemas.create(number + 1, StructType(list(fields.values())).toNullable().json())
+                self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD COLUMNS ({widened[known:].toDDL()})")
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Append ``rows``, matched by column name, unless ``load`` has been appended before."""
@@ -95,6 +103,10 @@ class AppendTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*files).to(schema)
 
+    def _define(self, number: int, schema: StructType, partition_by: Sequence[str]) -> None:
+        definition = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
+        self._definitions.create(number, json.dumps(definition))
+
     def _receipt(self, load: Load) -> SharedPath:
         return self._root / f"_loads/{load}"
 
@@ -124,6 +136,11 @@ def append_or_set_aside(
         set_aside.append(routed.where("NOT _accepted").select("_aside.*"), load)
 
 
+def _partition_columns(folder: SharedPath) -> list[str]:
+    level = next((name for name in folder.names() if "=" in name), None)
+    return [level.partition("=")[0], *_partition_columns(folder / level)] if level else []
+
+
 def _data_files(folder: SharedPath, depth: int = 0) -> list[str]:
     """The paths, relative to ``folder``, that Spark would read under ``depth`` levels of partition folders."""
     names = [name for name in folder.names() if "=" in name or not name.startswith(("_", "."))]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rowtide.model import BIGINT, STRING, TRANSPORT_WINDOW_MS, struct_of
-from rowtide.session import shuffle_partitions
+from rowtide.session import shuffle_partitions, unless_set
 from rowtide.storage import SharedPath, no_rows
 
 WINDOW = "window_start_ms"
@@ -43,8 +43,9 @@ class WindowFiles:
     def read(self, columns: StructType) -> DataFrame:
         """The lines as typed rows, after the start of their window. An unreadable line is an error."""
         schema = struct_of(columns, **{WINDOW: BIGINT})
-        if SharedPath(self.spark, self.path).exists():
-            rows = self.spark.read.schema(schema).json(self.path, mode="FAILFAST")
-        else:
-            rows = no_rows(self.spark, schema)
-        return rows.select(WINDOW, *columns.names)
+        if not SharedPath(self.spark, self.path).exists():
+            return no_rows(self.spark, schema).select(WINDOW, *columns.names)
+        # By default Spark would start a task for each folder just to list its one file.
+        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return self.spark.read.schema(schema).json(self.path, mode="FAILFAST").select(WINDOW, *columns.names)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rowtide.operators.skew import MIN_SLICE_ROWS_SETTING
+from rowtide.operators.skew import SINGLE_TASK_ROWS_SETTING
 from rowtide.session import build_session
 from rowtide.sources.files import BATCH_BYTES_SETTING
 from rowtide.sources.registry import SchemaRegistry
@@ -49,7 +49,7 @@ def odd_dir(tmp_path_factory, sample_dir):
 @pytest.fixture
 def tiny_slices(spark):
     """Treat every key with more than a few rows as hot."""
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "5"}):
+    with session_settings(spark, {SINGLE_TASK_ROWS_SETTING: "20"}):
         yield
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import os
 from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise
@@ -53,7 +54,8 @@ def test_hot_keys_of_the_changelog(spark, data_dir):
 
 
 def test_hot_keys_among_far_more_keys_than_the_sketch_tracks(spark):
-    rows = spark.range(600_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -int(sqrt(id / 5)) ELSE id END AS id")
+    hot_warm_or_unique = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -int(sqrt(id / 5)) ELSE id END AS id"
+    rows = spark.range(600_000).selectExpr(hot_warm_or_unique)
     counts = Counter(rows.toArrow()["id"].to_pylist())
     assert_frequent_keys(dict(sketches.frequent_keys(rows, "id").collect()), counts)
 
@@ -108,9 +110,11 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_delete_risk_ranks_about_as_well_as_recency_or_better(spark, larger_sample_dir, caplog):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_delete_risk_ranks_about_as_well_as_recency_or_better(spark, scale, caplog):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     expected = run_sql(
-        larger_sample_dir,
+        folder,
         f"""
         WITH usable AS (
           SELECT *, __source_ts_ms < {TODAY_MS} AS past FROM customer_changelog
@@ -121,7 +125,7 @@ def test_delete_risk_ranks_about_as_well_as_recency_or_better(spark, larger_samp
         HAVING max(__lsn) FILTER (past) IS DISTINCT FROM max(__lsn) FILTER (past AND __op = 'd')""",
     )
     with caplog.at_level(logging.INFO, "rowtide"):
-        scored = capacity.delete_risk_model(spark, larger_sample_dir).toArrow()
+        scored = capacity.delete_risk_model(spark, folder).toArrow()
     assert bag(scored.drop_columns("risk")) == bag(expected.drop_columns("recency"))
     scored, expected = scored.to_pandas(), expected.to_pandas()
     area = area_under_roc(scored.risk, scored.deleted_later)

@@ -45,8 +45,9 @@ def test_an_interrupted_append_is_finished_by_repeating_it(spark, path, rows, st
     assert bag(table.read()) == bag(batch)
 
 
-def test_an_existing_folder_keeps_its_columns_and_rows(spark, path, rows):
-    rows((1, "old")).withColumn("note", F.lit("kept")).write.parquet(path)
+@pytest.mark.parametrize("partition_by", [[], ["note"]])
+def test_an_existing_folder_keeps_its_columns_layout_and_rows(spark, path, rows, partition_by):
+    rows((1, "old")).withColumn("note", F.lit("kept")).write.partitionBy(*partition_by).parquet(path)
     table = AppendTable(spark, path, SCHEMA)
     table.append(rows((2, "new")).select("name", "id"))
     assert bag(table.read()) == bag([(1, "old", "kept"), (2, "new", None)])

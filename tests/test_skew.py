@@ -50,6 +50,15 @@ def test_no_slice_holds_much_of_a_hot_key(rows, tiny_slices):
     assert scanned.groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] < ROWS / 50
 
 
+@pytest.mark.parametrize(("places", "piled_up"), [(2, True), (400, False)])
+def test_copies_at_one_place_are_resolved_even_if_they_fill_many_slices(rows, tiny_slices, places, piled_up):
+    copies = rows.withColumn("place", F.expr(f"pmod(hash(place), {places})"))
+    order = KeyOrder.fit(copies, ["key"], ["place"])
+    assert order.has_piles == piled_up
+    resolved = order.greatest_per_place(copies, ["value"]).select(copies.columns)
+    assert bag(resolved) == bag(copies.groupBy("key", "place").max("value"))
+
+
 def test_small_input_takes_the_plain_window(rows):
     scanned = KeyOrder.fit(rows, ["key"], ["place"]).scan(rows, last=skew.previous("value"))
     assert "Join" not in physical_plan(scanned)
@@ -72,7 +81,7 @@ def test_components_of_a_long_path_a_hub_and_a_cycle(spark):
     path = [(node * 37 % 401, (node + 1) * 37 % 401) for node in range(400)]
     hub = [(2**62, leaf) for leaf in range(1000, 1300)]
     edges = [*path, *hub, (-1, -2), (-2, -3), (-3, -1), (-1, -2), (5000, 5000)]
-    with session_settings(spark, {skew.MIN_SLICE_ROWS_SETTING: "100"}):
+    with session_settings(spark, {skew.SINGLE_TASK_ROWS_SETTING: "100"}):
         found = connected_components(frame(spark, edges, struct_of(a=BIGINT, b=BIGINT)))
     expected = components({node for edge in edges for node in edge}, edges)
     assert bag(found) == bag((node, min(members)) for node, members in expected.items())

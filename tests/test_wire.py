@@ -164,6 +164,11 @@ def test_collections_may_come_in_several_blocks_and_repeat_a_key():
     assert read_all({"type": "map", "values": "int"}, [b"\x06\x02a\x02\x02b\x04\x02a\x06\x00"]) == [{"a": 3, "b": 2}]
 
 
+def test_endless_nesting_breaks_only_its_own_body():
+    chain = {"type": "record", "name": "Link", "fields": [{"name": "next", "type": ["null", "Link"]}]}
+    assert read_all(chain, [b"\x02" * 90 + b"\x00", b"\x02" * 5000], SKIP) == [None, "broken"]
+
+
 def test_decimals_are_exact_or_refused():
     schema = {"type": "bytes", "logicalType": "decimal", "precision": 38, "scale": 2}
     values = [Decimal(text) for text in ("0", "-0.01", "1.27", "1.28", "-1.28", "-1.29", "9" * 36 + ".99")]
