@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.jobs.publish import Publisher, topic_store
-from rowtide.model import SourceTable, envelope_record_schema
+from rowtide.model import BIGINT, INT, SourceTable, envelope_record_schema, struct_of
 from rowtide.plans.catalog import all_plans
 from rowtide.session import build_session
 from rowtide.sources.files import stream_parquet
@@ -32,19 +32,23 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> KeyedTopic:
     return FileTopic(spark, args.messages, args.topic)
 
 
-def _source(args: argparse.Namespace, topic: str) -> SourceTable:
-    return SourceTable(topic, StructType.fromDDL(args.columns), args.key)
+def _source(args: argparse.Namespace) -> SourceTable:
+    """The table with the source's ``--columns``. The warehouse widens each INT to a BIGINT."""
+    declared = StructType.fromDDL(args.columns)
+    ints = tuple(field.name for field in declared if field.dataType == INT)
+    row = struct_of(**{field.name: BIGINT if field.name in ints else field.dataType for field in declared})
+    return SourceTable(args.topic, row, args.key, ints)
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    shape = _source(args, topic="")
-    records = stream_parquet(spark, args.records, envelope_record_schema(shape.with_only().row, shape.row))
+    row = StructType.fromDDL(args.columns)
+    records = stream_parquet(spark, args.records, envelope_record_schema(StructType([row[args.key]]), row))
     publisher = Publisher(SchemaRegistry.at(spark, args.registry), topic_store(spark, args.to), args.set_aside)
     capture_changes(records, publisher, _consumer(args)).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    registry, source = SchemaRegistry.at(spark, args.registry), _source(args, args.topic)
+    registry, source = SchemaRegistry.at(spark, args.registry), _source(args)
     options = {"table": args.table, "output": args.output, "start": args.start, "strict": not args.lenient}
     ingest_topic(_topic(spark, args), registry, source, _consumer(args), **options).awaitTermination()
 
@@ -56,7 +60,7 @@ def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest_bus(spark: SparkSession, args: argparse.Namespace) -> None:
     bus, registry = BusTopic(spark, args.bus, args.topic), SchemaRegistry.at(spark, args.registry)
     outputs = {"table": args.table, "failed_rows_path": args.failed_rows}
-    ingest_bus(bus, registry, _source(args, args.topic), _consumer(args), **outputs).awaitTermination()
+    ingest_bus(bus, registry, _source(args), _consumer(args), **outputs).awaitTermination()
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--messages", help="Parquet folder that holds the topic")
     origin.add_argument("--brokers", help="Kafka bootstrap servers")
     typed.add_argument("--registry", required=True, help="Parquet table of the registered schemas")
-    typed.add_argument("--columns", required=True, help="the source table's columns, such as 'id BIGINT, name STRING'")
+    typed.add_argument("--columns", required=True, help="the source table's columns, such as 'id INT, name STRING'")
     typed.add_argument("--key", default="id", help="its primary key (default: id)")
 
     parser = argparse.ArgumentParser(prog="rowtide", description="Change data capture on Spark.")

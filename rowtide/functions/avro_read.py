@@ -125,34 +125,34 @@ class Bodies:
 
     def _within(self, rows: np.ndarray, numbers: np.ndarray, low: int, high: int | np.ndarray) -> np.ndarray:
         outside = (numbers < low) | (numbers >= high)
+        if not outside.any():
+            return numbers
         self._fail(rows[outside])
         return np.where(outside, 0, numbers)
 
     def _longs(self, rows: np.ndarray) -> np.ndarray:
         """Zigzag varints: seven bits per byte, low bits first, the top bit set while more follow."""
-        positions = self.positions[rows]
-        first = self.data[positions]
-        bits = (first & 0x7F).astype(np.uint64)
-        unfinished = np.flatnonzero(first > 0x7F)
+        starts = self.positions[rows]
+        byte = self.data[starts]
+        bits, stops, more = (byte & 0x7F).astype(np.uint64), starts + 1, byte > 0x7F
         for shift in range(7, 64, 7):
-            if not len(unfinished):
+            if not more.any():
                 break
-            positions[unfinished] += 1
-            byte = self.data[positions[unfinished]]
-            bits[unfinished] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
-            unfinished = unfinished[byte > (0x7F if shift < 63 else 1)]
-        self.positions[rows] = positions + 1
-        invalid = positions >= self.ends[rows]
-        invalid[unfinished] = True
-        self._fail(rows[invalid])
-        bits[invalid] = 0
+            byte = self.data[stops] * more
+            bits |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            stops += more
+            more = byte > (0x7F if shift < 63 else 1)
+        self.positions[rows] = stops
+        if (invalid := more | (stops > self.ends[rows])).any():
+            self._fail(rows[invalid])
+            bits[invalid] = 0
         return (bits >> np.uint64(1)).view(np.int64) ^ -(bits.view(np.int64) & 1)
 
     def _spans(self, rows: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         starts = self.positions[rows]
-        sizes = self._within(rows, sizes, 0, self.ends[rows] - starts + 1)
-        self.positions[rows] += sizes
-        return starts, starts + sizes
+        stops = starts + self._within(rows, sizes, 0, self.ends[rows] - starts + 1)
+        self.positions[rows] = stops
+        return starts, stops
 
     def _slices(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         # View the buffer as wanted spans alternating with the gaps between them, then copy every other one.

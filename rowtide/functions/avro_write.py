@@ -30,8 +30,10 @@ def write_fields(avro: AvroType, records: pa.StructArray) -> dict[str, pa.Array]
 def write(avro: AvroType, values: pa.Array) -> pa.Array:
     if avro.kind == "union" and avro.branches:
         tags = _varints(np.arange(len(avro.branches)))
-        return pc.coalesce(*(concat(tag, write(branch, values)) for tag, branch in zip(tags, avro.branches)))
-    if avro.kind == "null":
+        attempts = [(tag, write(branch, values)) for tag, branch in zip(tags, avro.branches, strict=True)]
+        used = [concat(tag, data) for tag, data in attempts if data.null_count < len(data)]
+        return pc.coalesce(*used, pa.nulls(len(values), pa.binary()))
+    if avro.kind == "null" and values.null_count:
         return _only(values.is_null(), b"")
     if not takes(values.type, avro) or values.null_count == len(values):
         return pa.nulls(len(values), pa.binary())

@@ -34,7 +34,8 @@ class DeadLetterQueue:
         messages = deliveries.where("payload IS NOT NULL").distinct()
         with cached(decode(messages, registry, self._reader, "payload")) as decoded:
             self.table.append(decoded.where("decoded.error IS NULL").select("decoded.record.*"), load)
-            failed = decoded.where("decoded.error IS NOT NULL").join(self.entries.read(), DELIVERY_ID, "left_anti")
+            failed = decoded.where("decoded.error IS NOT NULL")
+            failed = failed.join(self.entries.read_for(failed), DELIVERY_ID, "left_anti")
             self.entries.merge(self._entries(failed.withColumn("first_error", F.col("decoded.error"))), load)
 
     def parked(self) -> DataFrame:

@@ -17,6 +17,7 @@ from rowtide.operators.codec import decode_lenient
 from rowtide.operators.discovery import discover_columns
 from rowtide.operators.reconcile import missing_changes, newer_than_stored
 from rowtide.operators.relations import deciding_changes
+from rowtide.session import unless_set
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
@@ -63,7 +64,8 @@ def store_replica(changelog: DataFrame, table: SourceTable, path: str) -> Versio
 
 def merge_changes(changes: DataFrame, replica: VersionedTable, table: SourceTable) -> DataFrame:
     """Apply the changes that are newer than the replica's. Returns them, with ``action``: updated or inserted."""
-    newer = newer_than_stored(changelogs.latest_changes(changes, table), replica.read(), [table.key], [LSN], [OP])
+    arrived = materialize(changelogs.latest_changes(changes, table))
+    newer = newer_than_stored(arrived, replica.read_for(arrived), [table.key], [LSN], [OP])
     was_alive = F.isnotnull("replaced") & ~is_delete(F.col("replaced")[OP])
     applied = materialize(newer.withColumn("action", F.when(was_alive, "updated").otherwise("inserted")))
     if not applied.isEmpty():
@@ -75,11 +77,14 @@ def write_replicas(lines: DataFrame, root: str, key: str = "id") -> dict[str, Ve
     """Write the current rows of every table in a JSON change feed, with its columns, to ``<root>/table-<topic>``."""
     changes = parse_changes(lines, key).select("topic", key, "lsn", "line_no", "op", "source_ts_ms", "image")
     alive = deciding_changes(changes, key).where(~is_delete("op"))
-    living = materialize(alive.selectExpr("image", f"lsn AS {LSN}", f"source_ts_ms AS {SOURCE_TS}", "topic"), "topic")
+    kept = alive.selectExpr("image", f"lsn AS {LSN}", f"source_ts_ms AS {SOURCE_TS}", "topic")
     replicas = {}
-    for topic, columns in discover_columns(living, reserved=[LSN, SOURCE_TS]).items():
-        rows = living.where(F.col("topic") == topic).select(*columns, LSN, SOURCE_TS)
-        replicas[topic] = VersionedTable.holding(rows, f"{root}/table-{quote(topic, safe='')}", [key])
+    # Shredded variants would give all numbers of a field one type, so that 1 and 1.0 could not be told apart.
+    with unless_set(lines.sparkSession, {"spark.sql.variant.writeShredding.enabled": "false"}):
+        living = materialize(kept, "topic")
+        for topic, columns in discover_columns(living, reserved=[LSN, SOURCE_TS]).items():
+            rows = living.where(F.col("topic") == topic).select(*columns, LSN, SOURCE_TS)
+            replicas[topic] = VersionedTable.holding(rows, f"{root}/table-{quote(topic, safe='')}", [key])
     return replicas
 
 

@@ -80,13 +80,15 @@ class SourceTable:
     """A captured table.
 
     ``topic`` is ``<server>.<schema>.<table>``. ``row`` holds the columns as the warehouse types them, and
-    ``key`` names the primary key among them. Where two copies of a change disagree, the greater one wins;
-    ``precedence`` lists the columns that are compared first.
+    ``key`` names the primary key among them. ``ints`` are the BIGINT columns that have 32 bits at the source,
+    which a strict load checks. Where two copies of a change disagree, the greater one wins; ``precedence``
+    lists the columns that are compared first.
     """
 
     topic: str
     row: T.StructType
     key: str = "id"
+    ints: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
 
     @property

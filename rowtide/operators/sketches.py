@@ -71,7 +71,8 @@ def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
     """
     groups = _in_merge_groups(rows).agg(F.kll_sketch_agg_bigint(key, KLL_SIZE).alias("sketch"))
     merged = groups.agg(F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"), F.count("*").alias("groups"))
-    starts = F.kll_sketch_get_quantile_bigint("sketch", F.lit([step / ranges + 1e-9 for step in range(ranges)]))
+    # A rank just past each boundary picks the first key after it.
+    starts = F.kll_sketch_get_quantile_bigint("sketch", F.lit([step / ranges + 1e-6 for step in range(ranges)]))
     return sorted(set(merged.select(F.when(F.col("groups") > 0, starts)).first()[0] or []))[1:]
 
 

@@ -29,12 +29,13 @@ def epoch_ms(utc_time: str) -> int:
 
 
 PERSON = struct_of(first_name=STRING, last_name=STRING, email=STRING)
-CUSTOMERS = SourceTable("shop.sales.customers", struct_of(struct_of(id=BIGINT), PERSON), precedence=("email",))
+CUSTOMER_ROW = struct_of(struct_of(id=BIGINT), PERSON)
+CUSTOMERS = SourceTable("shop.sales.customers", CUSTOMER_ROW, ints=("id",), precedence=("email",))
 OUTLET_CUSTOMERS = replace(CUSTOMERS, topic="outlet.sales.customers")
 CUSTOMER_TOPICS = [CUSTOMERS.topic, OUTLET_CUSTOMERS.topic]
 
 CHANGELOG_COLUMNS = ReaderSchema.for_table(CUSTOMERS.changelog_schema)
-STRICT_CHANGELOG_COLUMNS = ReaderSchema.exact(CUSTOMERS.changelog_schema, [CUSTOMERS.key])
+STRICT_CHANGELOG_COLUMNS = ReaderSchema.exact(CUSTOMERS.changelog_schema, CUSTOMERS.ints)
 
 # When the rows in source_customers were read, and the log position that their snapshot gets.
 SNAPSHOT_MS, SNAPSHOT_LSN = epoch_ms("2024-01-29 00:20"), 0

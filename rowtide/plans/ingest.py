@@ -10,7 +10,7 @@ from rowtide.model import DAY_MS, DELIVERY_ID, SOURCE_TS, envelope_record_schema
 from rowtide.operators.topics import values_only
 from rowtide.plans.dataset import CUSTOMERS, OUTLET_CUSTOMERS, Dataset, Run, changelog_in
 from rowtide.sinks.append_table import open_table
-from rowtide.sinks.window_files import WindowFiles
+from rowtide.sinks.window_files import WindowFiles, WindowWriter
 from rowtide.sources.topics import BusTopic
 from rowtide.streaming import ingest
 from rowtide.streaming.transport import relay
@@ -44,7 +44,7 @@ def windowed_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     files = WindowFiles(spark, run.path("files"), DAY_MS, shards=4)
     time = F.timestamp_micros(F.try_multiply(SOURCE_TS, F.lit(1000)))
     changes = Dataset(spark, data_dir).stream("customer_changelog").withColumn("msg_ts", time)
-    run.consumer().each_batch(changes, ingest.WindowWriter(files, run.consumer()).append)
+    run.consumer().each_batch(changes, WindowWriter(files, run.path("journal")).append)
     return files.read(CUSTOMERS.changelog_schema)
 
 
@@ -65,10 +65,11 @@ def direct_ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a topic's changes to text files by the time at which they are read. Returns the lines read back."""
+    """Write the changes that decode to text files by the time at which they are read, and return the lines."""
     data, run = Dataset(spark, data_dir), Run(spark, "arrival")
     files = WindowFiles(spark, run.path("files"))
-    ingest.ingest_by_arrival(data.topic(CUSTOMERS.topic), data.registry(), CUSTOMERS, files, run.consumer())
+    topic = data.topic(CUSTOMERS.topic)
+    ingest.ingest_by_arrival(topic, data.registry(), CUSTOMERS, run.consumer(), files=files, strict=False)
     return files.read(CUSTOMERS.changelog_schema)
 
 

@@ -13,6 +13,8 @@ STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Unlike the default INT96, this type has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Larger Arrow batches spread the fixed cost of each decoding step over more messages.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "32768",
     # State grows with the number of changed keys, so it is kept on disk and not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.model import BOOLEAN, struct_of
-from rowtide.operators.skew import greatest_per_key
+from rowtide.operators.skew import greatest_per_key, narrowed_to
 from rowtide.sinks.load import Load
 from rowtide.storage import NumberedFiles, SharedPath, no_rows
 
@@ -78,6 +78,10 @@ class VersionedTable:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self._rows(self._current())
 
+    def read_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The rows to join a cheaply counted ``batch`` with, on ``keys`` or the table's own: see ``narrowed_to``."""
+        return narrowed_to(self.read(), batch, keys or self.keys) if self.version else self.read()
+
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
         current = self._current()

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rowtide.model import BIGINT, STRING, TRANSPORT_WINDOW_MS, struct_of
+from rowtide.functions.columns import floor_to, json_line, window_start_ms
+from rowtide.model import BIGINT, DAY_MS, STRING, TRANSPORT_WINDOW_MS, struct_of
+from rowtide.operators.skew import broadcast_if_small
 from rowtide.session import shuffle_partitions, unless_set
+from rowtide.sinks.append_table import AppendTable
+from rowtide.sinks.load import Load
 from rowtide.storage import SharedPath, no_rows
 
 WINDOW = "window_start_ms"
-WINDOW_LINE_SCHEMA = struct_of(**{WINDOW: BIGINT}, line=STRING)
 
 
 @dataclass(frozen=True)
@@ -49,3 +52,28 @@ class WindowFiles:
         listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return self.spark.read.schema(schema).json(self.path, mode="FAILFAST").select(WINDOW, *columns.names)
+
+
+class WindowWriter:
+    """Keeps exactly one text file per window of ``msg_ts``, however late the window's rows arrive.
+
+    Lines are first appended to a journal at ``journal_path``. The windows that a batch touches are
+    then written anew from the journal, which gives the same files however often it is repeated.
+    """
+
+    def __init__(self, files: WindowFiles, journal_path: str):
+        self._files = files
+        schema = struct_of(**{WINDOW: BIGINT}, line=STRING, day_ms=BIGINT)
+        self._journal = AppendTable(files.spark, journal_path, schema, ["day_ms"])
+
+    def append(self, rows: DataFrame, load: Load) -> None:
+        line = json_line(F.struct(*rows.drop("msg_ts").columns)).alias("line")
+        lines = rows.select(window_start_ms("msg_ts", self._files.window_ms).alias(WINDOW), line)
+        # Lines without a time are filed under -1, at which no day starts.
+        self._journal.append(lines.withColumn("day_ms", F.coalesce(floor_to(WINDOW, DAY_MS), F.lit(-1))), load)
+
+        arrived = self._journal.read_load(load)
+        days = [row.day_ms for row in arrived.select("day_ms").distinct().collect()]
+        touched = broadcast_if_small(arrived.select(F.col(WINDOW).alias("touched")).distinct())
+        known = self._journal.read().where(F.col("day_ms").isin(days))
+        self._files.write_windows(known.join(touched, F.col(WINDOW).eqNullSafe(F.col("touched")), "left_semi"))

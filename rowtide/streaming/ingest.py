@@ -12,12 +12,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.avro_schema import parse_schema, spark_type
-from rowtide.functions.columns import floor_to, json_line
+from rowtide.functions.columns import json_line
 from rowtide.functions.wire import ReaderSchema
 from rowtide.jobs.topics import load_subject, subject_table_schema
 from rowtide.model import (
     BIGINT,
-    DAY_MS,
     DELIVERY_SCHEMA,
     INT,
     LSN,
@@ -29,11 +28,11 @@ from rowtide.model import (
 )
 from rowtide.operators import codec
 from rowtide.operators.changelog import has_place
-from rowtide.operators.skew import broadcast_if_small
+from rowtide.operators.skew import narrowed_to
 from rowtide.operators.topics import assign_windows
 from rowtide.sinks.append_table import AppendTable, append_or_set_aside, open_table
 from rowtide.sinks.load import Load
-from rowtide.sinks.window_files import WINDOW, WINDOW_LINE_SCHEMA, WindowFiles
+from rowtide.sinks.window_files import WindowFiles, WindowWriter
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.topics import BusTopic, KeyedTopic
 from rowtide.storage import cached
@@ -58,63 +57,50 @@ def ingest_topic(
 ) -> StreamingQuery:
     """Append every change of a keyed topic to ``table`` or, if ``output`` is given, to its window files instead.
 
-    A strict job fails on the first message that is not a complete row with a 32-bit key, and names it; its
+    A strict job fails on the first message that is not a complete, exactly typed row, and names it; its
     batch then lands nowhere. Otherwise undecodable messages are skipped and unusable fields become null.
     """
     if table is None and output is None:
         raise ValueError("give a table or an output path")
     messages = topic.stream(consumer, start)
-    spark, columns = messages.sparkSession, source.changelog_schema
+    spark = messages.sparkSession
     keep = [] if output is None else ["msg_ts"]
     if output is None:
-        land = open_table(spark, table, columns).append
+        land = open_table(spark, table, source.changelog_schema).append
     else:
-        land = WindowWriter(WindowFiles(spark, output) if isinstance(output, str) else output, consumer).append
+        files = WindowFiles(spark, output) if isinstance(output, str) else output
+        land = WindowWriter(files, consumer.state_path("journal")).append
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        if strict:
-            rows = codec.decode_strict(batch, registry.refreshed(), ReaderSchema.exact(columns, [source.key]), keep)
-        else:
-            rows = codec.decode_lenient(batch, registry.refreshed(), ReaderSchema.for_table(columns), keep=keep)
-        land(rows, load)
+        land(_changes(batch, registry.refreshed(), source, strict, keep), load)
 
     return consumer.each_batch(messages.select(*MESSAGE_ID, "msg_value", *keep), load_batch)
 
 
-class WindowWriter:
-    """Keeps exactly one text file per window of ``msg_ts``, however late the window's rows arrive.
-
-    Lines are first appended to a journal beside the consumer's position. The windows that a batch touches are
-    then written anew from the journal, which gives the same files however often it is repeated.
-    """
-
-    def __init__(self, files: WindowFiles, consumer: Consumer):
-        self._files = files
-        schema = struct_of(WINDOW_LINE_SCHEMA, day_ms=BIGINT)
-        self._journal = AppendTable(files.spark, consumer.state_path("journal"), schema, ["day_ms"])
-
-    def append(self, rows: DataFrame, load: Load) -> None:
-        line = json_line(F.struct(*rows.drop("msg_ts").columns)).alias("line")
-        lines = assign_windows(rows, length_ms=self._files.window_ms).select(WINDOW, line)
-        # Lines without a time are filed under -1, at which no day starts.
-        self._journal.append(lines.withColumn("day_ms", F.coalesce(floor_to(WINDOW, DAY_MS), F.lit(-1))), load)
-
-        arrived = self._journal.read_load(load)
-        days = [row.day_ms for row in arrived.select("day_ms").distinct().collect()]
-        touched = broadcast_if_small(arrived.select(F.col(WINDOW).alias("touched")).distinct())
-        known = self._journal.read().where(F.col("day_ms").isin(days))
-        self._files.write_windows(known.join(touched, F.col(WINDOW).eqNullSafe(F.col("touched")), "left_semi"))
+def _changes(
+    messages: DataFrame, registry: SchemaRegistry, source: SourceTable, strict: bool, keep: Sequence[str] = ()
+) -> DataFrame:
+    if strict:
+        return codec.decode_strict(messages, registry, ReaderSchema.exact(source.changelog_schema, source.ints), keep)
+    return codec.decode_lenient(messages, registry, ReaderSchema.for_table(source.changelog_schema), keep=keep)
 
 
 def ingest_by_arrival(
-    topic: KeyedTopic, registry: SchemaRegistry, source: SourceTable, files: WindowFiles, consumer: Consumer
+    topic: KeyedTopic,
+    registry: SchemaRegistry,
+    source: SourceTable,
+    consumer: Consumer,
+    *,
+    files: WindowFiles,
+    start: str = "earliest",
+    strict: bool = True,
 ) -> StreamingQuery:
-    """Write the changes that decode to the window of the time at which they are read.
+    """Like ``ingest_topic`` with files, but each change goes to the window of the time at which it is read.
 
     That time is the batch's start, which Spark records, so a repeated batch falls into the same window.
     Nothing can be late, so files are only ever added. Schemas registered later need a restart.
     """
-    rows = codec.decode_lenient(topic.stream(consumer), registry, ReaderSchema.for_table(source.changelog_schema))
+    rows = _changes(topic.stream(consumer, start), registry, source, strict)
     lines = assign_windows(rows.select(json_line(F.struct("*")).alias("line")), F.current_timestamp(), files.window_ms)
     return consumer.start(files.spark, files.stream_writer(lines))
 
@@ -225,6 +211,7 @@ def ingest_distinct(
         with cached(changes.distinct()) as arrived:
             low, high = arrived.agg(F.min(LSN), F.max(LSN)).first()
             landed = target.read().where(F.col(LSN).between(F.lit(low), F.lit(high)))
+            landed = narrowed_to(landed, arrived, [source.key, LSN])
             same = [arrived[name].eqNullSafe(landed[name]) for name in arrived.columns]
             target.append(arrived.join(landed, same, "left_anti"), load)
 

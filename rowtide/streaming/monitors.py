@@ -24,6 +24,7 @@ from rowtide.model import (
     struct_of,
 )
 from rowtide.operators import codec
+from rowtide.operators.skew import broadcast_if_small
 from rowtide.operators.topics import assign_windows, hot_keys_per_window
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
@@ -99,15 +100,28 @@ def watch_hot_keys(
     alerts = VersionedTable(spark, path, alert, [*TOPIC_WINDOW, "msg_key"])
     reach = window_ms - slide_ms
 
+    def around(arrived: DataFrame, ahead_ms: int, name: str) -> DataFrame:
+        """Per topic, the slides from the start of each arrived pane's first window to ``ahead_ms`` after the pane."""
+        slides = F.explode(F.sequence(F.col("pane_ms") - reach, F.col("pane_ms") + ahead_ms, F.lit(slide_ms)))
+        distinct_panes = arrived.select("topic", "pane_ms").distinct()
+        return broadcast_if_small(distinct_panes.select("topic", slides.alias(name)).distinct())
+
     def apply(batch: DataFrame, load: Load) -> None:
         counts = batch.groupBy(batch.columns).agg(F.count("*").alias("messages"))
         panes.append(counts.withColumn("lot", F.lit(load.sequence)), load)
-        first, last = panes.read_load(load).agg(F.min("pane_ms"), F.max("pane_ms")).first()
-        if first is not None:
-            touched = F.col("window_start_ms").between(first - reach, last)
-            nearby = panes.read().where(F.col("pane_ms").between(first - reach, last + reach))
-            current = hot_keys_per_window(nearby, window_ms, slide_ms, one_in, at_least)
-            alerts.merge(current.where(touched), load, superseded=alerts.read().where(touched))
+        arrived = panes.read_load(load)
+        if not alerts.version:
+            alerts.merge(hot_keys_per_window(arrived, window_ms, slide_ms, one_in, at_least), load)
+            return
+        first, last = (F.lit(ms).cast("bigint") for ms in arrived.agg(F.min("pane_ms"), F.max("pane_ms")).first())
+        nearby = panes.read().where(F.col("pane_ms").between(first - reach, last + reach))
+        nearby = nearby.join(around(arrived, reach, "pane_ms"), ["topic", "pane_ms"], "left_semi")
+        touched = around(arrived, 0, "window_start_ms")
+        current, former = (
+            rows.join(touched, TOPIC_WINDOW, "left_semi")
+            for rows in (hot_keys_per_window(nearby, window_ms, slide_ms, one_in, at_least), alerts.read())
+        )
+        alerts.merge(current, load, superseded=former)
 
     keyed = messages.dropna(subset=["msg_key", "msg_ts"])
     pane = window_start_ms("msg_ts", slide_ms).alias("pane_ms")

@@ -88,7 +88,7 @@ def keep_group_counts(
 
     def apply(batch: DataFrame, load: Load) -> None:
         order = [LSN, *table.copy_order]
-        newer = newer_than_stored(latest_changes(batch, table), rows.read(), [table.key], order, ["group_key"])
+        newer = newer_than_stored(latest_changes(batch, table), rows.read_for(batch), [table.key], order, ["group_key"])
         with cached(newer):
             moves = newer.selectExpr("stack(2, group_key, 1, replaced.group_key, -1) AS (group_key, step)").dropna()
             shifts = moves.groupBy("group_key").agg(F.sum("step").alias("shift")).where("shift <> 0")
@@ -121,18 +121,19 @@ def keep_joined_view(
     def store(arrived: DataFrame, side: SourceTable, stored: VersionedTable, load: Load) -> DataFrame:
         own = arrived.where(F.col("topic") == side.topic)
         rows = own.select(*image_columns(side.row), *bookkeeping.names)
-        stored.merge(newer_than_stored(rows, stored.read(), [key], ["lsn", "line_no"]), load)
+        stored.merge(newer_than_stored(rows, stored.read_for(rows), [key], ["lsn", "line_no"]), load)
         return own.select(key)
 
     def apply(batch: DataFrame, load: Load) -> None:
         with cached(deciding_changes(batch, key)) as arrived:
             child_keys, parent_keys = store(arrived, child, children, load), store(arrived, parent, parents, load)
-            rows = children.read()
+            rows, known_parents = children.read(), parents.read()
             busy_parents = HotKeys.find(rows, [foreign_key])
             if view.version:
                 reached = busy_parents.join(rows, parent_keys.toDF(foreign_key), "left_semi")
                 rows = rows.join(child_keys, key, "left_semi").unionByName(reached.join(child_keys, key, "left_anti"))
-            living = parents.read().where(~is_delete("op"))
+                known_parents = parents.read_for(rows.select(F.col(foreign_key).alias(key)))
+            living = known_parents.where(~is_delete("op"))
             lookup = living.select(F.col(key).alias(foreign_key), F.lit(True).alias("parent_found"), *parent.values)
             view.merge(busy_parents.join(rows, lookup).fillna({"parent_found": False}), load, delete=is_delete("op"))
 

@@ -33,7 +33,8 @@ def keep_sessions(
             return
         with cached(bursts):
             reach = bursts.groupBy(key).agg((F.min("start_ms") - gap_ms).alias("since"))
-            near = sessions.read().where(F.col("end_ms") >= F.lit(reach.agg(F.min("since")).first()[0]))
+            earliest = F.lit(reach.agg(F.min("since")).first()[0])
+            near = sessions.read_for(bursts, [key]).where(F.col("end_ms") >= earliest)
             near = near.join(reach, key).where("end_ms >= since").drop("since")
             sessions.merge(_joined(bursts.unionByName(near), key, gap_ms), load, superseded=near)
 

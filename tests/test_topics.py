@@ -157,7 +157,7 @@ def test_arrival_windows_follow_the_clock(spark, topic, send, change, registry,
     send(message(0, change()), message(1, b"damaged"))
     began_ms = time.time() * 1000
     for _ in range(2):
-        ingest_by_arrival(topic, registry, CUSTOMERS, files, consumer)
+        ingest_by_arrival(topic, registry, CUSTOMERS, consumer, files=files, strict=False)
     ((window, *row),) = files.read(CUSTOMERS.changelog_schema).collect()
     assert window % 2000 == 0 and began_ms - 2000 < window <= time.time() * 1000
     assert row == list(CHANGE.values())
@@ -214,7 +214,8 @@ def test_the_command_line_runs_both_routes(spark, sample_dir, tmp_path):
         options = {"consumer": command, "checkpoints": tmp_path / "consumers", **options}
         main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
-    typed = {"registry": f"{sample_dir}/schema_versions.parquet", "columns": CUSTOMERS.row.toDDL()}
+    columns = "id INT, first_name STRING, last_name STRING, email STRING"
+    typed = {"registry": f"{sample_dir}/schema_versions.parquet", "columns": columns}
     keyed = {"topic": "shop.sales.leads", "messages": tmp_path / "topics"}
     records = f"{sample_dir}/change_envelopes.parquet"
     run("capture", records=records, to=keyed["messages"], set_aside=tmp_path / "aside", **typed)
