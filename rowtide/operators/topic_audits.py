@@ -39,7 +39,7 @@ def schema_drift(messages: DataFrame, registry: SchemaRegistry, columns: StructT
     decoded = decode(messages.where("msg_value IS NOT NULL"), registry, ReaderSchema(), filled=True)
     patterns = decoded.where("decoded.error IS NULL").groupBy("topic", "decoded.schema_id", "decoded.filled").count()
     compared = wire.differences(F.col("schema_json"), ReaderSchema.for_table(columns))
-    differences = registry.table.select("schema_id", F.inline(compared))
+    differences = registry.texts().select("schema_id", F.inline(compared))
     return (
         patterns.join(differences, "schema_id")
         .groupBy("topic", "schema_id", "field_name", "drift")

@@ -43,8 +43,8 @@ def windowed_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "days")
     files = WindowFiles(spark, run.path("files"), DAY_MS, shards=4)
     time = F.timestamp_micros(F.try_multiply(SOURCE_TS, F.lit(1000)))
-    changes = Dataset(spark, data_dir).stream("customer_changelog").withColumn("msg_ts", time)
-    run.consumer().each_batch(changes, WindowWriter(files, run.path("journal")).append)
+    changes = Dataset(spark, data_dir).stream("customer_changelog").withColumn("changed_at", time)
+    run.consumer().each_batch(changes, WindowWriter(files, run.path("journal"), "changed_at").append)
     return files.read(CUSTOMERS.changelog_schema)
 
 

@@ -6,18 +6,18 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.model import BOOLEAN, struct_of
+from rowtide.model import BIGINT, BOOLEAN, struct_of
 from rowtide.operators.skew import greatest_per_key, narrowed_to
 from rowtide.sinks.load import Load
 from rowtide.storage import NumberedFiles, SharedPath, no_rows
 
-REMOVED = "_removed"
+# What a patch notes about each row: whether its key is removed, and the version that wrote it.
+REMOVED, VERSION = "_removed", "_version"
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class VersionedTable:
         stored = json.loads(definition.read_text())
         self.identity, self.keys = stored["id"], stored["keys"]
         self.schema = StructType.fromJson(stored["schema"]).toNullable()
+        self._patch_schema = struct_of(self.schema, **{REMOVED: BOOLEAN, VERSION: BIGINT})
         self._versions = NumberedFiles(self._root / "_versions")
 
     @classmethod
@@ -110,7 +111,8 @@ class VersionedTable:
             return
         if superseded is not None:
             patch = patch.unionByName(superseded.select(*self.keys, F.lit(True).alias(REMOVED)), True)
-        merged = replace(current, patches=[*current.patches, self._write(patch, self._patch_schema())])
+        patch = patch.withColumn(VERSION, F.lit(current.number + 1))
+        merged = replace(current, patches=[*current.patches, self._write(patch, self._patch_schema)])
         self._commit(self._folded(merged) if len(merged.patches) > self.max_patches else merged, load)
 
     def obsolete_folders(self) -> list[str]:
@@ -136,21 +138,13 @@ class VersionedTable:
         rows.to(schema).write.parquet(self._folder(name).path)
         return name
 
-    def _patch_schema(self) -> StructType:
-        return struct_of(self.schema, **{REMOVED: BOOLEAN})
-
     def _patches(self, version: _Version) -> DataFrame:
-        reader = self.spark.read.schema(self._patch_schema())
-        # A later patch wins, and within one patch a row wins over the removal of its key.
-        kept = (~F.col(REMOVED)).cast("int")
-        ranked = [
-            reader.parquet(self._folder(name).path).withColumn("_rank", 2 * number + kept)
-            for number, name in enumerate(version.patches)
-        ]
-        return reduce(DataFrame.unionByName, ranked)
+        folders = [self._folder(name).path for name in version.patches]
+        return self.spark.read.schema(self._patch_schema).parquet(*folders)
 
     def _net(self, patches: DataFrame) -> DataFrame:
-        return greatest_per_key(patches, self.keys, ["_rank"]).drop("_rank")
+        """A later patch wins, and within one patch a row wins over the removal of its key."""
+        return greatest_per_key(patches, self.keys, [VERSION, ~F.col(REMOVED)])
 
     def _rows(self, version: _Version) -> DataFrame:
         if version.base is None:
@@ -167,4 +161,4 @@ class VersionedTable:
         """Fold the patches into one, or into the base once they amount to a quarter of it."""
         if 4 * sum(self._folder(name).size() for name in version.patches) >= self._folder(version.base).size():
             return replace(version, base=self._write(self._rows(version), self.schema), patches=[])
-        return replace(version, patches=[self._write(self._net(self._patches(version)), self._patch_schema())])
+        return replace(version, patches=[self._write(self._net(self._patches(version)), self._patch_schema)])

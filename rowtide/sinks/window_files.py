@@ -55,20 +55,20 @@ class WindowFiles:
 
 
 class WindowWriter:
-    """Keeps exactly one text file per window of ``msg_ts``, however late the window's rows arrive.
+    """Keeps exactly one text file per window of column ``time``, however late the window's rows arrive.
 
     Lines are first appended to a journal at ``journal_path``. The windows that a batch touches are
     then written anew from the journal, which gives the same files however often it is repeated.
     """
 
-    def __init__(self, files: WindowFiles, journal_path: str):
-        self._files = files
+    def __init__(self, files: WindowFiles, journal_path: str, time: str = "msg_ts"):
+        self._files, self._time = files, time
         schema = struct_of(**{WINDOW: BIGINT}, line=STRING, day_ms=BIGINT)
         self._journal = AppendTable(files.spark, journal_path, schema, ["day_ms"])
 
     def append(self, rows: DataFrame, load: Load) -> None:
-        line = json_line(F.struct(*rows.drop("msg_ts").columns)).alias("line")
-        lines = rows.select(window_start_ms("msg_ts", self._files.window_ms).alias(WINDOW), line)
+        line = json_line(F.struct(*rows.drop(self._time).columns)).alias("line")
+        lines = rows.select(window_start_ms(self._time, self._files.window_ms).alias(WINDOW), line)
         # Lines without a time are filed under -1, at which no day starts.
         self._journal.append(lines.withColumn("day_ms", F.coalesce(floor_to(WINDOW, DAY_MS), F.lit(-1))), load)
 

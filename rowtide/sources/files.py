@@ -22,12 +22,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Stream a folder that files keep arriving in, or a single file. A missing path is an empty stream.
+    """Stream a folder that files keep arriving in, or a single file.
 
     ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``.
     """
-    if not SharedPath(spark, path).is_folder():
-        # The file source insists on an existing folder unless it is given a pattern.
+    if SharedPath(spark, path).is_file():
+        # The file source insists on a folder unless it is given a pattern.
         parent, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
     if "maxFilesPerTrigger" not in options:

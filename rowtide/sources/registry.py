@@ -30,6 +30,23 @@ class SchemaRegistry:
     def at(cls, spark: SparkSession, path: str) -> SchemaRegistry:
         return cls(lambda: spark.read.schema(REGISTRY_SCHEMA).parquet(path))
 
+    @classmethod
+    def from_log(cls, read_messages: Callable[[], DataFrame]) -> SchemaRegistry:
+        """The Avro schemas in the topic in which a registry server stores them, usually ``_schemas``."""
+
+        def load() -> DataFrame:
+            entries = read_messages().selectExpr(
+                "msg_offset",
+                "from_json(string(msg_key), 'keytype STRING, subject STRING, version INT') AS key",
+                "from_json(string(msg_value), 'id BIGINT, schema STRING, schemaType STRING') AS value",
+            )
+            current = entries.where("key.keytype = 'SCHEMA'").groupBy("key")
+            current = current.agg(F.max_by("value", "msg_offset").alias("value"))
+            avro = current.where("value IS NOT NULL AND coalesce(value.schemaType, 'AVRO') = 'AVRO'")
+            return avro.select("value.id", "key.subject", "key.version", "value.schema").toDF(*REGISTRY_SCHEMA.names)
+
+        return cls(load)
+
     def refreshed(self) -> SchemaRegistry:
         """The registry as it is now. Streams call this per batch to pick up newly registered schemas."""
         return SchemaRegistry(self._load, self._max_inline)
@@ -59,6 +76,10 @@ class SchemaRegistry:
                 return row
         raise LookupError(f"the registry has no version {version_no} of subject {subject}")
 
+    def texts(self) -> DataFrame:
+        """Each ``schema_id`` once with its ``schema_json``, even if several subjects share it."""
+        return self.table.select("schema_id", "schema_json").distinct()
+
     def catalog(self) -> DataFrame:
         """Each schema's id, subject and version, and whether it is its subject's highest."""
         highest = F.max("version_no").over(Window.partitionBy("subject"))
@@ -84,7 +105,7 @@ class SchemaRegistry:
             if self._inline is not None:
                 coded[name] = build({row.schema_id: row.schema_json for row in self._inline})
             else:
-                texts = self.table.select("schema_id", "schema_json").toDF(f"_{name}_id", f"_{name}_json")
+                texts = self.texts().toDF(f"_{name}_id", f"_{name}_json")
                 rows = rows.join(texts, schema_id == F.col(f"_{name}_id"), "left")
                 coded[name] = build(F.col(f"_{name}_json"))
         return with_computed_once(rows, **coded).select(*known, *coded)

@@ -9,11 +9,13 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.model import BIGINT, DELIVERY_SCHEMA, MESSAGE_SCHEMA, PARTITION, STRING, struct_of
 from rowtide.operators.positions import end_offsets, from_offsets
 from rowtide.sinks.load import Load
 from rowtide.sources.files import read_parquet, stream_parquet
+from rowtide.storage import SharedPath
 from rowtide.streaming.consumer import Consumer
 
 # Where a consumer without a saved position starts, under the names that Kafka clients use for it.
@@ -47,6 +49,16 @@ def _of_topic(rows: DataFrame, name: str | None) -> DataFrame:
     return rows if name is None else rows.where(F.col("topic") == name)
 
 
+def _stream_topic(topic: FileTopic | BusTopic, schema: StructType) -> DataFrame:
+    # A stream fixes its layout when it starts, perhaps before the first file shows whether topics have folders.
+    # With an existing root, and the topic in the last place, where Spark puts a folder's value, both layouts fit.
+    root = SharedPath(topic.spark, topic.path)
+    if not root.exists():
+        root.make_folder()
+    topic_last = StructType(sorted(schema, key=lambda column: column.name == "topic"))
+    return _of_topic(stream_parquet(topic.spark, topic.path, topic_last, **topic.options).to(schema), topic.name)
+
+
 @dataclass(frozen=True)
 class FileTopic:
     """The keyed topic ``name`` among the messages stored at ``path``; all topics if there is no name."""
@@ -76,7 +88,7 @@ class FileTopic:
             return name
 
         stored = consumer.remember(self.spark, f"start-{self.name or 'all'}", store_first_offsets)
-        messages = _of_topic(stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, **self.options), self.name)
+        messages = _stream_topic(self, MESSAGE_SCHEMA)
         if not stored:
             return messages
         return from_offsets(messages, self.spark.read.schema(OFFSETS_SCHEMA).parquet(consumer.state_path(stored)))
@@ -105,7 +117,7 @@ class BusTopic:
         return _of_topic(read_parquet(self.spark, self.path, DELIVERY_SCHEMA), self.name)
 
     def stream(self) -> DataFrame:
-        return _of_topic(stream_parquet(self.spark, self.path, DELIVERY_SCHEMA, **self.options), self.name)
+        return _stream_topic(self, DELIVERY_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -129,6 +141,11 @@ class KafkaTopic:
             **self.options,
         }
 
+    def read(self) -> DataFrame:
+        """The messages that the brokers hold now."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
+        return from_kafka(self.spark.read.format("kafka").options(**options).load())
+
     def stream(self, consumer: Consumer, start: str = "earliest") -> DataFrame:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.reader_options(consumer, start)).load())
 

@@ -30,8 +30,8 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._handle)
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._handle)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle)

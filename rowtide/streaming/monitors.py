@@ -107,6 +107,8 @@ def watch_hot_keys(
         return broadcast_if_small(distinct_panes.select("topic", slides.alias(name)).distinct())
 
     def apply(batch: DataFrame, load: Load) -> None:
+        if alerts.has_taken(load):
+            return
         counts = batch.groupBy(batch.columns).agg(F.count("*").alias("messages"))
         panes.append(counts.withColumn("lot", F.lit(load.sequence)), load)
         arrived = panes.read_load(load)

@@ -11,6 +11,7 @@ from rowtide.operators.skew import KeyOrder, following, lookup_join, sum_before
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
+from rowtide.storage import cached
 from rowtide.streaming.consumer import Consumer
 
 MATCH_SCHEMA = struct_of(topic=STRING, partition_no=BIGINT, msg_offset=BIGINT, publishes=BIGINT, delay_ms=BIGINT)
@@ -59,20 +60,25 @@ def match_relay(
     """
     spark, within_us = messages.sparkSession, 1000 * within_ms
     stream = sightings(messages, deliveries)
-    earlier = AppendTable(spark, consumer.state_path("sightings"), stream.schema)
+    seen = AppendTable(spark, consumer.state_path("sightings"), stream.schema)
     matches = VersionedTable(spark, path, MATCH_SCHEMA, MESSAGE_ID)
 
-    def related(batch: DataFrame) -> DataFrame:
+    def around(batch: DataFrame) -> DataFrame:
+        """The messages whose period ``batch`` can touch, its own included, and the bus messages in those periods."""
         limits = [(F.min("at_us") - within_us).alias("low"), F.max("at_us").alias("high")]
         low, high = (F.lit(limit).cast("bigint") for limit in batch.agg(*limits).first())
-        nearby = earlier.read().where(F.col("at_us").between(low, high + within_us))
+        nearby = seen.read().where(F.col("at_us").between(low, high + within_us))
         same_value = lookup_join(nearby, batch.groupBy(*VALUE).agg(*limits), VALUE, "inner")
         in_reach = f"at_us BETWEEN low AND high + IF(message_id IS NULL, 0, {within_us:d})"
         return same_value.where(in_reach).select(batch.columns)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        seen = batch.unionByName(related(batch)) if matches.version else batch
-        matches.merge(match_sightings(seen, within_us), load)
-        earlier.append(batch, load)
+        seen.append(batch, load)
+        arrived = seen.read_load(load)
+        if not matches.version:
+            matches.merge(match_sightings(arrived, within_us), load)
+        elif not matches.has_taken(load):
+            with cached(around(arrived)) as related:
+                matches.merge(match_sightings(related, within_us), load)
 
-    return consumer.each_batch(stream, apply, reused=True)
+    return consumer.each_batch(stream, apply)

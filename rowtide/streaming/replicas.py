@@ -16,7 +16,7 @@ from rowtide.model import BIGINT, BOOLEAN, LSN, STRING, SourceTable, struct_of
 from rowtide.operators.changelog import latest_changes
 from rowtide.operators.reconcile import newer_than_stored
 from rowtide.operators.relations import deciding_changes
-from rowtide.operators.skew import HotKeys, KeyOrder, following, lookup_join
+from rowtide.operators.skew import KeyOrder, following, lookup_join
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.json_envelopes import image_columns
@@ -60,12 +60,12 @@ def keep_history(
         return reached.select(batch.columns)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        affected = batch.unionByName(reopened(batch)) if history.version else batch
-        order = KeyOrder.fit(affected, row, ["lsn"])
-        linked = order.scan(order.greatest_per_place(affected, ["record_no"]), closing=following(F.struct("lsn", "op")))
-        history.merge(linked.withColumns({"to_lsn": F.col("closing.lsn"), "closed_by": F.col("closing.op")}), load)
+        with cached(batch.unionByName(reopened(batch)) if history.version else batch) as affected:
+            order = KeyOrder.fit(affected, row, ["lsn"])
+            distinct = order.greatest_per_place(affected, ["record_no"])
+            history.merge(order.scan(distinct, to_lsn=following("lsn"), closed_by=following("op")), load)
 
-    return consumer.each_batch(changes, apply, reused=True)
+    return consumer.each_batch(changes, apply)
 
 
 def versions_of(history: VersionedTable) -> DataFrame:
@@ -119,23 +119,31 @@ def keep_joined_view(
     view = VersionedTable(spark, path, struct_of(child.row, parent_found=BOOLEAN, **parent_columns), [key])
 
     def store(arrived: DataFrame, side: SourceTable, stored: VersionedTable, load: Load) -> DataFrame:
+        """Merge one table's changes, and return their keys."""
         own = arrived.where(F.col("topic") == side.topic)
-        rows = own.select(*image_columns(side.row), *bookkeeping.names)
-        stored.merge(newer_than_stored(rows, stored.read_for(rows), [key], ["lsn", "line_no"]), load)
+        if not stored.has_taken(load):
+            rows = own.select(*image_columns(side.row), *bookkeeping.names)
+            stored.merge(newer_than_stored(rows, stored.read_for(own), [key], ["lsn", "line_no"]), load)
         return own.select(key)
 
+    def refresh(rows: DataFrame, known_parents: DataFrame, load: Load) -> None:
+        living = known_parents.where(~is_delete("op"))
+        lookup = living.select(F.col(key).alias(foreign_key), F.lit(True).alias("parent_found"), *parent.values)
+        joined = lookup_join(rows, lookup, [foreign_key]).fillna({"parent_found": False})
+        view.merge(joined, load, delete=is_delete("op"))
+
     def apply(batch: DataFrame, load: Load) -> None:
+        if view.has_taken(load):
+            return
         with cached(deciding_changes(batch, key)) as arrived:
             child_keys, parent_keys = store(arrived, child, children, load), store(arrived, parent, parents, load)
-            rows, known_parents = children.read(), parents.read()
-            busy_parents = HotKeys.find(rows, [foreign_key])
-            if view.version:
-                reached = busy_parents.join(rows, parent_keys.toDF(foreign_key), "left_semi")
-                rows = rows.join(child_keys, key, "left_semi").unionByName(reached.join(child_keys, key, "left_anti"))
-                known_parents = parents.read_for(rows.select(F.col(foreign_key).alias(key)))
-            living = known_parents.where(~is_delete("op"))
-            lookup = living.select(F.col(key).alias(foreign_key), F.lit(True).alias("parent_found"), *parent.values)
-            view.merge(busy_parents.join(rows, lookup).fillna({"parent_found": False}), load, delete=is_delete("op"))
+            if not view.version:
+                refresh(children.read(), parents.read(), load)
+                return
+            changed = children.read_for(child_keys).join(child_keys, key, "left_semi")
+            reached = lookup_join(children.read(), parent_keys.toDF(foreign_key), [foreign_key], "left_semi")
+            with cached(changed.unionByName(reached).dropDuplicates([key])) as rows:
+                refresh(rows, parents.read_for(rows.select(F.col(foreign_key).alias(key))), load)
 
     relevant = changes.where(F.col("topic").isin(child.topic, parent.topic))
     return consumer.each_batch(relevant.select("topic", key, "image", *bookkeeping.names), apply)

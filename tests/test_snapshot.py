@@ -61,6 +61,7 @@ class BusyDatabase:
 
 @pytest.fixture
 def database(spark, tmp_path):
+    (tmp_path / "log").mkdir()
     return BusyDatabase(spark, str(tmp_path / "log"))
 
 

@@ -84,16 +84,17 @@ def test_the_error_policy_needs_a_saved_position(topic, send, consumer, tmp_path
     relay(topic, str(tmp_path / "bus"), consumer, "error")
 
 
-def test_a_consumer_with_an_interval_keeps_running(spark, topic, send, tmp_path):
-    send(message(0))
-    query = relay(topic, str(tmp_path / "bus"), Consumer("live", str(tmp_path), "100 milliseconds"), "earliest")
+@pytest.mark.parametrize("partition_by", [[], ["topic"]])
+def test_a_running_consumer_may_start_before_its_producer(spark, topic, tmp_path, partition_by):
+    query = relay(topic, str(tmp_path / "bus"), Consumer("live", str(tmp_path), "100 milliseconds"))
     try:
-        query.processAllAvailable()
-        AppendTable(spark, topic.path).append(frame(spark, [message(1)], MESSAGE_SCHEMA))
-        query.processAllAvailable()
+        store = AppendTable(spark, topic.path, MESSAGE_SCHEMA, partition_by)
+        for offset in range(2):
+            store.append(frame(spark, [message(offset)], MESSAGE_SCHEMA))
+            query.processAllAvailable()
     finally:
         query.stop()
-    assert AppendTable(spark, str(tmp_path / "bus")).read().count() == 2
+    assert bag(AppendTable(spark, str(tmp_path / "bus")).read()) == bag([(None, topic.name, b"v", EPOCH)] * 2)
 
 
 def test_a_group_saves_its_new_offsets_and_receives_nothing_twice(spark, topic, send, consumer, tmp_path):
@@ -195,6 +196,24 @@ def test_closed_windows_leave_the_state_and_late_messages_are_kept(spark, topic,
     assert bag(AppendTable(spark, paths["late_path"]).read()) == bag([message(0, at_ms=1999), message(2, at_ms=None)])
 
 
+def test_the_registry_can_be_read_from_its_own_topic(spark):
+    def entry(offset, subject, version, **fields):
+        key = {"keytype": "SCHEMA", "subject": subject, "version": version}
+        value = json.dumps({**key, "schema": '"int"', **fields}).encode() if fields else None
+        return "_schemas", 0, offset, json.dumps(key).encode(), value, None, -1
+
+    entries = [
+        ("_schemas", 0, 0, b'{"keytype": "NOOP"}', None, None, -1),
+        entry(1, "a-value", 1, id=1),
+        entry(2, "a-value", 2, id=2),
+        entry(3, "a-value", 2),
+        entry(4, "b-value", 1, id=1),
+        entry(5, "c-value", 1, id=3, schemaType="PROTOBUF"),
+    ]
+    registry = SchemaRegistry.from_log(lambda: frame(spark, entries, MESSAGE_SCHEMA))
+    assert bag(registry.table) == bag([(1, "a-value", 1, '"int"'), (1, "b-value", 1, '"int"')])
+
+
 def test_kafka_options_and_columns(spark, consumer):
     kafka = KafkaTopic(spark, "broker.example:9092", "a.b.c", {"minPartitions": "64"})
     options = kafka.reader_options(consumer, "largest")
