@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.frames import stacked
 from rowtide.operators.skew import lookup_join, single_task_rows
 from rowtide.storage import materialize
 
@@ -86,7 +86,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     moving = materialize(links.withColumns({"hops": F.lit(1).cast("bigint"), "dangling": F.lit(False)}))
     arrived = []
     while True:
-        everything = reduce(DataFrame.unionByName, arrived, moving)
+        everything = stacked(moving, *arrived)
         under_way = moving.where(F.col("successor").isNotNull())
         if under_way.isEmpty():
             return everything.drop("successor")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import plain_address
+from rowtide.functions.frames import stacked
 from rowtide.model import DELETE, INSERT, LSN, OP, SourceTable
 from rowtide.operators.changelog import has_place
 from rowtide.operators.graph import connected_components, follow_chains
@@ -29,7 +30,7 @@ def key_lineage(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """Each key move with the ``final_id`` that its row ended up with, and whether it was then ``deleted``."""
     deletes = changelog.where(has_place(table) & (F.col(OP) == DELETE)).select(table.key, LSN).distinct()
     deletes = deletes.toDF("new_id", "move_lsn").withColumn("is_move", F.lit(False))
-    events = materialize(key_moves(changelog, table).withColumn("is_move", F.lit(True)).unionByName(deletes, True))
+    events = materialize(stacked(key_moves(changelog, table).withColumn("is_move", F.lit(True)), deletes))
     next_delete = following(F.when(~F.col("is_move"), F.col("move_lsn")))
     linked = KeyOrder.fit(events, ["new_id"], ["move_lsn", "is_move"]).scan(events, successor=next_delete)
     links = linked.where("is_move").selectExpr("move_lsn AS node", "old_id", "new_id", "successor", "new_id AS label")

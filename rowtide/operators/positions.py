@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import column
+from rowtide.functions.frames import stacked
 from rowtide.model import PARTITION
 from rowtide.operators.skew import KeyOrder, broadcast_if_small, following, max_before, previous, sum_before
 from rowtide.storage import materialize
@@ -80,7 +81,7 @@ def start_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def _count_passed(saved: DataFrame, words: DataFrame) -> DataFrame:
     """Add ``passed``, the number of stored messages below each saved offset."""
     probes = saved.withColumns({"word": word_of("saved_offset"), "is_word": F.lit(False)})
-    merged = probes.unionByName(words.select(*PARTITION, "word", "bits", F.lit(True).alias("is_word")), True)
+    merged = stacked(probes, words.select(*PARTITION, "word", "bits", F.lit(True).alias("is_word")))
     scanned = KeyOrder.fit(merged, PARTITION, ["word", "is_word"]).scan(
         merged,
         in_earlier_words=sum_before(F.bit_count("bits")),
@@ -106,8 +107,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     order = ["moment", "commit_no"]
     highest = arrivals.groupBy(*PARTITION, *order).agg(F.max("msg_offset").alias("msg_offset"))
-    timeline = KeyOrder.fit(probes.unionByName(arrivals, True), PARTITION, order)
-    scanned = timeline.scan(probes.unionByName(highest, True), last_offset=max_before("msg_offset"))
+    timeline = KeyOrder.fit(stacked(probes, arrivals), PARTITION, order)
+    scanned = timeline.scan(stacked(probes, highest), last_offset=max_before("msg_offset"))
     return scanned.where("commit_no IS NOT NULL").selectExpr(
         "commit_no",
         *GROUP_PARTITION,

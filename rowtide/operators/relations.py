@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_delete
+from rowtide.functions.frames import stacked
 from rowtide.operators.skew import KeyOrder, greatest_per_key, lookup_join, previous
 
 
@@ -26,7 +27,7 @@ def join_as_of(
     """
     parent = F.struct("lsn", "op", *columns).alias("_offered")
     offers = parents.select(F.col(key).alias(foreign_key), "lsn", parent, F.lit(False).alias("_is_child"))
-    merged = children.withColumn("_is_child", F.lit(True)).unionByName(offers, True)
+    merged = stacked(children.withColumn("_is_child", F.lit(True)), offers)
     order = KeyOrder.fit(merged, [foreign_key], ["lsn", "_is_child", key])
     return order.scan(merged, parent=previous("_offered")).where("_is_child").select(*children.columns, "parent")
 

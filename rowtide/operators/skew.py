@@ -182,6 +182,10 @@ def key_total(value: Column | str) -> Running:
     )
 
 
+def _place(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """``Window.partitionBy(keys).orderBy(order)`` for keys of any size.
@@ -204,7 +208,7 @@ class KeyOrder:
             return cls(HotKeys(keys, []), order)
         stride, per_slice = sampling
         sample = rows.select(*keys, *order).sample(1 / stride, seed=0)
-        sample = sample.select(_key_hash(keys).alias("_hash"), F.struct(*order).alias("cut"))
+        sample = sample.select(_key_hash(keys).alias("_hash"), _place(order).alias("cut"))
         ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_hash").orderBy("cut")) - 1)
         per_key = ranked.where(f"rank > 0 AND rank % {per_slice} = 0").groupBy("_hash")
         cuts = per_key.agg(F.sort_array(F.collect_set("cut")).alias("_cuts"), F.count("*").alias("wanted"))
@@ -268,7 +272,7 @@ class KeyOrder:
         rows = rows.withColumn(SLICE, F.lit(0))
         rows = rows.join(F.broadcast(self.cuts), _key_hash(self.hot.keys) == F.col("_hash"), "left")
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reached = F.try_element_at("_cuts", further) <= F.struct(*self.order)
+            further = F.col(SLICE).bitwiseOR(1 << bit)
+            reached = F.try_element_at("_cuts", further) <= _place(self.order)
             rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
         return rows.drop("_hash", "_cuts")

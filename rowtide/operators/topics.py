@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import byte_count, hex_text, utc_date, window_start_ms
+from rowtide.functions.frames import stacked
 from rowtide.model import MINUTE_MS, PARTITION, TOPIC_WINDOW, TRANSPORT_WINDOW_MS
 from rowtide.operators.skew import KeyOrder, broadcast_if_small, greatest_per_key, previous, sum_before
+from rowtide.storage import materialize
 
 
 def key_and_value(messages: DataFrame, *keep: str) -> DataFrame:
@@ -57,12 +59,22 @@ def repartition(messages: DataFrame, partitions: int) -> DataFrame:
     return order.scan(placed, new_offset=sum_before(F.lit(1))).select(*placed.columns, "new_offset")
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each run of offsets that is missing between two stored messages of a partition."""
-    stored = messages.select(*PARTITION, "msg_offset", "msg_ts")
-    order = KeyOrder.fit(stored, PARTITION, ["msg_offset"])
-    pairs = order.scan(stored, last=previous(F.struct("msg_offset", "msg_ts")))
-    return pairs.where("msg_offset > last.msg_offset + 1").selectExpr(
+def offset_gaps(messages: DataFrame, block_bits: int = 6) -> DataFrame:
+    """Each run of offsets that is missing between two stored messages of a partition.
+
+    Offsets are first counted in blocks. Only the messages in or next to an incomplete block are then sorted.
+    """
+    stored = messages.select(*PARTITION, "msg_offset", "msg_ts", F.shiftright("msg_offset", block_bits).alias("block"))
+    blocks = stored.groupBy(*PARTITION, "block").agg((F.count("*") == 2**block_bits).alias("full"))
+    seen_from = blocks.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumn("block", F.expr("block - side"))
+    surroundings = seen_from.groupBy(*PARTITION, "block").agg(
+        F.expr("count_if(full) = 3 AS is_inside_run"), F.expr("count_if(full AND side >= 0) = 2 AS runs_on")
+    )
+    ragged = materialize(surroundings.where("NOT is_inside_run").drop("is_inside_run"))
+    edges = materialize(stored.join(broadcast_if_small(ragged), [*PARTITION, "block"]))
+    order = KeyOrder.fit(edges, PARTITION, ["msg_offset"])
+    pairs = order.scan(edges, last=previous(F.struct("msg_offset", "msg_ts", "runs_on")))
+    return pairs.where("msg_offset > last.msg_offset + 1 AND NOT last.runs_on").selectExpr(
         *PARTITION,
         "last.msg_offset + 1 AS gap_start",
         "msg_offset - 1 AS gap_end",
@@ -126,7 +138,7 @@ def reconcile_relay(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     sent = values_only(messages).selectExpr("topic", "payload", "1 AS in_topic", "publish_ts AS sent_ts")
     published = deliveries.where("payload IS NOT NULL").distinct()
     published = published.selectExpr("topic", "payload", "1 AS on_bus", "publish_ts")
-    per_value = sent.unionByName(published, True).groupBy("topic", "payload").agg(
+    per_value = stacked(sent, published).groupBy("topic", "payload").agg(
         F.count("in_topic").alias("in_topic"),
         F.count("on_bus").alias("on_bus"),
         F.coalesce(F.min("sent_ts"), F.min("publish_ts")).alias("first_ts"),

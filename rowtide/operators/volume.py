@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import floor_to, is_delete, utc_date
+from rowtide.functions.frames import stacked
 from rowtide.model import DAY_MS, HOUR_MS, LSN, OP, OPS, SOURCE_TS, WRITE_OPS, SourceTable
 from rowtide.operators.changelog import distinct_changes, has_place
 from rowtide.operators.skew import KeyOrder, previous, sum_before
@@ -65,7 +66,7 @@ def hourly_volume(changelog: DataFrame, table: SourceTable, from_ms: int, to_ms:
     writes = timed_writes(changelog).where(has_place(table) & F.col(SOURCE_TS).between(from_ms, to_ms - 1))
     changes = writes.select(floor_to(SOURCE_TS, HOUR_MS).alias("hour_start_ms"), table.key, LSN).distinct()
     calendar = changelog.sparkSession.range(first_hour, to_ms, HOUR_MS, 1).toDF("hour_start_ms")
-    return changes.unionByName(calendar, True).groupBy("hour_start_ms").agg(F.count(LSN).alias("volume"))
+    return stacked(changes, calendar).groupBy("hour_start_ms").agg(F.count(LSN).alias("volume"))
 
 
 def volume_anomalies(hours: DataFrame, tolerance: float = 5) -> DataFrame:

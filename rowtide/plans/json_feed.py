@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from rowtide.functions.columns import is_delete
+from rowtide.functions.frames import stacked
 from rowtide.functions.json_values import typed
 from rowtide.jobs.maintenance import write_replicas
 from rowtide.model import BIGINT, LSN, METADATA_SCHEMA, SOURCE_TS, STRING, SourceTable, struct_of
@@ -25,10 +24,6 @@ from rowtide.streaming.replicas import keep_joined_view
 OVERVIEW = struct_of(email=STRING, customer_id=BIGINT, status=STRING, total_cents=BIGINT, town=STRING)
 
 
-def _stacked(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
 def _changes(spark: SparkSession, data_dir: str, tables: list[SourceTable], **fields: DataType) -> DataFrame:
     changes = parse_changes(Dataset(spark, data_dir).read("envelope_lines"))
     own = changes.where(F.col("topic").isin([table.topic for table in tables]))
@@ -42,7 +37,7 @@ def envelope_json_read(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_lines(lines, DEPOT_CUSTOMERS.row, run.consumer(), table=run.path("table"), quarantine_path=run.path("other"))
     changes = run.appended("table").withColumn("status", F.lit(CHANGE))
     columns = ["line_no", "status", "topic", "op", "lsn", "source_ts_ms", "capture_ts_ms", *DEPOT_CUSTOMERS.row.names]
-    return _stacked([changes.select(columns), run.appended("other").selectExpr("line_no", "reason AS status")])
+    return stacked(changes.select(columns), run.appended("other").selectExpr("line_no", "reason AS status"))
 
 
 def multi_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +46,7 @@ def multi_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Dataset(spark, data_dir).stream("envelope_lines")
     tables = {run.path(table.topic): table for table in DEPOT_TABLES}
     ingest_tables(lines, tables, run.consumer(), set_aside_path=run.path("set_aside"), integers_as_text=["postal_code"])
-    landed = _stacked([run.appended(table.topic).withColumn("topic", F.lit(table.topic)) for table in DEPOT_TABLES])
+    landed = stacked(*(run.appended(table.topic).withColumn("topic", F.lit(table.topic)) for table in DEPOT_TABLES))
     return landed.select("line_no", "topic", "id", *METADATA_SCHEMA.names, *OVERVIEW.names, "postal_code")
 
 
@@ -69,7 +64,7 @@ def multi_table_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
         values = [typed(F.col(field.name).cast("variant"), field.dataType).alias(field.name) for field in own]
         place = [F.lit(topic).alias("topic"), "id", F.col(LSN).alias("lsn"), F.col(SOURCE_TS).alias("source_ts_ms")]
         shown.append(replica.read().select(*place, *values))
-    return _stacked(shown)
+    return stacked(*shown)
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import hex_text
+from rowtide.functions.frames import stacked
 from rowtide.jobs.publish import topic_store
 from rowtide.jobs.topics import repartition_topic
 from rowtide.model import MESSAGE_ID
@@ -81,8 +80,7 @@ def consumers_resume_independently(spark: SparkSession, data_dir: str) -> DataFr
     for group in ("warehouse_loader", "search_indexer"):
         resume_group(data.topic(CUSTOMERS.topic), data.read("consumer_commits"), run.path(group), run.consumer(group))
         received.append(run.appended(group).withColumn("consumer_group", F.lit(group)))
-    both = reduce(DataFrame.unionByName, received)
-    return in_hex(both.select("consumer_group", "partition_no", "msg_offset", "msg_value"))
+    return in_hex(stacked(*received).select("consumer_group", "partition_no", "msg_offset", "msg_value"))
 
 
 def topic_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:

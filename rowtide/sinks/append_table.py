@@ -41,7 +41,7 @@ class AppendTable:
                 raise FileNotFoundError(f"there is no table at {path}")
             # Another job may be creating the table at the same moment.
             with suppress(FileExistsError):
-                self._define(1, schema, partition_by)
+                self._define(0, schema, partition_by)
         self.partition_by = json.loads(self._definitions.latest()[1])["partition_by"]
 
     @classmethod

@@ -22,13 +22,24 @@ REMOVED, VERSION = "_removed", "_version"
 
 @dataclass(frozen=True)
 class _Version:
-    """The folders that make up the table, and the last load that it took from each writer."""
+    """The table's definition, the folders that make it up, and the last load that it took from each writer."""
 
+    identity: str
+    columns: dict
+    keys: list[str]
     number: int = 0
     base: str | None = None
     patches: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns).toNullable()
+
+    @property
+    def patch_schema(self) -> StructType:
+        return struct_of(self.schema, **{REMOVED: BOOLEAN, VERSION: BIGINT})
+
 
 class VersionedTable:
     """Stands in for ``MERGE INTO`` and ``REPLACE TABLE``, which plain Parquet tables lack.
@@ -49,24 +60,24 @@ class VersionedTable:
         """Open the table, creating it with ``schema`` and ``keys`` if it is missing."""
         self.spark, self.path, self.max_patches = spark, path, max_patches
         self._root = SharedPath(spark, path)
-        definition = self._root / "_table.json"
-        if not definition.exists():
+        self._versions = NumberedFiles(self._root / "_versions")
+        if self._versions.latest()[1] is None:
             if schema is None:
                 raise FileNotFoundError(f"there is no table at {path}")
-            definition.create_text(json.dumps({"id": uuid.uuid4().hex, "schema": schema.jsonValue(), "keys": [*keys]}))
-        stored = json.loads(definition.read_text())
-        self.identity, self.keys = stored["id"], stored["keys"]
-        self.schema = StructType.fromJson(stored["schema"]).toNullable()
-        self._patch_schema = struct_of(self.schema, **{REMOVED: BOOLEAN, VERSION: BIGINT})
-        self._versions = NumberedFiles(self._root / "_versions")
+            self._versions.create(0, json.dumps(asdict(_Version(uuid.uuid4().hex, schema.jsonValue(), list(keys)))))
+        self.identity = self._current().identity
 
     @classmethod
     def holding(cls, rows: DataFrame, path: str, keys: Sequence[str] = ()) -> VersionedTable:
-        """The table at ``path``, after ``rows`` have become its content."""
+        """The table at ``path``, after ``rows`` have replaced its columns and its content."""
         table = cls(rows.sparkSession, path, rows.schema, keys)
-        table.replace(rows)
+        table._replace(replace(table._current(), columns=rows.schema.jsonValue(), keys=list(keys)), rows, None)
         return table
 
+    @property
+    def schema(self) -> StructType:
+        return self._current().schema
+
     @property
     def version(self) -> int:
         """The number of writes so far."""
@@ -81,13 +92,13 @@ class VersionedTable:
 
     def read_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows to join a cheaply counted ``batch`` with, on ``keys`` or the table's own: see ``narrowed_to``."""
-        return narrowed_to(self.read(), batch, keys or self.keys) if self.version else self.read()
+        current = self._current()
+        return narrowed_to(self._rows(current), batch, keys or current.keys) if current.base else self._rows(current)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
-        current = self._current()
         if not self.has_taken(load):
-            self._commit(replace(current, base=self._write(rows, self.schema), patches=[]), load)
+            self._replace(self._current(), rows, load)
 
     def merge(
         self,
@@ -100,19 +111,20 @@ class VersionedTable:
 
         The keys of ``superseded`` are removed too, unless ``rows`` brings them back.
         """
-        if not self.keys:
-            raise ValueError(f"the table at {self.path} has no key to merge on")
         current = self._current()
+        if not current.keys:
+            raise ValueError(f"the table at {self.path} has no key to merge on")
         if self.has_taken(load):
             return
-        patch = rows.select(*self.schema.names, (F.lit(False) if delete is None else delete).alias(REMOVED))
+        patch = rows.withColumn(REMOVED, F.lit(False) if delete is None else delete.eqNullSafe(True))
         if current.base is None:
-            self.replace(patch.where(~F.col(REMOVED)), load)
+            self._replace(current, patch.where(~F.col(REMOVED)), load)
             return
         if superseded is not None:
-            patch = patch.unionByName(superseded.select(*self.keys, F.lit(True).alias(REMOVED)), True)
-        patch = patch.withColumn(VERSION, F.lit(current.number + 1))
-        merged = replace(current, patches=[*current.patches, self._write(patch, self._patch_schema)])
+            removals = superseded.select(*current.keys, F.lit(True).alias(REMOVED))
+            patch = patch.unionByName(removals, allowMissingColumns=True)
+        written = self._write(patch.withColumn(VERSION, F.lit(current.number + 1)), current.patch_schema)
+        merged = replace(current, patches=[*current.patches, written])
         self._commit(self._folded(merged) if len(merged.patches) > self.max_patches else merged, load)
 
     def obsolete_folders(self) -> list[str]:
@@ -122,8 +134,10 @@ class VersionedTable:
         return [self._folder(name).path for name in (self._root / "data").names() if name not in used]
 
     def _current(self) -> _Version:
-        _, text = self._versions.latest()
-        return _Version(**json.loads(text)) if text else _Version()
+        return _Version(**json.loads(self._versions.latest()[1]))
+
+    def _replace(self, version: _Version, rows: DataFrame, load: Load | None) -> None:
+        self._commit(replace(version, base=self._write(rows, version.schema), patches=[]), load)
 
     def _commit(self, version: _Version, load: Load | None) -> None:
         loads = {**version.loads, load.writer: load.sequence} if load else version.loads
@@ -134,31 +148,33 @@ class VersionedTable:
         return self._root / f"data/{name}"
 
     def _write(self, rows: DataFrame, schema: StructType) -> str:
+        if missing := sorted(set(schema.names) - set(rows.columns)):
+            raise ValueError(f"the rows for the table at {self.path} lack the columns {missing}")
         name = uuid.uuid4().hex
         rows.to(schema).write.parquet(self._folder(name).path)
         return name
 
     def _patches(self, version: _Version) -> DataFrame:
         folders = [self._folder(name).path for name in version.patches]
-        return self.spark.read.schema(self._patch_schema).parquet(*folders)
+        return self.spark.read.schema(version.patch_schema).parquet(*folders)
 
-    def _net(self, patches: DataFrame) -> DataFrame:
+    def _net_patch(self, version: _Version) -> DataFrame:
         """A later patch wins, and within one patch a row wins over the removal of its key."""
-        return greatest_per_key(patches, self.keys, [VERSION, ~F.col(REMOVED)])
+        return greatest_per_key(self._patches(version), version.keys, [VERSION, ~F.col(REMOVED)])
 
     def _rows(self, version: _Version) -> DataFrame:
         if version.base is None:
-            return no_rows(self.spark, self.schema)
-        base = self.spark.read.schema(self.schema).parquet(self._folder(version.base).path)
+            return no_rows(self.spark, version.schema)
+        base = self.spark.read.schema(version.schema).parquet(self._folder(version.base).path)
         if not version.patches:
             return base
         # Spark knows the patches' size, so while they are small the base is filtered without a shuffle.
         patches = self._patches(version)
-        untouched = base.join(patches, [base[key].eqNullSafe(patches[key]) for key in self.keys], "left_anti")
-        return untouched.unionByName(self._net(patches).where(~F.col(REMOVED)).drop(REMOVED))
+        untouched = base.join(patches, [base[key].eqNullSafe(patches[key]) for key in version.keys], "left_anti")
+        return untouched.unionByName(self._net_patch(version).where(~F.col(REMOVED)).drop(REMOVED, VERSION))
 
     def _folded(self, version: _Version) -> _Version:
         """Fold the patches into one, or into the base once they amount to a quarter of it."""
         if 4 * sum(self._folder(name).size() for name in version.patches) >= self._folder(version.base).size():
-            return replace(version, base=self._write(self._rows(version), self.schema), patches=[])
-        return replace(version, patches=[self._write(self._net(self._patches(version)), self._patch_schema)])
+            return replace(version, base=self._write(self._rows(version), version.schema), patches=[])
+        return replace(version, patches=[self._write(self._net_patch(version), version.patch_schema)])

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.columns import is_delete, with_computed_once
+from rowtide.functions.columns import is_delete
+from rowtide.functions.frames import with_computed_once
 from rowtide.functions.json_values import is_intact, members, parse_sealed, typed
 from rowtide.model import BIGINT, OPS, ORIGIN_SCHEMA, STRING
 

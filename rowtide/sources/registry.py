@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import with_computed_once
+from rowtide.functions.frames import with_computed_once
 from rowtide.functions.wire import WriterSchemas
 from rowtide.model import REGISTRY_SCHEMA
 

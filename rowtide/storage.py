@@ -71,12 +71,12 @@ class SharedPath:
 
 
 class NumberedFiles:
-    """A folder of small text files numbered from 1, of which the last one counts."""
+    """A folder of small text files numbered from 0, of which the last one counts."""
 
     def __init__(self, folder: SharedPath):
         self._folder = folder
-        self._number = max((int(name) for name in folder.names() if name.isdigit()), default=0)
-        self._text = self._file(self._number).read_text() if self._number else None
+        self._number = max((int(name) for name in folder.names() if name.isdigit()), default=-1)
+        self._text = self._file(self._number).read_text() if self._number >= 0 else None
 
     def _file(self, number: int) -> SharedPath:
         return self._folder / f"{number:010d}"

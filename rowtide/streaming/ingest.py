@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.avro_schema import parse_schema, spark_type
 from rowtide.functions.columns import json_line
+from rowtide.functions.frames import stacked
 from rowtide.functions.wire import ReaderSchema
 from rowtide.jobs.topics import load_subject, subject_table_schema
 from rowtide.model import (
@@ -202,7 +202,7 @@ def ingest_distinct(
     The table itself is the memory, so there is no horizon after which a copy slips through. A batch only looks
     at the table's rows within its own range of log positions, which lets Parquet statistics skip the rest.
     """
-    payloads = reduce(DataFrame.unionByName, [route.select("payload") for route in routes])
+    payloads = stacked(*(route.select("payload") for route in routes))
     target = open_table(payloads.sparkSession, table, source.changelog_schema)
     reader = ReaderSchema.for_table(source.changelog_schema)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.functions.frames import stacked
 from rowtide.model import BIGINT, MESSAGE_ID, MINUTE_MS, STRING, struct_of
 from rowtide.operators.skew import KeyOrder, following, lookup_join, sum_before
 from rowtide.sinks.append_table import AppendTable
@@ -26,7 +27,7 @@ def sightings(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     published = deliveries.where("payload IS NOT NULL").selectExpr(
         "unhex(sha2(payload, 256)) AS digest", "unix_micros(publish_ts) AS at_us", "topic", "message_id"
     )
-    return sent.unionByName(published, allowMissingColumns=True)
+    return stacked(sent, published)
 
 
 def match_sightings(seen: DataFrame, within_us: int) -> DataFrame:

@@ -31,7 +31,8 @@ def run_with_crashes(job):
 
     def create_then_crash(file, text):
         create_text(file, text)
-        if "/_loads/" in file.path or "/_versions/" in file.path:
+        folder, name = file.path.split("/")[-2:]
+        if folder == "_loads" or (folder == "_versions" and int(name)):
             raise OSError(CRASH)
 
     with patch.object(SharedPath, "create_text", create_then_crash):

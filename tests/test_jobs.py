@@ -12,7 +12,7 @@ from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.publish import Publisher, topic_store, validate_records
 from rowtide.model import DELIVERY_ID, MESSAGE_ID
 from rowtide.operators import changelog, codec, envelopes, reconcile, topics
-from rowtide.plans import audits, decoding, transport
+from rowtide.plans import audits, decoding, transport, transport_sql
 from rowtide.plans.dataset import CHANGELOG_COLUMNS, CUSTOMERS, OUTLET_CUSTOMERS, Dataset
 from rowtide.plans.warehouse import RETAIN_FROM_MS
 from rowtide.sinks.append_table import AppendTable
@@ -22,7 +22,7 @@ from rowtide.sources.registry import SchemaRegistry
 from rowtide.streaming.ingest import ingest_bus
 from tests.support.brute_force import grouped
 from tests.support.faults import CRASH, crash_at_step
-from tests.support.frames import bag, physical_plan
+from tests.support.frames import assert_matches_sql, bag, physical_plan
 
 
 @pytest.fixture
@@ -101,6 +101,11 @@ def test_repartitioning_keeps_keys_together_and_in_order(spark, data_dir):
         assert own == sorted(own, key=lambda row: row.new_offset)
 
 
+@pytest.mark.parametrize("block_bits", [0, 1, 2])
+def test_gaps_do_not_depend_on_how_many_blocks_are_skipped(data, odd_dir, block_bits):
+    assert_matches_sql(topics.offset_gaps(data.messages(), block_bits), odd_dir, transport_sql.TOPIC_OFFSET_GAPS)
+
+
 def test_a_replay_recovers_each_message_once_even_if_interrupted(spark, data, registry, at):
     deliveries = data.read("bus_messages")
     queue = DeadLetterQueue(spark, at("queue"), at("table"), CUSTOMERS.changelog_schema)

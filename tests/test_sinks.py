@@ -90,6 +90,14 @@ def test_a_merge_takes_effect_whole_once_or_not_at_all(spark, path, rows):
     assert bag(table.read()) == bag([(1, "new"), (2, "new")])
 
 
+def test_replacing_a_table_may_change_its_columns_but_merging_may_not(spark, path, rows):
+    VersionedTable.holding(rows((1, "a")), path, ["id"])
+    table = VersionedTable.holding(rows((2, "b")).withColumn("points", F.lit(5)), path, ["id"])
+    assert bag(VersionedTable(spark, path).read()) == bag([(2, "b", 5)])
+    with pytest.raises(ValueError, match="lack the columns"):
+        table.merge(rows((3, "c")))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
