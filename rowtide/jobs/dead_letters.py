@@ -30,13 +30,15 @@ class DeadLetterQueue:
         self.entries = VersionedTable(spark, path, entry, DELIVERY_ID)
 
     def load(self, deliveries: DataFrame, registry: SchemaRegistry, load: Load | None = None) -> None:
-        """Append each distinct message that decodes, and park the others."""
+        """Park each distinct message that does not decode, and append the others.
+
+        A message that was ever parked is left to ``replay``, even if it decodes by the time it comes again.
+        """
         messages = deliveries.where("payload IS NOT NULL").distinct()
-        with cached(decode(messages, registry, self._reader, "payload")) as decoded:
-            self.table.append(decoded.where("decoded.error IS NULL").select("decoded.record.*"), load)
-            failed = decoded.where("decoded.error IS NOT NULL")
-            failed = failed.join(self.entries.read_for(failed), DELIVERY_ID, "left_anti")
-            self.entries.merge(self._entries(failed.withColumn("first_error", F.col("decoded.error"))), load)
+        entries = self._entries(decode(messages, registry, self._reader, "payload"))
+        with cached(entries.withColumn("first_error", F.col("final_error")).drop("decoded")) as outcomes:
+            self.entries.merge(self._never_parked(outcomes.where("final_error IS NOT NULL")), load)
+            self.table.append(self._never_parked(outcomes.where("final_error IS NULL")).select("record.*"), load)
 
     def parked(self) -> DataFrame:
         return self.entries.read().where("final_error IS NOT NULL")
@@ -53,6 +55,9 @@ class DeadLetterQueue:
             rows = recovered.where(F.col("recovered_in") == version).select("record.*")
             self.table.append(rows, Load(self.entries.identity, version))
 
+    def _never_parked(self, messages: DataFrame) -> DataFrame:
+        return messages.join(self.entries.read_for(messages), DELIVERY_ID, "left_anti")
+
     def _entries(self, decoded: DataFrame) -> DataFrame:
         failed = F.isnotnull("decoded.error")
         outcome = {

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from pyspark.sql.types import StructField, StructType
 from rowtide.sinks.load import Destination, Load
 from rowtide.storage import NumberedFiles, SharedPath, cached, no_rows
 
+# A large load has thousands of files, and each move waits for the file system.
+FILES_PER_MOVER, MAX_MOVERS = 64, 32
+
 
 class AppendTable:
     """A plain Parquet folder that any engine can read and that several jobs can append to.
@@ -79,26 +84,28 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Append ``rows``, matched by column name, unless ``load`` has been appended before."""
-        receipt = self._receipt(load or Load())
+        AppendTable.append_together({self: rows}, load)
+
+    @staticmethod
+    def append_together(writes: Mapping[AppendTable, DataFrame], load: Load | None = None) -> None:
+        """Append to several tables under one receipt, which the first of them keeps.
+
+        All get the rows of the same attempt, even if a repetition would route some of them differently.
+        """
+        receipt = next(iter(writes))._receipt(load or Load())
         if not receipt.exists():
-            receipt.create_text(json.dumps(self._stage(rows)))
-        decided = json.loads(receipt.read_text())
-        for folder in {name.rpartition("/")[0] for name in decided["files"]} - {""}:
-            (self._root / folder).make_folder()
-        for name in decided["files"]:
-            if (waiting := self._root / f"{decided['staged']}/{name}").exists():
-                waiting.move_to(self._root / name)
-        if self.catalog_name:
-            self.spark.catalog.refreshTable(self.catalog_name)
+            receipt.create_text(json.dumps([table._stage(rows) for table, rows in writes.items()]))
+        for table, decided in zip(writes, json.loads(receipt.read_text()), strict=True):
+            table._publish(**decided)
 
     def read(self) -> DataFrame:
         schema = self.schema
         return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
     def read_load(self, load: Load) -> DataFrame:
-        """The rows that one load appended."""
+        """The rows that one call of ``append`` added."""
         schema = self.schema
-        files = [f"{self._root.path}/{name}" for name in json.loads(self._receipt(load).read_text())["files"]]
+        files = [f"{self._root.path}/{name}" for name in json.loads(self._receipt(load).read_text())[0]["files"]]
         if not files:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*files).to(schema)
@@ -118,6 +125,22 @@ class AppendTable:
         rows.to(schema).write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{staged}")
         return {"staged": staged, "files": _data_files(self._root / staged, len(self.partition_by))}
 
+    def _publish(self, staged: str, files: Sequence[str]) -> None:
+        def move(names: Sequence[str]) -> None:
+            for name in names:
+                if (waiting := self._root / f"{staged}/{name}").exists():
+                    waiting.move_to(self._root / name)
+
+        for folder in {name.rpartition("/")[0] for name in files} - {""}:
+            (self._root / folder).make_folder()
+        if len(files) <= FILES_PER_MOVER:
+            move(files)
+        else:
+            with ThreadPoolExecutor(MAX_MOVERS) as movers:
+                list(movers.map(move, batched(files, FILES_PER_MOVER)))
+        if self.catalog_name:
+            self.spark.catalog.refreshTable(self.catalog_name)
+
 
 def open_table(spark: SparkSession, name_or_path: str, schema: StructType) -> AppendTable:
     """The table at a path, or for a name without a slash the one in the catalog; created if it is missing."""
@@ -132,8 +155,13 @@ def append_or_set_aside(
     """Append ``columns`` of the rows without a ``reason`` to ``table``, and the other rows to ``set_aside``."""
     aside = F.when(F.isnotnull("reason"), F.struct(*set_aside.schema.names)).alias("_aside")
     with cached(rows.select(*columns, F.isnull("reason").alias("_accepted"), aside)) as routed:
-        table.append(routed.where("_accepted").drop("_accepted", "_aside"), load)
-        set_aside.append(routed.where("NOT _accepted").select("_aside.*"), load)
+        accepted = routed.where("_accepted").drop("_accepted", "_aside")
+        refused = routed.where("NOT _accepted").select("_aside.*")
+        if isinstance(table, AppendTable):
+            AppendTable.append_together({table: accepted, set_aside: refused}, load)
+        else:
+            table.append(accepted, load)
+            set_aside.append(refused, load)
 
 
 def _partition_columns(folder: SharedPath) -> list[str]:

@@ -11,7 +11,7 @@ from rowtide.storage import SharedPath, no_rows
 
 # A backlog is worked off in batches of about this size, so that a failure repeats one batch and not all of it.
 BATCH_BYTES_SETTING = "spark.rowtide.maxBatchBytes"
-DEFAULT_BATCH_BYTES = 256 * 2**30
+DEFAULT_BATCH_BYTES = 2**40
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

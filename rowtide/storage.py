@@ -75,15 +75,18 @@ class NumberedFiles:
 
     def __init__(self, folder: SharedPath):
         self._folder = folder
-        self._number = max((int(name) for name in folder.names() if name.isdigit()), default=-1)
-        self._text = self._file(self._number).read_text() if self._number >= 0 else None
+        self._number, self._text = -1, None
 
     def _file(self, number: int) -> SharedPath:
         return self._folder / f"{number:010d}"
 
     def latest(self) -> tuple[int, str | None]:
-        while (newer := self._file(self._number + 1)).exists():
-            self._number, self._text = self._number + 1, newer.read_text()
+        """The last file's number and text. It is found in growing steps, so a long history is never listed."""
+        number, step = self._number, 1
+        while step:
+            number, step = (number + step, 2 * step) if self._file(number + step).exists() else (number, step // 2)
+        if number != self._number:
+            self._number, self._text = number, self._file(number).read_text()
         return self._number, self._text
 
     def create(self, number: int, text: str) -> None:

@@ -132,10 +132,10 @@ def ingest_bus(
         offered = codec.offer_to_table(batch, registry.refreshed(), ReaderSchema.for_table(columns), "payload")
         failure = F.when(F.isnotnull("reason"), F.struct(*FAILED_ROW_SCHEMA.names)).alias("_failure")
         with cached(offered.select("record.*", F.col("verdict").alias("_verdict"), failure)) as rows:
-            target.append(rows.where("_verdict = 'accepted'").select(columns.names), load)
+            accepted = rows.where("_verdict = 'accepted'").select(columns.names)
+            rejected = rows.where("_verdict = 'rejected'").select("_failure.*")
+            AppendTable.append_together({target: accepted, failed: rejected}, load)
             counts = dict.fromkeys(VERDICTS, 0) | dict(rows.groupBy("_verdict").count().collect())
-            if counts["rejected"]:
-                failed.append(rows.where("_verdict = 'rejected'").select("_failure.*"), load)
         report(load, counts)
 
     return consumer.each_batch(bus.stream(), load_batch)

@@ -59,9 +59,10 @@ def ingest_tables(
     )
 
     def load_batch(batch: DataFrame, load: Load) -> None:
+        writes = {set_aside: batch.where(F.isnotnull("reason")).select(QUARANTINED_LINE_SCHEMA.names)}
         for target, source in targets:
             own = batch.where(F.isnull("reason") & (F.col("topic") == source.topic))
-            target.append(own.select("line_no", *image_columns(source.row, integers_as_text), OP, SOURCE_TS, LSN), load)
-        set_aside.append(batch.where(F.isnotnull("reason")).select(QUARANTINED_LINE_SCHEMA.names), load)
+            writes[target] = own.select("line_no", *image_columns(source.row, integers_as_text), OP, SOURCE_TS, LSN)
+        AppendTable.append_together(writes, load)
 
     return consumer.each_batch(routed, load_batch, reused=True)

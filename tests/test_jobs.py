@@ -16,6 +16,7 @@ from rowtide.plans import audits, decoding, transport, transport_sql
 from rowtide.plans.dataset import CHANGELOG_COLUMNS, CUSTOMERS, OUTLET_CUSTOMERS, Dataset
 from rowtide.plans.warehouse import RETAIN_FROM_MS
 from rowtide.sinks.append_table import AppendTable
+from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.json_envelopes import parse_changes
 from rowtide.sources.registry import SchemaRegistry
@@ -109,7 +110,9 @@ def test_gaps_do_not_depend_on_how_many_blocks_are_skipped(data, odd_dir, block_
 def test_a_replay_recovers_each_message_once_even_if_interrupted(spark, data, registry, at):
     deliveries = data.read("bus_messages")
     queue = DeadLetterQueue(spark, at("queue"), at("table"), CUSTOMERS.changelog_schema)
-    queue.load(deliveries, SchemaRegistry(lambda: registry.table.where("version_no = 1")))
+    with crash_at_step(1), pytest.raises(OSError, match=CRASH):
+        queue.load(deliveries, SchemaRegistry(lambda: registry.table.where("version_no = 1")), Load("bus", 0))
+    queue.load(deliveries, registry, Load("bus", 0))
     with crash_at_step(1), pytest.raises(OSError, match=CRASH):
         queue.replay(SchemaRegistry(lambda: registry.table.where("version_no <= 2")))
     for _ in range(2):

@@ -10,7 +10,7 @@ from rowtide.model import BIGINT, STRING, struct_of
 from rowtide.sinks.append_table import AppendTable, open_table
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
-from rowtide.storage import work_folder
+from rowtide.storage import NumberedFiles, SharedPath, work_folder
 from tests.support.faults import CRASH, crash_at_step
 from tests.support.frames import bag, frame
 
@@ -45,6 +45,30 @@ def test_an_interrupted_append_is_finished_by_repeating_it(spark, path, rows, st
     assert bag(table.read()) == bag(batch)
 
 
+def test_tables_written_together_get_the_rows_of_one_attempt(spark, tmp_path, rows):
+    landed, aside = (AppendTable(spark, str(tmp_path / name), SCHEMA) for name in ("landed", "aside"))
+    with crash_at_step(1), pytest.raises(OSError, match=CRASH):
+        AppendTable.append_together({landed: rows((1, "a")), aside: rows((2, "b"))}, Load("job", 0))
+    AppendTable.append_together({landed: rows((1, "a"), (2, "b")), aside: rows()}, Load("job", 0))
+    assert (bag(landed.read()), bag(aside.read())) == (bag([(1, "a")]), bag([(2, "b")]))
+
+
+def test_a_load_of_many_files_is_published_whole(spark, path):
+    table = AppendTable(spark, path, SCHEMA)
+    table.append(spark.range(0, 100, 1, 100))
+    assert len(table.read().inputFiles()) == table.read().count() == 100
+
+
+def test_the_last_numbered_file_is_found_by_any_reader(spark, path):
+    writer, early_reader = (NumberedFiles(SharedPath(spark, path)) for _ in range(2))
+    for number in range(12):
+        writer.create(number, f"text {number}")
+        assert NumberedFiles(SharedPath(spark, path)).latest() == (number, f"text {number}")
+    assert early_reader.latest() == (11, "text 11")
+    with pytest.raises(FileExistsError):
+        early_reader.create(11, "too late")
+
+
 @pytest.mark.parametrize("partition_by", [[], ["note"]])
 def test_an_existing_folder_keeps_its_columns_layout_and_rows(spark, path, rows, partition_by):
     rows((1, "old")).withColumn("note", F.lit("kept")).write.partitionBy(*partition_by).parquet(path)
