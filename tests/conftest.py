@@ -4,13 +4,11 @@ import os
 
 import pytest
 
-from rowtide.operators.skew import SINGLE_TASK_ROWS_SETTING
 from rowtide.session import build_session
-from rowtide.sources.files import BATCH_BYTES_SETTING
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.streaming.consumer import Consumer
 from tests.support import odd_data
-from tests.support.frames import session_settings
+from tests.support.frames import ONE_FILE_PER_BATCH, TINY_SLICES, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -49,13 +47,13 @@ def odd_dir(tmp_path_factory, sample_dir):
 @pytest.fixture
 def tiny_slices(spark):
     """Treat every key with more than a few rows as hot."""
-    with session_settings(spark, {SINGLE_TASK_ROWS_SETTING: "20"}):
+    with session_settings(spark, TINY_SLICES):
         yield
 
 
 @pytest.fixture
 def one_file_per_batch(spark):
-    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with session_settings(spark, ONE_FILE_PER_BATCH):
         yield
 
 

@@ -25,8 +25,9 @@ def crash_at_step(step):
         yield
 
 
-def run_with_crashes(job):
-    """Run ``job``, crashing and starting it again after every write that a table takes. Returns its result."""
+@contextmanager
+def crash_after_each_write():
+    """Fail whenever a table has just decided to take a write."""
     create_text = SharedPath.create_text
 
     def create_then_crash(file, text):
@@ -36,13 +37,22 @@ def run_with_crashes(job):
             raise OSError(CRASH)
 
     with patch.object(SharedPath, "create_text", create_then_crash):
-        for crashes in range(50):
-            try:
-                result = job()
-            except Exception as error:
-                if CRASH not in str(error):
-                    raise
-            else:
-                assert crashes, "the job wrote nothing"
-                return result
+        yield
+
+
+def restart_until_done(job):
+    """Start ``job`` again after every simulated crash, and return their number."""
+    for crashes in range(50):
+        try:
+            job()
+        except Exception as error:
+            if CRASH not in str(error):
+                raise
+        else:
+            return crashes
     raise AssertionError("the job makes no progress")
+
+
+def run_with_crashes(job):
+    with crash_after_each_write():
+        assert restart_until_done(job), "the job wrote nothing"

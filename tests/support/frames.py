@@ -13,7 +13,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rowtide.operators.skew import SINGLE_TASK_ROWS_SETTING
 from rowtide.plans.dataset import SCHEMAS
+from rowtide.sources.files import BATCH_BYTES_SETTING
+
+# Settings under which small inputs take the paths of large ones: hot keys are split, and streams have many batches.
+TINY_SLICES = {SINGLE_TASK_ROWS_SETTING: "20"}
+ONE_FILE_PER_BATCH = {BATCH_BYTES_SETTING: "1"}
 
 
 def arrow_table(rows, schema):
@@ -63,7 +69,7 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, sql):
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert bag(result) == bag(expected)
 
 

@@ -11,6 +11,7 @@ from rowtide.plans.dataset import SCHEMAS, epoch_ms
 from tests.support.frames import add_file, stored_rows
 from tests.support.plain_avro import EPOCH, encode_message
 
+SEED = 11
 FILES_PER_TABLE = 2
 HOT_ID = 7
 IDS = [-101, -100, -1, 0, 1, 2, 3, 5, 8, 13, 99, 100, 250, 251, 252, 253, 254, 255, 2**31 - 1, -(2**31)]
@@ -40,7 +41,7 @@ ODD_SCHEMAS = {
 
 class _Maker:
     def __init__(self, sample_dir):
-        self.random = random.Random(11)
+        self.random = random.Random(SEED)
         self.pick = self.random.choice
         self.registry = list(stored_rows(sample_dir, "schema_versions"))
         for version_no, (schema_id, fields) in enumerate(ODD_SCHEMAS.items(), start=1):

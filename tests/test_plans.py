@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from rowtide.plans import audits, capture, decoding, ingest, live, warehouse
 from rowtide.plans.catalog import all_plans
 from tests.support.brute_force import BruteForce
-from tests.support.frames import assert_matches_sql, bag
+from tests.support.frames import ONE_FILE_PER_BATCH, TINY_SLICES, assert_matches_sql, bag, session_settings
 
 WITH_SQL = {
     plan: sql
@@ -51,14 +52,31 @@ def brute_force(plan, data_dir):
     return bag(getattr(BruteForce(data_dir), plan.__name__)())
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def runs(request, spark):
+    """A data folder, and the outcome of each selected plan on it. Plans mostly wait, so several run at once."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+
+    def run(plan):
+        return plan(spark, folder).toArrow()
+
+    settings = TINY_SLICES | ONE_FILE_PER_BATCH if request.param == "odd" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        results = {case["plan"]: pool.submit(run, case["plan"]) for case in cases if case["runs"] == request.param}
+    return folder, results
+
+
 @pytest.mark.parametrize("plan", WITH_SQL)
-def test_plan_matches_its_sql(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), data_dir, WITH_SQL[plan])
+def test_plan_matches_its_sql(runs, plan):
+    folder, results = runs
+    assert_matches_sql(results[plan].result(), folder, WITH_SQL[plan])
 
 
 @pytest.mark.parametrize("plan", WITH_BRUTE_FORCE)
-def test_plan_matches_brute_force(spark, data_dir, plan):
-    assert bag(plan(spark, data_dir)) == brute_force(plan, data_dir)
+def test_plan_matches_brute_force(runs, plan):
+    folder, results = runs
+    assert bag(results[plan].result()) == brute_force(plan, folder)
 
 
 @pytest.mark.parametrize("plan", STRICT)
