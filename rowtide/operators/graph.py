@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     levels = []
     for level in count():
-        edges = materialize(edges)
+        edges = materialize(edges.distinct())
         size = edges.count()
         if levels and size <= single_task_rows(spark):
             break
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = materialize(local.groupBy("node").agg(F.collect_set("component").alias("roots")))
         levels.append(roots.select("node", F.array_min("roots").alias("component")))
         links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
-        edges = links.where("a <> b").distinct()
+        edges = links.where("a <> b")
 
     # What is left has been counted, and is no more than one task's share.
     labels = _merge_locally(edges.repartition(1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import utc_date, window_start_ms
@@ -78,8 +78,15 @@ def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
 
 def split_key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """The least key, greatest key and exact size of each range between the ``balanced_cuts``."""
-    range_no = sum(((F.col(key) >= cut).cast("int") for cut in balanced_cuts(rows, key, ranges)), F.lit(0))
-    return rows.withColumn("range_no", range_no).groupBy("range_no").agg(
+    cuts = balanced_cuts(rows, key, ranges)
+
+    def range_among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(F.col(key) < cuts[middle], range_among(first, middle)).otherwise(range_among(middle + 1, last))
+
+    return rows.withColumn("range_no", range_among(0, len(cuts))).groupBy("range_no").agg(
         F.min(key).alias("low_id"), F.max(key).alias("high_id"), F.count("*").alias("row_count")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import floor_to, is_delete, utc_date
+from rowtide.functions.columns import byte_count, floor_to, is_delete, utc_date
 from rowtide.functions.frames import stacked
 from rowtide.model import DAY_MS, HOUR_MS, LSN, OP, OPS, SOURCE_TS, WRITE_OPS, SourceTable
 from rowtide.operators.changelog import distinct_changes, has_place
@@ -42,6 +42,18 @@ def daily_growth(changelog: DataFrame, table: SourceTable) -> DataFrame:
     return summed.selectExpr("change_date", *counts, "earlier + growth AS live_rows")
 
 
+def minute_totals(merged: DataFrame, table: SourceTable) -> DataFrame:
+    """Control totals for each minute of a table of ``compact_window_files``, to check it against its input."""
+    return merged.groupBy("minute_start_ms").agg(
+        F.count_distinct("window_start_ms").alias("windows"),
+        F.count("*").alias("row_count"),
+        F.count_if(is_delete()).alias("deletes"),
+        F.min(LSN).alias("min_lsn"),
+        F.max(LSN).alias("max_lsn"),
+        F.sum(sum(byte_count(name) for name in table.values)).alias("text_bytes"),
+    )
+
+
 def silences(changelog: DataFrame, longer_than_ms: int) -> DataFrame:
     """The periods of more than ``longer_than_ms`` between two writes, with the log positions around them."""
     # Such a period cannot lie inside a bucket of that length, so only each bucket's ends matter.

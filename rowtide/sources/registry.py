@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import cached_property
 
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 from rowtide.functions.frames import with_computed_once
 from rowtide.functions.wire import WriterSchemas
 from rowtide.model import REGISTRY_SCHEMA
+from rowtide.operators.skew import broadcast_if_small
 
 # A registry within both limits (64 MiB in all) travels inside the tasks; a larger one is joined to the messages.
 MAX_INLINE_SCHEMAS = 2048
 MAX_INLINE_SCHEMA_BYTES = 32 * 1024
 
+# Spark searches a map entry by entry, so beyond this many subjects a join is faster.
+MAX_SEARCHED_SUBJECTS = 64
+
 # The id of the schema that each row needs, and how to build a column once the schemas are at hand.
 Coding = tuple[Column, Callable[[WriterSchemas], Column]]
 
@@ -88,13 +93,12 @@ class SchemaRegistry:
 
     def with_latest_id(self, rows: DataFrame, subject: Column, name: str) -> DataFrame:
         """Add column ``name``: the id of the highest version of each row's subject, null if it is unknown."""
-        if self._inline:
-            ordered = sorted(self._inline, key=lambda row: row.version_no)
-            ids = {row.subject: row.schema_id for row in ordered}
-            lookup = F.map_from_arrays(F.lit(list(ids)), F.lit(list(ids.values())))
-            return rows.withColumn(name, F.try_element_at(lookup, subject).cast("bigint"))
+        ids = {row.subject: row.schema_id for row in sorted(self._inline or [], key=lambda row: row.version_no)}
+        if 0 < len(ids) <= MAX_SEARCHED_SUBJECTS:
+            lookup = F.from_json(F.lit(json.dumps(ids)), "map<string, bigint>")
+            return rows.withColumn(name, F.try_element_at(lookup, subject))
         latest = self.table.groupBy(F.col("subject").alias("_subject"))
-        latest = latest.agg(F.max_by("schema_id", "version_no").alias(name))
+        latest = broadcast_if_small(latest.agg(F.max_by("schema_id", "version_no").alias(name)))
         return rows.join(latest, subject == F.col("_subject"), "left").drop("_subject")
 
     def with_coded(self, rows: DataFrame, **columns: Coding) -> DataFrame:

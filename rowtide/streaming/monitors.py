@@ -1,8 +1,8 @@
-"""Live counts over topics: decoding outcomes, change rates, hot keys and late messages."""
+"""Live counts over topics: decoding outcomes, change rates and hot keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +30,6 @@ from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.storage import cached
 from rowtide.streaming.consumer import Consumer
 
 DECODE_METRICS = "decoding"
@@ -128,46 +127,3 @@ def watch_hot_keys(
     keyed = messages.dropna(subset=["msg_key", "msg_ts"])
     pane = window_start_ms("msg_ts", slide_ms).alias("pane_ms")
     return consumer.each_batch(keyed.select("topic", pane, "msg_key"), apply)
-
-
-def count_with_cutoff(
-    messages: DataFrame,
-    consumer: Consumer,
-    *,
-    closed_path: str,
-    open_path: str,
-    late_path: str,
-    lateness_ms: int,
-    window_ms: int = TRANSPORT_WINDOW_MS,
-) -> StreamingQuery:
-    """Count messages per topic and window without end, in bounded state, and without losing any.
-
-    A window is closed, and appended to ``closed_path`` for good, once a message at least ``lateness_ms`` past
-    its end has been seen. Messages that a later batch brings for it go to ``late_path``, as do those without a
-    time. Spark's own watermark would drop these silently, so it is derived here from the open windows.
-    """
-    spark = messages.sparkSession
-    schema = struct_of(topic=STRING, window_start_ms=BIGINT, messages=BIGINT, newest_ms=BIGINT)
-    still_open = VersionedTable(spark, open_path, schema, TOPIC_WINDOW)
-    closed, late = AppendTable(spark, closed_path, schema), AppendTable(spark, late_path, messages.schema)
-
-    def is_closed_by(windows: DataFrame) -> Column:
-        newest = F.lit(windows.agg(F.max("newest_ms")).first()[0]).cast("bigint")
-        return F.coalesce(F.col("window_start_ms") + (window_ms + lateness_ms) <= newest, F.lit(False))
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        # The open windows are written last, so they are unchanged whenever the rest has to be repeated.
-        if still_open.has_taken(load):
-            return
-        earlier = still_open.read()
-        placed = assign_windows(batch, length_ms=window_ms)
-        is_late = F.isnull("msg_ts") | is_closed_by(earlier)
-        late.append(placed.where(is_late).drop("window_start_ms"), load)
-        timely = placed.where(~is_late).selectExpr(*TOPIC_WINDOW, "1L AS messages", "unix_millis(msg_ts) AS newest_ms")
-        sums = [F.sum("messages").alias("messages"), F.max("newest_ms").alias("newest_ms")]
-        with cached(timely.unionByName(earlier).groupBy(*TOPIC_WINDOW).agg(*sums)) as windows:
-            is_closed = is_closed_by(windows)
-            closed.append(windows.where(is_closed), load)
-            still_open.replace(windows.where(~is_closed), load)
-
-    return consumer.each_batch(messages, apply)

@@ -11,6 +11,7 @@ import pytest
 from rowtide.cli import main
 from rowtide.jobs.maintenance import compact_window_files
 from rowtide.model import COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA
+from rowtide.operators.volume import minute_totals
 from rowtide.plans.dataset import CUSTOMERS
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.versioned_table import VersionedTable
@@ -19,7 +20,8 @@ from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.topics import FileTopic, KafkaTopic, NoSavedPosition, from_kafka, to_kafka
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.ingest import ingest_by_arrival, ingest_evolving, ingest_topic
-from rowtide.streaming.monitors import DECODE_METRICS, count_decoding, count_with_cutoff
+from rowtide.streaming.late_data import count_with_cutoff, cutoff_report
+from rowtide.streaming.monitors import DECODE_METRICS, count_decoding
 from rowtide.streaming.transport import archive, relay, resume_group
 from tests.support.brute_force import BruteForce
 from tests.support.faults import run_with_crashes
@@ -150,7 +152,8 @@ def test_late_messages_and_crashes_leave_one_file_per_window(spark, topic, send,
 
     for minutes in (None, [0]):
         merged = compact_window_files(files, CUSTOMERS.changelog_schema, str(tmp_path / "minutes"), minutes)
-        assert bag(merged.groupBy("minute_start_ms").count()) == bag([(-60_000, 1), (0, 3), (60_000, 1), (None, 2)])
+        totals = minute_totals(merged, CUSTOMERS).select("minute_start_ms", "windows", "row_count", "text_bytes")
+        assert bag(totals) == bag([(-60_000, 1, 1, 7), (0, 2, 3, 21), (60_000, 1, 1, 7), (None, 0, 2, 14)])
 
 
 def test_arrival_windows_follow_the_clock(spark, topic, send, change, registry, consumer, tmp_path):
@@ -193,7 +196,9 @@ def test_closed_windows_leave_the_state_and_late_messages_are_kept(spark, topic,
     counts = ["window_start_ms", "messages"]
     assert bag(AppendTable(spark, paths["closed_path"]).read().select(counts)) == bag([(0, 2), (2000, 2)])
     assert bag(VersionedTable(spark, paths["open_path"]).read().select(counts)) == bag([(6000, 1), (8000, 1)])
-    assert bag(AppendTable(spark, paths["late_path"]).read()) == bag([message(0, at_ms=1999), message(2, at_ms=None)])
+    assert bag(FileTopic(spark, paths["late_path"]).read()) == bag([message(0, at_ms=1999), message(2, at_ms=None)])
+    report = [(0, 2, 1, True), (2000, 2, 0, True), (6000, 1, 0, False), (8000, 1, 0, False), (None, 0, 1, True)]
+    assert bag(cutoff_report(spark, **paths).drop("topic")) == bag(report)
 
 
 def test_the_registry_can_be_read_from_its_own_topic(spark):
