@@ -6,11 +6,9 @@ topic mixes schema versions freely. So bodies go through Arrow UDFs that group e
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -18,27 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rowtide.functions import avro_read, avro_schema, avro_write
-from rowtide.functions.avro_read import PADDING, SKIP, Bodies, scatter, takes
+from rowtide.functions import avro_read, avro_schema, avro_write, wire_batches
+from rowtide.functions.avro_read import takes
 from rowtide.functions.avro_schema import AvroType, parse_schema, spark_type
-from rowtide.functions.avro_write import concat, write_default, write_fields
+from rowtide.functions.wire_batches import FINDINGS, HEADER_BYTES, BatchDecoder, encode_batch
 from rowtide.model import BIGINT, BINARY, BOOLEAN, INT, STRING, struct_of
 
 # The kernels travel inside the tasks, so that executors need no installed copy of the library.
-for _module in (avro_schema, avro_read, avro_write, sys.modules[__name__]):
+for _module in (avro_schema, avro_read, avro_write, wire_batches):
     cloudpickle.register_pickle_by_value(_module)
 
-HEADER_BYTES = 5
-
 # Schema texts by id, or a column with each row's own.
 WriterSchemas = Mapping[int, str] | Column
 
-# Why bytes do not decode; the first that applies is reported.
-ERRORS = ("too_short", "bad_marker", "unknown_schema", "bad_body")
-
-# How a decoded record departs from the columns it is read into. Each names the least such field.
-FINDINGS = ("unknown_field", "missing_field", "null_field", "mistyped_field")
-
 
 def has_header(payload: Column) -> Column:
     return (F.octet_length(payload) >= HEADER_BYTES) & (F.substring(payload, 1, 1) == F.lit(b"\0"))
@@ -99,7 +89,7 @@ def decode(payload: Column, schemas: WriterSchemas, reader: ReaderSchema, filled
         result = struct_of(result, **dict.fromkeys(FINDINGS, STRING), record=reader.columns.toNullable())
     if filled:
         result = struct_of(result, filled=T.ArrayType(BOOLEAN))
-    kernel = _Decoder(to_arrow_type(result), reader.accepts, reader.defaults)
+    kernel = BatchDecoder(to_arrow_type(result), reader.accepts, reader.defaults)
     return _apply(kernel, result, schemas, payload)
 
 
@@ -108,7 +98,7 @@ def encode(record: Column, writer_id: Column, schemas: WriterSchemas) -> Column:
 
     Both are null for a null record and for a null or unknown ``writer_id``.
     """
-    return _apply(_encode, struct_of(payload=BINARY, misfit=STRING), schemas, record, writer_id.cast("bigint"))
+    return _apply(encode_batch, struct_of(payload=BINARY, misfit=STRING), schemas, record, writer_id.cast("bigint"))
 
 
 def differences(schema_json: Column, reader: ReaderSchema) -> Column:
@@ -133,7 +123,7 @@ def differences(schema_json: Column, reader: ReaderSchema) -> Column:
     return F.arrow_udf(compare_all, result)(schema_json)
 
 
-def _apply(kernel, result: T.StructType, schemas: WriterSchemas, *inputs: Column) -> Column:
+def _apply(kernel: Callable[..., pa.Array], result: T.StructType, schemas: WriterSchemas, *inputs: Column) -> Column:
     if isinstance(schemas, Column):
 
         def with_own_schema(texts: pa.Array, *arrays: pa.Array) -> pa.Array:
@@ -145,105 +135,3 @@ def _apply(kernel, result: T.StructType, schemas: WriterSchemas, *inputs: Column
         return kernel(lambda number, _: schemas.get(number), *arrays)
 
     return F.arrow_udf(with_known_schemas, result)(*inputs)
-
-
-def _by_schema(ids: np.ndarray, usable: np.ndarray, schema_text) -> Iterator[tuple[int, AvroType, np.ndarray]]:
-    """Each known schema of a batch with the ascending places of its rows."""
-    places = np.flatnonzero(usable)
-    places = places[np.argsort(ids[places], kind="stable")]
-    for group in np.split(places, np.flatnonzero(np.diff(ids[places])) + 1):
-        if len(group) and (text := schema_text(int(ids[group[0]]), int(group[0]))):
-            yield int(ids[group[0]]), parse_schema(text), group
-
-
-def _nulls(values: pa.Array) -> np.ndarray:
-    return values.is_null().to_numpy(zero_copy_only=False) if values.null_count else np.zeros(len(values), bool)
-
-
-def _first_name(flags: list[tuple[str, np.ndarray]], size: int) -> pa.Array:
-    """For each row, the first name whose flag is set."""
-    flags = [(name, flag) for name, flag in flags if flag.any()]
-    if not flags:
-        return pa.nulls(size, pa.string())
-    first = np.select([flag for _, flag in flags], range(len(flags)), -1)
-    return pa.array([name for name, _ in flags]).take(pa.array(first, mask=first < 0))
-
-
-def _encode(schema_text, records: pa.StructArray, ids: pa.Array) -> pa.Array:
-    result = pa.struct({"payload": pa.binary(), "misfit": pa.string()})
-    usable = ~(_nulls(records) | _nulls(ids))
-    pieces = []
-    for number, writer, places in _by_schema(ids.fill_null(0).to_numpy(), usable, schema_text):
-        parts = write_fields(writer, records.take(places))
-        payload = concat(pa.repeat(b"\0" + number.to_bytes(4, "big"), len(places)), *parts.values())
-        misfit = _first_name([(name, _nulls(part)) for name, part in parts.items()], len(places))
-        pieces.append((places, pa.StructArray.from_arrays([payload, misfit], type=result)))
-    return scatter(pieces, len(records), result)
-
-
-class _Decoder:
-    def __init__(self, result: pa.StructType, accepts: Mapping[str, Collection[str]], defaults: AvroType | None):
-        self.result, self.accepts, self.defaults = result, accepts, defaults
-        self.details = [column for column in result if column.name not in ("schema_id", "error")]
-        record = result.field("record").type if "record" in result.names else []
-        self.wanted = {column.name: column.type for column in record}
-
-    def __call__(self, schema_text, payloads: pa.Array) -> pa.Array:
-        size, present = len(payloads), ~_nulls(payloads)
-        payloads = payloads.cast(pa.large_binary())
-        _, offsets, content = payloads.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[payloads.offset :][: size + 1]
-        starts, ends = offsets[:-1], offsets[1:]
-        data = np.concatenate([np.frombuffer(content or b"", np.uint8), np.zeros(PADDING, np.uint8)])
-
-        too_short, bad_marker = ends - starts < HEADER_BYTES, data[starts] != 0
-        has_header = present & ~too_short & ~bad_marker
-        ids = data[starts[:, None] + np.arange(1, HEADER_BYTES)].view(">u4").ravel().astype(np.int64)
-        unknown, broken = np.ones(size, bool), np.zeros(size, bool)
-        pieces = {column.name: [] for column in self.details}
-        for _, writer, places in _by_schema(ids, has_header, schema_text):
-            bodies = Bodies(data, starts[places] + HEADER_BYTES, ends[places])
-            for name, values in self._read(writer, bodies).items():
-                pieces[name].append((places, values))
-            unknown[places], broken[places] = False, bodies.broken
-
-        failures = [present & flag for flag in (too_short, bad_marker, unknown, broken)]
-        columns = [pa.array(ids, mask=~has_header), _first_name(list(zip(ERRORS, failures, strict=True)), size)]
-        columns += [scatter(pieces[column.name], size, column.type) for column in self.details]
-        return pa.StructArray.from_arrays(columns, type=self.result)
-
-    def _read(self, writer: AvroType, bodies: Bodies) -> dict[str, pa.Array]:
-        """The result columns for bodies of one writer schema."""
-        size = len(bodies.ends)
-        values, refused, null = {}, {}, {}
-        for name, avro in writer.fields.items():
-            bodies.refused = refused[name] = np.zeros(size, bool)
-            values[name] = bodies.read(avro, np.arange(size), self.wanted.get(name, SKIP), self.accepts.get(name, ()))
-            null[name] = _nulls(values[name]) & ~refused[name]
-
-        details = {}
-        if "filled" in self.result.names:
-            cells = ~np.array(list(null.values()), bool).T.ravel()
-            details["filled"] = pa.ListArray.from_arrays(np.arange(size + 1) * len(null), cells)
-        if self.wanted:
-            whole = ~bodies.broken
-            shared = sorted(self.wanted.keys() & values.keys())
-            defaulted = self.defaults.defaults.keys() if self.defaults else set()
-            findings = (
-                [(name, whole) for name in sorted(values.keys() - self.wanted.keys())],
-                [(name, whole) for name in sorted(self.wanted.keys() - values.keys() - defaulted)],
-                [(name, whole & null[name]) for name in shared],
-                [(name, whole & refused[name]) for name in shared],
-            )
-            details |= {finding: _first_name(flags, size) for finding, flags in zip(FINDINGS, findings, strict=True)}
-            columns = [values[name] if name in values else self._default(name, size) for name in self.wanted]
-            details["record"] = pa.StructArray.from_arrays(columns, list(self.wanted), mask=pa.array(bodies.broken))
-        return details
-
-    def _default(self, name: str, size: int) -> pa.Array:
-        if not self.defaults or name not in self.defaults.defaults:
-            return pa.nulls(size, self.wanted[name])
-        avro = self.defaults.fields[name]
-        encoded = write_default(avro, self.defaults.defaults[name])
-        body = Bodies(np.frombuffer(encoded + bytes(PADDING), np.uint8), np.array([0]), np.array([len(encoded)]))
-        return body.read(avro, np.array([0]), self.wanted[name]).take(np.zeros(size, int))

@@ -12,6 +12,7 @@ SOURCE_TS = "__source_ts_ms"
 LSN = "__lsn"
 DELETED = "__deleted"
 
+# The operation codes of an envelope.
 SNAPSHOT, INSERT, UPDATE, DELETE = OPS = ("r", "c", "u", "d")
 WRITE_OPS = (INSERT, UPDATE, DELETE)
 
@@ -19,6 +20,8 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+
+# The length of the tumbling windows by which messages are filed and counted.
 TRANSPORT_WINDOW_MS = 2 * SECOND_MS
 
 BIGINT, INT, STRING = T.LongType(), T.IntegerType(), T.StringType()

@@ -28,6 +28,7 @@ def changes_in_order(changelog: DataFrame, table: SourceTable) -> tuple[DataFram
 
 
 def distinct_changes(changelog: DataFrame, table: SourceTable) -> DataFrame:
+    """Each change once. Like ``changes_in_order``, this looks for hot keys as soon as it is called."""
     return changes_in_order(changelog, table)[0].select(table.changelog_schema.names)
 
 
@@ -37,6 +38,7 @@ def latest_changes(changelog: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def current_state(changelog: DataFrame, table: SourceTable) -> DataFrame:
+    """The living rows, each as its last change left it."""
     return latest_changes(changelog, table).where(~is_delete())
 
 

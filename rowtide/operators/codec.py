@@ -44,7 +44,7 @@ def _encoding(record: Column, schema_id: Column) -> Coding:
 
 
 def outcome(source: str = "msg_value") -> Column:
-    """What became of a value after ``decode``: "null", "decoded", or one of ``wire.ERRORS``."""
+    """What became of a value after ``decode``: "null", "decoded", or its error."""
     return F.when(F.isnull(source), "null").otherwise(F.coalesce("decoded.error", F.lit("decoded")))
 
 

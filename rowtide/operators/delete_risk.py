@@ -66,6 +66,7 @@ def fit(histories: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, histories: DataFrame, key: str) -> DataFrame:
+    """Each row's ``risk``: the estimated probability of ``deleted_later``."""
     return model.transform(histories).select(key, "deleted_later", vector_to_array("probability")[1].alias("risk"))
 
 

@@ -17,10 +17,16 @@ from rowtide.model import DELETED, OPS, SNAPSHOT, SourceTable, envelope_record_s
 METADATA_FIELDS = ("source.ts_ms", "op", "lsn")
 REMOVED_FIELDS = (DELETED,)
 
+SIDES = ("before", "after")
 
-def image() -> Column:
-    """The row that an envelope is about: the old one for a delete, else the new one."""
-    return F.when(is_delete("envelope.op"), F.col("envelope.before")).otherwise(F.col("envelope.after"))
+
+def image(field: str | None = None) -> Column:
+    """The row that an envelope is about: the old one for a delete, else the new one.
+
+    Naming a ``field`` here, and not on the result, lets Spark skip the row's other fields in the files.
+    """
+    before, after = (F.col(f"envelope.{side}.`{field}`" if field else f"envelope.{side}") for side in SIDES)
+    return F.when(is_delete("envelope.op"), before).otherwise(after)
 
 
 def topic_name() -> Column:
@@ -47,23 +53,23 @@ def drop_tombstones(records: DataFrame, value: str = "envelope") -> DataFrame:
 
 
 def route_to_topic(records: DataFrame) -> DataFrame:
+    """Add the ``topic`` of each record's table."""
     return records.withColumn("topic", topic_name())
 
 
-def _row_of(records: DataFrame, side: Column) -> list[Column]:
-    names = records.schema["envelope"].dataType["after"].dataType.names
-    return [side[name].alias(name) for name in names]
+def _row_fields(records: DataFrame) -> list[str]:
+    return records.schema["envelope"].dataType["after"].dataType.names
 
 
 def unwrap(records: DataFrame) -> DataFrame:
     """Add ``row``, the new state of the changed row. Its fields are null for a delete."""
-    return records.withColumn("row", F.struct(*_row_of(records, F.col("envelope.after"))))
+    return records.withColumn("row", F.struct("envelope.after.*"))
 
 
 def unwrap_rewriting_deletes(records: DataFrame) -> DataFrame:
     """Like ``unwrap``, but a delete keeps its old row, and ``__deleted`` says "true" or "false"."""
     flag = is_delete("envelope.op").cast("string").alias(DELETED)
-    return records.withColumn("row", F.struct(*_row_of(records, image()), flag))
+    return records.withColumn("row", F.struct(*(image(name).alias(name) for name in _row_fields(records)), flag))
 
 
 def add_metadata(records: DataFrame, fields: Sequence[str] = METADATA_FIELDS) -> DataFrame:
@@ -80,6 +86,7 @@ def add_metadata(records: DataFrame, fields: Sequence[str] = METADATA_FIELDS) ->
 
 
 def drop_fields(records: DataFrame, names: Sequence[str] = REMOVED_FIELDS) -> DataFrame:
+    """Remove the named fields from ``row``. Names that it lacks are ignored."""
     return records.withColumn("row", F.col("row").dropFields(*names)) if names else records
 
 
@@ -102,7 +109,7 @@ def well_formed_changes(records: DataFrame, key: str = "id") -> DataFrame:
         "record_no",
         F.col("envelope.source.name").alias("server"),
         topic_name().alias("topic"),
-        image()[key].cast("bigint").alias(key),
+        image(key).cast("bigint").alias(key),
         "envelope.source.lsn",
         "envelope.op",
         F.col("envelope.source.ts_ms").alias("source_ts_ms"),
@@ -116,7 +123,7 @@ def well_formed_changes(records: DataFrame, key: str = "id") -> DataFrame:
 
 def with_broken_rules(records: DataFrame, key: str = "id") -> DataFrame:
     """Add ``broken_rules``, the names of the rules that a record breaks. A tombstone only needs a key."""
-    record_key, image_key = F.col("record_key")[key], image()[key]
+    record_key, image_key = F.col("record_key")[key], image(key)
     envelope_rules = {
         "bad_op": ~F.coalesce(F.col("envelope.op").isin(*OPS), F.lit(False)),
         "no_image": image_key.isNull(),

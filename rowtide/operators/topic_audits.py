@@ -11,7 +11,7 @@ from rowtide.functions.wire import ReaderSchema
 from rowtide.model import LSN, MESSAGE_ID, PARTITION, SourceTable
 from rowtide.operators.codec import decode, decode_lenient, strict_fault
 from rowtide.operators.positions import offset_words, stored_below
-from rowtide.operators.skew import HotKeys, KeyOrder, lookup_join, max_before
+from rowtide.operators.skew import KeyOrder, lookup_join, max_before
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.storage import materialize
 
@@ -73,8 +73,8 @@ def out_of_order(messages: DataFrame, registry: SchemaRegistry, table: SourceTab
     reader = ReaderSchema.for_table(table.changelog_schema, table.key, LSN)
     changes = materialize(decode_lenient(messages, registry, reader, keep=MESSAGE_ID).dropna())
     scanned = KeyOrder.fit(changes, row, ["msg_offset"]).scan(changes, high_lsn=max_before(LSN))
-    overtaken = scanned.where(F.col(LSN) < F.col("high_lsn"))
+    overtaken = materialize(scanned.where(F.col(LSN) < F.col("high_lsn")))
     first_copies = changes.groupBy(*change).agg(F.min("msg_offset").alias("first_offset"), F.count("*").alias("copies"))
-    marked = HotKeys.find(changes, change).join(overtaken, first_copies.where("copies > 1"))
+    marked = lookup_join(overtaken, first_copies.where("copies > 1"), change)
     resent = F.expr("coalesce(first_offset < msg_offset, false) AS resent")
     return marked.select(*MESSAGE_ID, table.key, LSN, "high_lsn", resent)

@@ -76,6 +76,8 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables of one data folder, as batches, streams and topics with declared schemas."""
+
     spark: SparkSession
     folder: str
 

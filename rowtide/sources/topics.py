@@ -35,6 +35,8 @@ class NoSavedPosition(RuntimeError):
 
 
 class KeyedTopic(Protocol):
+    """What the jobs need of a topic, wherever it is kept."""
+
     def stream(self, consumer: Consumer, start: str = "earliest") -> DataFrame:
         """The messages that ``consumer`` has yet to read, with the columns of ``MESSAGE_SCHEMA``."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.columns import window_start_ms
-from rowtide.functions.wire import ERRORS, ReaderSchema
+from rowtide.functions.wire import ReaderSchema
+from rowtide.functions.wire_batches import ERRORS
 from rowtide.model import (
     BIGINT,
     BINARY,
@@ -59,6 +60,7 @@ def count_decoding(messages: DataFrame, registry: SchemaRegistry, path: str, con
 
 
 def decoding_totals(counts: DataFrame) -> DataFrame:
+    """Per topic, the messages of a table of ``count_decoding`` in all and by outcome."""
     outcomes = {"tombstones": "null", "decoded": "decoded", **{error: error for error in ERRORS}}
     totals = [F.expr(f"sum(IF(outcome = '{outcome}', messages, 0)) AS {name}") for name, outcome in outcomes.items()]
     return counts.groupBy("topic").agg(F.sum("messages").alias("messages"), *totals)

@@ -23,7 +23,7 @@ from rowtide.sources.registry import SchemaRegistry
 from rowtide.streaming.ingest import ingest_bus
 from tests.support.brute_force import grouped
 from tests.support.faults import CRASH, crash_at_step
-from tests.support.frames import assert_matches_sql, bag, physical_plan
+from tests.support.frames import assert_matches_sql, bag, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -166,4 +166,6 @@ def test_costly_steps_run_once_and_filters_reach_the_files(spark, data, odd_dir)
     assert strict.count("ArrowEvalPython") == 1
     assert "EqualTo(topic" in strict and "msg_key" not in strict
     assert physical_plan(parse_changes(data.read("envelope_lines")).where("lsn > 0")).count("parseJson") == 1
-    assert "first_name" not in physical_plan(audits.op_sequence_violations(spark, odd_dir))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        for needs_no_text in (audits.op_sequence_violations, audits.transaction_summary):
+            assert "first_name" not in physical_plan(needs_no_text(spark, odd_dir))
