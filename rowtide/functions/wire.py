@@ -104,6 +104,7 @@ def encode(record: Column, writer_id: Column, schemas: WriterSchemas) -> Column:
 def differences(schema_json: Column, reader: ReaderSchema) -> Column:
     """The fields in which a schema differs from the reader: ``field_name``, its ``place`` and the ``drift``."""
     wanted = {column.name: to_arrow_type(column.dataType) for column in reader.columns}
+    accepts = reader.accepts
 
     def compare(text: str) -> list[tuple[str, int | None, str]]:
         fields = parse_schema(text).fields
@@ -111,7 +112,7 @@ def differences(schema_json: Column, reader: ReaderSchema) -> Column:
         for place, (name, avro) in enumerate(fields.items()):
             if name not in wanted:
                 found.append((name, place, "extra"))
-            elif not all(takes(wanted[name], option, reader.accepts.get(name, ())) for option in avro.options):
+            elif not all(takes(wanted[name], option, accepts.get(name, ())) for option in avro.options):
                 found.append((name, place, "retyped"))
         return found
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -13,16 +14,15 @@ from tests.support.frames import ONE_FILE_PER_BATCH, TINY_SLICES, session_settin
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("session")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # No result may depend on the time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Spark leaves no files here, and its workers cannot import the library, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
