@@ -27,7 +27,7 @@ WITH writes AS (
   SELECT *, __source_ts_ms - lag(__source_ts_ms) OVER (PARTITION BY id ORDER BY __source_ts_ms) > 1800000 AS opens
   FROM customer_changelog WHERE id IS NOT NULL AND __source_ts_ms IS NOT NULL AND __op IN ('c', 'u', 'd')
 ), numbered AS (
-  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY __source_ts_ms) AS session_no FROM writes
+  SELECT *, sum(coalesce(opens::INT, 0)) OVER (PARTITION BY id ORDER BY __source_ts_ms) AS session_no FROM writes
 )
 SELECT id, min(__source_ts_ms) AS start_ms, max(__source_ts_ms) AS end_ms, count(*) AS row_count,
        count(*) FILTER (__op = 'd') AS deletes, max(__lsn) AS last_lsn
