@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.session import unless_set
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files behind it, so Spark may free them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach."""
@@ -118,6 +123,40 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a large result compactly to the new folder ``path``, and read it from there."""
+    spark = rows.sparkSession
+    with unless_set(spark, _FREE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new shared folder for the intermediate tables of one job, removed when the ``with`` block ends.
+
+    Whatever the job returns must not read from it; ``keep`` stores such a result outside.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._folder = SharedPath(spark, work_folder(spark, f"{purpose}-scratch"))
+
+    def __enter__(self) -> Scratch:
+        if self._folder.exists():
+            raise FileExistsError(self._folder.path)
+        self._folder.make_folder()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder._fs.delete(self._folder._handle, True)
+
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        return write_table(rows, f"{self._folder.path}/{uuid.uuid4().hex}", *partition_by)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return write_table(rows, work_folder(self._spark, self._purpose))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them. Lost blocks are computed again."""
