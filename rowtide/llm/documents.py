@@ -111,10 +111,10 @@ def bounded_sample(rows: DataFrame, stratum: str, draw: Column, weight: Column,
     """A repeatable random sample whose ``weight`` adds up to at most ``budget``, shared evenly by the strata.
 
     ``draw`` is a 64-bit hash of the row. Rows are admitted in its order, in slots that each hold a few per cent
-    of the rows before them, so only a histogram is shuffled. A slot that alone takes more than half of its
-    stratum's share, such as one with a huge text or a pile of copies, is passed over.
+    of the rows before them, so only a histogram is shuffled. A row above half of the budget is passed over,
+    and so is a slot above half of its stratum's share, such as one with a pile of copies.
     """
-    slotted = rows.withColumn("_slot", F.floor(32 * F.log2(F.shiftrightunsigned(draw, 16) + 1)))
+    slotted = rows.where(2 * weight <= budget).withColumn("_slot", F.floor(32 * F.log2(F.shiftrightunsigned(draw, 16) + 1)))
     slots = slotted.groupBy(stratum, "_slot").agg(F.sum(weight).alias("weight"))
     share = budget / F.size(F.collect_set(stratum).over(Window.partitionBy(F.lit(0))))
     so_far = F.sum("weight").over(Window.partitionBy(stratum).orderBy("_slot"))
@@ -126,7 +126,7 @@ def bounded_sample(rows: DataFrame, stratum: str, draw: Column, weight: Column,
 def sample_texts(labelled: DataFrame, stratum: str, max_bytes: int) -> pa.Table:
     """Fetch at most ``max_bytes`` of distinct ``labelled`` rows for fitting a model, in a fixed random order."""
     rows = labelled.withColumn("text", clean_text()).withColumn("draw", F.xxhash64("text"))
-    row_bytes = F.octet_length("text") + 64
+    row_bytes = F.octet_length("text").cast("bigint") + 64
     sample = bounded_sample(rows, stratum, F.col("draw"), row_bytes, max_bytes).toArrow()
     distinct = sample.group_by(sample.column_names).aggregate([])
     ordered = distinct.sort_by([(name, "ascending") for name in ("draw", *labelled.columns)])
