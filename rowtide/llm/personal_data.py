@@ -33,6 +33,9 @@ _MIN_PROBABILITY = 0.7
 _PASSAGES_PER_STEP, _STEPS = 24, 200
 _OUTER_PUNCTUATION = ".,;:!?\"'"
 
+# The first and last words of a text see an ordinary word where they have no neighbour.
+_BEYOND_THE_TEXT = "nothing"
+
 # Each byte's part in a word's shape. Bytes of other scripts count as small letters, and signs stand for themselves.
 _CAPITAL, _SMALL, _DIGIT = b"Aa9"
 _SHAPES = np.arange(256, dtype=np.uint8)
@@ -64,14 +67,15 @@ class _Tokens:
 
     def __init__(self, words: Words):
         self.words = words
-        spelling = Spelling.of(words.vocabulary)
+        self.vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_BEYOND_THE_TEXT])])
+        spelling = Spelling.of(self.vocabulary)
         shapes = Spelling(_SHAPES[spelling.data], spelling.offsets)
         is_digit = shapes.data == _DIGIT
         lowered = Spelling(spelling.data | (shapes.data == _CAPITAL) * np.uint8(32), spelling.offsets)
         core = lowered.where(is_digit | (shapes.data == _CAPITAL) | (shapes.data == _SMALL))
         outline = shapes.where(run_starts(shapes.data) | (spelling.place == 0))
         digits = run_sums(is_digit, spelling.offsets)
-        capitalised = pc.utf8_is_upper(pc.utf8_slice_codeunits(words.vocabulary, 0, 1)).to_numpy(zero_copy_only=False)
+        capitalised = pc.utf8_is_upper(pc.utf8_slice_codeunits(self.vocabulary, 0, 1)).to_numpy(zero_copy_only=False)
         identity, shape = core.hashes(), combine(outline.hashes(1), capitalised)
         size = combine(combine(np.minimum(core.lengths // 2, 16), np.minimum(digits, 12)), capitalised)
         self._own = [identity, shape, size, combine(shape, size), core.affix_hashes(4)[-2], outline.affix_hashes(3)[-2]]
@@ -87,10 +91,7 @@ class _Tokens:
         self.earlier, self.later = mentions[order[again - 1]], mentions[order[again]]
 
     def views(self) -> list[tuple[np.ndarray, list[np.ndarray]]]:
-        """For the word itself and each neighbour: its vocabulary entry per token, and the entries' weight rows.
-
-        Beyond the ends of a text, the entry is one past the vocabulary.
-        """
+        """For the word itself and each neighbour: its vocabulary entry per token, and the entries' weight rows."""
         words, views = self.words, []
         for offset in (0, *_NEIGHBOURS):
             entries = np.roll(words.ids, -offset)
@@ -137,14 +138,13 @@ class SkipChainTagger:
         transitions.step(beliefs.transition_gradient(truth, tokens.words.window_starts(2) + 1))
         errors[np.arange(len(truth)), truth] -= 1
         for entries, rows in tokens.views():
-            per_entry = sum_by_row(entries, errors, len(tokens.words.vocabulary) + 1)[:-1]
+            per_entry = sum_by_row(entries, errors, len(tokens.vocabulary))
             weights.sparse_step(np.concatenate(rows), np.tile(per_entry, (len(rows), 1)))
 
     def _emissions(self, tokens: _Tokens) -> np.ndarray:
         scores = np.zeros((len(tokens.words.ids), len(self.labels)), np.float32)
         for entries, rows in tokens.views():
-            per_entry = sum(self.weights.take(row, axis=0) for row in rows)
-            scores += np.pad(per_entry, [(0, 1), (0, 0)]).take(entries, axis=0)
+            scores += sum(self.weights.take(row, axis=0) for row in rows).take(entries, axis=0)
         return potentials(scores)
 
     def _propagate(self, tokens: _Tokens) -> tuple[Beliefs, np.ndarray, np.ndarray]:

@@ -53,7 +53,7 @@ _PERSONAL = (
 )
 _LOOK_ALIKES = (
     *("19{99}", "20{99}-0{9}-1{9}", "{99}", "{9}.", "{9}.{9}", "{9}.{99}.{9}", "${999}.{99}", "{99}%", "1{9}:{99}"),
-    *("({9999})", "{9*6}", "{9*16}", "{99}-{999}", "ISO-{9999}", "order X{9*8}", "commit {f*12}", "size={999}"),
+    *("({9999})", "{999}", "{9*6}", "{9*16}", "{99}-{999}", "ISO-{9999}", "order X{9*8}", "commit {f*12}", "n={999}"),
     *("{word} = {word}", "https://{word}.org/{word}", "{word}.{word}", "{WORD}", "{WORD}{WORD}{WORD}", "{Word} {Word}"),
 )
 _PART = re.compile(r"\[(\w+):([^\]]+)\]|(\S+)")
