@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from rowtide.functions.avro_schema import AvroType
+from rowtide.functions.avro_walk import MAP_KEY, MAX_BLOCK_ITEMS, Walk
 
 # Reads run up to this many bytes past a cut-off message before the overrun is noticed.
 PADDING = 16
 
 SKIP = pa.null()
-_MAP_KEY = AvroType("string")
-_MAX_BLOCK_ITEMS = 2**31 - 1
-_MAX_NESTING = 100
+
+# A step over arrays has a fixed cost, which fewer bodies than this do not repay.
+MIN_BODIES_IN_STEP = 32
+_DECIMAL_BYTES = 16
 
 # The Avro types that a column of each plain type takes.
 _TAKES = {
@@ -55,12 +57,14 @@ def scatter(pieces: list[tuple[np.ndarray, pa.Array]], size: int, target: pa.Dat
     return pa.concat_arrays([values for _, values in pieces]).take(pa.array(source, mask=source < 0))
 
 
-def _is_utf8(data: bytes) -> bool:
+def _invalid_texts(raw: pa.Array, start: int, stop: int) -> list[int]:
+    """The places of the values that are not UTF-8, found by halving."""
     try:
-        data.decode()
-    except UnicodeDecodeError:
-        return False
-    return True
+        raw[start:stop].cast(pa.large_string())
+    except pa.ArrowInvalid:
+        middle = (start + stop) // 2
+        return _invalid_texts(raw, start, middle) + _invalid_texts(raw, middle, stop) if middle > start else [start]
+    return []
 
 
 class Bodies:
@@ -74,7 +78,7 @@ class Bodies:
         self.data, self.positions, self.ends = data, starts, ends
         self.broken = np.zeros(len(starts), bool)
         self.refused = np.zeros(len(starts), bool)
-        self._nesting = 0
+        self._open_records: list[AvroType] = []
 
     def read(self, avro: AvroType, rows: np.ndarray, target: pa.DataType, kinds: Collection[str] = ()) -> pa.Array:
         """The next value of each body as ``target``. ``kinds`` overrides which Avro types that takes."""
@@ -167,19 +171,22 @@ class Bodies:
         try:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
-            suspects = np.flatnonzero(~pc.string_is_ascii(raw.view(pa.large_string())).to_numpy(zero_copy_only=False))
-            invalid = suspects[[not _is_utf8(data) for data in raw.take(suspects).to_numpy(zero_copy_only=False)]]
+            invalid = _invalid_texts(raw, 0, len(raw))
             self._fail(rows[invalid])
             stops[invalid] = starts[invalid]
             return self._slices(starts, stops).cast(pa.string())
 
     def _decimals(self, starts: np.ndarray, stops: np.ndarray, scale: int, target: pa.DataType) -> pa.Array:
-        # Big-endian two's complement of up to 16 bytes becomes Arrow's little-endian 32.
+        # Big-endian two's complement becomes Arrow's little-endian 32 bytes.
         places = stops[:, None] - 1 - np.arange(32)
         signs = np.where((stops > starts) & (self.data[starts] > 0x7F), 0xFF, 0).astype(np.uint8)
         words = np.where(places >= starts[:, None], self.data[np.maximum(places, 0)], signs[:, None])
         exact = pa.Array.from_buffers(pa.decimal256(40, scale), len(starts), [None, pa.py_buffer(words)])
-        exact = pc.if_else(stops - starts <= 16, exact, None)
+        # No column holds more than 16 bytes, so any before those must only repeat the sign.
+        extra = np.maximum(stops - starts - _DECIMAL_BYTES, 0)
+        owner = np.repeat(np.arange(len(starts)), extra)
+        padding = self.data[np.arange(len(owner)) + (starts - np.cumsum(extra) + extra)[owner]]
+        exact = pc.if_else(np.bincount(owner[padding != signs[owner]], minlength=len(starts)) == 0, exact, None)
         limit = pa.scalar(10 ** (target.precision - target.scale), pa.decimal256(39, 0))
         fits = pc.and_(pc.less(pc.abs(exact), limit), pc.equal(pc.round(exact, target.scale), exact))
         return pc.if_else(fits, exact, None)
@@ -196,39 +203,70 @@ class Bodies:
 
     def _record(self, avro: AvroType, rows: np.ndarray, target: pa.DataType) -> pa.Array | None:
         wanted = {} if target == SKIP else {field.name: field.type for field in target}
-        found = {}
-        if self._nesting < _MAX_NESTING:
-            self._nesting += 1
-            found = {name: self.read(child, rows, wanted.get(name, SKIP)) for name, child in avro.fields.items()}
-            self._nesting -= 1
-        else:
-            # Otherwise one message of a recursive schema could exhaust the stack and stop the whole job.
-            self._fail(rows)
+        if not wanted and avro in self._open_records:
+            self._walk_each(rows, lambda walk, _: walk.value(avro))
+            return None
+        self._open_records.append(avro)
+        found = {name: self.read(child, rows, wanted.get(name, SKIP)) for name, child in avro.fields.items()}
+        self._open_records.pop()
         columns = [found[name] if name in found else pa.nulls(len(rows), kind) for name, kind in wanted.items()]
         return pa.StructArray.from_arrays(columns, fields=list(target)) if wanted else None
 
+    def _walk_each(self, rows: np.ndarray, step: Callable[[Walk, int], None]) -> None:
+        """Advance the bodies one by one. ``step`` also gets each one's place in ``rows``."""
+        for place, row in enumerate(rows):
+            walk = Walk(self.data.data, int(self.positions[row]), int(self.ends[row]))
+            try:
+                step(walk, place)
+                self.positions[row] = walk.position
+            except ValueError:
+                self._fail(row)
+
+    def _remaining_items(self, avro: AvroType, rows: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Walk to the ends of collections. Gives the items' places in ``rows``, their starts and their counts."""
+        found = []
+
+        def collect(walk: Walk, place: int) -> None:
+            found.extend([(place, *item) for item in walk.items(avro, int(left[place]))])
+
+        self._walk_each(rows, collect)
+        return np.array(found, np.int64).reshape(-1, 3).T
+
     def _collection(self, avro: AvroType, rows: np.ndarray, target: pa.DataType) -> pa.Array | None:
-        """Arrays and maps: blocks of counted items, closed by an empty block. Each step reads one item per body."""
+        """Arrays and maps: blocks of counted items, closed by an empty block.
+
+        Each step reads one item per body. Once few bodies have items left, those are located and read all at once.
+        """
         is_map = avro.kind == "map"
         item_type = SKIP if target == SKIP else target.item_type if is_map else target.value_type
-        owners, keys, items = [np.empty(0, int)], [pa.nulls(0, pa.string())], [pa.nulls(0, item_type)]
+        owners, keys, items = [], [], []
+
+        def read_items(bodies: Bodies, chosen: np.ndarray, owner: np.ndarray) -> None:
+            owners.append(owner)
+            if is_map:
+                keys.append(bodies.read(MAP_KEY, chosen, pa.string()))
+            items.append(bodies.read(avro.item, chosen, item_type))
+
         places, left = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         while True:
             left[left == 0] = self._block_sizes(rows[places[left == 0]])
             going = (left > 0) & ~self.broken[rows[places]]
-            places, left = places[going], left[going] - 1
-            if not len(places):
+            places, left = places[going], left[going]
+            if len(places) < MIN_BODIES_IN_STEP:
                 break
             before = self.positions[rows[places]]
-            owners.append(places)
-            if is_map:
-                keys.append(self.read(_MAP_KEY, rows[places], pa.string()))
-            items.append(self.read(avro.item, rows[places], item_type))
+            read_items(self, rows[places], places)
+            left -= 1
             if target == SKIP:
                 # Items that take no bytes, such as nulls, need not be stepped through.
                 left[self.positions[rows[places]] == before] = 0
+        holders, starts, counts = self._remaining_items(avro, rows[places], left)
         if target == SKIP:
             return None
+        places = places[holders].repeat(counts)
+        rest = Bodies(self.data, starts.repeat(counts), self.ends[rows[places]])
+        read_items(rest, np.arange(len(places)), places)
+        self.refused[rows[places[rest.refused]]] = True
         owner = np.concatenate(owners)
         order = _last_per_key(owner, pa.concat_arrays(keys)) if is_map else np.argsort(owner, kind="stable")
         offsets = pa.array(np.searchsorted(owner[order], np.arange(len(rows) + 1)), pa.int32())
@@ -239,9 +277,9 @@ class Bodies:
 
     def _block_sizes(self, rows: np.ndarray) -> np.ndarray:
         counts = self._longs(rows)
-        # A negative count is followed by the block's size in bytes, which only serves to jump over it.
+        # A negative count is followed by the block's size in bytes, of no use here: damage inside counts too.
         self._longs(rows[counts < 0])
-        return self._within(rows, np.abs(counts), 0, _MAX_BLOCK_ITEMS)
+        return self._within(rows, np.abs(counts), 0, MAX_BLOCK_ITEMS)
 
 
 def _last_per_key(owner: np.ndarray, keys: pa.Array) -> np.ndarray:

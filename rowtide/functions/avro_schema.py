@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import types as T
@@ -51,6 +52,16 @@ class AvroType:
         """The types that a non-null value can have."""
         return [option for option in self.branches or [self] if option.kind not in ("null", "union")]
 
+    @cached_property
+    def is_endless(self) -> bool:
+        """Whether this record holds itself with no union or collection between, so that no value of it ends."""
+        inside, waiting = set(), list(self.fields.values())
+        while waiting:
+            if (child := waiting.pop()) not in inside:
+                inside.add(child)
+                waiting += child.fields.values()
+        return self in inside
+
     @property
     def defaults(self) -> dict[str, Any]:
         return {spec["name"]: spec["default"] for spec in self.attributes["fields"] if "default" in spec}

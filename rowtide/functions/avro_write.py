@@ -97,15 +97,17 @@ def _collections(avro: AvroType, values: pa.Array) -> pa.Array:
 
 def _unscaled(avro: AvroType, values: pa.Array) -> pa.Array:
     """Decimals as big-endian two's complement at the schema's scale; null where digits would be lost."""
-    factor, limit = 10 ** avro.attributes.get("scale", 0), 10 ** avro.attributes["precision"]
-
-    def digits(value):
-        numerator, denominator = value.as_integer_ratio()
-        number, rest = divmod(numerator * factor, denominator)
-        size = max(avro.attributes.get("size", 0), max(number, ~number).bit_length() // 8 + 1)
-        return None if rest or abs(number) >= limit else number.to_bytes(size, "big", signed=True)
-
-    return pa.array([None if value is None else digits(value) for value in values.to_pylist()], pa.binary())
+    scale, size = avro.attributes.get("scale", 0), avro.attributes.get("size", 0)
+    digits = min(avro.attributes["precision"] - scale, values.type.precision - values.type.scale)
+    exact, limit = values.cast(pa.decimal256(40, values.type.scale)), pa.scalar(10**digits, pa.decimal256(digits + 1))
+    fits = pc.and_(pc.less(pc.abs(exact), limit), pc.equal(pc.round(exact, scale), exact)).fill_null(False)
+    scaled = pc.if_else(fits, exact, pa.scalar(0, exact.type)).cast(pa.decimal128(38, scale))
+    cells = np.frombuffer(scaled.buffers()[1], np.uint8, 16 * len(scaled)).reshape(-1, 16)[:, ::-1]
+    cells = np.hstack([np.repeat((cells[:, :1] >> 7) * 0xFF, max(size - 16, 0), axis=1), cells])
+    # A byte is needed from the first one on that is not just the sign of the next.
+    needed = cells != (np.roll(cells, -1, axis=1) >> 7) * 0xFF
+    needed[:, -max(size, 1)] = True
+    return _only(fits, _packed(cells, np.logical_or.accumulate(needed, axis=1)))
 
 
 def _only(condition: pa.Array | np.ndarray, data: pa.Array | bytes) -> pa.Array:

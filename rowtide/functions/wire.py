@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rowtide.functions import avro_read, avro_schema, avro_write, wire_batches
+from rowtide.functions import avro_read, avro_schema, avro_walk, avro_write, wire_batches
 from rowtide.functions.avro_read import takes
 from rowtide.functions.avro_schema import AvroType, parse_schema, spark_type
 from rowtide.functions.wire_batches import FINDINGS, HEADER_BYTES, BatchDecoder, encode_batch
 from rowtide.model import BIGINT, BINARY, BOOLEAN, INT, STRING, struct_of
 
 # The kernels travel inside the tasks, so that executors need no installed copy of the library.
-for _module in (avro_schema, avro_read, avro_write, wire_batches):
+for _module in (avro_schema, avro_walk, avro_read, avro_write, wire_batches):
     cloudpickle.register_pickle_by_value(_module)
 
 # Schema texts by id, or a column with each row's own.

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from rowtide.functions import wire
 from rowtide.functions.avro_read import PADDING, SKIP, Bodies
 from rowtide.functions.avro_schema import parse_schema, spark_type
+from rowtide.functions.avro_walk import Walk
 from rowtide.functions.avro_write import write
 from rowtide.model import BIGINT, BINARY, struct_of
 from rowtide.operators import codec
@@ -99,6 +100,7 @@ def write_all(schema, values, kind=None):
 def test_every_type_is_read_and_written_as_the_specification_says(records):
     bodies = [PlainAvro(EVERYTHING).write(record) for record in records]
     assert read_all(EVERYTHING, bodies) == records
+    assert read_all(EVERYTHING, bodies * 20) == records * 20
     assert write_all(EVERYTHING, records) == bodies
 
 
@@ -117,6 +119,14 @@ def test_damage_is_found_exactly_where_a_plain_reader_finds_it(record, seed):
             return True
         return False
 
+    def stops_the_walk(body):
+        try:
+            Walk(memoryview(body), 0, len(body)).value(parse_schema(json.dumps(EVERYTHING)))
+        except ValueError:
+            return True
+        return False
+
+    assert list(map(stops_the_walk, bodies)) == list(map(is_broken, bodies))
     for target in (None, SKIP):
         assert [value == "broken" for value in read_all(EVERYTHING, bodies, target)] == list(map(is_broken, bodies))
 
@@ -164,9 +174,29 @@ def test_collections_may_come_in_several_blocks_and_repeat_a_key():
     assert read_all({"type": "map", "values": "int"}, [b"\x06\x02a\x02\x02b\x04\x02a\x06\x00"]) == [{"a": 3, "b": 2}]
 
 
-def test_endless_nesting_breaks_only_its_own_body():
+def test_nesting_is_bounded_only_by_the_body():
     chain = {"type": "record", "name": "Link", "fields": [{"name": "next", "type": ["null", "Link"]}]}
-    assert read_all(chain, [b"\x02" * 90 + b"\x00", b"\x02" * 5000], SKIP) == [None, "broken"]
+    assert read_all(chain, [b"\x02" * 5000 + b"\x00", b"\x02" * 5000], SKIP) == [None, "broken"]
+    tree = {"type": "record", "name": "Tree", "fields": [{"name": "below", "type": {"type": "array", "items": "Tree"}}]}
+    assert read_all(tree, [b"\x02" * 1000 + b"\x00" * 1001] * 40, SKIP) == [None] * 40
+    endless = {"type": "record", "name": "Loop", "fields": [{"name": "again", "type": "Loop"}]}
+    assert read_all(endless, [b"\x00"], SKIP) == ["broken"]
+
+
+def test_one_huge_array_is_read_in_one_step(monkeypatch):
+    schema, tags = {"type": "array", "items": "string"}, [["a"] * 50_000, *[["b", "é"]] * 99]
+    steps, read = [], Bodies.read
+    monkeypatch.setattr(Bodies, "read", lambda *arguments: steps.append(1) or read(*arguments))
+    assert read_all(schema, write_all(schema, tags)) == tags
+    assert len(steps) < 10
+
+
+def test_a_padded_decimal_counts_by_its_value():
+    wide = {"type": "fixed", "name": "Wide", "size": 20, "logicalType": "decimal", "precision": 38, "scale": 2}
+    bodies = [number.to_bytes(20, "big", signed=True) for number in (150, -150, 2**130, -(2**127) - 1)]
+    assert read_all(wide, bodies) == [Decimal("1.50"), Decimal("-1.50"), None, None]
+    assert write_all(wide, [Decimal("1.50"), Decimal("-1.50")]) == bodies[:2]
+    assert read_all({**wide, "size": 40}, [bytes(39) + b"\x01", b"\x01" + bytes(39)]) == [Decimal("0.01"), None]
 
 
 def test_decimals_are_exact_or_refused():
