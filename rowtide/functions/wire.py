@@ -19,16 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from rowtide.functions import avro_read, avro_schema, avro_walk, avro_write, wire_batches
 from rowtide.functions.avro_read import takes
 from rowtide.functions.avro_schema import AvroType, parse_schema, spark_type
-from rowtide.functions.wire_batches import FINDINGS, HEADER_BYTES, BatchDecoder, encode_batch
+from rowtide.functions.wire_batches import FINDINGS, HEADER_BYTES, BatchDecoder, WriterSchemas, encode_batch
 from rowtide.model import BIGINT, BINARY, BOOLEAN, INT, STRING, struct_of
 
 # The kernels travel inside the tasks, so that executors need no installed copy of the library.
 for _module in (avro_schema, avro_walk, avro_read, avro_write, wire_batches):
     cloudpickle.register_pickle_by_value(_module)
 
-# Schema texts by id, or a column with each row's own.
-WriterSchemas = Mapping[int, str] | Column
-
 
 def has_header(payload: Column) -> Column:
     return (F.octet_length(payload) >= HEADER_BYTES) & (F.substring(payload, 1, 1) == F.lit(b"\0"))
@@ -125,14 +122,7 @@ def differences(schema_json: Column, reader: ReaderSchema) -> Column:
 
 
 def _apply(kernel: Callable[..., pa.Array], result: T.StructType, schemas: WriterSchemas, *inputs: Column) -> Column:
-    if isinstance(schemas, Column):
-
-        def with_own_schema(texts: pa.Array, *arrays: pa.Array) -> pa.Array:
-            return kernel(lambda _, place: texts[place].as_py(), *arrays)
-
-        return F.arrow_udf(with_own_schema, result)(schemas, *inputs)
-
-    def with_known_schemas(*arrays: pa.Array) -> pa.Array:
-        return kernel(lambda number, _: schemas.get(number), *arrays)
+    def with_schemas(*arrays: pa.Array) -> pa.Array:
+        return kernel(schemas, *arrays)
 
-    return F.arrow_udf(with_known_schemas, result)(*inputs)
+    return F.arrow_udf(with_schemas, result)(*inputs)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +19,16 @@ ERRORS = ("too_short", "bad_marker", "unknown_schema", "bad_body")
 # How a decoded record departs from the columns it is read into. Each names the least such field.
 FINDINGS = ("unknown_field", "missing_field", "null_field", "mistyped_field")
 
-# Gives a schema's text, if it is known, from its id and the place of one row that has this id.
-SchemaText = Callable[[int, int], str | None]
+# Schema texts by id.
+WriterSchemas = Mapping[int, str]
 
 
-def _by_schema(
-    ids: np.ndarray, usable: np.ndarray, schema_text: SchemaText
-) -> Iterator[tuple[int, AvroType, np.ndarray]]:
+def _by_schema(ids: np.ndarray, usable: np.ndarray, texts: WriterSchemas) -> Iterator[tuple[int, AvroType, np.ndarray]]:
     """Each known schema of a batch with the ascending places of its rows."""
     places = np.flatnonzero(usable)
     places = places[np.argsort(ids[places], kind="stable")]
     for group in np.split(places, np.flatnonzero(np.diff(ids[places])) + 1):
-        if len(group) and (text := schema_text(int(ids[group[0]]), int(group[0]))):
+        if len(group) and (text := texts.get(int(ids[group[0]]))):
             yield int(ids[group[0]]), parse_schema(text), group
 
 
@@ -47,12 +45,12 @@ def _first_name(flags: list[tuple[str, np.ndarray]], size: int) -> pa.Array:
     return pa.array([name for name, _ in flags]).take(pa.array(first, mask=first < 0))
 
 
-def encode_batch(schema_text: SchemaText, records: pa.StructArray, ids: pa.Array) -> pa.Array:
+def encode_batch(schemas: WriterSchemas, records: pa.StructArray, ids: pa.Array) -> pa.Array:
     """Encode a batch of records, as ``wire.encode`` describes it."""
     result = pa.struct({"payload": pa.binary(), "misfit": pa.string()})
     usable = ~(_nulls(records) | _nulls(ids))
     pieces = []
-    for number, writer, places in _by_schema(ids.fill_null(0).to_numpy(), usable, schema_text):
+    for number, writer, places in _by_schema(ids.fill_null(0).to_numpy(), usable, schemas):
         parts = write_fields(writer, records.take(places))
         payload = concat(pa.repeat(b"\0" + number.to_bytes(4, "big"), len(places)), *parts.values())
         misfit = _first_name([(name, _nulls(part)) for name, part in parts.items()], len(places))
@@ -69,7 +67,7 @@ class BatchDecoder:
         record = result.field("record").type if "record" in result.names else []
         self.wanted = {column.name: column.type for column in record}
 
-    def __call__(self, schema_text: SchemaText, payloads: pa.Array) -> pa.Array:
+    def __call__(self, schemas: WriterSchemas, payloads: pa.Array) -> pa.Array:
         size, present = len(payloads), ~_nulls(payloads)
         payloads = payloads.cast(pa.large_binary())
         _, offsets, content = payloads.buffers()
@@ -82,7 +80,7 @@ class BatchDecoder:
         ids = data[starts[:, None] + np.arange(1, HEADER_BYTES)].view(">u4").ravel().astype(np.int64)
         unknown, broken = np.ones(size, bool), np.zeros(size, bool)
         pieces = {column.name: [] for column in self.details}
-        for _, writer, places in _by_schema(ids, has_header, schema_text):
+        for _, writer, places in _by_schema(ids, has_header, schemas):
             bodies = Bodies(data, starts[places] + HEADER_BYTES, ends[places])
             for name, values in self._read(writer, bodies).items():
                 pieces[name].append((places, values))

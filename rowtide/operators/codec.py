@@ -1,6 +1,6 @@
 """Decoding and encoding whole topics, and what to do with a bad message: fail, drop it or report it.
 
-All functions work on streams. None shuffles, unless the registry is too large to send to every task.
+No function shuffles messages. A stream should call them batch by batch, with a refreshed registry.
 """
 
 from __future__ import annotations

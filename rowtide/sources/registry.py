@@ -14,7 +14,8 @@ from rowtide.functions.wire import WriterSchemas
 from rowtide.model import REGISTRY_SCHEMA
 from rowtide.operators.skew import broadcast_if_small
 
-# A registry within both limits (64 MiB in all) travels inside the tasks; a larger one is joined to the messages.
+# Schemas always travel with the tasks. A registry within both limits (64 MiB in all) goes whole, which spares
+# a pass over the messages; of a larger one go the schemas that the messages name.
 MAX_INLINE_SCHEMAS = 2048
 MAX_INLINE_SCHEMA_BYTES = 32 * 1024
 
@@ -102,14 +103,14 @@ class SchemaRegistry:
         return rows.join(latest, subject == F.col("_subject"), "left").drop("_subject")
 
     def with_coded(self, rows: DataFrame, **columns: Coding) -> DataFrame:
-        """Add columns that need writer schemas, all in one pass."""
-        known = rows.columns
-        coded = {}
-        for name, (schema_id, build) in columns.items():
-            if self._inline is not None:
-                coded[name] = build({row.schema_id: row.schema_json for row in self._inline})
-            else:
-                texts = self.texts().toDF(f"_{name}_id", f"_{name}_json")
-                rows = rows.join(texts, schema_id == F.col(f"_{name}_id"), "left")
-                coded[name] = build(F.col(f"_{name}_json"))
-        return with_computed_once(rows, **coded).select(*known, *coded)
+        """Add columns that need writer schemas, all in one pass. The rows are not shuffled and carry no schema."""
+        if (needed := self._inline) is None:
+            needed = self._named_by(rows, [schema_id for schema_id, _ in columns.values()])
+        schemas = {row.schema_id: row.schema_json for row in needed}
+        return with_computed_once(rows, **{name: build(schemas) for name, (_, build) in columns.items()})
+
+    def _named_by(self, rows: DataFrame, schema_ids: list[Column]) -> list[Row]:
+        if rows.isStreaming:
+            raise ValueError("with a registry this large, code a stream batch by batch")
+        named = rows.select(F.explode(F.array(*schema_ids)).alias("schema_id")).distinct()
+        return self.texts().join(named, "schema_id", "left_semi").collect()

@@ -69,14 +69,18 @@ def test_an_unknown_subject_or_version_fails_the_job(data, registry):
         registry.versions("nothing-value")
 
 
-def test_a_registry_too_large_to_inline_gives_the_same_results(data, registry):
+def test_a_large_registry_changes_neither_the_results_nor_the_plan(spark, data, registry):
     def results(source):
         yield codec.decode_report(data.read("bus_messages"), source, CHANGELOG_COLUMNS, "payload", DELIVERY_ID)
         yield codec.encode_records(envelopes.flatten(data.read("change_envelopes")), source, 4)
         yield codec.reencode(data.messages(), source, OUTLET_CUSTOMERS.value_subject, 4)
 
-    joined = SchemaRegistry(lambda: data.read("schema_versions"), max_inline=3)
-    assert list(map(bag, results(joined))) == list(map(bag, results(registry)))
+    text = "concat('\"int\"', repeat(' ', IF(id = 10000, 1000000, 0)))"
+    unrelated = spark.range(10_000, 15_000).selectExpr("id", "concat('other-', id)", "1", text)
+    large = SchemaRegistry(lambda: data.read("schema_versions").union(unrelated))
+    assert list(map(bag, results(large))) == list(map(bag, results(registry)))
+    plan = physical_plan(next(results(large)))
+    assert "Exchange" not in plan and "schema_json" not in plan
 
 
 def test_converting_or_compacting_twice_changes_nothing_more(data, registry):
