@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions.wire import ReaderSchema
 from rowtide.model import BIGINT, DELIVERY_ID, DELIVERY_SCHEMA, STRING, struct_of
 from rowtide.operators.codec import decode
+from rowtide.operators.topics import identified
 from rowtide.sinks.append_table import open_table
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
@@ -34,7 +35,7 @@ class DeadLetterQueue:
 
         A message that was ever parked is left to ``replay``, even if it decodes by the time it comes again.
         """
-        messages = deliveries.where("payload IS NOT NULL").distinct()
+        messages = identified(deliveries).where("payload IS NOT NULL").distinct()
         entries = self._entries(decode(messages, registry, self._reader, "payload"))
         with cached(entries.withColumn("first_error", F.col("final_error")).drop("decoded")) as outcomes:
             self.entries.merge(self._never_parked(outcomes.where("final_error IS NOT NULL")), load)

@@ -17,9 +17,25 @@ def key_and_value(messages: DataFrame, *keep: str) -> DataFrame:
     return messages.select(*keep, "msg_key", "msg_value")
 
 
-def values_only(messages: DataFrame) -> DataFrame:
+def values_only(messages: DataFrame, *keep: str) -> DataFrame:
     """Messages as payloads for a value-only bus, which has no way to carry a tombstone."""
-    return messages.where("msg_value IS NOT NULL").selectExpr("topic", "msg_value AS payload", "msg_ts AS publish_ts")
+    values = messages.where("msg_value IS NOT NULL")
+    return values.selectExpr(*keep, "topic", "msg_value AS payload", "msg_ts AS publish_ts")
+
+
+def as_deliveries(messages: DataFrame) -> DataFrame:
+    """``values_only`` with a ``message_id`` that is the same whenever a message is relayed again.
+
+    The offset fills the id from its lowest bit and the partition number from its highest, so ids are unique in
+    a topic as long as the two fit into 64 bits together.
+    """
+    mirrored = " | ".join(f"shiftleft(bigint(getbit(partition_no, {bit})), {63 - bit})" for bit in range(24))
+    return values_only(messages.withColumn("message_id", F.expr(f"msg_offset ^ ({mirrored})")), "message_id")
+
+
+def identified(deliveries: DataFrame) -> DataFrame:
+    """The deliveries, for jobs that tell messages apart by id. One without an id fails the job."""
+    return deliveries.where("IF(message_id IS NULL, raise_error(concat('no message_id on topic ', topic)), true)")
 
 
 def assign_windows(rows: DataFrame, time: Column | str = "msg_ts", length_ms: int = TRANSPORT_WINDOW_MS) -> DataFrame:
@@ -136,7 +152,7 @@ def reconcile_relay(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     A value belongs to the minute in which it was first sent, or failing that first published; -1 if neither.
     """
     sent = values_only(messages).selectExpr("topic", "payload", "1 AS in_topic", "publish_ts AS sent_ts")
-    published = deliveries.where("payload IS NOT NULL").distinct()
+    published = identified(deliveries).where("payload IS NOT NULL").distinct()
     published = published.selectExpr("topic", "payload", "1 AS on_bus", "publish_ts")
     per_value = stacked(sent, published).groupBy("topic", "payload").agg(
         F.count("in_topic").alias("in_topic"),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions.frames import stacked
 from rowtide.model import BIGINT, MESSAGE_ID, MINUTE_MS, STRING, struct_of
 from rowtide.operators.skew import KeyOrder, following, lookup_join, sum_before
+from rowtide.operators.topics import identified
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
@@ -24,10 +25,10 @@ def sightings(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     sent = messages.dropna(subset=["msg_value", "msg_ts"]).selectExpr(
         "unhex(sha2(msg_value, 256)) AS digest", "unix_micros(msg_ts) AS at_us", *MESSAGE_ID
     )
-    published = deliveries.where("payload IS NOT NULL").selectExpr(
+    published = identified(deliveries).dropna(subset=["payload", "publish_ts"]).selectExpr(
         "unhex(sha2(payload, 256)) AS digest", "unix_micros(publish_ts) AS at_us", "topic", "message_id"
     )
-    return stacked(sent, published)
+    return stacked(sent.withColumn("on_bus", F.lit(False)), published.withColumn("on_bus", F.lit(True)))
 
 
 def match_sightings(seen: DataFrame, within_us: int) -> DataFrame:
@@ -37,7 +38,7 @@ def match_sightings(seen: DataFrame, within_us: int) -> DataFrame:
     on its value's time line, and the difference of the running count of bus messages there is its number.
     """
     # At one instant periods open (0), then bus messages count (1), then periods close (2).
-    steps = F.explode(F.expr("IF(message_id IS NULL, array(0, 2), array(1))")).alias("step")
+    steps = F.explode(F.expr("IF(on_bus, array(1), array(0, 2))")).alias("step")
     point = F.expr(f"at_us + IF(step = 2, {within_us:d}, 0)")
     order = ["point_us", "step", "msg_offset", "message_id"]
     timeline = KeyOrder.fit(seen.select("*", steps).withColumn("point_us", point), VALUE, order)
@@ -70,7 +71,7 @@ def match_relay(
         low, high = (F.lit(limit).cast("bigint") for limit in batch.agg(*limits).first())
         nearby = seen.read().where(F.col("at_us").between(low, high + within_us))
         same_value = lookup_join(nearby, batch.groupBy(*VALUE).agg(*limits), VALUE, "inner")
-        in_reach = f"at_us BETWEEN low AND high + IF(message_id IS NULL, 0, {within_us:d})"
+        in_reach = f"at_us BETWEEN low AND high + IF(on_bus, {within_us:d}, 0)"
         return same_value.where(in_reach).select(batch.columns)
 
     def apply(batch: DataFrame, load: Load) -> None:

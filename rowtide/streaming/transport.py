@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.model import DELIVERY_SCHEMA, MESSAGE_SCHEMA, PARTITION, STRING, struct_of
 from rowtide.operators.positions import end_offsets, saved_offsets
-from rowtide.operators.topics import message_day, values_only
+from rowtide.operators.topics import as_deliveries, message_day
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Destination, Load
 from rowtide.sinks.versioned_table import VersionedTable
@@ -20,7 +20,7 @@ def relay(
     topic: KeyedTopic, destination: Destination | str, consumer: Consumer, start: str = "latest"
 ) -> StreamingQuery:
     """Republish each value, byte for byte, under the same topic name. A path names a bus kept as files."""
-    payloads = values_only(topic.stream(consumer, start))
+    payloads = as_deliveries(topic.stream(consumer, start))
     if isinstance(destination, str):
         destination = AppendTable(payloads.sparkSession, destination, DELIVERY_SCHEMA)
     return consumer.each_batch(payloads, destination.append)

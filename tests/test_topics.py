@@ -9,8 +9,10 @@ from datetime import timedelta
 import pytest
 
 from rowtide.cli import main
+from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.maintenance import compact_window_files
 from rowtide.model import COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA
+from rowtide.operators.topics import as_deliveries
 from rowtide.operators.volume import minute_totals
 from rowtide.plans.dataset import CUSTOMERS
 from rowtide.sinks.append_table import AppendTable
@@ -22,6 +24,7 @@ from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.ingest import ingest_by_arrival, ingest_evolving, ingest_topic
 from rowtide.streaming.late_data import count_with_cutoff, cutoff_report
 from rowtide.streaming.monitors import DECODE_METRICS, count_decoding
+from rowtide.streaming.relay_match import match_sightings, sightings
 from rowtide.streaming.transport import archive, relay, resume_group
 from tests.support.brute_force import BruteForce
 from tests.support.faults import run_with_crashes
@@ -96,7 +99,23 @@ def test_a_running_consumer_may_start_before_its_producer(spark, topic, tmp_path
             query.processAllAvailable()
     finally:
         query.stop()
-    assert bag(AppendTable(spark, str(tmp_path / "bus")).read()) == bag([(None, topic.name, b"v", EPOCH)] * 2)
+    assert bag(AppendTable(spark, str(tmp_path / "bus")).read()) == bag((n, topic.name, b"v", EPOCH) for n in range(2))
+
+
+def test_relayed_copies_of_one_value_stay_separate_messages(spark, topic, send, change, registry, consumer):
+    send(*(message(offset, change(), partition=partition) for offset in (-1, 0, 1, 2**53) for partition in range(3)))
+    bus, parked, table = map(consumer.state_path, ("bus", "parked", "table"))
+    run_with_crashes(lambda: relay(topic, bus, consumer, "earliest"))
+    deliveries = AppendTable(spark, bus).read()
+    assert bag(deliveries) == bag(as_deliveries(topic.read()))
+
+    queue = DeadLetterQueue(spark, parked, table, CUSTOMERS.changelog_schema)
+    queue.load(deliveries, SchemaRegistry(lambda: registry.table.limit(0)))
+    queue.replay(registry)
+    assert bag(queue.table.read()) == bag([CHANGE] * 12)
+    assert bag(match_sightings(sightings(topic.read(), deliveries), 1).select("publishes")) == bag([(12,)] * 12)
+    with pytest.raises(Exception, match="no message_id"):
+        queue.load(deliveries.replace(0, None, "message_id"), registry)
 
 
 def test_a_group_saves_its_new_offsets_and_receives_nothing_twice(spark, topic, send, consumer, tmp_path):
