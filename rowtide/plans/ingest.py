@@ -10,7 +10,7 @@ from rowtide.model import DAY_MS, DELIVERY_ID, SOURCE_TS, envelope_record_schema
 from rowtide.operators.topics import values_only
 from rowtide.plans.dataset import CUSTOMERS, OUTLET_CUSTOMERS, Dataset, Run, changelog_in
 from rowtide.sinks.append_table import open_table
-from rowtide.sinks.window_files import WindowFiles, WindowWriter
+from rowtide.sinks.window_files import WindowFiles
 from rowtide.sources.topics import BusTopic
 from rowtide.streaming import ingest
 from rowtide.streaming.transport import relay
@@ -41,10 +41,10 @@ def row_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream flat changes into text files by the day of their source time, and return the lines read back."""
     run = Run(spark, "days")
-    files = WindowFiles(spark, run.path("files"), DAY_MS, shards=4)
+    files = WindowFiles(spark, run.path("files"), DAY_MS)
     time = F.timestamp_micros(F.try_multiply(SOURCE_TS, F.lit(1000)))
     changes = Dataset(spark, data_dir).stream("customer_changelog").withColumn("changed_at", time)
-    run.consumer().each_batch(changes, WindowWriter(files, run.path("journal"), "changed_at").append)
+    run.consumer().start(spark, files.stream_writer(files.lines_of(changes, "changed_at")))
     return files.read(CUSTOMERS.changelog_schema)
 
 

@@ -102,10 +102,12 @@ class AppendTable:
         schema = self.schema
         return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows that one call of ``append`` added."""
+    def read_load(self, load: Load, whole_folders: bool = False) -> DataFrame:
+        """The rows that one call of ``append`` added, or all rows of the partition folders that it added to."""
         schema = self.schema
         files = [f"{self._root.path}/{name}" for name in json.loads(self._receipt(load).read_text())[0]["files"]]
+        if whole_folders:
+            files = sorted({file.rpartition("/")[0] for file in files})
         if not files:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*files).to(schema)

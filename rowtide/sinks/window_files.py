@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rowtide.functions.columns import floor_to, json_line, window_start_ms
-from rowtide.model import BIGINT, DAY_MS, STRING, TRANSPORT_WINDOW_MS, struct_of
+from rowtide.model import BIGINT, MINUTE_MS, STRING, TRANSPORT_WINDOW_MS, struct_of
 from rowtide.operators.skew import broadcast_if_small
 from rowtide.session import shuffle_partitions, unless_set
 from rowtide.sinks.append_table import AppendTable
@@ -22,20 +23,20 @@ WINDOW = "window_start_ms"
 
 @dataclass(frozen=True)
 class WindowFiles:
-    """Text files under ``<path>/window_start_ms=<start>/``; lines without a time share one more folder.
-
-    One task writes each file. Raise ``shards``, the most files per window, where a window is too large for that.
-    """
+    """Text files under ``<path>/window_start_ms=<start>/``; lines without a time share one more folder."""
 
     spark: SparkSession
     path: str
     window_ms: int = TRANSPORT_WINDOW_MS
-    shards: int = 1
+
+    def lines_of(self, rows: DataFrame, time: str) -> DataFrame:
+        """Each row as a ``line`` in the window of its column ``time``, which the line leaves out."""
+        line = json_line(F.struct(*rows.drop(time).columns)).alias("line")
+        return rows.select(window_start_ms(time, self.window_ms).alias(WINDOW), line)
 
     def write_windows(self, lines: DataFrame) -> None:
-        """Write whole windows. Each takes the place of what its window held; other windows stay."""
-        shard = F.pmod(F.xxhash64("line"), F.lit(self.shards)) if self.shards > 1 else F.lit(0)
-        gathered = lines.select(WINDOW, "line").repartition(shuffle_partitions(self.spark), WINDOW, shard)
+        """Write whole windows, as one file each. Each takes the place of what its window held; other windows stay."""
+        gathered = lines.select(WINDOW, "line").repartition(shuffle_partitions(self.spark), WINDOW)
         writer = gathered.write.partitionBy(WINDOW).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(self.path)
 
@@ -54,26 +55,38 @@ class WindowFiles:
             return self.spark.read.schema(schema).json(self.path, mode="FAILFAST").select(WINDOW, *columns.names)
 
 
+@dataclass(frozen=True)
+class MomentWriter:
+    """Adds rows to the window of one moment, as a folder per load that appears whole and only once."""
+
+    files: WindowFiles
+    moment_ms: int
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        root = SharedPath(rows.sparkSession, self.files.path)
+        window = root / f"{WINDOW}={self.moment_ms - self.moment_ms % self.files.window_ms}"
+        staged, target = root / f"_staged/{uuid.uuid4().hex}", window / f"written_by={load or Load()}"
+        if not target.exists():
+            rows.select(json_line(F.struct("*"))).write.text(staged.path)
+            window.make_folder()
+            staged.move_to(target)
+
+
 class WindowWriter:
     """Keeps exactly one text file per window of column ``time``, however late the window's rows arrive.
 
-    Lines are first appended to a journal at ``journal_path``. The windows that a batch touches are
-    then written anew from the journal, which gives the same files however often it is repeated.
+    Lines are first appended to a journal at ``journal_path``, filed by minute. The windows that a batch touches
+    are then written anew from their minutes alone, which gives the same files however often it is repeated.
     """
 
     def __init__(self, files: WindowFiles, journal_path: str, time: str = "msg_ts"):
         self._files, self._time = files, time
-        schema = struct_of(**{WINDOW: BIGINT}, line=STRING, day_ms=BIGINT)
-        self._journal = AppendTable(files.spark, journal_path, schema, ["day_ms"])
+        schema = struct_of(**{WINDOW: BIGINT}, line=STRING, minute_ms=BIGINT)
+        self._journal = AppendTable(files.spark, journal_path, schema, ["minute_ms"])
 
     def append(self, rows: DataFrame, load: Load) -> None:
-        line = json_line(F.struct(*rows.drop(self._time).columns)).alias("line")
-        lines = rows.select(window_start_ms(self._time, self._files.window_ms).alias(WINDOW), line)
-        # Lines without a time are filed under -1, at which no day starts.
-        self._journal.append(lines.withColumn("day_ms", F.coalesce(floor_to(WINDOW, DAY_MS), F.lit(-1))), load)
-
-        arrived = self._journal.read_load(load)
-        days = [row.day_ms for row in arrived.select("day_ms").distinct().collect()]
-        touched = broadcast_if_small(arrived.select(F.col(WINDOW).alias("touched")).distinct())
-        known = self._journal.read().where(F.col("day_ms").isin(days))
+        lines = self._files.lines_of(rows, self._time).withColumn("minute_ms", floor_to(WINDOW, MINUTE_MS))
+        self._journal.append(lines.hint("rebalance", "minute_ms"), load)
+        touched = broadcast_if_small(self._journal.read_load(load).select(F.col(WINDOW).alias("touched")).distinct())
+        known = self._journal.read_load(load, whole_folders=True)
         self._files.write_windows(known.join(touched, F.col(WINDOW).eqNullSafe(F.col("touched")), "left_semi"))

@@ -10,6 +10,7 @@ from rowtide.model import BIGINT, STRING, struct_of
 from rowtide.sinks.append_table import AppendTable, open_table
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
+from rowtide.sinks.window_files import WindowFiles, WindowWriter
 from rowtide.storage import NumberedFiles, SharedPath, work_folder
 from tests.support.faults import CRASH, crash_at_step
 from tests.support.frames import bag, frame
@@ -128,3 +129,13 @@ def test_a_cluster_must_name_a_shared_folder():
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert os.path.dirname(work_folder(named, "step")) == "hdfs:///shared/rowtide"
+
+
+def test_a_batch_of_lines_reads_and_writes_only_its_own_minute(spark, tmp_path, monkeypatch):
+    work = []
+    monkeypatch.setattr(WindowFiles, "write_windows", lambda _, lines: work.append((lines.inputFiles(), lines.count())))
+    writer = WindowWriter(WindowFiles(spark, str(tmp_path / "files")), str(tmp_path / "journal"))
+    for minute in range(20):
+        batch = spark.range(10).selectExpr("id", f"timestamp_seconds({60 * minute} + id) AS msg_ts")
+        writer.append(batch, Load("job", minute))
+    assert [(len(files), lines) for files, lines in work] == [(1, 10)] * 20
