@@ -65,11 +65,11 @@ def direct_ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the changes that decode to text files by the time at which they are read, and return the lines."""
+    """Write strictly decoded changes to text files by the time at which they are read, and return the lines."""
     data, run = Dataset(spark, data_dir), Run(spark, "arrival")
     files = WindowFiles(spark, run.path("files"))
     topic = data.topic(CUSTOMERS.topic)
-    ingest.ingest_by_arrival(topic, data.registry(), CUSTOMERS, run.consumer(), files=files, strict=False)
+    ingest.ingest_by_arrival(topic, data.registry(), CUSTOMERS, run.consumer(), files=files)
     return files.read(CUSTOMERS.changelog_schema)
 
 

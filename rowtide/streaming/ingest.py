@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.avro_schema import parse_schema, spark_type
-from rowtide.functions.columns import json_line
 from rowtide.functions.frames import stacked
 from rowtide.functions.wire import ReaderSchema
 from rowtide.jobs.topics import load_subject, subject_table_schema
@@ -29,10 +28,9 @@ from rowtide.model import (
 from rowtide.operators import codec
 from rowtide.operators.changelog import has_place
 from rowtide.operators.skew import narrowed_to
-from rowtide.operators.topics import assign_windows
 from rowtide.sinks.append_table import AppendTable, append_or_set_aside, open_table
-from rowtide.sinks.load import Load
-from rowtide.sinks.window_files import WindowFiles, WindowWriter
+from rowtide.sinks.load import Destination, Load
+from rowtide.sinks.window_files import MomentWriter, WindowFiles, WindowWriter
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.topics import BusTopic, KeyedTopic
 from rowtide.storage import cached
@@ -58,7 +56,8 @@ def ingest_topic(
     """Append every change of a keyed topic to ``table`` or, if ``output`` is given, to its window files instead.
 
     A strict job fails on the first message that is not a complete, exactly typed row, and names it; its
-    batch then lands nowhere. Otherwise undecodable messages are skipped and unusable fields become null.
+    batch then lands nowhere. Otherwise unusable fields become null, and messages that do not decode are kept,
+    with the reason, in the table at ``consumer.state_path("skipped")``.
     """
     if table is None and output is None:
         raise ValueError("give a table or an output path")
@@ -66,23 +65,39 @@ def ingest_topic(
     spark = messages.sparkSession
     keep = [] if output is None else ["msg_ts"]
     if output is None:
-        land = open_table(spark, table, source.changelog_schema).append
+        target = open_table(spark, table, source.changelog_schema)
     else:
         files = WindowFiles(spark, output) if isinstance(output, str) else output
-        land = WindowWriter(files, consumer.state_path("journal")).append
+        target = WindowWriter(files, consumer.state_path("journal"))
+    skipped = None if strict else _skipped(spark, consumer)
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        land(_changes(batch, registry.refreshed(), source, strict, keep), load)
+        _land(batch, registry.refreshed(), source, target, skipped, load, keep)
 
-    return consumer.each_batch(messages.select(*MESSAGE_ID, "msg_value", *keep), load_batch)
+    return consumer.each_batch(messages.select(*MESSAGE_ID, "msg_value", *keep) if strict else messages, load_batch)
 
 
-def _changes(
-    messages: DataFrame, registry: SchemaRegistry, source: SourceTable, strict: bool, keep: Sequence[str] = ()
-) -> DataFrame:
-    if strict:
-        return codec.decode_strict(messages, registry, ReaderSchema.exact(source.changelog_schema, source.ints), keep)
-    return codec.decode_lenient(messages, registry, ReaderSchema.for_table(source.changelog_schema), keep=keep)
+def _skipped(spark: SparkSession, consumer: Consumer) -> AppendTable:
+    return AppendTable(spark, consumer.state_path("skipped"), QUARANTINED_MESSAGE_SCHEMA)
+
+
+def _land(
+    messages: DataFrame,
+    registry: SchemaRegistry,
+    source: SourceTable,
+    target: Destination,
+    skipped: AppendTable | None,
+    load: Load,
+    keep: Sequence[str] = (),
+) -> None:
+    """Decode a batch into ``target``: strictly, unless there is a table for ``skipped`` messages."""
+    if skipped is None:
+        reader = ReaderSchema.exact(source.changelog_schema, source.ints)
+        target.append(codec.decode_strict(messages, registry, reader, keep), load)
+    else:
+        decoded = codec.decode(messages, registry, ReaderSchema.for_table(source.changelog_schema))
+        judged = decoded.withColumn("reason", F.nullif(codec.outcome(), F.lit("decoded")))
+        append_or_set_aside(judged, [*keep, "decoded.record.*"], target, skipped, load)
 
 
 def ingest_by_arrival(
@@ -98,11 +113,16 @@ def ingest_by_arrival(
     """Like ``ingest_topic`` with files, but each change goes to the window of the time at which it is read.
 
     That time is the batch's start, which Spark records, so a repeated batch falls into the same window.
-    Nothing can be late, so files are only ever added. Schemas registered later need a restart.
+    Nothing can be late, so files are only ever added.
     """
-    rows = _changes(topic.stream(consumer, start), registry, source, strict)
-    lines = assign_windows(rows.select(json_line(F.struct("*")).alias("line")), F.current_timestamp(), files.window_ms)
-    return consumer.start(files.spark, files.stream_writer(lines))
+    messages = topic.stream(consumer, start).withColumn("read_ms", F.unix_millis(F.current_timestamp()))
+    skipped = None if strict else _skipped(files.spark, consumer)
+
+    def load_batch(batch: DataFrame, load: Load) -> None:
+        if first := batch.select("read_ms").first():
+            _land(batch, registry.refreshed(), source, MomentWriter(files, first.read_ms), skipped, load)
+
+    return consumer.each_batch(messages, load_batch)
 
 
 def log_counts(load: Load, counts: Mapping[str, int]) -> None:

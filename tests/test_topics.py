@@ -14,6 +14,7 @@ from rowtide.jobs.maintenance import compact_window_files
 from rowtide.model import COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA
 from rowtide.operators.topics import as_deliveries
 from rowtide.operators.volume import minute_totals
+from rowtide.plans import decoding, ingest
 from rowtide.plans.dataset import CUSTOMERS
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.versioned_table import VersionedTable
@@ -184,6 +185,16 @@ def test_arrival_windows_follow_the_clock(spark, topic, send, change, registry,
     ((window, *row),) = files.read(CUSTOMERS.changelog_schema).collect()
     assert window % 2000 == 0 and began_ms - 2000 < window <= time.time() * 1000
     assert row == list(CHANGE.values())
+    skipped = AppendTable(spark, consumer.state_path("skipped")).read()
+    assert bag(skipped) == bag([(*message(1, b"damaged"), "bad_marker")])
+
+
+@pytest.mark.parametrize("plan", [decoding.topic_decode_strict, ingest.stream_wall_clock_windows])
+def test_a_lone_null_value_fails_a_strict_plan(spark, change, registry, tmp_path, plan):
+    add_file(tmp_path / "topic_messages.parquet", [message(0, change()), message(7, None)], MESSAGE_SCHEMA)
+    add_file(tmp_path / "schema_versions.parquet", registry.table.collect(), REGISTRY_SCHEMA)
+    with pytest.raises(Exception, match="partition 0, offset 7: null_value"):
+        plan(spark, str(tmp_path)).count()
 
 
 def test_a_table_gains_the_columns_of_a_new_version(spark, topic, send, change, schemas, consumer, tmp_path):
