@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+# Bounds on the values that are fetched to describe a batch, and on the size of the condition made of them.
+MAX_FETCHED_VALUES, MAX_RANGES = 20_000, 256
 
 
 def stacked(*parts: DataFrame) -> DataFrame:
@@ -21,3 +26,20 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     computed = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.withColumn("_computed", computed).selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
+
+
+def covering_ranges(batch: DataFrame, name: str) -> str:
+    """A condition that Parquet statistics can test, met by at least the values of column ``name`` in ``batch``."""
+    if not isinstance(batch.schema[name].dataType, IntegralType):
+        return "true"
+    values = [value for (value,) in batch.select(name).dropna().distinct().orderBy(name).take(MAX_FETCHED_VALUES)]
+    by_gap = sorted(range(1, len(values)), key=lambda place: values[place - 1] - values[place])
+    cuts = sorted(place for place in by_gap[: MAX_RANGES - 1] if values[place] > values[place - 1] + 1)
+    runs = [values[start:end] for start, end in pairwise([0, *cuts, len(values)])]
+    terms = [f"`{name}` IS NULL", *(f"`{name}` >= {run[0]} AND `{name}` <= {run[-1]}" for run in runs if run)]
+    if len(values) == MAX_FETCHED_VALUES:
+        terms.append(f"`{name}` > {values[-1]}")
+    # Joined in pairs, since a long chain of ORs would be too deep a tree for the planner.
+    while len(terms) > 1:
+        terms = [f"({' OR '.join(pair)})" for pair in batched(terms, 2)]
+    return terms[0]

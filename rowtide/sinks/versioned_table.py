@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.frames import covering_ranges
 from rowtide.model import BIGINT, BOOLEAN, struct_of
 from rowtide.operators.skew import greatest_per_key, narrowed_to
 from rowtide.sinks.load import Load
@@ -19,6 +20,9 @@ from rowtide.storage import NumberedFiles, SharedPath, no_rows
 # What a patch notes about each row: whether its key is removed, and the version that wrote it.
 REMOVED, VERSION = "_removed", "_version"
 
+# Parquet skips by the page, so small pages let the look-up of one key read few other rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -27,6 +31,7 @@ class _Version:
     identity: str
     columns: dict
     keys: list[str]
+    cluster_by: str | None = None
     number: int = 0
     base: str | None = None
     patches: list[str] = field(default_factory=list)
@@ -47,6 +52,9 @@ class VersionedTable:
     Every write goes to a new folder and takes effect by one small version file, so readers and restarted
     jobs see the old or the new table, never a mix. A merge writes only the changed rows, as a patch that
     ``read`` lays over the base; past ``max_patches`` they are folded together. One job writes at a time.
+
+    A table that batches look things up in should name an integer column to ``cluster_by``. Its base is then
+    kept in that order, and ``read_for`` reads only the files and pages that can hold a batch's values.
     """
 
     def __init__(
@@ -56,15 +64,17 @@ class VersionedTable:
         schema: StructType | None = None,
         keys: Sequence[str] = (),
         max_patches: int = 8,
+        cluster_by: str | None = None,
     ):
-        """Open the table, creating it with ``schema`` and ``keys`` if it is missing."""
+        """Open the table, creating it with ``schema``, ``keys`` and ``cluster_by`` if it is missing."""
         self.spark, self.path, self.max_patches = spark, path, max_patches
         self._root = SharedPath(spark, path)
         self._versions = NumberedFiles(self._root / "_versions")
         if self._versions.latest()[1] is None:
             if schema is None:
                 raise FileNotFoundError(f"there is no table at {path}")
-            self._versions.create(0, json.dumps(asdict(_Version(uuid.uuid4().hex, schema.jsonValue(), list(keys)))))
+            first = _Version(uuid.uuid4().hex, schema.jsonValue(), list(keys), cluster_by)
+            self._versions.create(0, json.dumps(asdict(first)))
         self.identity = self._current().identity
 
     @classmethod
@@ -93,7 +103,11 @@ class VersionedTable:
     def read_for(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows to join a cheaply counted ``batch`` with, on ``keys`` or the table's own: see ``narrowed_to``."""
         current = self._current()
-        return narrowed_to(self._rows(current), batch, keys or current.keys) if current.base else self._rows(current)
+        if current.base is None:
+            return self._rows(current)
+        keys = keys or current.keys
+        near = covering_ranges(batch, current.cluster_by) if current.cluster_by in keys else "true"
+        return narrowed_to(self._rows(current, near), batch, keys)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
@@ -137,7 +151,7 @@ class VersionedTable:
         return _Version(**json.loads(self._versions.latest()[1]))
 
     def _replace(self, version: _Version, rows: DataFrame, load: Load | None) -> None:
-        self._commit(replace(version, base=self._write(rows, version.schema), patches=[]), load)
+        self._commit(replace(version, base=self._write(rows, version.schema, version.cluster_by), patches=[]), load)
 
     def _commit(self, version: _Version, load: Load | None) -> None:
         loads = {**version.loads, load.writer: load.sequence} if load else version.loads
@@ -147,11 +161,16 @@ class VersionedTable:
     def _folder(self, name: str) -> SharedPath:
         return self._root / f"data/{name}"
 
-    def _write(self, rows: DataFrame, schema: StructType) -> str:
+    def _write(self, rows: DataFrame, schema: StructType, cluster_by: str | None = None) -> str:
         if missing := sorted(set(schema.names) - set(rows.columns)):
             raise ValueError(f"the rows for the table at {self.path} lack the columns {missing}")
         name = uuid.uuid4().hex
-        rows.to(schema).write.parquet(self._folder(name).path)
+        rows, options = rows.to(schema), {}
+        if cluster_by:
+            # The whole key is part of the ranges, so that a hot value spreads over several of them.
+            ranged = rows.repartitionByRange(*dict.fromkeys([cluster_by, *self._current().keys]))
+            rows, options = ranged.sortWithinPartitions(cluster_by), _SMALL_PAGES
+        rows.write.options(**options).parquet(self._folder(name).path)
         return name
 
     def _patches(self, version: _Version) -> DataFrame:
@@ -162,19 +181,22 @@ class VersionedTable:
         """A later patch wins, and within one patch a row wins over the removal of its key."""
         return greatest_per_key(self._patches(version), version.keys, [VERSION, ~F.col(REMOVED)])
 
-    def _rows(self, version: _Version) -> DataFrame:
+    def _rows(self, version: _Version, near: str = "true") -> DataFrame:
+        """The rows whose ``cluster_by`` meets the condition ``near``."""
         if version.base is None:
             return no_rows(self.spark, version.schema)
-        base = self.spark.read.schema(version.schema).parquet(self._folder(version.base).path)
+        base = self.spark.read.schema(version.schema).parquet(self._folder(version.base).path).where(near)
         if not version.patches:
             return base
         # Spark knows the patches' size, so while they are small the base is filtered without a shuffle.
-        patches = self._patches(version)
+        patches = self._patches(version).where(near if version.cluster_by in version.keys else "true")
         untouched = base.join(patches, [base[key].eqNullSafe(patches[key]) for key in version.keys], "left_anti")
-        return untouched.unionByName(self._net_patch(version).where(~F.col(REMOVED)).drop(REMOVED, VERSION))
+        return untouched.unionByName(self._net_patch(version).where(near).where(~F.col(REMOVED)).drop(REMOVED, VERSION))
 
     def _folded(self, version: _Version) -> _Version:
         """Fold the patches into one, or into the base once they amount to a quarter of it."""
         if 4 * sum(self._folder(name).size() for name in version.patches) >= self._folder(version.base).size():
-            return replace(version, base=self._write(self._rows(version), version.schema), patches=[])
-        return replace(version, patches=[self._write(self._net_patch(version), version.patch_schema)])
+            base = self._write(self._rows(version), version.schema, version.cluster_by)
+            return replace(version, base=base, patches=[])
+        patch = self._write(self._net_patch(version), version.patch_schema, version.cluster_by)
+        return replace(version, patches=[patch])

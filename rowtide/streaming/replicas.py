@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.columns import is_delete
+from rowtide.functions.frames import stacked
 from rowtide.model import BIGINT, BOOLEAN, LSN, STRING, SourceTable, struct_of
 from rowtide.operators.changelog import latest_changes
 from rowtide.operators.reconcile import newer_than_stored
 from rowtide.operators.relations import deciding_changes
-from rowtide.operators.skew import KeyOrder, following, lookup_join
+from rowtide.operators.skew import KeyOrder, broadcast_if_small, following, lookup_join
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.json_envelopes import image_columns
@@ -49,14 +50,14 @@ def keep_history(
     row = [key, "topic"]
     changes = changes.select(*row, "lsn", "record_no", "op", *(F.col("after")[name].alias(name) for name in columns))
     schema = struct_of(changes.schema, to_lsn=BIGINT, closed_by=STRING)
-    history = VersionedTable(changes.sparkSession, path, schema, [*row, "lsn"])
+    history = VersionedTable(changes.sparkSession, path, schema, [*row, "lsn"], cluster_by=key)
 
     def reopened(batch: DataFrame) -> DataFrame:
         """The stored changes whose validity reaches a position in the batch."""
         earliest = batch.groupBy(*row).agg(F.min("lsn").alias("earliest"))
         lowest = F.lit(batch.agg(F.min("lsn")).first()[0])
-        candidates = history.read().where(F.isnull("to_lsn") | (F.col("to_lsn") >= lowest))
-        reached = lookup_join(candidates, earliest, row, "inner").where("to_lsn IS NULL OR to_lsn >= earliest")
+        candidates = history.read_for(batch, row).where(F.isnull("to_lsn") | (F.col("to_lsn") >= lowest))
+        reached = candidates.join(broadcast_if_small(earliest), row).where("to_lsn IS NULL OR to_lsn >= earliest")
         return reached.select(batch.columns)
 
     def apply(batch: DataFrame, load: Load) -> None:
@@ -65,7 +66,7 @@ def keep_history(
             distinct = order.greatest_per_place(affected, ["record_no"])
             history.merge(order.scan(distinct, to_lsn=following("lsn"), closed_by=following("op")), load)
 
-    return consumer.each_batch(changes, apply)
+    return consumer.each_batch(changes, apply, reused=True)
 
 
 def versions_of(history: VersionedTable) -> DataFrame:
@@ -83,7 +84,7 @@ def keep_group_counts(
     """
     spark = changelog.sparkSession
     changes = changelog.select(*table.changelog_schema.names, F.when(~is_delete(), group).alias("group_key"))
-    rows = VersionedTable(spark, consumer.state_path("rows"), changes.schema, [table.key])
+    rows = VersionedTable(spark, consumer.state_path("rows"), changes.schema, [table.key], cluster_by=table.key)
     counts = VersionedTable(spark, path, struct_of(changes.select("group_key").schema, row_count=BIGINT), ["group_key"])
 
     def apply(batch: DataFrame, load: Load) -> None:
@@ -92,7 +93,7 @@ def keep_group_counts(
         with cached(newer):
             moves = newer.selectExpr("stack(2, group_key, 1, replaced.group_key, -1) AS (group_key, step)").dropna()
             shifts = moves.groupBy("group_key").agg(F.sum("step").alias("shift")).where("shift <> 0")
-            shifted = shifts.join(counts.read(), "group_key", "left")
+            shifted = shifts.join(counts.read_for(shifts), "group_key", "left")
             totals = shifted.selectExpr("group_key", "coalesce(row_count, 0) + shift AS row_count")
             # Counts come first: once the rows are merged, the shifts can no longer be derived.
             counts.merge(totals, load, delete=F.col("row_count") == 0)
@@ -112,11 +113,13 @@ def keep_joined_view(
     spark, key = changes.sparkSession, child.key
     bookkeeping = struct_of(op=STRING, lsn=BIGINT, line_no=BIGINT)
     children, parents = (
-        VersionedTable(spark, consumer.state_path(side.topic), struct_of(side.row, bookkeeping), [key])
+        VersionedTable(spark, consumer.state_path(side.topic), struct_of(side.row, bookkeeping), [key], cluster_by=key)
         for side in (child, parent)
     )
     parent_columns = {name: parent.row[name].dataType for name in parent.values}
-    view = VersionedTable(spark, path, struct_of(child.row, parent_found=BOOLEAN, **parent_columns), [key])
+    # Ordered by the foreign key, the view also tells which children a changed parent has.
+    columns = struct_of(child.row, parent_found=BOOLEAN, **parent_columns)
+    view = VersionedTable(spark, path, columns, [key], cluster_by=foreign_key)
 
     def store(arrived: DataFrame, side: SourceTable, stored: VersionedTable, load: Load) -> DataFrame:
         """Merge one table's changes, and return their keys."""
@@ -141,8 +144,9 @@ def keep_joined_view(
                 refresh(children.read(), parents.read(), load)
                 return
             changed = children.read_for(child_keys).join(child_keys, key, "left_semi")
-            reached = lookup_join(children.read(), parent_keys.toDF(foreign_key), [foreign_key], "left_semi")
-            with cached(changed.unionByName(reached).dropDuplicates([key])) as rows:
+            references = broadcast_if_small(parent_keys.toDF(foreign_key))
+            reached = view.read_for(references, [foreign_key]).join(references, foreign_key, "left_semi")
+            with cached(stacked(changed, reached.select(child.row.names).join(child_keys, key, "left_anti"))) as rows:
                 refresh(rows, parents.read_for(rows.select(F.col(foreign_key).alias(key))), load)
 
     relevant = changes.where(F.col("topic").isin(child.topic, parent.topic))

@@ -24,7 +24,8 @@ def keep_sessions(
     every session in every batch, so the table holds the state and a batch rewrites only the sessions near it.
     """
     writes = timed_writes(changelog).where(F.isnotnull(key)).select(key, OP, SOURCE_TS, LSN)
-    sessions = VersionedTable(changelog.sparkSession, path, _bursts(writes, key, gap_ms).schema, [key, "start_ms"])
+    columns = _bursts(writes, key, gap_ms).schema
+    sessions = VersionedTable(changelog.sparkSession, path, columns, [key, "start_ms"], cluster_by=key)
 
     def apply(batch: DataFrame, load: Load) -> None:
         bursts = _bursts(batch, key, gap_ms)

@@ -13,7 +13,7 @@ from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sinks.window_files import WindowFiles, WindowWriter
 from rowtide.storage import NumberedFiles, SharedPath, work_folder
 from tests.support.faults import CRASH, crash_at_step
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, frame, session_settings
 
 SCHEMA = struct_of(id=BIGINT, name=STRING)
 
@@ -139,3 +139,23 @@ def test_a_batch_of_lines_reads_and_writes_only_its_own_minute(spark, tmp_path,
         batch = spark.range(10).selectExpr("id", f"timestamp_seconds({60 * minute} + id) AS msg_ts")
         writer.append(batch, Load("job", minute))
     assert [(len(files), lines) for files, lines in work] == [(1, 10)] * 20
+
+
+def test_a_small_batch_reads_a_small_share_of_a_clustered_table(spark, path, rows):
+    table = VersionedTable(spark, path, SCHEMA, ["id"], cluster_by="id")
+    table.replace(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS id", "'base' AS name"))
+    table.merge(rows((0, "patched"), (None, "no key")))
+    batch = rows((None, None), *((key, None) for key in range(0, 1_000_000, 10_000)))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read_for(batch)
+        assert bag((row.name,) for row in found.collect()) == bag([("patched",), ("no key",), *[("base",)] * 99])
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 110_000
+
+
+def test_a_row_that_moves_to_another_cluster_is_found_only_there(spark, path):
+    table = VersionedTable(spark, path, struct_of(id=BIGINT, parent=BIGINT), ["id"], cluster_by="parent")
+    table.replace(spark.range(4).withColumn("parent", F.lit(1)))
+    table.merge(spark.range(1).withColumn("parent", F.lit(2)))
+    batches = (spark.range(parent, parent + 1).toDF("parent") for parent in (1, 2))
+    assert [table.read_for(batch, ["parent"]).count() for batch in batches] == [3, 1]
