@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,32 +34,55 @@ from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.registry import SchemaRegistry
+from rowtide.storage import cached
 from rowtide.streaming.consumer import Consumer
 
+log = logging.getLogger(__name__)
+
 DECODE_METRICS = "decoding"
 
 
 def observe_decoding(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """Each message's ``topic`` and ``outcome``. A query's progress shows read, decoded and failed per batch."""
-    outcomes = codec.decode(messages, registry, ReaderSchema()).select("topic", codec.outcome().alias("outcome"))
-    return outcomes.observe(
-        DECODE_METRICS,
-        F.count("*").alias("read"),
-        F.count_if(F.col("outcome") == "decoded").alias("decoded"),
-        F.count_if(F.col("outcome").isin(*ERRORS)).alias("failed"),
-    )
-
-
-def count_decoding(messages: DataFrame, registry: SchemaRegistry, path: str, consumer: Consumer) -> StreamingQuery:
-    """Append each batch's number of ``messages`` per topic and outcome. ``decoding_totals`` adds them up."""
+    """Each message's ``topic`` and ``outcome``. A query's progress shows read, decoded and failed per batch.
+
+    Such a query knows the schemas of the moment at which it starts; ``count_decoding`` also learns later ones.
+    """
+    return _outcomes(messages, registry).observe(DECODE_METRICS, *_metrics(F.lit(1)))
+
+
+def _outcomes(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    return codec.decode(messages, registry, ReaderSchema()).select("topic", codec.outcome().alias("outcome"))
+
+
+def _metrics(weight: Column) -> list[Column]:
+    counted = {"read": F.lit(True), "decoded": F.col("outcome") == "decoded", "failed": F.col("outcome").isin(*ERRORS)}
+    return [F.coalesce(F.sum(F.when(counts, weight)), F.lit(0)).alias(name) for name, counts in counted.items()]
+
+
+def log_metrics(load: Load, metrics: Mapping[str, int]) -> None:
+    log.log(logging.WARNING if metrics["failed"] else logging.INFO, "batch %d: %s", load.sequence, dict(metrics))
+
+
+def count_decoding(
+    messages: DataFrame,
+    registry: SchemaRegistry,
+    path: str,
+    consumer: Consumer,
+    report: Callable[[Load, Mapping[str, int]], None] = log_metrics,
+) -> StreamingQuery:
+    """Append each batch's number of ``messages`` per topic and outcome. ``decoding_totals`` adds them up.
+
+    ``report`` gets each batch's numbers of read, decoded and failed messages.
+    """
     schema = struct_of(batch_no=BIGINT, topic=STRING, outcome=STRING, messages=BIGINT)
     counts = AppendTable(messages.sparkSession, path, schema)
 
     def record(batch: DataFrame, load: Load) -> None:
-        tally = batch.groupBy("topic", "outcome").agg(F.count("*").alias("messages"))
+        tally = _outcomes(batch, registry.refreshed()).groupBy("topic", "outcome").agg(F.count("*").alias("messages"))
         counts.append(tally.withColumn("batch_no", F.lit(load.sequence)), load)
+        report(load, counts.read_load(load).agg(*_metrics(F.col("messages"))).first().asDict())
 
-    return consumer.each_batch(observe_decoding(messages, registry), record)
+    return consumer.each_batch(messages.select("topic", "msg_value"), record)
 
 
 def decoding_totals(counts: DataFrame) -> DataFrame:
@@ -70,16 +96,28 @@ def count_operations(
     deliveries: DataFrame, registry: SchemaRegistry, path: str, consumer: Consumer, window_ms: int = TRANSPORT_WINDOW_MS
 ) -> StreamingQuery:
     """Keep the number of inserts, updates and deletes per topic and window of publish time. Nothing is too late."""
-    decoded = codec.decode(deliveries, registry, ReaderSchema.for_table(METADATA_SCHEMA, OP), "payload")
     kinds = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
     op, is_decoded = F.col("decoded.record")[OP], F.isnotnull("decoded.record")
-    counts = assign_windows(decoded, "publish_ts", window_ms).groupBy(*TOPIC_WINDOW).agg(
-        F.count("*").alias("deliveries"),
-        *(F.count_if(op == code).alias(name) for name, code in kinds.items()),
-        F.count_if(is_decoded & (op.isNull() | ~op.isin(*kinds.values()))).alias("others"),
-        F.count_if(~is_decoded).alias("undecoded"),
-    )
-    return consumer.keep_merged(counts, VersionedTable(deliveries.sparkSession, path, counts.schema, TOPIC_WINDOW))
+    counted = {
+        "deliveries": F.lit(True),
+        **{name: op == code for name, code in kinds.items()},
+        "others": is_decoded & (op.isNull() | ~op.isin(*kinds.values())),
+        "undecoded": ~is_decoded,
+    }
+    schema = struct_of(topic=STRING, window_start_ms=BIGINT, **dict.fromkeys(counted, BIGINT))
+    table = VersionedTable(deliveries.sparkSession, path, schema, TOPIC_WINDOW, cluster_by="window_start_ms")
+
+    def add(batch: DataFrame, load: Load) -> None:
+        decoded = codec.decode(batch, registry.refreshed(), ReaderSchema.for_table(METADATA_SCHEMA, OP), "payload")
+        counts = decoded.groupBy(*TOPIC_WINDOW).agg(*(F.count_if(test).alias(name) for name, test in counted.items()))
+        with cached(counts):
+            stored = table.read_for(counts)
+            stored = stored.join(counts, [stored[name].eqNullSafe(counts[name]) for name in TOPIC_WINDOW], "left_semi")
+            totals = [F.sum(name).alias(name) for name in counted]
+            table.merge(counts.unionByName(stored).groupBy(*TOPIC_WINDOW).agg(*totals), load)
+
+    placed = assign_windows(deliveries, "publish_ts", window_ms)
+    return consumer.each_batch(placed.select(*TOPIC_WINDOW, "payload"), add)
 
 
 def watch_hot_keys(

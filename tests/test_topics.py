@@ -24,7 +24,7 @@ from rowtide.sources.topics import FileTopic, KafkaTopic, NoSavedPosition, from_
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.ingest import ingest_by_arrival, ingest_evolving, ingest_topic
 from rowtide.streaming.late_data import count_with_cutoff, cutoff_report
-from rowtide.streaming.monitors import DECODE_METRICS, count_decoding
+from rowtide.streaming.monitors import DECODE_METRICS, count_decoding, count_operations, observe_decoding
 from rowtide.streaming.relay_match import match_sightings, sightings
 from rowtide.streaming.transport import archive, relay, resume_group
 from tests.support.brute_force import BruteForce
@@ -213,10 +213,40 @@ def test_a_table_gains_the_columns_of_a_new_version(spark, topic, send, change,
 def test_progress_shows_the_counts_of_each_batch(topic, send, change, registry, consumer, one_file_per_batch, tmp_path):
     send(message(0, change()), message(1, None), message(2, b""))
     send(message(3, change()))
-    query = count_decoding(topic.stream(consumer), registry, str(tmp_path / "counts"), consumer)
+    query = consumer.start(topic.spark, observe_decoding(topic.stream(consumer), registry).writeStream.format("noop"))
     counts = [progress.observedMetrics[DECODE_METRICS] for progress in query.recentProgress]
     assert bag(counts) == bag([(3, 1, 1), (1, 1, 0)])
 
+    counter, reported = Consumer("counter", str(tmp_path)), []
+    count_decoding(topic.stream(counter), registry, str(tmp_path / "counts"), counter, lambda _, n: reported.append(n))
+    assert bag(reported) == bag(counts)
+
+
+def test_running_streams_learn_a_schema_that_is_registered_later(spark, topic, change, schemas, tmp_path):
+    def register(schema_id):
+        version = (schema_id, CUSTOMERS.value_subject, schema_id, json.dumps(schemas[schema_id]))
+        add_file(tmp_path / "registry", [version], REGISTRY_SCHEMA)
+
+    register(4)
+    registry, files = SchemaRegistry.at(spark, str(tmp_path / "registry")), WindowFiles(spark, str(tmp_path / "files"))
+    first, second, third = (Consumer(name, str(tmp_path), "100 milliseconds") for name in "abc")
+    queries = [
+        ingest_by_arrival(topic, registry, CUSTOMERS, first, files=files, strict=False),
+        count_decoding(topic.stream(second), registry, str(tmp_path / "outcomes"), second),
+        count_operations(as_deliveries(topic.stream(third)), registry, str(tmp_path / "operations"), third),
+    ]
+    try:
+        register(9)
+        AppendTable(spark, topic.path, MESSAGE_SCHEMA).append(frame(spark, [message(0, change(9))], MESSAGE_SCHEMA))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert files.read(CUSTOMERS.changelog_schema).count() == 1
+    assert AppendTable(spark, str(tmp_path / "outcomes")).read().first().outcome == "decoded"
+    assert VersionedTable(spark, str(tmp_path / "operations")).read().first().updates == 1
+
 
 def test_closed_windows_leave_the_state_and_late_messages_are_kept(spark, topic, send, consumer, tmp_path):
     paths = {f"{name}_path": str(tmp_path / name) for name in ("closed", "open", "late")}
