@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.wire import ReaderSchema
-from rowtide.model import BIGINT, MESSAGE_SCHEMA, QUARANTINED_MESSAGE_SCHEMA, struct_of
+from rowtide.model import BIGINT, MESSAGE_SCHEMA, QUARANTINED_MESSAGE_SCHEMA, STRING, struct_of
 from rowtide.operators import codec, topics
 from rowtide.sinks.append_table import AppendTable, append_or_set_aside, open_table
 from rowtide.sinks.load import Destination, Load
@@ -45,7 +45,7 @@ def repartition_topic(messages: DataFrame, partitions: int, path: str, load: Loa
 
 
 def subject_table_schema(columns: StructType) -> StructType:
-    return struct_of(struct_of(partition_no=BIGINT, msg_offset=BIGINT), columns)
+    return struct_of(struct_of(partition_no=BIGINT, msg_offset=BIGINT), columns, _mistyped_field=STRING)
 
 
 def load_subject(
@@ -57,11 +57,14 @@ def load_subject(
     quarantine_path: str,
     load: Load | None = None,
 ) -> None:
-    """Append the place and ``columns`` of each record of ``subject``. Other non-null values are quarantined."""
+    """Append the place and ``columns`` of each record of ``subject``. Other non-null values are quarantined.
+
+    A value that its column cannot hold becomes null, and ``_mistyped_field`` names the first such field of the row.
+    """
     spark = messages.sparkSession
     append_or_set_aside(
         codec.decode_subject(messages, registry, subject, ReaderSchema(columns)),
-        ["partition_no", "msg_offset", "decoded.record.*"],
+        ["partition_no", "msg_offset", "decoded.record.*", F.col("decoded.mistyped_field").alias("_mistyped_field")],
         open_table(spark, table, subject_table_schema(columns)),
         AppendTable(spark, quarantine_path, QUARANTINED_MESSAGE_SCHEMA),
         load,

@@ -132,6 +132,8 @@ class AppendTable:
             for name in names:
                 if (waiting := self._root / f"{staged}/{name}").exists():
                     waiting.move_to(self._root / name)
+                elif not (self._root / name).exists():
+                    raise FileNotFoundError(f"{waiting.path} was lost before it was published")
 
         for folder in {name.rpartition("/")[0] for name in files} - {""}:
             (self._root / folder).make_folder()

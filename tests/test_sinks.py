@@ -159,3 +159,13 @@ def test_a_row_that_moves_to_another_cluster_is_found_only_there(spark, path):
     table.merge(spark.range(1).withColumn("parent", F.lit(2)))
     batches = (spark.range(parent, parent + 1).toDF("parent") for parent in (1, 2))
     assert [table.read_for(batch, ["parent"]).count() for batch in batches] == [3, 1]
+
+
+def test_a_staged_file_that_is_lost_stops_the_load(spark, path, rows, monkeypatch):
+    table = AppendTable(spark, path, SCHEMA)
+    with crash_at_step(1), pytest.raises(OSError, match=CRASH):
+        table.append(rows((1, "a")), Load("job", 0))
+    exists = SharedPath.exists
+    monkeypatch.setattr(SharedPath, "exists", lambda file: "/_staged/" not in file.path and exists(file))
+    with pytest.raises(FileNotFoundError, match="lost before it was published"):
+        table.append(rows((1, "a")), Load("job", 0))

@@ -11,7 +11,8 @@ import pytest
 from rowtide.cli import main
 from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.maintenance import compact_window_files
-from rowtide.model import COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA
+from rowtide.jobs.topics import load_subject
+from rowtide.model import BIGINT, COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA, struct_of
 from rowtide.operators.topics import as_deliveries
 from rowtide.operators.volume import minute_totals
 from rowtide.plans import decoding, ingest
@@ -309,3 +310,10 @@ def test_the_command_line_runs_both_routes(spark, sample_dir, tmp_path):
     run("ingest-bus", bus=tmp_path / "bus", topic=keyed["topic"], **outputs, **typed)
     direct = bag(spark.read.parquet(str(tmp_path / "direct")))
     assert direct and direct == bag(spark.read.parquet(str(tmp_path / "relayed")))
+
+
+def test_a_value_that_its_column_cannot_hold_is_reported(spark, change, registry, tmp_path):
+    messages = frame(spark, [message(0, change())], MESSAGE_SCHEMA)
+    subject = registry.table.where("schema_id = 4").first().subject
+    load_subject(messages, registry, subject, struct_of(email=BIGINT), str(tmp_path / "table"), str(tmp_path / "bad"))
+    assert bag(spark.read.parquet(str(tmp_path / "table"))) == bag([(0, 0, None, "email")])
