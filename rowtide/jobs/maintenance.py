@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from rowtide.functions.wire import ReaderSchema
 from rowtide.model import LSN, MINUTE_MS, OP, SOURCE_TS, SourceTable
 from rowtide.operators import changelog as changelogs
 from rowtide.operators.codec import decode_lenient
-from rowtide.operators.discovery import discover_columns
+from rowtide.operators.discovery import discover_columns, field_types
 from rowtide.operators.reconcile import missing_changes, newer_than_stored
 from rowtide.operators.relations import deciding_changes
 from rowtide.session import unless_set
@@ -24,7 +25,10 @@ from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sinks.window_files import WINDOW, WindowFiles
 from rowtide.sources.json_envelopes import parse_changes
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.storage import materialize
+from rowtide.storage import Scratch, materialize
+
+# Most tables are small, so their writes overlap to keep the cluster busy.
+TABLES_AT_ONCE = 8
 
 
 def remove_repeats(changelog: DataFrame, table: SourceTable, path: str, quarantine_path: str) -> VersionedTable:
@@ -74,18 +78,26 @@ def merge_changes(changes: DataFrame, replica: VersionedTable, table: SourceTabl
 
 
 def write_replicas(lines: DataFrame, root: str, key: str = "id") -> dict[str, VersionedTable]:
-    """Write the current rows of every table in a JSON change feed, with its columns, to ``<root>/table-<topic>``."""
+    """Write the current rows of every table in a JSON change feed, with its columns, to ``<root>/table-<topic>``.
+
+    A table whose rows are all deleted is written too, empty.
+    """
+    spark = lines.sparkSession
     changes = parse_changes(lines, key).select("topic", key, "lsn", "line_no", "op", "source_ts_ms", "image")
-    alive = deciding_changes(changes, key).where(~is_delete("op"))
-    kept = alive.selectExpr("image", f"lsn AS {LSN}", f"source_ts_ms AS {SOURCE_TS}", "topic")
-    replicas = {}
+    last = deciding_changes(changes, key)
+    last = last.selectExpr("image", "op", f"lsn AS {LSN}", f"source_ts_ms AS {SOURCE_TS}", "topic")
+
+    def write(topic: str) -> tuple[str, VersionedTable]:
+        columns = discover_columns(types, topic, reserved=[LSN, SOURCE_TS])
+        rows = stored.where((F.col("topic") == topic) & ~is_delete("op")).select(*columns, LSN, SOURCE_TS)
+        return topic, VersionedTable.holding(rows, f"{root}/table-{quote(topic, safe='')}", [key])
+
     # Shredded variants would give all numbers of a field one type, so that 1 and 1.0 could not be told apart.
-    with unless_set(lines.sparkSession, {"spark.sql.variant.writeShredding.enabled": "false"}):
-        living = materialize(kept, "topic")
-        for topic, columns in discover_columns(living, reserved=[LSN, SOURCE_TS]).items():
-            rows = living.where(F.col("topic") == topic).select(*columns, LSN, SOURCE_TS)
-            replicas[topic] = VersionedTable.holding(rows, f"{root}/table-{quote(topic, safe='')}", [key])
-    return replicas
+    unshredded = unless_set(spark, {"spark.sql.variant.writeShredding.enabled": "false"})
+    with unshredded, Scratch(spark, "replicas") as scratch, ThreadPoolExecutor(TABLES_AT_ONCE) as writers:
+        stored = scratch.store(last.hint("rebalance", "topic"), "topic")
+        types = scratch.store(field_types(stored).orderBy("topic"))
+        return dict(writers.map(write, (row.topic for row in types.select("topic").distinct().collect())))
 
 
 def compact_window_files(

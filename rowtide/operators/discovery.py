@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_values import json_type
 
-# A feed with more columns than this over all its tables uses field names as data.
-MAX_DISCOVERED_COLUMNS = 100_000
-
 
 def _image_fields() -> Column:
     return F.col("image").cast("map<string, variant>")
@@ -25,23 +22,28 @@ def field_census(changes: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(changes: DataFrame, reserved: Collection[str] = ()) -> dict[str, list[Column]]:
-    """For each topic, columns that hold all fields of its images without loss.
+def field_types(changes: DataFrame) -> DataFrame:
+    """Per ``topic``, the ``name`` of each field of its images and a ``data_type`` that holds it without loss.
 
-    A field that only ever held text, integers or booleans gets that type, and any other stays a variant. A name
-    that is ``reserved``, or that differs from another only in case, gets underscores appended.
+    A field that only ever held text, integers or booleans gets that type, and any other stays a variant.
     """
     fields = changes.select("topic", F.explode(_image_fields()).alias("name", "value"))
     kind = F.nullif(F.schema_of_variant("value"), F.lit("VOID"))
     plain = {name: F.coalesce(F.bool_and(kind == name), F.lit(False)) for name in ("STRING", "BIGINT", "BOOLEAN")}
     common = F.coalesce(*(F.when(always, name) for name, always in plain.items()), F.lit("VARIANT"))
-    found = fields.groupBy("topic", "name").agg(common).take(MAX_DISCOVERED_COLUMNS + 1)
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"the feed has more than {MAX_DISCOVERED_COLUMNS} columns; declare its tables instead")
-    tables: dict[str, dict[str, Column]] = {}
-    for topic, name, data_type in sorted(found, key=lambda row: (not row.name.islower(), row.name)):
-        columns, label = tables.setdefault(topic, {}), name or "_"
+    return fields.groupBy("topic", "name").agg(common.alias("data_type"))
+
+
+def discover_columns(types: DataFrame, topic: str, reserved: Collection[str] = ()) -> list[Column]:
+    """The columns of one topic among stored ``field_types``.
+
+    A name that is ``reserved``, or that differs from another only in case, gets underscores appended.
+    """
+    found = types.where(F.col("topic") == topic).select("name", "data_type").collect()
+    columns: dict[str, Column] = {}
+    for name, data_type in sorted(found, key=lambda row: (not row.name.islower(), row.name)):
+        label = name or "_"
         while label.lower() in columns or label.lower() in reserved:
             label += "_"
         columns[label.lower()] = _image_fields()[name].cast(data_type).alias(label)
-    return {topic: list(columns.values()) for topic, columns in tables.items()}
+    return list(columns.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections import Counter
@@ -38,6 +39,12 @@ def add_file(folder, rows, schema):
     pq.write_table(arrow_table(rows, schema), f"{folder}/{len(os.listdir(folder)):03d}-{uuid.uuid4().hex}.parquet")
 
 
+def change_line(lsn, table, op, **row):
+    """A numbered line of a JSON feed, with a made-up change of ``db.app.<table>``."""
+    source = {"name": "db", "schema": "app", "table": table, "lsn": lsn}
+    return lsn, json.dumps({"before" if op == "d" else "after": row, "source": source, "op": op})
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(map(_comparable, value.values()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.jobs import maintenance
 from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.publish import Publisher, topic_store, validate_records
-from rowtide.model import DELIVERY_ID, MESSAGE_ID
+from rowtide.model import DELIVERY_ID, LINE_SCHEMA, MESSAGE_ID
 from rowtide.operators import changelog, codec, envelopes, reconcile, topics
 from rowtide.plans import audits, decoding, transport, transport_sql
 from rowtide.plans.dataset import CHANGELOG_COLUMNS, CUSTOMERS, OUTLET_CUSTOMERS, Dataset
@@ -23,7 +23,7 @@ from rowtide.sources.registry import SchemaRegistry
 from rowtide.streaming.ingest import ingest_bus
 from tests.support.brute_force import grouped
 from tests.support.faults import CRASH, crash_at_step
-from tests.support.frames import assert_matches_sql, bag, physical_plan, session_settings
+from tests.support.frames import assert_matches_sql, bag, change_line, frame, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -173,3 +173,10 @@ def test_costly_steps_run_once_and_filters_reach_the_files(spark, data, odd_dir)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         for needs_no_text in (audits.op_sequence_violations, audits.transaction_summary):
             assert "first_name" not in physical_plan(needs_no_text(spark, odd_dir))
+
+
+def test_a_table_whose_rows_are_all_deleted_gets_an_empty_replica(spark, at):
+    lines = [change_line(1, "items", "c", id=1, label="a"), change_line(2, "items", "d", id=1, label="a")]
+    for arrived, expected in ((1, [(1, "a", 1, None)]), (2, [])):
+        replicas = maintenance.write_replicas(frame(spark, lines[:arrived], LINE_SCHEMA), at("replicas"))
+        assert bag(replicas["db.app.items"].read()) == bag(expected)
