@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import column
 from rowtide.session import shuffle_partitions
+from rowtide.storage import materialize
 
 # Up to this many rows are not worth dividing. The slices of a larger input hold at least a quarter as many.
 SINGLE_TASK_ROWS_SETTING = "spark.rowtide.singleTaskRows"
@@ -186,12 +187,18 @@ def _place(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
+def _together(ordinary: DataFrame, hot: DataFrame) -> DataFrame:
+    """The ordinary rows' slice is a constant null, by which the optimizer takes the two apart again for free."""
+    return ordinary.withColumn(SLICE, F.lit(None).cast("int")).unionByName(hot.where(F.isnotnull(SLICE)))
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """``Window.partitionBy(keys).orderBy(order)`` for keys of any size.
 
     A hot key's rows are cut into consecutive slices that are windowed in parallel. What a slice needs to know
-    of the others is computed from one summary row per slice. All other keys take the plain window.
+    of the others is computed from one summary row per slice, so those rows are stored once and then read as
+    often as needed. All other keys take the plain window, with one shuffle and one sort for any number of scans.
     """
 
     hot: HotKeys
@@ -230,26 +237,35 @@ class KeyOrder:
 
         A scan or a per-key aggregate of the outcome reuses its shuffle and its sort.
         """
-        if self.has_piles:
-            hot = self.hot.is_hot
-            thinned = greatest_per_key(rows.where(hot), [*self.hot.keys, *self.order], tie_break)
-            rows = rows.where(~hot).unionByName(thinned)
         place = F.struct(*self.order)
-        marked = self._sliced(rows).withColumn("_next_place", F.lead(place).over(self._window(*tie_break)))
-        return marked.where(~F.col("_next_place").eqNullSafe(place)).drop("_next_place")
+
+        def greatest(rows: DataFrame) -> DataFrame:
+            marked = rows.withColumn("_next_place", F.lead(place).over(self._window(rows, *tie_break)))
+            return marked.where(~F.col("_next_place").eqNullSafe(place)).drop("_next_place")
+
+        if self.cuts is None:
+            return greatest(rows)
+        hot = rows.where(self.hot.is_hot)
+        if self.has_piles:
+            hot = greatest_per_key(hot, [*self.hot.keys, *self.order], tie_break)
+        return _together(greatest(rows.where(~self.hot.is_hot)), materialize(greatest(self._sliced(hot))))
 
     def scan(self, rows: DataFrame, **results: Running) -> DataFrame:
         """Add a column for each of ``results``. A second scan of the outcome reuses its shuffle and its sort."""
         keys = self.hot.keys
         inputs = {name: f"_{name}_input" for name in results}
-        rows = self._sliced(rows).withColumns({inputs[name]: running.value for name, running in results.items()})
-        within = self._window()
-        scanned = rows.withColumns({name: running.over(inputs[name], within) for name, running in results.items()})
-        if self.cuts is None:
-            return scanned.drop(*inputs.values())
+        values = {inputs[name]: running.value for name, running in results.items()}
+
+        def scanned(rows: DataFrame) -> DataFrame:
+            within = self._window(rows)
+            outputs = {name: running.over(inputs[name], within) for name, running in results.items()}
+            return rows.withColumns(values).withColumns(outputs).drop(*values)
 
+        if self.cuts is None:
+            return scanned(rows)
+        ordinary, hot = self._apart(rows)
         place = F.struct(*self.order)
-        slices = rows.where(self.hot.is_hot).groupBy(*keys, SLICE)
+        slices = hot.withColumns(values).groupBy(*keys, SLICE)
         slices = slices.agg(*(running.summary(inputs[name], place).alias(name) for name, running in results.items()))
         across = Window.partitionBy(*keys).orderBy(SLICE)
         carried = {name: f"_{name}_carried" for name in results}
@@ -257,18 +273,22 @@ class KeyOrder:
             F.struct(*keys, SLICE).alias("_owner"),
             *(running.over(name, across).alias(carried[name]) for name, running in results.items()),
         )
-        joined = scanned.join(F.broadcast(carries), F.struct(*keys, SLICE) == F.col("_owner"), "left")
+        joined = scanned(hot).join(F.broadcast(carries), F.struct(*keys, SLICE) == F.col("_owner"), "left")
         merged = joined.withColumns({name: running.merge(name, carried[name]) for name, running in results.items()})
-        return merged.drop("_owner", *inputs.values(), *carried.values())
+        return _together(scanned(ordinary), merged.drop("_owner", *carried.values()))
+
+    def _apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys with their slices."""
+        if SLICE in rows.columns:
+            return rows.where(F.isnull(SLICE)).drop(SLICE), rows.where(F.isnotnull(SLICE))
+        return rows.where(~self.hot.is_hot), materialize(self._sliced(rows.where(self.hot.is_hot)))
 
-    def _window(self, *tie_break: str) -> WindowSpec:
-        partition = self.hot.keys if self.cuts is None else [*self.hot.keys, SLICE]
+    def _window(self, rows: DataFrame, *tie_break: str) -> WindowSpec:
+        partition = [*self.hot.keys, SLICE] if SLICE in rows.columns else self.hot.keys
         return Window.partitionBy(*partition).orderBy(*self.order, *tie_break)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of its key's cuts at or below it, found by binary search."""
-        if self.cuts is None or SLICE in rows.columns:
-            return rows
         rows = rows.withColumn(SLICE, F.lit(0))
         rows = rows.join(F.broadcast(self.cuts), _key_hash(self.hot.keys) == F.col("_hash"), "left")
         for bit in reversed(range(self.most_cuts.bit_length())):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 from rowtide.model import BIGINT, struct_of
 from rowtide.operators import skew
 from rowtide.operators.graph import connected_components, follow_chains
+from rowtide.operators.history import row_versions
 from rowtide.operators.skew import HotKeys, KeyOrder
+from rowtide.plans.dataset import CUSTOMERS, changelog_in
 from tests.support.brute_force import components
 from tests.support.frames import bag, frame, physical_plan, session_settings
 
@@ -94,3 +98,10 @@ def test_chains_are_followed_to_their_ends(spark):
     expected = [(node, -299, 300 - node, False) for node in range(300)]
     expected += [(1000, -299, 3, False), (2000, None, 2, True), (2001, None, 1, True)]
     assert bag(followed.select("node", "label", "hops", "dangling")) == bag(expected)
+
+
+def test_ordinary_keys_are_read_and_shuffled_once_beside_hot_ones(spark, sample_dir, tiny_slices):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = physical_plan(row_versions(changelog_in(spark, sample_dir), CUSTOMERS))
+    assert skew.SLICE in plan and plan.count("customer_changelog.parquet") == 1
+    assert len(re.findall(r"Sort \[id#\w+ ASC NULLS FIRST, __lsn#", plan)) == 1
