@@ -21,6 +21,16 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
+def extents(messages: DataFrame) -> DataFrame:
+    """Each partition's ``first`` stored offset and its ``end``, the first that has not been written."""
+    return messages.groupBy(*PARTITION).agg(F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end"))
+
+
+def is_resumable(saved_offset: str) -> Column:
+    """Whether there is a saved offset and it lies within its partition's ``extents``."""
+    return F.col(saved_offset).between(F.col("first"), F.col("end")).eqNullSafe(True)
+
+
 def saved_offsets(commits: DataFrame) -> DataFrame:
     """The ``next_offset`` of each group's last commit per partition, even if an earlier one was further on."""
     return commits.groupBy(*GROUP_PARTITION).agg(F.max_by("next_offset", "commit_no").alias("next_offset"))
@@ -57,14 +67,14 @@ def start_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
     to the first and the end, and "error" fails.
     """
     words = materialize(offset_words(messages, F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")))
-    extents = words.groupBy(*PARTITION).agg(
+    stored = words.groupBy(*PARTITION).agg(
         F.min("low").alias("first"), (F.max("high") + 1).alias("end"), F.sum(F.bit_count("bits")).alias("stored")
     )
     saved = saved_offsets(commits).withColumnRenamed("next_offset", "saved_offset")
     subscriptions = commits.select("consumer_group", "topic").distinct()
-    placed = subscriptions.join(extents, "topic").join(_count_passed(saved, words), GROUP_PARTITION, "left")
+    placed = subscriptions.join(stored, "topic").join(_count_passed(saved, words), GROUP_PARTITION, "left")
 
-    policy, resumed = F.col("policy"), F.col("saved_offset").between(F.col("first"), F.col("end"))
+    policy, resumed = F.col("policy"), is_resumable("saved_offset")
     earliest, latest = policy == "earliest", policy == "latest"
     start = F.when(resumed, F.col("saved_offset")).when(earliest, F.col("first")).when(latest, F.col("end"))
     to_read = F.when(resumed, F.col("stored") - F.col("passed")).when(earliest, F.col("stored")).when(latest, 0)

@@ -13,10 +13,19 @@ from rowtide.model import MESSAGE_ID
 from rowtide.operators import positions, topics
 from rowtide.plans.dataset import CUSTOMER_TOPICS, CUSTOMERS, OUTLET_CUSTOMERS, Dataset, Run
 from rowtide.sinks.append_table import AppendTable
-from rowtide.streaming.transport import archive, relay, resume_group
+from rowtide.sources.topics import NoSavedPosition
+from rowtide.streaming.transport import archive, relay, resume_group, resume_relay
 
 HEX_NAMES = {"msg_key": "key_hex", "msg_value": "value_hex", "payload": "payload_hex"}
 
+# Consumer groups, each with the start policy under which its relay is brought back.
+STOPPED_RELAYS = (
+    ("audit_reader", "latest"),
+    ("bus_relay", "earliest"),
+    ("bus_relay", "error"),
+    ("warehouse_loader", "error"),
+)
+
 
 def in_hex(rows: DataFrame) -> DataFrame:
     """Show keys, values and payloads as hexadecimal text."""
@@ -73,6 +82,21 @@ def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return relayed_payloads(run.appended("bus"))
 
 
+def relay_offset_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the ``STOPPED_RELAYS`` publishes when it comes back; one row for a relay that refuses to start."""
+    data, run = Dataset(spark, data_dir), Run(spark, "recovery")
+    outcomes = []
+    for group, policy in STOPPED_RELAYS:
+        name, commits = f"{group}-{policy}", data.read("consumer_commits").where(F.col("consumer_group") == group)
+        try:
+            resume_relay(data.topic(CUSTOMERS.topic), commits, run.path(name), run.consumer(name), policy)
+            outcome = relayed_payloads(run.appended(name)).withColumn("failed", F.lit(False))
+        except NoSavedPosition:
+            outcome = spark.range(1).select(F.lit(True).alias("failed"))
+        outcomes.append(outcome.withColumns({"consumer_group": F.lit(group), "policy": F.lit(policy)}))
+    return stacked(*outcomes).select("consumer_group", "policy", "failed", "payload_hex", "msg_ts")
+
+
 def consumers_resume_independently(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two consumer groups receive when each continues the same topic from its own commits."""
     data, run = Dataset(spark, data_dir), Run(spark, "groups")

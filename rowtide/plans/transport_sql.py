@@ -11,7 +11,8 @@ FROM topic_messages WHERE topic = 'shop.sales.customers'"""
 TOPIC_START_POSITION = f"""
 WITH {SAVED_OFFSETS}
 SELECT topic, partition_no, msg_offset FROM topic_messages JOIN saved USING (topic, partition_no)
-WHERE consumer_group = 'search_indexer' AND msg_offset >= saved_offset"""
+WHERE consumer_group = 'search_indexer'
+QUALIFY saved_offset BETWEEN min(msg_offset) OVER (PARTITION BY topic, partition_no) AND msg_offset"""
 
 PAYLOAD_STREAM_READ = """
 SELECT message_id, topic, lower(hex(payload)) AS payload_hex, publish_ts
@@ -30,6 +31,21 @@ TOPIC_RELAY = """
 SELECT topic, lower(hex(msg_value)) AS payload_hex, msg_ts
 FROM topic_messages WHERE topic = 'outlet.sales.customers' AND msg_value IS NOT NULL"""
 
+RELAY_OFFSET_RECOVERY = f"""
+WITH {SAVED_OFFSETS}, relays (consumer_group, policy) AS (
+  VALUES ('audit_reader', 'latest'), ('bus_relay', 'earliest'), ('bus_relay', 'error'), ('warehouse_loader', 'error')
+), offered AS (
+  SELECT *, coalesce(saved_offset BETWEEN min(msg_offset) OVER p AND max(msg_offset) OVER p + 1, false) AS resumed
+  FROM (FROM relays, topic_messages) LEFT JOIN saved USING (consumer_group, topic, partition_no)
+  WHERE topic = 'shop.sales.customers' WINDOW p AS (PARTITION BY partition_no)
+), refusing AS (
+  SELECT DISTINCT consumer_group, policy FROM offered WHERE policy = 'error' AND NOT resumed
+)
+SELECT consumer_group, policy, false AS failed, lower(hex(msg_value)) AS payload_hex, msg_ts
+FROM offered ANTI JOIN refusing USING (consumer_group, policy)
+WHERE msg_value IS NOT NULL AND CASE WHEN resumed THEN msg_offset >= saved_offset ELSE policy = 'earliest' END
+UNION ALL SELECT *, true, NULL, NULL FROM refusing"""
+
 CONSUMERS_RESUME_INDEPENDENTLY = f"""
 WITH {SAVED_OFFSETS}, offered AS (
   SELECT unnest(['warehouse_loader', 'search_indexer']) AS consumer_group, *

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.model import BIGINT, DELIVERY_SCHEMA, MESSAGE_SCHEMA, PARTITION, STRING, struct_of
-from rowtide.operators.positions import end_offsets, from_offsets
+from rowtide.operators.positions import extents, from_offsets, is_resumable
 from rowtide.sinks.load import Load
 from rowtide.sources.files import read_parquet, stream_parquet
 from rowtide.storage import SharedPath
@@ -78,12 +78,19 @@ class FileTopic:
         """The messages that ``consumer`` has yet to read.
 
         On its first run it continues from ``saved`` offsets, and applies ``start`` in partitions that have
-        none. That choice is stored, since making it again after a stop would skip what arrived meanwhile.
+        none, or one outside the stored messages.
         """
         policy = _policy(start)
+        return self.stream_from(consumer, lambda: self._first_offsets(consumer, policy, saved))
+
+    def stream_from(self, consumer: Consumer, first_offsets: Callable[[], DataFrame | None]) -> DataFrame:
+        """The messages at or above ``first_offsets``, wherever those lie, and all of a partition without one.
+
+        The first run's offsets are stored, since choosing again after a stop would skip what arrived meanwhile.
+        """
 
         def store_first_offsets() -> str:
-            if (offsets := self._first_offsets(consumer, policy, saved)) is None:
+            if (offsets := first_offsets()) is None:
                 return ""
             name = f"start-offsets-{uuid.uuid4().hex}"
             offsets.to(OFFSETS_SCHEMA).write.parquet(consumer.state_path(name))
@@ -96,14 +103,17 @@ class FileTopic:
         return from_offsets(messages, self.spark.read.schema(OFFSETS_SCHEMA).parquet(consumer.state_path(stored)))
 
     def _first_offsets(self, consumer: Consumer, policy: str, saved: DataFrame | None) -> DataFrame | None:
-        if policy == "earliest":
-            return saved
-        unplaced = end_offsets(self.read())
-        if saved is not None:
-            unplaced = unplaced.join(saved, PARTITION, "left_anti")
-        if policy == "error" and (saved is None or not unplaced.isEmpty()):
-            raise NoSavedPosition(f"consumer {consumer.name} lacks a saved position in {self.name or self.path}")
-        return unplaced if saved is None else unplaced.unionByName(saved.select(OFFSETS_SCHEMA.names))
+        lacking = f"consumer {consumer.name} lacks a usable saved position in"
+        if saved is None:
+            if policy == "error":
+                raise NoSavedPosition(f"{lacking} {self.name or self.path}")
+            return extents(self.read()).withColumnRenamed("end", "next_offset") if policy == "latest" else None
+        placed = extents(self.read()).join(saved.select(OFFSETS_SCHEMA.names), PARTITION, "left")
+        resumed = is_resumable("next_offset")
+        if policy == "error" and (lost := placed.where(~resumed).orderBy(*PARTITION).first()):
+            raise NoSavedPosition(f"{lacking} {lost.topic}, partition {lost.partition_no}")
+        reset = F.col("end") if policy == "latest" else F.lit(None)
+        return placed.withColumn("next_offset", F.when(resumed, F.col("next_offset")).otherwise(reset))
 
 
 @dataclass(frozen=True)

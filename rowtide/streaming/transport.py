@@ -20,7 +20,18 @@ def relay(
     topic: KeyedTopic, destination: Destination | str, consumer: Consumer, start: str = "latest"
 ) -> StreamingQuery:
     """Republish each value, byte for byte, under the same topic name. A path names a bus kept as files."""
-    payloads = as_deliveries(topic.stream(consumer, start))
+    return _republish(topic.stream(consumer, start), destination, consumer)
+
+
+def resume_relay(
+    topic: FileTopic, commits: DataFrame, destination: Destination | str, consumer: Consumer, start: str = "latest"
+) -> StreamingQuery:
+    """``relay`` from the last of one group's ``commits``; ``start`` applies where that lies outside the log."""
+    return _republish(topic.stream(consumer, start, saved_offsets(commits)), destination, consumer)
+
+
+def _republish(messages: DataFrame, destination: Destination | str, consumer: Consumer) -> StreamingQuery:
+    payloads = as_deliveries(messages)
     if isinstance(destination, str):
         destination = AppendTable(payloads.sparkSession, destination, DELIVERY_SCHEMA)
     return consumer.each_batch(payloads, destination.append)
@@ -50,4 +61,4 @@ def resume_group(topic: FileTopic, commits: DataFrame, output_path: str, consume
         reached = end_offsets(output.read_load(load)).unionByName(offsets.read() if offsets.version else saved)
         offsets.replace(reached.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset")), load)
 
-    return consumer.each_batch(topic.stream(consumer, "earliest", saved), receive)
+    return consumer.each_batch(topic.stream_from(consumer, lambda: saved), receive)

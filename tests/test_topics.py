@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -13,6 +14,7 @@ from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.maintenance import compact_window_files
 from rowtide.jobs.topics import load_subject
 from rowtide.model import BIGINT, COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA, struct_of
+from rowtide.operators.positions import start_positions
 from rowtide.operators.topics import as_deliveries
 from rowtide.operators.volume import minute_totals
 from rowtide.plans import decoding, ingest
@@ -27,7 +29,7 @@ from rowtide.streaming.ingest import ingest_by_arrival, ingest_evolving, ingest_
 from rowtide.streaming.late_data import count_with_cutoff, cutoff_report
 from rowtide.streaming.monitors import DECODE_METRICS, count_decoding, count_operations, observe_decoding
 from rowtide.streaming.relay_match import match_sightings, sightings
-from rowtide.streaming.transport import archive, relay, resume_group
+from rowtide.streaming.transport import archive, relay, resume_group, resume_relay
 from tests.support.brute_force import BruteForce
 from tests.support.faults import run_with_crashes
 from tests.support.frames import add_file, bag, frame
@@ -131,6 +133,24 @@ def test_a_group_saves_its_new_offsets_and_receives_nothing_twice(spark, topic,
     assert bag(offsets.drop("topic")) == bag([(0, 5), (1, 1), (5, 70)])
 
 
+@pytest.mark.parametrize("policy", ["earliest", "latest", "error"])
+def test_offsets_outside_the_log_are_treated_as_the_report_says(spark, topic, send, consumer, policy):
+    saved = [4, 5, 6, 8, 9]
+    send(*(message(offset, bytes([number]), partition=number) for number in range(6) for offset in (5, 6, 7)))
+    commits = frame(spark, [(n, "g", topic.name, n, offset, EPOCH) for n, offset in enumerate(saved)], COMMIT_SCHEMA)
+    bus = consumer.state_path("bus")
+    if policy == "error":
+        with pytest.raises(NoSavedPosition, match="partition 0"):
+            resume_relay(topic, commits, bus, consumer, policy)
+        return
+    for _ in range(2):
+        resume_relay(topic, commits, bus, consumer, policy)
+    received = Counter(row.payload[0] for row in AppendTable(spark, bus).read().collect())
+    report = start_positions(topic.read(), commits).where(f"policy = '{policy}'").orderBy("partition_no").collect()
+    expected = {"earliest": [3, 3, 2, 0, 3, 3], "latest": [0, 3, 2, 0, 0, 0]}[policy]
+    assert [received[number] for number in range(6)] == [row.messages_to_read for row in report] == expected
+
+
 def test_an_archive_replays_as_a_topic(spark, topic, send, tmp_path):
     messages = [message(0, at_ms=-1), message(1, None), message(2, at_ms=None)]
     send(*messages)
