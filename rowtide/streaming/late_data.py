@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.functions.columns import floor_to
 from rowtide.functions.frames import stacked
-from rowtide.model import BIGINT, STRING, TOPIC_WINDOW, TRANSPORT_WINDOW_MS, struct_of
+from rowtide.model import BIGINT, DAY_MS, STRING, TOPIC_WINDOW, TRANSPORT_WINDOW_MS, struct_of
+from rowtide.operators.skew import broadcast_if_small
 from rowtide.operators.topics import assign_windows
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
@@ -25,37 +27,54 @@ def count_with_cutoff(
     late_path: str,
     lateness_ms: int,
     window_ms: int = TRANSPORT_WINDOW_MS,
+    max_gap_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Count messages per topic and window without end, in bounded state, and without losing any.
 
-    A window is closed, and appended to ``closed_path`` for good, once a message at least ``lateness_ms`` past
-    its end has been seen. Messages that a later batch brings for it go to ``late_path``, as do those without a
-    time. Spark's own watermark would drop these silently, so it is derived here from the open windows.
+    A window is closed, and appended to ``closed_path`` for good, once its topic has had a message at least
+    ``lateness_ms`` past its end. Messages that a later batch brings for it go to ``late_path``, as do those
+    without a time. Spark's own watermark would drop these silently, so it is derived here from the open windows.
+
+    A wrong clock must not close everything. So a minority of messages that lie beyond an empty period of
+    ``max_gap_ms`` goes to ``late_path`` too, unless their time is that close to the moment at which they are read.
     """
     spark, placed = messages.sparkSession, assign_windows(messages, length_ms=window_ms)
     schema = struct_of(topic=STRING, window_start_ms=BIGINT, messages=BIGINT, newest_ms=BIGINT)
     still_open = VersionedTable(spark, open_path, schema, TOPIC_WINDOW)
     closed, late = AppendTable(spark, closed_path, schema), AppendTable(spark, late_path, placed.schema)
-
-    def is_closed_by(windows: DataFrame) -> Column:
-        newest = F.lit(windows.agg(F.max("newest_ms")).first()[0]).cast("bigint")
-        return F.coalesce(F.col("window_start_ms") + (window_ms + lateness_ms) <= newest, F.lit(False))
+    is_closed = F.expr(f"coalesce(window_start_ms + {window_ms + lateness_ms:d} <= clock_ms, false)")
+    is_ahead = F.expr(f"coalesce(window_start_ms >= ahead_ms AND abs(newest_ms - read_ms) > {max_gap_ms:d}, false)")
+    is_late = F.isnull("msg_ts") | is_closed | is_ahead
 
     def apply(batch: DataFrame, load: Load) -> None:
         # The open windows are written last, so they are unchanged whenever the rest has to be repeated.
         if still_open.has_taken(load):
             return
         earlier = still_open.read()
-        is_late = F.isnull("msg_ts") | is_closed_by(earlier)
-        late.append(batch.where(is_late), load)
-        timely = batch.where(~is_late).selectExpr(*TOPIC_WINDOW, "1L AS messages", "unix_millis(msg_ts) AS newest_ms")
-        sums = [F.sum("messages").alias("messages"), F.max("newest_ms").alias("newest_ms")]
-        with cached(timely.unionByName(earlier).groupBy(*TOPIC_WINDOW).agg(*sums)) as windows:
-            is_closed = is_closed_by(windows)
-            closed.append(windows.where(is_closed), load)
-            still_open.replace(windows.where(~is_closed), load)
+        with cached(_horizons(batch, earlier, max_gap_ms)) as horizons:
+            judged = batch.join(broadcast_if_small(horizons), "topic", "left")
+            late.append(judged.where(is_late).select(placed.columns), load)
+            timely = judged.where(~is_late).select(schema.names)
+            sums = [F.sum("messages").alias("messages"), F.max("newest_ms").alias("newest_ms")]
+            windows = timely.unionByName(earlier).groupBy(*TOPIC_WINDOW).agg(*sums)
+            with cached(windows.withColumn("clock_ms", F.max("newest_ms").over(Window.partitionBy("topic")))) as timed:
+                closed.append(timed.where(is_closed).select(schema.names), load)
+                still_open.replace(timed.where(~is_closed), load)
+
+    times = {"newest_ms": F.unix_millis("msg_ts"), "read_ms": F.unix_millis(F.current_timestamp())}
+    return consumer.each_batch(placed.withColumns(times).withColumn("messages", F.lit(1)), apply)
+
 
-    return consumer.each_batch(placed, apply)
+def _horizons(batch: DataFrame, open_windows: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Per topic, its newest time before ``batch`` as ``clock_ms``, and from when on times are too far ``ahead_ms``."""
+    both = stacked(batch.select(*TOPIC_WINDOW, "messages"), open_windows)
+    periods = both.groupBy("topic", floor_to("window_start_ms", max_gap_ms).alias("period"))
+    periods = periods.agg(F.sum("messages").alias("messages"), F.max("newest_ms").alias("newest_ms"))
+    topic = Window.partitionBy("topic")
+    after_gap = F.col("period") - F.lag("period").over(topic.orderBy("period")) > max_gap_ms
+    in_minority = 2 * F.sum("messages").over(topic.orderBy(F.desc("period"))) <= F.sum("messages").over(topic)
+    marked = periods.where("period IS NOT NULL").withColumn("ahead", F.when(after_gap & in_minority, F.col("period")))
+    return marked.groupBy("topic").agg(F.max("newest_ms").alias("clock_ms"), F.min("ahead").alias("ahead_ms"))
 
 
 def cutoff_report(spark: SparkSession, *, closed_path: str, open_path: str, late_path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from rowtide.cli import main
 from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.maintenance import compact_window_files
 from rowtide.jobs.topics import load_subject
-from rowtide.model import BIGINT, COMMIT_SCHEMA, MESSAGE_SCHEMA, REGISTRY_SCHEMA, struct_of
+from rowtide.model import BIGINT, COMMIT_SCHEMA, DAY_MS, MESSAGE_SCHEMA, REGISTRY_SCHEMA, struct_of
 from rowtide.operators.positions import start_positions
 from rowtide.operators.topics import as_deliveries
 from rowtide.operators.volume import minute_totals
@@ -282,6 +282,16 @@ def test_closed_windows_leave_the_state_and_late_messages_are_kept(spark, topic,
     assert bag(cutoff_report(spark, **paths).drop("topic")) == bag(report)
 
 
+def test_neither_a_future_time_nor_another_topic_closes_windows(spark, topic, send, consumer, tmp_path):
+    paths = {f"{name}_path": str(tmp_path / name) for name in ("closed", "open", "late")}
+    next_year, other_topic = message(1, at_ms=400 * DAY_MS), ("other", *message(0, at_ms=3_600_000)[1:])
+    for lot in ([message(0), next_year, other_topic], [next_year], [message(2, at_ms=1000)]):
+        send(*lot)
+        count_with_cutoff(FileTopic(spark, topic.path).stream(consumer), consumer, lateness_ms=5000, **paths)
+    report = [(0, 2, 0, False), (3_600_000, 1, 0, False), (400 * DAY_MS, 0, 2, True)]
+    assert bag(cutoff_report(spark, **paths).drop("topic")) == bag(report)
+
+
 def test_the_registry_can_be_read_from_its_own_topic(spark):
     def entry(offset, subject, version, **fields):
         key = {"keytype": "SCHEMA", "subject": subject, "version": version}
