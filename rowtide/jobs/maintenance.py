@@ -34,18 +34,18 @@ TABLES_AT_ONCE = 8
 def remove_repeats(changelog: DataFrame, table: SourceTable, path: str, quarantine_path: str) -> VersionedTable:
     """Write each change once to ``path``, and the rows without a key or position to ``quarantine_path``."""
     VersionedTable.holding(changelog.where(~changelogs.has_place(table)), quarantine_path)
-    return VersionedTable.holding(changelogs.counted_changes(changelog, table), path, [table.key, LSN])
+    return VersionedTable.holding(changelogs.counted_changes(changelog, table), path, [*table.keys, LSN])
 
 
 def apply_retention(changelog: DataFrame, table: SourceTable, before_ms: int, path: str) -> VersionedTable:
     """Write the changelog with all history before ``before_ms`` folded. It may be read from ``path`` itself."""
     horizon = changelogs.retention_horizon(changelog, table, before_ms)
-    return VersionedTable.holding(changelogs.fold_history(changelog, table, horizon), path, [table.key, LSN])
+    return VersionedTable.holding(changelogs.fold_history(changelog, table, horizon), path, [*table.keys, LSN])
 
 
 def erase_deleted(changelog: DataFrame, table: SourceTable, path: str, record_path: str) -> VersionedTable:
     """Write the changelog without the values of deleted rows, and record at ``record_path`` whose were erased."""
-    erased = VersionedTable.holding(changelogs.deleted_keys(changelog, table), record_path, [table.key])
+    erased = VersionedTable.holding(changelogs.deleted_keys(changelog, table), record_path, table.keys)
     return VersionedTable.holding(changelogs.erase_keys(changelog, table, erased.read()), path)
 
 
@@ -63,13 +63,13 @@ def backfill(messages: DataFrame, registry: SchemaRegistry, changelog: AppendTab
 
 def store_replica(changelog: DataFrame, table: SourceTable, path: str) -> VersionedTable:
     """Store each key's last change. Deletes stay, so that a stale change cannot bring their rows back."""
-    return VersionedTable.holding(changelogs.latest_changes(changelog, table), path, [table.key])
+    return VersionedTable.holding(changelogs.latest_changes(changelog, table), path, table.keys)
 
 
 def merge_changes(changes: DataFrame, replica: VersionedTable, table: SourceTable) -> DataFrame:
     """Apply the changes that are newer than the replica's. Returns them, with ``action``: updated or inserted."""
     arrived = materialize(changelogs.latest_changes(changes, table))
-    newer = newer_than_stored(arrived, replica.read_for(arrived), [table.key], [LSN], [OP])
+    newer = newer_than_stored(arrived, replica.read_for(arrived), table.keys, [LSN], [OP])
     was_alive = F.isnotnull("replaced") & ~is_delete(F.col("replaced")[OP])
     applied = materialize(newer.withColumn("action", F.when(was_alive, "updated").otherwise("inserted")))
     if not applied.isEmpty():

@@ -83,20 +83,25 @@ class SourceTable:
     """A captured table.
 
     ``topic`` is ``<server>.<schema>.<table>``. ``row`` holds the columns as the warehouse types them, and
-    ``key`` names the primary key among them. ``ints`` are the BIGINT columns that have 32 bits at the source,
-    which a strict load checks. Where two copies of a change disagree, the greater one wins; ``precedence``
-    lists the columns that are compared first.
+    ``key`` names the primary key among them. Capture, landing, states, histories and ``keep_replicas`` also take
+    a key of several columns. ``ints`` are the BIGINT columns that have 32 bits at the source, which a strict
+    load checks. Where two copies of a change disagree, the greater one wins; ``precedence`` lists the columns
+    that are compared first.
     """
 
     topic: str
     row: T.StructType
-    key: str = "id"
+    key: str | tuple[str, ...] = "id"
     ints: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
 
+    @property
+    def keys(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
     @property
     def values(self) -> list[str]:
-        return [name for name in self.row.names if name != self.key]
+        return [name for name in self.row.names if name not in self.keys]
 
     @property
     def changelog_schema(self) -> T.StructType:
@@ -109,7 +114,7 @@ class SourceTable:
 
     def with_only(self, *values: str) -> SourceTable:
         """The same table with just its key and the named columns, for jobs that need no more."""
-        row = T.StructType([self.row[name] for name in (self.key, *values)])
+        row = T.StructType([self.row[name] for name in (*self.keys, *values)])
         return replace(self, row=row, precedence=tuple(name for name in self.precedence if name in values))
 
     @property

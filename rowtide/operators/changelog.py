@@ -7,6 +7,9 @@ because clocks step back. No result depends on the order or the repetition of th
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +18,18 @@ from rowtide.model import LSN, OP, OPS, SOURCE_TS, SourceTable
 from rowtide.operators.skew import KeyOrder, greatest_per_key, lookup_join
 
 
+def has_key(table: SourceTable) -> Column:
+    return reduce(and_, map(F.isnotnull, table.keys))
+
+
 def has_place(table: SourceTable) -> Column:
     """Whether a row has the key and the log position that place it in a history."""
-    return F.isnotnull(table.key) & F.isnotnull(LSN)
+    return has_key(table) & F.isnotnull(LSN)
 
 
 def changes_in_order(changelog: DataFrame, table: SourceTable) -> tuple[DataFrame, KeyOrder]:
     """Each change once, with the columns of ``table``, and the order in which to scan each key's changes."""
-    order = KeyOrder.fit(changelog, [table.key], [LSN])
+    order = KeyOrder.fit(changelog, table.keys, [LSN])
     placed = changelog.where(has_place(table)).select(table.changelog_schema.names)
     return order.greatest_per_place(placed, table.copy_order), order
 
@@ -34,7 +41,7 @@ def distinct_changes(changelog: DataFrame, table: SourceTable) -> DataFrame:
 
 def latest_changes(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """The last change of each key, deletes included."""
-    return greatest_per_key(changelog.where(has_place(table)), [table.key], [LSN, *table.copy_order])
+    return greatest_per_key(changelog.where(has_place(table)), table.keys, [LSN, *table.copy_order])
 
 
 def current_state(changelog: DataFrame, table: SourceTable) -> DataFrame:
@@ -45,20 +52,20 @@ def current_state(changelog: DataFrame, table: SourceTable) -> DataFrame:
 def state_as_of(changelog: DataFrame, table: SourceTable, moment_ms: int) -> DataFrame:
     """The living rows after all changes with a source time at or before ``moment_ms``."""
     changes = distinct_changes(changelog, table).where(F.col(SOURCE_TS) <= moment_ms)
-    newest = changes.groupBy(table.key).agg(F.max_by(F.struct("*"), LSN).alias("change"))
+    newest = changes.groupBy(*table.keys).agg(F.max_by(F.struct("*"), LSN).alias("change"))
     return newest.select("change.*").where(~is_delete())
 
 
 def soft_delete_state(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """One row per key ever seen. A deleted row keeps its last living values, since a delete may carry none."""
     deleted = is_delete()
-    per_key = distinct_changes(changelog, table).groupBy(table.key).agg(
+    per_key = distinct_changes(changelog, table).groupBy(*table.keys).agg(
         F.max(F.struct(~deleted, LSN, *table.values)).alias("known"),
         F.max(F.struct(LSN, SOURCE_TS, deleted.alias("deleted"))).alias("last"),
         F.count_if(deleted).alias("times_deleted"),
     )
     return per_key.select(
-        table.key,
+        *table.keys,
         *(f"known.{name}" for name in table.values),
         "last.deleted",
         F.col("last")[LSN].alias("last_lsn"),
@@ -70,7 +77,7 @@ def soft_delete_state(changelog: DataFrame, table: SourceTable) -> DataFrame:
 def counted_changes(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """Each change once, with its number of ``copies`` and of ``variants`` that differ among them."""
     variants = changelog.where(has_place(table)).groupBy(*table.changelog_schema.names).count()
-    changes = variants.groupBy(table.key, LSN).agg(
+    changes = variants.groupBy(*table.keys, LSN).agg(
         F.max(F.struct(*table.copy_order)).alias("kept"), F.sum("count").alias("copies"), F.count("*").alias("variants")
     )
     return changes.select("*", "kept.*").select(*table.changelog_schema.names, "copies", "variants")
@@ -83,11 +90,11 @@ def net_changes(changelog: DataFrame, table: SourceTable, from_ms: int, to_ms: i
     states = (
         distinct_changes(changelog, table)
         .where(F.col(SOURCE_TS) < max(from_ms, to_ms))
-        .groupBy(table.key)
+        .groupBy(*table.keys)
         .agg(*(F.max(F.when(F.col(SOURCE_TS) < ms, state))["row"].alias(side) for side, ms in moments.items()))
     )
     return states.where("NOT (old <=> new)").select(
-        table.key,
+        *table.keys,
         F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update").alias("net_op"),
         *(F.col(side)[name].alias(f"{side}_{name}") for side in moments for name in table.values),
     )
@@ -95,7 +102,7 @@ def net_changes(changelog: DataFrame, table: SourceTable, from_ms: int, to_ms: i
 
 def retention_horizon(changelog: DataFrame, table: SourceTable, before_ms: int) -> int | None:
     """The greatest log position of a change older than ``before_ms``."""
-    times = changelog.where(has_place(table)).groupBy(table.key, LSN).agg(F.max(SOURCE_TS).alias(SOURCE_TS))
+    times = changelog.where(has_place(table)).groupBy(*table.keys, LSN).agg(F.max(SOURCE_TS).alias(SOURCE_TS))
     return times.where(F.col(SOURCE_TS) < before_ms).agg(F.max(LSN)).first()[0]
 
 
@@ -109,7 +116,7 @@ def fold_history(changelog: DataFrame, table: SourceTable, horizon: int | None)
 
 def deleted_keys(changelog: DataFrame, table: SourceTable) -> DataFrame:
     """The keys with a delete at their last log position, and the ``row_count`` of their whole history."""
-    per_key = changelog.where(F.isnotnull(table.key)).groupBy(table.key).agg(
+    per_key = changelog.where(has_key(table)).groupBy(*table.keys).agg(
         (F.max(F.when(is_delete(), F.col(LSN))) == F.max(LSN)).alias("deleted"), F.count("*").alias("row_count")
     )
     return per_key.where("deleted").drop("deleted")
@@ -117,7 +124,7 @@ def deleted_keys(changelog: DataFrame, table: SourceTable) -> DataFrame:
 
 def erase_keys(changelog: DataFrame, table: SourceTable, keys: DataFrame) -> DataFrame:
     """Blank the values in every row of the distinct ``keys``, and mark those rows as ``erased``."""
-    marked = lookup_join(changelog, keys.select(table.key, F.lit(True).alias("_listed")), [table.key])
+    marked = lookup_join(changelog, keys.select(*table.keys, F.lit(True).alias("_listed")), table.keys)
     kept = F.isnull("_listed")
     blanked = marked.withColumns({name: F.when(kept, F.col(name)) for name in table.values})
     return blanked.select(*table.changelog_schema.names, (~kept).alias("erased"))
@@ -125,7 +132,7 @@ def erase_keys(changelog: DataFrame, table: SourceTable, keys: DataFrame) -> Dat
 
 def sample_keys(changelog: DataFrame, table: SourceTable, one_in: int) -> DataFrame:
     """The whole histories of about one key in ``one_in``, chosen by SHA-256 so that any system picks the same."""
-    number = F.conv(F.substring(F.sha2(F.col(table.key).cast("string"), 256), 1, 8), 16, 10).cast("bigint")
+    number = F.conv(F.substring(F.sha2(F.concat_ws("/", *table.keys), 256), 1, 8), 16, 10).cast("bigint")
     return changelog.where(number % one_in == 0)
 
 

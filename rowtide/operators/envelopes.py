@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_delete
-from rowtide.model import DELETED, OPS, SNAPSHOT, SourceTable, envelope_record_schema, struct_of
+from rowtide.model import DELETED, OPS, SNAPSHOT, SourceTable, envelope_record_schema
 
 # The envelope fields that a flattened row keeps, and the fields that it loses, unless a job says otherwise.
 METADATA_FIELDS = ("source.ts_ms", "op", "lsn")
@@ -37,12 +37,12 @@ def topic_name() -> Column:
 def snapshot_records(rows: DataFrame, table: SourceTable, taken_at_ms: int, lsn: int) -> DataFrame:
     """Each row of a source table as a snapshot record, so that it takes the same route as later changes."""
     server, schema, name = table.topic.rsplit(".", 2)
-    shape = envelope_record_schema(struct_of(**{table.key: table.row[table.key].dataType}), table.row)
+    shape = envelope_record_schema(table.with_only().row, table.row)
     source = F.struct(*(F.lit(part) for part in (server, schema, name, taken_at_ms, lsn, None)))
     envelope = F.struct(F.lit(None), F.struct(*table.row.names), source, F.lit(SNAPSHOT), F.lit(taken_at_ms))
     return rows.select(
         F.monotonically_increasing_id().alias("record_no"),
-        F.struct(table.key).cast(shape["record_key"].dataType).alias("record_key"),
+        F.struct(*table.keys).cast(shape["record_key"].dataType).alias("record_key"),
         envelope.cast(shape["envelope"].dataType).alias("envelope"),
     )
 

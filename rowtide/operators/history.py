@@ -27,7 +27,7 @@ def row_versions(changelog: DataFrame, table: SourceTable) -> DataFrame:
     opens = F.isnotnull("after")
     versions = order.scan(turns, closing=following(F.struct(LSN, SOURCE_TS)), opened=sum_before(opens.cast("int")))
     return versions.where(opens).select(
-        table.key,
+        *table.keys,
         F.col(LSN).alias("from_lsn"),
         (F.col("opened") + 1).alias("version_no"),
         "after.*",
@@ -44,7 +44,7 @@ def before_and_after(changelog: DataFrame, table: SourceTable) -> DataFrame:
     changes = order.scan(_with_after(changes, table), last=previous(F.struct(LSN, "after")))
     sides = {"before": F.col("last.after"), "after": F.col("after")}
     return changes.select(
-        table.key,
+        *table.keys,
         LSN,
         OP,
         F.col("last")[LSN].alias("previous_lsn"),
@@ -65,5 +65,5 @@ def sequence_violations(changelog: DataFrame, table: SourceTable) -> DataFrame:
         .when(~alive & (op == DELETE), "delete_while_absent")
     )
     return changes.select(
-        table.key, LSN, OP, last[LSN].alias("previous_lsn"), last[OP].alias("previous_op"), violation.alias("violation")
+        *table.keys, LSN, OP, last[LSN].alias("previous_lsn"), last[OP].alias("previous_op"), violation.alias("violation")
     ).where("violation IS NOT NULL")

@@ -1,6 +1,6 @@
 """The data folder that the plans run on, and the source tables behind it.
 
-The folder holds ``<name>.parquet``, a file or a folder of files, for each name in ``SCHEMAS``.
+The folder holds ``<name>.parquet``, a file or a folder of files, for each name in ``SCHEMAS`` and ``TRADE_KEYS``.
 """
 
 from __future__ import annotations
@@ -62,6 +62,17 @@ DEPOT_ADDRESSES = SourceTable(
 )
 DEPOT_TABLES = [DEPOT_CUSTOMERS, DEPOT_ORDERS, DEPOT_ADDRESSES]
 
+# The tables of the trade database, which lie in the folder with their own columns, and their keys.
+TRADE_KEYS = {
+    "region": "r_regionkey",
+    "nation": "n_nationkey",
+    "customer": "c_custkey",
+    "supplier": "s_suppkey",
+    "part": "p_partkey",
+    "orders": "o_orderkey",
+    "lineitem": ("l_orderkey", "l_linenumber"),
+}
+
 SCHEMAS = {
     "source_customers": CUSTOMERS.row,
     "change_envelopes": model.envelope_record_schema(struct_of(id=INT), struct_of(struct_of(id=INT), PERSON)),
@@ -90,6 +101,10 @@ class Dataset:
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), SCHEMAS[name])
 
+    def trade_table(self, name: str) -> tuple[SourceTable, DataFrame]:
+        rows = self.spark.read.parquet(self.path(name))
+        return SourceTable(f"trade.sales.{name}", rows.schema, TRADE_KEYS[name]), rows
+
     def registry(self) -> SchemaRegistry:
         return SchemaRegistry.at(self.spark, self.path("schema_versions"))
 

@@ -18,17 +18,21 @@ CHANGE, TOMBSTONE, BAD = "change", "tombstone", "bad"
 ENVELOPE_FIELDS = ("lsn", "source_ts_ms", "tx_id", "capture_ts_ms")
 
 
-def parse_lines(lines: DataFrame, key: str = "id") -> DataFrame:
+def parse_lines(lines: DataFrame, key: str | None = "id") -> DataFrame:
     """Classify each ``line_text`` and take its envelope apart.
 
     Adds ``status``, ``topic``, ``op``, the ``ENVELOPE_FIELDS``, the row's ``key``, and ``image``: the old row
     of a delete or else the new row, still untyped since one feed carries many tables. A line is a change if
     it is one strict JSON object with a known operation, a topic, a log position and an integer key.
+    Without ``key``, checking each table's own key is left to the caller.
     """
     own, source = F.col("_own"), F.col("_source")
     server, schema, table = (typed(source[part], STRING) for part in ("name", "schema", "table"))
     numbers = dict(zip(ENVELOPE_FIELDS, (source["lsn"], source["ts_ms"], source["tx_id"], own["ts_ms"]), strict=True))
-    numbers[key] = members(F.col("_image"), [key])[key]
+    complete = F.col("op").isin(*OPS) & F.isnotnull("topic") & F.isnotnull("lsn")
+    if key is not None:
+        numbers[key] = members(F.col("_image"), [key])[key]
+        complete &= F.isnotnull(key)
     parsed = with_computed_once(
         _with_json_parts(lines),
         _intact=is_intact(F.col("_sealed"), F.col("line_text")),
@@ -38,7 +42,6 @@ def parse_lines(lines: DataFrame, key: str = "id") -> DataFrame:
         image=F.col("_image"),
         **{name: typed(value, BIGINT) for name, value in numbers.items()},
     )
-    complete = F.col("op").isin(*OPS) & F.isnotnull("topic") & F.isnotnull("lsn") & F.isnotnull(key)
     status = F.when(F.col("_intact") & complete, CHANGE).when(F.expr("_intact AND _is_null"), TOMBSTONE).otherwise(BAD)
     return parsed.select(*lines.columns, status.alias("status"), "topic", "op", *numbers, "image")
 

@@ -231,7 +231,7 @@ def ingest_distinct(
         with cached(changes.distinct()) as arrived:
             low, high = arrived.agg(F.min(LSN), F.max(LSN)).first()
             landed = target.read().where(F.col(LSN).between(F.lit(low), F.lit(high)))
-            landed = narrowed_to(landed, arrived, [source.key, LSN])
+            landed = narrowed_to(landed, arrived, [*source.keys, LSN])
             same = [arrived[name].eqNullSafe(landed[name]) for name in arrived.columns]
             target.append(arrived.join(landed, same, "left_anti"), load)
 

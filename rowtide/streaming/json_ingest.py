@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,6 +35,10 @@ def ingest_lines(
     return consumer.each_batch(parsed, load_batch)
 
 
+def _has_key(source: SourceTable) -> Column:
+    return reduce(and_, map(F.isnotnull, image_columns(source.with_only().row)))
+
+
 def ingest_tables(
     lines: DataFrame,
     tables: Mapping[str, SourceTable],
@@ -43,17 +49,17 @@ def ingest_tables(
 ) -> StreamingQuery:
     """Route a feed of several source tables to one typed changelog each. ``tables`` maps changelog to source.
 
-    Tombstones are dropped. Bad lines and the changes of other tables are set aside with the reason.
+    Tombstones are dropped. Bad lines, which include those without their table's whole key, and the changes of
+    other tables are set aside with the reason.
     """
     spark = lines.sparkSession
-    (key,) = {source.key for source in tables.values()}
     place = struct_of(line_no=BIGINT)
     targets = [(open_table(spark, name, struct_of(place, src.changelog_schema)), src) for name, src in tables.items()]
     set_aside = AppendTable(spark, set_aside_path, QUARANTINED_LINE_SCHEMA)
 
-    is_declared = F.col("topic").isin([source.topic for source in tables.values()])
-    reason = F.when(F.col("status") == BAD, "bad_line").when(~is_declared, "unknown_table")
-    parsed = parse_lines(lines, key).where(F.col("status") != TOMBSTONE).withColumn("reason", reason)
+    keyed = F.coalesce(*(F.when(F.col("topic") == source.topic, _has_key(source)) for source in tables.values()))
+    reason = F.when((F.col("status") == BAD) | ~keyed, "bad_line").when(keyed.isNull(), "unknown_table")
+    parsed = parse_lines(lines, key=None).where(F.col("status") != TOMBSTONE).withColumn("reason", reason)
     routed = parsed.withColumnsRenamed({"op": OP, "source_ts_ms": SOURCE_TS, "lsn": LSN}).selectExpr(
         "line_no", "topic", "image", OP, SOURCE_TS, LSN, "reason", "IF(reason IS NULL, NULL, line_text) AS line_text"
     )

@@ -5,7 +5,9 @@ Changes may arrive in any order and any number of times. A batch writes only the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.columns import is_delete
 from rowtide.functions.frames import stacked
-from rowtide.model import BIGINT, BOOLEAN, LSN, STRING, SourceTable, struct_of
+from rowtide.model import BIGINT, BOOLEAN, LSN, OP, STRING, SourceTable, struct_of
 from rowtide.operators.changelog import latest_changes
 from rowtide.operators.reconcile import newer_than_stored
 from rowtide.operators.relations import deciding_changes
 from rowtide.operators.skew import KeyOrder, broadcast_if_small, following, lookup_join
+from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.json_envelopes import image_columns
@@ -40,6 +43,50 @@ def keep_replica(
     return consumer.keep_merged(newest.select(table.key, "newest.*"), replica, delete=is_delete("op"))
 
 
+def keep_replicas(
+    changes: DataFrame, tables: Mapping[str, SourceTable], consumer: Consumer, *, set_aside_path: str
+) -> StreamingQuery:
+    """Keep the living rows of several tables, each with its own key. ``tables`` maps a path to its source table.
+
+    ``changes`` has ``topic``, ``op``, ``lsn`` and the row as a variant ``image``, of which a delete needs only the
+    key. A key's greatest change by position and then by values decides. Deletes are remembered beside the consumer's
+    position, so that a stale change cannot bring a row back. Changes that cannot be placed are set aside.
+    """
+    spark = changes.sparkSession
+    own = {table.topic: F.col("topic") == table.topic for table in tables.values()}
+    keyed = F.coalesce(*(F.when(own[table.topic], _has_whole_key(table)) for table in tables.values()))
+    reason = F.when(keyed.isNull(), "unknown_table").when(~keyed, "null_key").when(F.isnull("lsn"), "no_lsn")
+    judged = changes.select("topic", "op", "lsn", "image", reason.alias("reason"))
+    refused = struct_of(topic=STRING, op=STRING, lsn=BIGINT, image=STRING, reason=STRING)
+    set_aside = AppendTable(spark, set_aside_path, refused)
+
+    def merge(arrived: DataFrame, path: str, table: SourceTable, load: Load) -> None:
+        columns, order = struct_of(table.row, **{OP: STRING, LSN: BIGINT}), [LSN, *table.precedence, *table.values, OP]
+        replica, deleted = (
+            VersionedTable(spark, place, columns, table.keys, cluster_by=table.keys[0])
+            for place in (path, consumer.state_path(f"deleted-{table.topic}"))
+        )
+        typed = arrived.select(F.col("image").try_cast(table.row).alias("row"), "op", "lsn")
+        with cached(typed.selectExpr("row.*", f"op AS {OP}", f"lsn AS {LSN}", "false AS _stored")) as rows:
+            stored = stacked(replica.read_for(rows), deleted.read_for(rows)).withColumn("_stored", F.lit(True))
+            winners = greatest_per_key(stacked(rows, stored), table.keys, [*order, "_stored"])
+            with cached(winners.where("NOT _stored")) as newer:
+                replica.merge(newer, load, delete=is_delete())
+                deleted.merge(newer.where(is_delete()), load)
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        set_aside.append(batch.where("reason IS NOT NULL").withColumn("image", F.to_json("image")), load)
+        for path, table in tables.items():
+            merge(batch.where(own[table.topic] & F.isnull("reason")), path, table, load)
+
+    return consumer.each_batch(judged, apply)
+
+
+def _has_whole_key(table: SourceTable) -> Column:
+    key = F.col("image").try_cast(table.with_only().row)
+    return reduce(and_, (key[name].isNotNull() for name in table.keys))
+
+
 def keep_history(
     changes: DataFrame, columns: Sequence[str], path: str, consumer: Consumer, key: str = "id"
 ) -> StreamingQuery:
