@@ -174,7 +174,11 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(rows: DataFrame) -> DataFrame:
-    """Messages or bare payloads as records for Spark's Kafka sink, each bound for the topic that it names."""
+    """Messages or bare payloads as records for Spark's Kafka sink, each bound for the topic that it names.
+
+    Kafka keeps the order in which one task sends, so each key's messages are gathered in the order of their offsets.
+    """
     if "payload" in rows.columns:
         return rows.selectExpr("topic", "payload AS value")
-    return rows.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    gathered = rows.repartition("topic", "msg_key", F.when(F.isnull("msg_key"), F.col("msg_offset")))
+    return gathered.sortWithinPartitions("msg_offset").selectExpr("topic", "msg_key AS key", "msg_value AS value")

@@ -180,3 +180,12 @@ def test_a_table_whose_rows_are_all_deleted_gets_an_empty_replica(spark, at):
     for arrived, expected in ((1, [(1, "a", 1, None)]), (2, [])):
         replicas = maintenance.write_replicas(frame(spark, lines[:arrived], LINE_SCHEMA), at("replicas"))
         assert bag(replicas["db.app.items"].read()) == bag(expected)
+
+
+def test_a_second_snapshot_follows_the_first(spark, data, registry, at):
+    publisher = Publisher(registry, topic_store(spark, at("topics")), at("aside"))
+    loads = [Load(), Load()]
+    for lsn, load in enumerate(loads):
+        publisher.publish_snapshot(data.read("source_customers"), CUSTOMERS, 0, lsn, load)
+    first, second = ([row.msg_offset for row in publisher.topics.read_load(load).collect()] for load in loads)
+    assert max(first) < min(second) and len(set(second)) == len(second)

@@ -322,6 +322,8 @@ def test_kafka_options_and_columns(spark, consumer):
     )
     assert bag(from_kafka(records)) == bag([message(3)])
     assert bag(to_kafka(from_kafka(records))) == bag(records.select("topic", "key", "value"))
+    scattered = frame(spark, [message(offset, bytes([offset])) for offset in range(20)], MESSAGE_SCHEMA).repartition(5)
+    assert [row.value[0] for row in to_kafka(scattered).collect()] == list(range(20))
 
 
 def test_the_command_line_runs_both_routes(spark, sample_dir, tmp_path):
