@@ -7,10 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.functions.frames import stacked
+from rowtide.functions.wire import ReaderSchema
 from rowtide.jobs import maintenance
+from rowtide.jobs.database import capture_database
 from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.publish import Publisher, topic_store, validate_records
-from rowtide.model import DELIVERY_ID, LINE_SCHEMA, MESSAGE_ID
+from rowtide.model import DELIVERY_ID, LINE_SCHEMA, MESSAGE_ID, REGISTRY_SCHEMA
 from rowtide.operators import changelog, codec, envelopes, reconcile, topics
 from rowtide.plans import audits, decoding, transport, transport_sql
 from rowtide.plans.dataset import CHANGELOG_COLUMNS, CUSTOMERS, OUTLET_CUSTOMERS, Dataset
@@ -189,3 +192,25 @@ def test_a_second_snapshot_follows_the_first(spark, data, registry, at):
         publisher.publish_snapshot(data.read("source_customers"), CUSTOMERS, 0, lsn, load)
     first, second = ([row.msg_offset for row in publisher.topics.read_load(load).collect()] for load in loads)
     assert max(first) < min(second) and len(set(second)) == len(second)
+
+
+def test_a_captured_database_decodes_to_its_rows_after_crashes_and_a_rerun(spark, sample_dir, consumer, at):
+    data = Dataset(spark, sample_dir)
+    items, rows = data.trade_table("lineitem")
+    odd_items = stacked(rows, rows.where("l_orderkey < 9"), rows.where("l_orderkey < 9").select("l_linenumber"))
+    tables = [data.trade_table("nation"), (items, odd_items)]
+    schemas, store = AppendTable(spark, at("schemas"), REGISTRY_SCHEMA), topic_store(spark, at("topics"))
+    schemas.append(data.read("schema_versions"))
+
+    def run():
+        capture_database(tables, schemas, store, consumer, set_aside_path=at("aside"), taken_at_ms=5, lsn=0)
+
+    run_with_crashes(run)
+    run()
+    assert schemas.read().select("schema_id").distinct().count() == data.read("schema_versions").count() + 4
+    assert store.read().select(MESSAGE_ID).distinct().count() == store.read().count()
+    for table, rows in tables:
+        messages = store.read().where(F.col("topic") == table.topic)
+        for source, columns in (("msg_value", table.row), ("msg_key", table.with_only().row)):
+            decoded = codec.decode_lenient(messages, SchemaRegistry(schemas.read), ReaderSchema(columns), source)
+            assert bag(decoded) == bag(rows.select(columns.names))
