@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import is_delete
 from rowtide.jobs import maintenance
+from rowtide.jobs.undo import undo_transaction
 from rowtide.operators import changelog, history
 from rowtide.operators.codec import decode_lenient
+from rowtide.operators.envelopes import well_formed_changes
 from rowtide.plans.dataset import CHANGELOG_COLUMNS, CUSTOMERS, Dataset, Run, changelog_in, epoch_ms
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.versioned_table import VersionedTable
@@ -88,3 +90,11 @@ def backfill_missing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     copy = AppendTable(spark, Run(spark, "backfill").path("changelog"), CUSTOMERS.changelog_schema)
     copy.append(data.read("customer_changelog"))
     return maintenance.backfill(data.messages(CUSTOMERS.topic), data.registry(), copy, CUSTOMERS)
+
+
+def undo_bulk_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to restore each customer that the largest captured transaction changed, or that it needs a review."""
+    data, run = Dataset(spark, data_dir), Run(spark, "undo")
+    changes = well_formed_changes(data.read("change_envelopes"))
+    undo_transaction(changes, data.read("source_customers"), CUSTOMERS, run.path("undo"), run.path("review"))
+    return run.current("undo").unionByName(run.current("review"))

@@ -1,6 +1,6 @@
 """What the plans in ``warehouse`` return, in DuckDB SQL, as far as that needs no Avro body."""
 
-from rowtide.plans.dataset_sql import CHANGES
+from rowtide.plans.dataset_sql import CHANGES, ENVELOPES
 
 CURRENT_STATE = f"WITH {CHANGES} SELECT * FROM replica"
 
@@ -90,3 +90,25 @@ WITH gone AS (
 SELECT id, CASE WHEN NOT erased THEN first_name END AS first_name, CASE WHEN NOT erased THEN last_name END AS last_name,
        CASE WHEN NOT erased THEN email END AS email, __op, __source_ts_ms, __lsn, erased
 FROM marked"""
+
+UNDO_BULK_TRANSACTION = f"""
+WITH {ENVELOPES}, own AS (
+  SELECT *, CASE WHEN op <> 'd' THEN [first_name, last_name, email] END AS leaves
+  FROM captured WHERE topic = 'shop.sales.customers'
+), placed AS (
+  SELECT *, lag(lsn) OVER in_order AS previous_lsn, lag(leaves) OVER in_order AS previous,
+         first_value(tx_id) OVER newest_first AS latest_tx, first_value(leaves) OVER newest_first AS latest
+  FROM own WINDOW in_order AS (PARTITION BY id ORDER BY lsn), newest_first AS (PARTITION BY id ORDER BY lsn DESC)
+), firsts AS (
+  SELECT tx_id, id, latest_tx, latest,
+         CASE WHEN op = 'c' THEN NULL
+              WHEN op = 'u' AND old IS NOT NULL THEN [old.first_name, old.last_name, old.email]
+              WHEN previous_lsn IS NOT NULL THEN previous ELSE original END AS restored
+  FROM placed LEFT JOIN (SELECT id, [first_name, last_name, email] AS original FROM source_customers) USING (id)
+  WHERE tx_id = (SELECT tx_id FROM own WHERE tx_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+  QUALIFY lsn = min(lsn) OVER (PARTITION BY id)
+)
+SELECT tx_id, id, restored[1] AS first_name, restored[2] AS last_name, restored[3] AS email,
+       CASE WHEN latest_tx IS DISTINCT FROM tx_id THEN 'conflict' WHEN latest IS NOT DISTINCT FROM restored THEN 'none'
+            WHEN latest IS NULL THEN 'insert' WHEN restored IS NULL THEN 'delete' ELSE 'update' END AS action
+FROM firsts"""
