@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from rowtide.jobs.publish import Publisher, topic_store
 from rowtide.model import BIGINT, INT, SourceTable, envelope_record_schema, struct_of
+from rowtide.operators.topics import as_deliveries
 from rowtide.plans.catalog import all_plans
 from rowtide.session import build_session
 from rowtide.sources.files import stream_parquet
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.topics import START_POLICIES, BusTopic, FileTopic, KafkaTopic, KeyedTopic
-from rowtide.streaming.capture import capture_changes
+from rowtide.streaming.capture import capture_changes, capture_table
 from rowtide.streaming.consumer import Consumer
 from rowtide.streaming.ingest import ingest_bus, ingest_topic
 from rowtide.streaming.transport import archive, relay
@@ -41,10 +43,17 @@ def _source(args: argparse.Namespace) -> SourceTable:
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    row = StructType.fromDDL(args.columns)
-    records = stream_parquet(spark, args.records, envelope_record_schema(StructType([row[args.key]]), row))
-    publisher = Publisher(SchemaRegistry.at(spark, args.registry), topic_store(spark, args.to), args.set_aside)
-    capture_changes(records, publisher, _consumer(args)).awaitTermination()
+    table = SourceTable(args.topic, StructType.fromDDL(args.columns), args.key)
+    records = stream_parquet(spark, args.records, envelope_record_schema(table.with_only().row, table.row))
+    topics = KafkaTopic(spark, args.to_brokers, args.topic) if args.to_brokers else topic_store(spark, args.to)
+    publisher = Publisher(SchemaRegistry.at(spark, args.registry), topics, args.set_aside)
+    if not args.snapshot:
+        capture_changes(records, publisher, _consumer(args)).awaitTermination()
+        return
+    if not args.topic:
+        raise SystemExit("--snapshot needs --topic")
+    rows, now_ms = spark.read.parquet(args.snapshot), time.time_ns() // 1_000_000
+    capture_table(rows, records, table, publisher, _consumer(args), now_ms, args.snapshot_lsn).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,13 +63,18 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
-    relay(_topic(spark, args), args.to, _consumer(args), args.start).awaitTermination()
+    destination = KafkaTopic(spark, args.to_brokers, args.topic) if args.to_brokers else args.to
+    relay(_topic(spark, args), destination, _consumer(args), args.start).awaitTermination()
 
 
 def _ingest_bus(spark: SparkSession, args: argparse.Namespace) -> None:
-    bus, registry = BusTopic(spark, args.bus, args.topic), SchemaRegistry.at(spark, args.registry)
+    consumer, registry = _consumer(args), SchemaRegistry.at(spark, args.registry)
+    if args.brokers:
+        deliveries = as_deliveries(_topic(spark, args).stream(consumer))
+    else:
+        deliveries = BusTopic(spark, args.bus, args.topic).stream()
     outputs = {"table": args.table, "failed_rows_path": args.failed_rows}
-    ingest_bus(bus, registry, _source(args), _consumer(args), **outputs).awaitTermination()
+    ingest_bus(deliveries, registry, _source(args), consumer, **outputs).awaitTermination()
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,8 +89,12 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in text.split(","))
+
+
 def _parser() -> argparse.ArgumentParser:
-    streaming, keyed, typed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    streaming, keyed, typed, sending = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     streaming.add_argument("--consumer", required=True, help="the name under which the position is kept")
     streaming.add_argument("--checkpoints", required=True, help="shared folder for the positions of consumers")
     streaming.add_argument("--every", help="keep running at this interval, such as '2 seconds'")
@@ -86,7 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--brokers", help="Kafka bootstrap servers")
     typed.add_argument("--registry", required=True, help="Parquet table of the registered schemas")
     typed.add_argument("--columns", required=True, help="the source table's columns, such as 'id INT, name STRING'")
-    typed.add_argument("--key", default="id", help="its primary key (default: id)")
+    typed.add_argument("--key", default="id", type=_names, help="its key columns, separated by commas (default: id)")
+    target = sending.add_mutually_exclusive_group(required=True)
+    target.add_argument("--to", help="Parquet folder to publish in")
+    target.add_argument("--to-brokers", help="Kafka bootstrap servers to publish on")
 
     parser = argparse.ArgumentParser(prog="rowtide", description="Change data capture on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -96,9 +117,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    options = command("capture", _capture, "publish captured envelopes to one topic per table", streaming, typed)
+    options = command("capture", _capture, "publish envelopes to one topic per table", streaming, typed, sending)
     options.add_argument("--records", required=True, help="Parquet folder of captured records")
-    options.add_argument("--to", required=True, help="folder for the topics")
+    options.add_argument("--snapshot", help="Parquet rows of one table, to publish once before only its changes")
+    options.add_argument("--snapshot-lsn", type=int, default=0, help="the log position at which they were read")
+    options.add_argument("--topic", help="that table's topic")
     options.add_argument("--set-aside", required=True, help="folder for records that cannot be published")
 
     options = command("ingest", _ingest, "land a keyed topic in a table or in text files", streaming, keyed, typed)
@@ -108,12 +131,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--start", choices=START_POLICIES, default="earliest")
     options.add_argument("--lenient", action="store_true", help="skip undecodable messages instead of failing")
 
-    options = command("relay", _relay, "republish a keyed topic's values on a value-only bus", streaming, keyed)
-    options.add_argument("--to", required=True, help="folder of the bus")
+    options = command("relay", _relay, "republish a keyed topic's values on a bus", streaming, keyed, sending)
     options.add_argument("--start", choices=START_POLICIES, default="latest")
 
     options = command("ingest-bus", _ingest_bus, "land a value-only topic in a table", streaming, typed)
-    options.add_argument("--bus", required=True, help="folder of the bus")
+    origin = options.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--bus", help="folder of the bus")
+    origin.add_argument("--brokers", help="Kafka bootstrap servers")
     options.add_argument("--topic", required=True)
     options.add_argument("--table", required=True, help="a path, or a name in the catalog")
     options.add_argument("--failed-rows", required=True, help="folder for records that the table rejects")

@@ -75,7 +75,7 @@ def stream_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_bus(data: Dataset, run: Run, bus: BusTopic) -> None:
     paths = {"table": run.path("table"), "failed_rows_path": run.path("failed")}
-    ingest.ingest_bus(bus, data.registry(), CUSTOMERS, run.consumer("loader"), **paths)
+    ingest.ingest_bus(bus.stream(), data.registry(), CUSTOMERS, run.consumer("loader"), **paths)
 
 
 def relayed_ingest_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from rowtide.sinks.append_table import AppendTable, append_or_set_aside, open_ta
 from rowtide.sinks.load import Destination, Load
 from rowtide.sinks.window_files import MomentWriter, WindowFiles, WindowWriter
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.sources.topics import BusTopic, KeyedTopic
+from rowtide.sources.topics import KeyedTopic
 from rowtide.storage import cached
 from rowtide.streaming.consumer import Consumer
 
@@ -130,7 +130,7 @@ def log_counts(load: Load, counts: Mapping[str, int]) -> None:
 
 
 def ingest_bus(
-    bus: BusTopic,
+    deliveries: DataFrame,
     registry: SchemaRegistry,
     source: SourceTable,
     consumer: Consumer,
@@ -141,11 +141,12 @@ def ingest_bus(
 ) -> StreamingQuery:
     """Offer each payload's whole record to ``table``. No payload stops the job.
 
-    Those that do not decode are dropped. Those that the table rejects go to ``failed_rows_path`` with the reason.
+    ``deliveries`` is any stream of them: a ``BusTopic``'s, or ``as_deliveries`` of a value-only Kafka topic.
+    Payloads that do not decode are dropped. Those that the table rejects go to ``failed_rows_path`` with the reason.
     ``report`` gets each batch's numbers of accepted, rejected and dropped payloads.
     """
-    target = open_table(bus.spark, table, source.changelog_schema)
-    failed = AppendTable(bus.spark, failed_rows_path, FAILED_ROW_SCHEMA)
+    target = open_table(deliveries.sparkSession, table, source.changelog_schema)
+    failed = AppendTable(deliveries.sparkSession, failed_rows_path, FAILED_ROW_SCHEMA)
 
     def load_batch(batch: DataFrame, load: Load) -> None:
         columns = target.schema
@@ -158,7 +159,7 @@ def ingest_bus(
             counts = dict.fromkeys(VERDICTS, 0) | dict(rows.groupBy("_verdict").count().collect())
         report(load, counts)
 
-    return consumer.each_batch(bus.stream(), load_batch)
+    return consumer.each_batch(deliveries, load_batch)
 
 
 def ingest_subject(

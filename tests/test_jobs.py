@@ -60,7 +60,8 @@ def test_every_record_is_valid_or_quarantined_once(spark, data, at):
 def test_every_delivery_is_accepted_rejected_or_dropped(spark, data, registry, consumer, at, one_file_per_batch):
     totals = Counter()
     outputs = {"table": at("table"), "failed_rows_path": at("failed")}
-    ingest_bus(data.bus(), registry, CUSTOMERS, consumer, **outputs, report=lambda _, counts: totals.update(counts))
+    deliveries = data.bus().stream()
+    ingest_bus(deliveries, registry, CUSTOMERS, consumer, **outputs, report=lambda _, counts: totals.update(counts))
     assert totals.total() == data.read("bus_messages").count()
     assert [totals["accepted"], totals["rejected"]] == [spark.read.parquet(path).count() for path in outputs.values()]
 

@@ -14,11 +14,12 @@ from rowtide.jobs.dead_letters import DeadLetterQueue
 from rowtide.jobs.maintenance import compact_window_files
 from rowtide.jobs.topics import load_subject
 from rowtide.model import BIGINT, COMMIT_SCHEMA, DAY_MS, MESSAGE_SCHEMA, REGISTRY_SCHEMA, struct_of
+from rowtide.operators.codec import decode_lenient
 from rowtide.operators.positions import start_positions
 from rowtide.operators.topics import as_deliveries
 from rowtide.operators.volume import minute_totals
 from rowtide.plans import decoding, ingest
-from rowtide.plans.dataset import CUSTOMERS
+from rowtide.plans.dataset import CHANGELOG_COLUMNS, CUSTOMERS, Dataset
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sinks.window_files import WindowFiles
@@ -349,3 +350,15 @@ def test_a_value_that_its_column_cannot_hold_is_reported(spark, change, registry
     subject = registry.table.where("schema_id = 4").first().subject
     load_subject(messages, registry, subject, struct_of(email=BIGINT), str(tmp_path / "table"), str(tmp_path / "bad"))
     assert bag(spark.read.parquet(str(tmp_path / "table"))) == bag([(0, 0, None, "email")])
+
+
+def test_the_capture_command_can_publish_a_snapshot_first(spark, sample_dir, tmp_path):
+    tables = {"records": "change_envelopes", "registry": "schema_versions", "snapshot": "source_customers"}
+    options = [f"--{name}={sample_dir}/{table}.parquet" for name, table in tables.items()]
+    options += [f"--{name}={tmp_path / name}" for name in ("checkpoints", "to", "set-aside")]
+    columns = "id INT, first_name STRING, last_name STRING, email STRING"
+    for _ in range(2):
+        main(["capture", "--consumer=capture", f"--topic={CUSTOMERS.topic}", f"--columns={columns}", *options])
+    data = Dataset(spark, sample_dir)
+    landed = decode_lenient(FileTopic(spark, str(tmp_path / "to")).read(), data.registry(), CHANGELOG_COLUMNS)
+    assert landed.count() > landed.where("__lsn = 0").count() == landed.where("__lsn = 0").distinct().count() > 0
