@@ -11,7 +11,7 @@ from rowtide.storage import SharedPath, no_rows
 
 # A backlog is worked off in batches of about this size, so that a failure repeats one batch and not all of it.
 BATCH_BYTES_SETTING = "spark.rowtide.maxBatchBytes"
-DEFAULT_BATCH_BYTES = 2**40
+DEFAULT_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -31,5 +31,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         parent, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
     if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))
     return spark.readStream.schema(schema).options(**options).parquet(path).to(schema)

@@ -27,6 +27,9 @@ START_POLICIES = {
     "error": "error",
 }
 
+# Unless its options say otherwise, a batch from Kafka holds this many messages for each core of the cluster.
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 OFFSETS_SCHEMA = struct_of(topic=STRING, partition_no=BIGINT, next_offset=BIGINT)
 
 
@@ -150,6 +153,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "latest" if policy == "latest" else "earliest",
             "failOnDataLoss": str(policy == "error").lower(),
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
