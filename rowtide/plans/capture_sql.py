@@ -3,13 +3,20 @@
 from rowtide.plans.dataset_sql import ENVELOPES
 
 _IMAGE = "id::INT AS id, first_name, last_name, email"
+_BOTH_IMAGES = ", ".join(
+    f"envelope.{side}.{name} AS {side}_{name}"
+    for side in ("before", "after")
+    for name in ("id", "first_name", "last_name", "email")
+)
 _DELETED = "CASE WHEN op = 'd' THEN 'true' ELSE 'false' END AS __deleted"
 _METADATA = "source_ts_ms AS __source_ts_ms, op AS __op, lsn AS __lsn"
 
 CDC_SNAPSHOT_READ = """
 SELECT 'shop.sales.customers' AS topic, 'r' AS op, 1706487600000 AS ts_ms, 0::BIGINT AS lsn, * FROM source_customers"""
 
-CDC_CHANGELOG_READ = f"WITH {ENVELOPES} SELECT record_no, key_id, op, lsn FROM flat WHERE op IN ('c', 'u', 'd')"
+CDC_CHANGELOG_READ = f"""
+SELECT record_no, record_key.id AS key_id, envelope.op AS op, envelope.source.lsn AS lsn, {_BOTH_IMAGES}
+FROM change_envelopes WHERE envelope.op IN ('c', 'u', 'd')"""
 
 CDC_DROP_TOMBSTONES = f"WITH {ENVELOPES} SELECT record_no, key_id, op, lsn FROM flat"
 
