@@ -64,6 +64,5 @@ def sequence_violations(changelog: DataFrame, table: SourceTable) -> DataFrame:
         .when(~alive & (op == UPDATE), "update_while_absent")
         .when(~alive & (op == DELETE), "delete_while_absent")
     )
-    return changes.select(
-        *table.keys, LSN, OP, last[LSN].alias("previous_lsn"), last[OP].alias("previous_op"), violation.alias("violation")
-    ).where("violation IS NOT NULL")
+    earlier = [last[LSN].alias("previous_lsn"), last[OP].alias("previous_op")]
+    return changes.select(*table.keys, LSN, OP, *earlier, violation.alias("violation")).where("violation IS NOT NULL")

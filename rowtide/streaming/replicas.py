@@ -19,7 +19,7 @@ from rowtide.model import BIGINT, BOOLEAN, LSN, OP, STRING, SourceTable, struct_
 from rowtide.operators.changelog import latest_changes
 from rowtide.operators.reconcile import newer_than_stored
 from rowtide.operators.relations import deciding_changes
-from rowtide.operators.skew import KeyOrder, broadcast_if_small, following, lookup_join
+from rowtide.operators.skew import KeyOrder, broadcast_if_small, following, greatest_per_key, lookup_join
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable

@@ -25,7 +25,7 @@ from rowtide.sources.json_envelopes import parse_changes
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.streaming.ingest import ingest_bus
 from tests.support.brute_force import grouped
-from tests.support.faults import CRASH, crash_at_step
+from tests.support.faults import CRASH, crash_at_step, run_with_crashes
 from tests.support.frames import assert_matches_sql, bag, change_line, frame, physical_plan, session_settings
 
 
