@@ -114,7 +114,8 @@ def bounded_sample(rows: DataFrame, stratum: str, draw: Column, weight: Column,
     of the rows before them, so only a histogram is shuffled. A row above half of the budget is passed over,
     and so is a slot above half of its stratum's share, such as one with a pile of copies.
     """
-    slotted = rows.where(2 * weight <= budget).withColumn("_slot", F.floor(32 * F.log2(F.shiftrightunsigned(draw, 16) + 1)))
+    slot = F.floor(32 * F.log2(F.shiftrightunsigned(draw, 16) + 1))
+    slotted = rows.where(2 * weight <= budget).withColumn("_slot", slot)
     slots = slotted.groupBy(stratum, "_slot").agg(F.sum(weight).alias("weight"))
     share = budget / F.size(F.collect_set(stratum).over(Window.partitionBy(F.lit(0))))
     so_far = F.sum("weight").over(Window.partitionBy(stratum).orderBy("_slot"))
