@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Mapping, Sequence
@@ -97,4 +98,5 @@ def register_schemas(schemas: AppendTable, texts: Mapping[str, str]) -> None:
         unused = spark.range(1, known.count() + len(new) + 1).subtract(known.select("schema_id"))
         ids = [row.id for row in unused.orderBy("id").take(len(new))]
         rows = [(number, subject, versions.get(subject, 0) + 1, text) for number, (subject, text) in zip(ids, new)]
-        schemas.append(spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1))
+        load = Load(hashlib.sha256(repr(rows).encode()).hexdigest())
+        schemas.append(spark.createDataFrame(rows, REGISTRY_SCHEMA).repartition(1), load)

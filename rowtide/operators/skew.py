@@ -188,8 +188,9 @@ def _place(order: Sequence[str]) -> Column:
 
 
 def _together(ordinary: DataFrame, hot: DataFrame) -> DataFrame:
-    """The ordinary rows' slice is a constant null, by which the optimizer takes the two apart again for free."""
-    return ordinary.withColumn(SLICE, F.lit(None).cast("int")).unionByName(hot.where(F.isnotnull(SLICE)))
+    """The slice is provably null on one side and never on the other, so the optimizer parts them again for free."""
+    sliced = hot.withColumn(SLICE, F.coalesce(SLICE, F.lit(0)))
+    return ordinary.withColumn(SLICE, F.lit(None).cast("int")).unionByName(sliced)
 
 
 @dataclass(frozen=True)

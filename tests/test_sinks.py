@@ -150,7 +150,8 @@ def test_a_small_batch_reads_a_small_share_of_a_clustered_table(spark, path, row
         found = table.read_for(batch)
         assert bag((row.name,) for row in found.collect()) == bag([("patched",), ("no key",), *[("base",)] * 99])
     scans = found._jdf.queryExecution().executedPlan().collectLeaves()
-    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 110_000
+    counters = [scans.apply(number).metrics().get("numOutputRows") for number in range(scans.size())]
+    assert 100 < sum(counter.get().value() for counter in counters if counter.isDefined()) < 110_000
 
 
 def test_a_row_that_moves_to_another_cluster_is_found_only_there(spark, path):
