@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,6 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowtide.operators.skew import SINGLE_TASK_ROWS_SETTING
-from rowtide.plans.dataset import SCHEMAS, TRADE_KEYS
 from rowtide.sources.files import BATCH_BYTES_SETTING
 
 # Settings under which small inputs take the paths of large ones: hot keys are split, and streams have many batches.
@@ -68,9 +68,8 @@ def stored_rows(data_dir, name):
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in [*SCHEMAS, *(name for name in TRADE_KEYS if os.path.exists(f"{data_dir}/{name}.parquet"))]:
-            path = f"{data_dir}/{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path}{'/*.parquet' if os.path.isdir(path) else ''}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
