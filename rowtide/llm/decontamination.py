@@ -3,7 +3,7 @@
 Every window of a benchmark item is a set of positioned shingles, ordered by their rarity in the corpus. A stretch
 of a document that contains enough of the set must contain one of its first few shingles, so only that prefix is
 joined. A matching shingle fixes where the window would lie; candidates that do not fit into the document are
-dropped, and the rest are compared word by word. Everything here is a Spark SQL expression, and no text is shuffled.
+dropped, and the rest are compared word by word. All is Spark SQL, and the search shuffles only counts and hits.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.frames import stacked
 from rowtide.llm.documents import document_key, look_up, with_fields
+from rowtide.operators.skew import broadcast_if_small
 from rowtide.storage import Scratch
 
 # ASCII characters other than digits and small letters. Capitals are lower-cased before the split.
@@ -27,7 +28,7 @@ class Matching:
     """A window occurs where at least ``min_percent`` of its shingles stand in their places.
 
     The benchmark is broadcast in blocks of about ``block_rows`` rows, some tens of megabytes each, and the
-    corpus is read once per block.
+    corpus is read twice per block.
     """
 
     window_words: int = 10
@@ -44,6 +45,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     ``item_ids`` lists the distinct items that occur, as sorted strings. An item without an id hits words but is
     not listed.
     """
+    joined, found = look_up(documents, document_key(), _search(documents, benchmark, matching))
+    return with_fields(joined, F.col(found)).drop(found).withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean. While the others are few, no text is shuffled."""
+    contaminated = _search(documents, benchmark, matching).where("n_hit > 0").select("document", "n_hit")
+    joined, found = look_up(documents, document_key(), broadcast_if_small(contaminated))
+    return joined.where(F.isnull(found)).drop(found)
+
+
+def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     with Scratch(documents.sparkSession, "contamination") as scratch:
         shingles = scratch.store(_window_shingles(benchmark, matching))
         widths = sorted(row.width for row in shingles.select("width").distinct().collect())
@@ -52,9 +65,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
         counts = stacked(*(corpus.join(block, "shingle", "left_semi") for block in wanted)).groupBy("shingle").count()
         prefixes = scratch.store(_prefixes(shingles.join(counts, "shingle", "left")))
         hits = stacked(*(_occurrences(corpus, block, matching) for block in _blocks(prefixes, matching)))
-        per_document = scratch.keep(_per_document(hits))
-    joined, found = look_up(documents, document_key(), per_document)
-    return with_fields(joined, F.col(found)).drop(found).withColumn("contaminated", F.col("n_hit") > 0)
+        return scratch.keep(_per_document(hits))
 
 
 def _words() -> Column:
