@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.decontamination import find_contamination
+from rowtide.llm.decontamination import drop_contaminated
 from rowtide.llm.documents import restore_columns, set_columns_aside
 from rowtide.llm.jaccard import drop_near_duplicates
 from rowtide.llm.language import UNDETERMINED, fit_language_model, identify_language
@@ -46,8 +46,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a window of a benchmark item."""
-    found = find_contamination(set_columns_aside(docs), read_table(spark, sf_dir, "benchmark"))
-    return restore_columns(found.where("NOT contaminated"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
