@@ -1,4 +1,4 @@
-"""The reports on the sample data: exact ones against plain Python, learned ones on their held-out documents."""
+"""The reports on the sample data: exact ones against SQL or plain Python, learned ones on held-out rows."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import zlib
 
 import pytest
 
-from rowtide.llm import queries
+from rowtide.llm import queries, queries_sql
 from tests.llm import plain
-from tests.support.frames import bag, stored_rows
+from tests.support.frames import assert_matches_sql, bag, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +34,17 @@ def test_held_out_toxicity(spark, larger_sample_dir):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0.85
 
 
-def test_common_line_removal(spark, sample_dir, rows):
-    expected = [(doc_id, *counts, plain.digest(text)) for doc_id, text, *counts in plain.without_common_lines(rows, 10)]
-    assert bag(queries.common_line_removal(spark, sample_dir)) == bag(expected)
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.common_line_removal,
+        queries.near_duplicate_classes,
+        queries.repeated_passage_removal,
+        queries.benchmark_overlap,
+    ],
+)
+def test_report_matches_its_sql(spark, sample_dir, report):
+    assert_matches_sql(report(spark, sample_dir), sample_dir, getattr(queries_sql, report.__name__.upper()))
 
 
 def test_quality_verdicts(spark, sample_dir, rows):
@@ -61,21 +69,3 @@ def test_personal_data_spans(spark, sample_dir, rows):
         counts = [sum(span.startswith(kind) for span in spans) for kind in ("email", "ip", "card", "phone")]
         assert found[doc_id][1:6] == (*counts, plain.digest(",".join(spans)))
         assert set(spans) <= set(found[doc_id].spans.split(","))
-
-
-def test_near_duplicate_classes(spark, sample_dir, rows):
-    assert bag(queries.near_duplicate_classes(spark, sample_dir)) == bag(plain.near_duplicate_classes(rows))
-
-
-def test_repeated_passage_removal(spark, sample_dir, rows):
-    expected = [(*counts, plain.digest(" ".join(kept))) for *counts, kept in plain.without_repeats(rows, 50)]
-    assert bag(queries.repeated_passage_removal(spark, sample_dir)) == bag(expected)
-
-
-def test_benchmark_overlap(spark, sample_dir, rows):
-    items = [(item["item_id"], item["text"]) for item in stored_rows(sample_dir, "benchmark")]
-    expected = [
-        (doc_id, n_words, n_hit, len(ids), plain.digest(",".join(ids)), n_hit > 0)
-        for doc_id, n_words, n_hit, ids in plain.contamination(rows, items)
-    ]
-    assert bag(queries.benchmark_overlap(spark, sample_dir)) == bag(expected)
