@@ -3,13 +3,13 @@
 PartEnum signatures gather the sets into cliques of candidates. A clique's pairs are never listed. Each member is
 first compared with the clique's most central one, which connects nearly all of a group of copies in linear work.
 Only members that this leaves in different classes are compared with each other, and only where their sizes and
-their numbers of unshared shingles leave a link possible. The classes are those of the full join.
+their rarest common shingle leave a link possible. The classes are those of the full join.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.frames import stacked
@@ -17,7 +17,7 @@ from rowtide.llm.candidates import candidate_cliques
 from rowtide.llm.documents import Columns, clean_text, flat_map_texts, look_up, text_function, with_fields
 from rowtide.llm.partenum import PartEnum, ShingleSets
 from rowtide.operators.graph import connected_components
-from rowtide.operators.skew import broadcast_if_small, least_per_key, lookup_join, narrowed_to
+from rowtide.operators.skew import HotKeys, broadcast_if_small, least_per_key, lookup_join
 from rowtide.storage import Scratch
 
 
@@ -71,75 +71,73 @@ def _link(cliques: DataFrame, texts: DataFrame, scheme: PartEnum, scratch: Scrat
         return broadcast_if_small(scratch.store(connected_components(links).toDF("set_id", "component")))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return scratch.store(_similar_pairs(scratch.store(pairs.distinct()), texts, scheme))
+        return scratch.store(_similar_pairs(scratch.store(pairs.distinct()), sets, scheme))
 
-    centres = cliques.groupBy("clique").agg(F.max(F.struct("surplus", "set_id"))["set_id"].alias("centre"))
-    cliques = scratch.store(lookup_join(cliques.drop("surplus"), centres, ["clique"]))
-    links = verified(cliques.where("set_id <> centre").selectExpr("set_id AS a", "centre AS b"))
+    sets = scratch.store(_shingle_sets(texts, scratch.store(cliques.select("set_id").distinct()), scheme))
+    hot = HotKeys.find(cliques, ["clique"])
+    centres = cliques.groupBy("clique").agg(F.max(F.struct("surplus", "set_id"))["set_id"].alias("b"))
+    links = verified(hot.join(cliques, centres).selectExpr("set_id AS a", "b").where("a <> b"))
     components = components_of(links)
 
-    placed = cliques.join(components, "set_id", "left").join(components.toDF("centre", "main"), "centre", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    placed = placed.selectExpr("clique", "set_id", "component", "component <> coalesce(main, centre) AS is_stray")
-    divided = placed.where("is_stray").select("clique").distinct()
-    unsettled = scratch.store(lookup_join(placed, divided, ["clique"], "left_semi"))
-    bounded = scratch.store(unsettled.join(_partner_bounds(unsettled, texts, scheme), "set_id"))
-    further = verified(_pairs_across_classes(bounded, scheme))
+    placed = cliques.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    divided = placed.groupBy("clique").agg(_spans_classes().alias("is_divided")).where("is_divided")
+    unsettled = scratch.store(hot.join(placed, divided, "left_semi").select("set_id", "component").distinct())
+    if unsettled.isEmpty():
+        return components
+    further = verified(_pairs_across_classes(scratch.store(_openings(unsettled, sets, scheme, scratch)), scheme))
     return components if further.isEmpty() else components_of(stacked(links, further))
 
 
-def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = sets.select("set_id").distinct()
-    return narrowed_to(texts, wanted, ["set_id"]).select("set_id", "text").join(wanted, "set_id", "left_semi")
+def _spans_classes() -> Column:
+    return F.min("component") < F.max("component")
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    def compare(firsts: pa.Array, seconds: pa.Array, a: pa.Array, b: pa.Array) -> Columns:
-        both = pa.concat_arrays([firsts, seconds.cast(pa.string())]).dictionary_encode()
-        sets, rows = ShingleSets.of(both.dictionary, scheme.shingle_words), both.indices.to_numpy().reshape(2, -1)
-        similar = pa.array([scheme.similar(sets[first], sets[second]) for first, second in rows.T], pa.bool_())
-        return {"a": a.filter(similar), "b": b.filter(similar)}
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
-    needed = narrowed_to(texts, ends, ["set_id"]).select("set_id", "text")
-    with_texts = lookup_join(pairs, needed.toDF("b", "other"), ["b"], "inner").join(needed.toDF("a", "text"), "a")
-    return flat_map_texts(with_texts, compare, "a BIGINT, b BIGINT", *map(F.col, ("other", "a", "b")))
-
-
-def _partner_bounds(members: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Each set's ``size``, and the ``largest_partner`` that it can have among ``members``.
-
-    Shingles that no other member has cannot be in an intersection. Sets left with no possible size are omitted.
-    """
-
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, scheme: PartEnum) -> DataFrame:
     def list_shingles(texts: pa.Array, set_ids: pa.Array) -> Columns:
         sets = ShingleSets.of(texts, scheme.shingle_words)
         return {"set_id": set_ids, "shingles": pa.ListArray.from_arrays(sets.offsets, sets.hashes.view("int64"))}
 
-    returns = "set_id BIGINT, shingles ARRAY<BIGINT>"
-    sets = flat_map_texts(_texts_of(members, texts), list_shingles, returns, F.col("set_id"))
-    # Each set gets one extra element that is its alone, so that it has a row even if it shares every shingle.
-    elements = sets.selectExpr("set_id", "size(shingles) AS size", "explode(array_append(shingles, NULL)) AS shingle")
-    holders = elements.groupBy("shingle", F.when(F.isnull("shingle"), F.col("set_id")))
-    sole = holders.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("set_id", "size")))
-    counted = sole.where("holders = 1").groupBy("set_id", "size").agg((F.count("*") - 1).alias("unshared"))
-    largest = F.expr(f"(size - unshared) * {100 + scheme.percent} div {scheme.percent} - size")
-    bounds = counted.select("set_id", F.col("size").cast("bigint"), largest.alias("largest_partner"))
-    return bounds.where(f"100 * largest_partner >= {scheme.percent} * size")
+    chosen = texts.join(broadcast_if_small(wanted), "set_id", "left_semi")
+    return flat_map_texts(chosen, list_shingles, "set_id BIGINT, shingles ARRAY<BIGINT>", F.col("set_id"))
+
 
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    both = lookup_join(pairs, sets.toDF("b", "second"), ["b"], "inner").join(sets.toDF("a", "first"), "a")
+    shared, sizes = F.size(F.array_intersect("first", "second")), F.size("first") + F.size("second")
+    similar = (100 + scheme.percent) * shared.cast("bigint") >= scheme.percent * sizes.cast("bigint")
+    return both.where(similar).select("a", "b")
 
-def _pairs_across_classes(members: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The pairs of a clique that lie in different classes and within each other's bounds.
 
-    One of each pair is a stray, outside the class of the clique's centre. A stray first picks the sizes that
-    could suit it, so that it never meets the members of other sizes.
+def _openings(unsettled: DataFrame, sets: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
+    """The shingles that could be the rarest one which a set shares with a similar set of another class.
+
+    The overlap then consists of that shingle and commoner ones, and their number gives the ``largest_partner``.
+    A set ``is_stray`` at a shingle unless it belongs to the largest class that holds it.
+    """
+    class_sizes = scratch.store(unsettled.groupBy("component").agg(F.count("*").alias("class_size")))
+    members = sets.join(broadcast_if_small(lookup_join(unsettled, class_sizes, ["component"])), "set_id")
+    sized = members.withColumn("size", F.size("shingles").cast("bigint"))
+    elements = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    main = F.max_by("component", "class_size").alias("main")
+    counted = elements.groupBy("shingle").agg(F.count("*").alias("holders"), main, _spans_classes().alias("is_shared"))
+    shared = lookup_join(elements, scratch.store(counted.where("is_shared")), ["shingle"], "inner")
+    overlap = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")).cast("bigint")
+    openings = shared.withColumn("overlap", overlap).where(f"100 * overlap >= {scheme.percent} * size")
+    largest = f"overlap * {100 + scheme.percent} div {scheme.percent} - size AS largest_partner"
+    return openings.selectExpr("shingle", "set_id", "component", "size", largest, "component <> main AS is_stray")
+
+
+def _pairs_across_classes(openings: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The pairs that share an opening, lie in different classes, and are within each other's bounds.
+
+    One of each pair is a stray. It first picks the sizes that could suit it, and never meets sets of other sizes.
     """
-    sizes = members.groupBy("clique", F.col("size").alias("other_size")).agg(F.max("largest_partner").alias("reach"))
-    strays = members.where("is_stray").selectExpr("clique", "set_id AS a", "component", "size", "largest_partner")
+    sizes = openings.groupBy("shingle", F.col("size").alias("other_size")).agg(F.max("largest_partner").alias("reach"))
+    strays = openings.where("is_stray").selectExpr("shingle", "set_id AS a", "component", "size", "largest_partner")
     suits = f"size <= reach AND other_size <= largest_partner AND 100 * other_size >= {scheme.percent} * size"
-    others = members.selectExpr(
-        "clique", "size AS other_size", "set_id AS b", "struct(component, largest_partner, is_stray) AS other"
+    others = openings.selectExpr(
+        "shingle", "size AS other_size", "set_id AS b", "struct(component, largest_partner, is_stray) AS other"
     )
-    met = strays.join(sizes, "clique").where(suits).join(others, ["clique", "other_size"])
+    met = strays.join(sizes, "shingle").where(suits).join(others, ["shingle", "other_size"])
     apart = met.where("component <> other.component AND size <= other.largest_partner")
-    return apart.where("a < b OR NOT other.is_stray").select("a", "b")
+    return apart.where("a < b OR NOT other.is_stray").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

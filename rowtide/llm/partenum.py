@@ -80,12 +80,8 @@ class PartEnum:
         if not (0 < self.percent <= 100 and 0 < self.cells_per_signature <= self.cells_per_part):
             raise ValueError(f"not a usable scheme: {self}")
 
-    def similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        shared = len(np.intersect1d(first, second, assume_unique=True))
-        return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
-
     def sign(self, sets: ShingleSets) -> list[Signatures]:
-        """The signatures of the non-empty sets in their own band, and in the band below where they can have partners."""
+        """The signatures of the non-empty sets in their own band, and in the one below if it can hold a partner."""
         tops = self._band_tops(int(sets.sizes.max(initial=0)))
         band, sizes = np.searchsorted(tops, sets.sizes), sets.sizes
         own, below = tops[band], tops[np.maximum(band - 1, 0)]
