@@ -1,13 +1,17 @@
 """Which sets share a signature, without a shuffled row per signature and without listing pairs.
 
 A corpus has more signatures than words, and nearly all are unique. They travel in packed blocks at under five
-bytes each, to buckets that are sorted in memory. Signatures with the same holders collapse into one *clique*, so
-a pair of near copies costs one row, not hundreds.
+bytes each, to buckets that are sorted in memory. A task sends to at most ``MAX_FAN_OUT`` buckets, so that blocks
+stay large; more buckets are reached in several hops, each of which settles one digit of the bucket's number.
+Signatures with the same holders collapse into one *clique*, so a pair of near copies costs one row, not hundreds.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from rowtide.llm.documents import Columns, arrow_schema, flat_map_texts, record_
 from rowtide.llm.partenum import PartEnum, ShingleSets
 from rowtide.llm.words import combine, run_starts, run_sums
 
-SIGNATURES_PER_BUCKET = 1_000_000
+SIGNATURES_PER_BUCKET, MAX_FAN_OUT = 1_000_000, 8192
 _TEXT_BYTES_PER_SIGNATURE = 4
 
 # Hot signatures are looked for in a sample of the sets. It only steers the work; the candidates are exact.
@@ -27,6 +31,7 @@ _SAMPLE_ONE_IN, _HOT_IN_SAMPLE, _MAX_HOT_SIGNATURES = 64, 8, 500_000
 
 # A member is a set in one of its two bands: twice the set's id, plus one in the band below its own.
 _MEMBERSHIPS = "member BIGINT, clique BIGINT, holders BIGINT, signatures BIGINT"
+_BLOCKS = "bucket BIGINT, keys BINARY, payload BINARY"
 _SPARE = np.iinfo(np.int64).max
 
 
@@ -39,8 +44,12 @@ def candidate_cliques(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     """
     total_bytes = texts.agg(F.sum("bytes")).first()[0] or 0
     buckets = 1 + total_bytes // (_TEXT_BYTES_PER_SIGNATURE * SIGNATURES_PER_BUCKET)
-    exchange = _Exchange(scheme, buckets, *_hot_signatures(texts, scheme), arrow_schema(_MEMBERSHIPS))
-    blocks = flat_map_texts(texts, exchange.pack, "bucket BIGINT, keys BINARY, payload BINARY", F.col("set_id"))
+    hops = max(1, math.ceil(math.log(buckets, MAX_FAN_OUT)))
+    schemas = map(arrow_schema, (_BLOCKS, _MEMBERSHIPS))
+    exchange = _Exchange(scheme, hops, math.ceil(buckets ** (1 / hops)), *_hot_signatures(texts, scheme), *schemas)
+    blocks = flat_map_texts(texts, exchange.send, _BLOCKS, F.col("set_id"))
+    for hop in range(1, hops):
+        blocks = blocks.groupBy("bucket").applyInArrow(exchange.forwarder(hop), _BLOCKS)
     memberships = blocks.groupBy("bucket").applyInArrow(lambda bucket: exchange.match(bucket), _MEMBERSHIPS)
     merged = memberships.groupBy("member", "clique", "holders").agg(F.sum("signatures").alias("signatures"))
     member = Window.partitionBy("member")
@@ -65,19 +74,22 @@ def _hot_signatures(texts: DataFrame, scheme: PartEnum) -> tuple[np.ndarray, np.
 
 @dataclass(frozen=True)
 class _Exchange:
-    """Both ends of the shuffle of signatures.
+    """The stations of the shuffle of signatures.
 
-    A block holds 32 bits of each signature, the bucket standing for more, and the compressed steps between their
-    members. Signatures that collide only add candidates. A block without keys holds finished memberships.
+    A block holds signatures and the compressed steps between their members. On the last hop it keeps 32 bits of
+    each, the bucket standing for more; collisions only add candidates. A block without keys holds finished
+    memberships.
     """
 
     scheme: PartEnum
-    buckets: int
+    hops: int
+    fan_out: int
     hot: np.ndarray
     hot_holders: np.ndarray
-    schema: pa.Schema
+    block_schema: pa.Schema
+    membership_schema: pa.Schema
 
-    def pack(self, texts: pa.Array, set_ids: pa.Array) -> Columns:
+    def send(self, texts: pa.Array, set_ids: pa.Array) -> Columns:
         bands = self.scheme.sign(ShingleSets.of(texts, self.scheme.shingle_words))
         signers = np.concatenate([2 * set_ids.to_numpy()[band.rows] + side for side, band in enumerate(bands)])
         members = np.repeat(signers, np.concatenate([band.counts for band in bands]))
@@ -89,31 +101,19 @@ class _Exchange:
         is_hot, spare = place >= 0, np.concatenate([band.spare for band in bands])
         finished = [(members[is_hot], hashes[is_hot], self.hot_holders[place[is_hot]], 1), (signers, 0, _SPARE, -spare)]
         rows = np.concatenate([np.stack(np.broadcast_arrays(*columns), axis=1) for columns in finished])
-        blocks = [(int(combine(set_ids.to_numpy()[:1], 0)[0]) % self.buckets, None, rows.tobytes())]
+        origin = int(combine(set_ids.to_numpy()[:1], 0)[0]) % self.fan_out**self.hops
+        return self._pack(hashes[~is_hot].view(np.uint64), members[~is_hot], rows, origin, 0)
 
-        members, hashes = members[~is_hot], hashes[~is_hot]
-        bucket = ((hashes >> 33) % self.buckets).astype(np.min_scalar_type(self.buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, members, keys = bucket[order], members[order], hashes.astype(np.uint32)[order]
-        starts = np.flatnonzero(run_starts(bucket))
-        steps = np.diff(members, prepend=0)
-        steps[starts] = members[starts]
-        codec = pa.Codec("zstd")
-        for start, end in zip(starts, [*starts[1:], len(keys)]):
-            blocks.append((int(bucket[start]), keys[start:end].tobytes(), codec.compress(steps[start:end], True)))
-        return dict(zip(("bucket", "keys", "payload"), zip(*blocks), strict=True))
+    def forwarder(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(blocks: pa.Table) -> pa.Table:
+            packed = self._pack(*self._unpack(blocks, np.uint64), blocks["bucket"][0].as_py(), hop)
+            return pa.table(record_batch(packed, self.block_schema))
+
+        return forward
 
     def match(self, blocks: pa.Table) -> pa.Table:
         """The memberships in this bucket's shared signatures. A clique is named by a hash of its members."""
-        codec = pa.Codec("zstd")
-        keys, members, finished = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], []
-        for packed, payload in zip(blocks["keys"].to_pylist(), blocks["payload"].to_pylist(), strict=True):
-            if packed is None:
-                finished.append(np.frombuffer(payload, np.int64).reshape(-1, len(self.schema)))
-            else:
-                keys.append(np.frombuffer(packed, np.uint32))
-                members.append(np.frombuffer(codec.decompress(payload, 2 * len(packed)), np.int64).cumsum())
-        keys, members = np.concatenate(keys), np.concatenate(members)
+        keys, members, finished = self._unpack(blocks, np.uint32)
         ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
         is_first = run_starts(ordered >> 32)
         is_shared = ~(is_first & np.roll(is_first, -1))
@@ -122,5 +122,31 @@ class _Exchange:
         holders = np.diff(bounds)
         cliques = run_sums(combine(members, 1), bounds).view(np.int64)
         shared = np.stack([members, np.repeat(cliques, holders), np.repeat(holders, holders), np.ones_like(members)], 1)
-        columns = np.concatenate([shared, *finished]).T
-        return pa.table(record_batch(dict(zip(self.schema.names, columns, strict=True)), self.schema))
+        return pa.table(list(np.concatenate([shared, finished]).T), schema=self.membership_schema)
+
+    def _pack(self, hashes: np.ndarray, members: np.ndarray, finished: np.ndarray, origin: int, hop: int) -> Columns:
+        """Blocks for the buckets that differ from ``origin`` at most in digit number ``hop``."""
+        stride, key_type = self.fan_out**hop, np.uint32 if hop == self.hops - 1 else np.uint64
+        digits = ((hashes >> 32) // stride % self.fan_out).astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        digits, members, keys = digits[order], members[order], hashes.astype(key_type)[order]
+        starts = np.flatnonzero(run_starts(digits))
+        steps = np.diff(members, prepend=0)
+        steps[starts] = members[starts]
+        codec, blocks = pa.Codec("zstd"), [(origin, None, finished.tobytes())]
+        for start, end in pairwise([*starts, len(keys)]):
+            bucket = origin + (int(digits[start]) - origin // stride % self.fan_out) * stride
+            blocks.append((bucket, keys[start:end].tobytes(), codec.compress(steps[start:end], asbytes=True)))
+        return dict(zip(self.block_schema.names, zip(*blocks), strict=True))
+
+    def _unpack(self, blocks: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codec = pa.Codec("zstd")
+        keys, members, finished = [np.zeros(0, key_type)], [np.zeros(0, np.int64)], []
+        for packed, payload in zip(blocks["keys"].to_pylist(), blocks["payload"].to_pylist(), strict=True):
+            if packed is None:
+                finished.append(payload)
+            else:
+                keys.append(np.frombuffer(packed, key_type))
+                members.append(np.frombuffer(codec.decompress(payload, 8 * len(keys[-1])), np.int64).cumsum())
+        rows = np.frombuffer(b"".join(finished), np.int64).reshape(-1, len(self.membership_schema))
+        return np.concatenate(keys), np.concatenate(members), rows

@@ -29,9 +29,10 @@ def families(seed, count):
     return texts
 
 
-@pytest.mark.parametrize("scheme", [PartEnum(), PartEnum(50, 1), PartEnum(90, 2, 4, 2)])
-def test_every_similar_pair_shares_a_clique(spark, monkeypatch, scheme):
-    monkeypatch.setattr(candidates, "SIGNATURES_PER_BUCKET", 20_000)
+@pytest.mark.parametrize(("scheme", "fan_out"), [(PartEnum(), 3), (PartEnum(50, 1), 100), (PartEnum(90, 2, 4, 2), 6)])
+def test_every_similar_pair_shares_a_clique(spark, monkeypatch, scheme, fan_out):
+    monkeypatch.setattr(candidates, "SIGNATURES_PER_BUCKET", 5000)
+    monkeypatch.setattr(candidates, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(candidates, "_SAMPLE_ONE_IN", 3)
     texts = [text for text in families(1, 200) if text]
     stored = documents(spark, list(enumerate(texts)), "set_id BIGINT, text STRING")
