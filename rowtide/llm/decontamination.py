@@ -34,7 +34,7 @@ class Matching:
     window_words: int = 10
     shingle_words: int = 3
     min_percent: int = 100
-    block_rows: int = 500_000
+    block_rows: int = 200_000
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
