@@ -150,8 +150,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder._fs.delete(self._folder._handle, True)
 
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        return write_table(rows, f"{self._folder.path}/{uuid.uuid4().hex}", *partition_by)
+        return write_table(rows, self.new_path(), *partition_by)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         return write_table(rows, work_folder(self._spark, self._purpose))
