@@ -33,7 +33,7 @@ from rowtide.llm.documents import (
 )
 from rowtide.llm.words import offsets_of, ranges
 from rowtide.session import shuffle_partitions
-from rowtide.storage import NumberedFiles, Scratch, SharedPath, no_rows, work_folder
+from rowtide.storage import NumberedFiles, Scratch, SharedPath, no_rows
 
 RESULT = "text STRING, n_lines BIGINT, n_dropped BIGINT"
 
@@ -54,8 +54,8 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, batches: in
     result does not depend on their order.
     """
     spark = documents.sparkSession
-    index = LineIndex(spark, work_folder(spark, "line-index"))
     with Scratch(spark, "lines") as scratch:
+        index = LineIndex(spark, scratch.new_path())
         dealt = line_keys(documents).withColumn("batch", F.pmod(F.xxhash64("document"), F.lit(batches)))
         lines = scratch.store(dealt, "batch")
         for number in range(batches):
