@@ -24,6 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINK_TARGET = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _ITERATIONS_PER_TABLE = 5
+_DNS_MAX_LABELS = 127
 
 
 @dataclass(frozen=True)
@@ -118,9 +119,13 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _domains(host: Column) -> Column:
-    """The last label of ``host``, its last two, and so on up to all."""
-    depths = F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
+def _labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
+def _domains(host: Column, deepest: int) -> Column:
+    """The last label of ``host``, its last two, and so on up to the ``deepest`` that can matter."""
+    depths = F.sequence(F.lit(1), F.least(_labels(host), F.lit(deepest)))
     return F.transform(depths, lambda depth: F.call_function("substring_index", host, F.lit("."), -depth))
 
 
@@ -136,12 +141,13 @@ def _subdomain_edges(host: Column, settings: Propagation) -> Column:
         ends = [(name, parent(name)), (parent(name), name)]
         return F.array(*(F.struct(source.alias("source"), target.alias("target")) for source, target in ends))
 
-    return F.flatten(F.transform(F.filter(_domains(host), has_owner), both_ways))
+    return F.flatten(F.transform(F.filter(_domains(host, _DNS_MAX_LABELS), has_owner), both_ways))
 
 
 def _rules_by_host(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host that occurs, the rules of all its domains, the winning one first."""
-    domains = pages.select("host").distinct().withColumn("domain", F.explode(_domains(F.col("host"))))
+    deepest = rules.agg(F.max(_labels(F.col("host")))).first()[0] or 1
+    domains = pages.select("host").distinct().withColumn("domain", F.explode(_domains(F.col("host"), deepest)))
     name = F.concat(_ascii_lower(F.col("host")), "path")
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
     by_domain = rules.dropna(subset=["verdict", "host", "path"])
