@@ -26,11 +26,11 @@ from rowtide.llm.words import Spelling, Words, combine, offsets_of, ranges, run_
 
 RESULT = "pii_spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, by_pattern: BOOLEAN>>"
 
-_FEATURE_BITS = 17
+_FEATURE_BITS = 19
 _NEIGHBOURS = (-2, -1, 1)
 _MAX_SWEEPS, _TOLERANCE = 12, 0.02
 _MIN_PROBABILITY = 0.7
-_PASSAGES_PER_STEP, _STEPS = 24, 200
+_PASSAGES_PER_STEP, _STEPS = 32, 200
 _OUTER_PUNCTUATION = ".,;:!?\"'"
 
 # The first and last words of a text see an ordinary word where they have no neighbour.
@@ -53,13 +53,13 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataFra
     return with_fields(documents, text_function(tagger.find_spans, RESULT))
 
 
-def fit_tagger(documents: DataFrame, max_sample_bytes: int = 1_000_000, passages: int = 3000) -> SkipChainTagger:
+def fit_tagger(documents: DataFrame, max_sample_bytes: int = 1_000_000) -> SkipChainTagger:
     """Learn without annotations, from stand-ins written into a sample of at most ``max_sample_bytes``.
 
     With annotated passages at hand, call ``SkipChainTagger.fit`` instead.
     """
     sample = sample_texts(documents.select(F.lit(0).alias("stratum"), "text"), "stratum", max_sample_bytes)
-    return SkipChainTagger.fit(surrogate_passages(sample["text"].to_pylist(), passages))
+    return SkipChainTagger.fit(surrogate_passages(sample["text"].to_pylist(), _PASSAGES_PER_STEP * _STEPS))
 
 
 class _Tokens:
@@ -78,7 +78,10 @@ class _Tokens:
         capitalised = pc.utf8_is_upper(pc.utf8_slice_codeunits(self.vocabulary, 0, 1)).to_numpy(zero_copy_only=False)
         identity, shape = core.hashes(), combine(outline.hashes(1), capitalised)
         size = combine(combine(np.minimum(core.lengths // 2, 16), np.minimum(digits, 12)), capitalised)
-        self._own = [identity, shape, size, combine(shape, size), core.affix_hashes(4)[-2], outline.affix_hashes(3)[-2]]
+        # Random strings seldom repeat a shape, but are long and change between kinds of characters often.
+        jumble = combine(combine(np.minimum(core.lengths // 8, 3) + 32, np.minimum(outline.lengths, 4)), digits > 0)
+        openings = [core.affix_hashes(4)[-2], outline.affix_hashes(3)[-2]]
+        self._own = [identity, shape, size, combine(shape, size), jumble, *openings]
         self._as_neighbour = [identity, shape]
         self._link(identity, (core.lengths >= 3) & (capitalised | (digits > 0)))
 
@@ -90,6 +93,14 @@ class _Tokens:
         again = np.flatnonzero(~run_starts(keys[order]))
         self.earlier, self.later = mentions[order[again - 1]], mentions[order[again]]
 
+    def support(self, beliefs: Beliefs) -> np.ndarray:
+        """For each edge and personal label, its highest probability at any mention, if that is above one half."""
+        ends = [normalised(beliefs.forward[end] * beliefs.backward[end]) for end in (self.earlier, self.later)]
+        opens_token = self.earlier != np.append(-1, self.later[:-1])
+        highest = np.maximum.reduceat(np.maximum(*ends), np.flatnonzero(opens_token))
+        highest[:, 0] = 0
+        return (highest * (highest > 0.5))[np.cumsum(opens_token) - 1]
+
     def views(self) -> list[tuple[np.ndarray, list[np.ndarray]]]:
         """For the word itself and each neighbour: its vocabulary entry per token, and the entries' weight rows."""
         words, views = self.words, []
@@ -105,7 +116,12 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class SkipChainTagger:
-    """``labels`` starts with the label of ordinary words. A skip edge scores ``agreement`` if its ends are alike."""
+    """``labels`` starts with the label of ordinary words.
+
+    A skip edge whose ends share a label scores the first weight of ``agreement``, and the second as far as some
+    mention of its token has that label on the chain alone. Without the second, many bare mentions would outvote
+    the one that has a cue.
+    """
 
     labels: list[str]
     weights: np.ndarray
@@ -119,9 +135,9 @@ class SkipChainTagger:
         truths = np.array([labels.index(label) for passage in passages for _, label in passage], np.intp)
         encoded = pa.array([token for passage in passages for token, _ in passage], pa.string()).dictionary_encode()
         words = Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(list(map(len, passages))))
-        shapes = (1 << _FEATURE_BITS, len(labels)), (len(labels), len(labels)), 1
+        shapes = (1 << _FEATURE_BITS, len(labels)), (len(labels), len(labels)), 2
         tagger = cls(labels, *(np.zeros(shape, np.float32) for shape in shapes))
-        optimisers = AdaGrad(tagger.weights, 0.5), AdaGrad(tagger.transitions, 0.3), AdaGrad(tagger.agreement, 0.5)
+        optimisers = AdaGrad(tagger.weights, 1, 8), AdaGrad(tagger.transitions, 0.3), AdaGrad(tagger.agreement, 2)
         for chosen in minibatches(len(words), _PASSAGES_PER_STEP, _STEPS, np.random.default_rng(0)):
             truth = truths[ranges(words.offsets[chosen], words.counts[chosen])]
             tagger._learn(_Tokens(words.take(chosen)), truth, optimisers)
@@ -129,12 +145,13 @@ class SkipChainTagger:
 
     def _learn(self, tokens: _Tokens, truth: np.ndarray, optimisers: Sequence[AdaGrad]) -> None:
         weights, transitions, agreement = optimisers
-        beliefs, to_earlier, to_later = self._propagate(tokens)
+        beliefs, support, to_earlier, to_later = self._propagate(tokens)
         errors = beliefs.marginals()
         first, second = normalised(errors[tokens.earlier] / to_earlier), normalised(errors[tokens.later] / to_later)
-        alike = (first * second).sum(axis=1)
-        expected = alike * np.exp(self.agreement) / (1 + alike * np.expm1(self.agreement))
-        agreement.step((expected - (truth[tokens.earlier] == truth[tokens.later])).sum(keepdims=True))
+        alike, bonus = first * second, self._bonus(support)
+        excess = alike * (1 + bonus) / (1 + (alike * bonus).sum(axis=1, keepdims=True))
+        excess[np.arange(len(excess)), truth[tokens.earlier]] -= truth[tokens.earlier] == truth[tokens.later]
+        agreement.step(np.array([excess.sum(), (excess * support).sum()]))
         transitions.step(beliefs.transition_gradient(truth, tokens.words.window_starts(2) + 1))
         errors[np.arange(len(truth)), truth] -= 1
         for entries, rows in tokens.views():
@@ -147,8 +164,12 @@ class SkipChainTagger:
             scores += sum(self.weights.take(row, axis=0) for row in rows).take(entries, axis=0)
         return potentials(scores)
 
-    def _propagate(self, tokens: _Tokens) -> tuple[Beliefs, np.ndarray, np.ndarray]:
-        """The beliefs, and the messages to each edge's earlier and later end that they include.
+    def _bonus(self, support: np.ndarray) -> np.ndarray:
+        """By how much each edge's potential for two equal labels exceeds 1, which it is for unequal ones."""
+        return np.expm1(self.agreement[0] + self.agreement[1] * support)
+
+    def _propagate(self, tokens: _Tokens) -> tuple[Beliefs, np.ndarray, np.ndarray, np.ndarray]:
+        """The beliefs, each edge's support, and the messages to its earlier and later end that the beliefs include.
 
         After the first sweep, only texts in which a new message would move some belief are swept again.
         """
@@ -156,11 +177,11 @@ class SkipChainTagger:
         local = self._emissions(tokens)
         beliefs = Chains(words.counts).forward_backward(local.copy(), self.transitions)
         to_earlier, to_later = np.ones((2, len(earlier), len(self.labels)), np.float32)
-        edges = np.arange(len(earlier))
+        edges, support = np.arange(len(earlier)), tokens.support(beliefs)
         for _ in range(_MAX_SWEEPS):
             sides = [(earlier[edges], to_earlier), (later[edges], to_later)]
             without = [normalised(beliefs.forward[end] * beliefs.backward[end] / sent[edges]) for end, sent in sides]
-            messages = [normalised(1 + np.expm1(self.agreement) * other) for other in reversed(without)]
+            messages = [normalised(1 + self._bonus(support[edges]) * other) for other in reversed(without)]
             shifts = [
                 np.abs(normalised(own * message) - normalised(own * sent[edges])).sum(axis=1)
                 for own, message, (_, sent) in zip(without, messages, sides, strict=True)
@@ -177,7 +198,7 @@ class SkipChainTagger:
                 beliefs.emissions[end[active]] *= message[active]
             swept = Chains(words.counts[restless]).forward_backward(beliefs.emissions[items], self.transitions)
             beliefs.forward[items], beliefs.backward[items] = swept.forward, swept.backward
-        return beliefs, to_earlier, to_later
+        return beliefs, support, to_earlier, to_later
 
     def tag(self, words: Words) -> np.ndarray:
         """Each word's position in ``labels``; 0 unless another label is clearly the likeliest."""

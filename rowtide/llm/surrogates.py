@@ -59,7 +59,7 @@ _LOOK_ALIKES = (
 _PART = re.compile(r"\[(\w+):([^\]]+)\]|(\S+)")
 
 
-def surrogate_passages(texts: Sequence[str], count: int, passage_words: int = 60) -> list[Passage]:
+def surrogate_passages(texts: Sequence[str], count: int, passage_words: int = 40) -> list[Passage]:
     """``count`` passages of ``(token, label)``, the same for the same texts. None if the texts have no words."""
     background = [(word, PLAIN) for text in texts for word in _without_identifiers(text).split()]
     if not background:
@@ -83,14 +83,16 @@ class _Writer:
         start = random.randrange(max(len(background) - length, 1))
         parts = [[token] for token in background[start : start + length]]
         recurring = [*self._recurring(random.random() < 0.5), *self._recurring(False), *self._recurring(False)]
-        for template in [random.choice(_PERSONAL), *random.sample(_LOOK_ALIKES, 2), *recurring]:
-            parts.insert(random.randint(0, len(parts)), self._tokens(template))
+        formatted = [self._tokens(template) for template in (random.choice(_PERSONAL), *random.sample(_LOOK_ALIKES, 2))]
+        again = [tokens for tokens in formatted for _ in range(random.choice([0, 0, 0, 0, 1, 2]))]
+        for tokens in [*formatted, *again, *map(self._tokens, recurring)]:
+            parts.insert(random.randint(0, len(parts)), tokens)
         return [token for part in parts for token in part]
 
     def _recurring(self, is_person: bool) -> list[str]:
         """Several mentions of one capitalised word, of which one has a cue if it is a person's name."""
         random = self._random
-        word, mentions = random.choice(self._words).capitalize(), random.randint(0, 3)
+        word, mentions = random.choice(self._words).capitalize(), random.choice([0, 0, 1, 1, 2, 3, 6])
         if not is_person:
             return [f"{random.choice(['', '', '', 'is', 'by'])} {word}", *[word] * mentions]
         introduction = f"{random.choice(_NAME_CUES)} [name:{random.choice(['', '{Word} '])}{word}]"

@@ -45,7 +45,14 @@ def test_a_cue_reaches_distant_mentions_only_through_skip_edges(tagger):
     text = f"{prose(random, 9)} Okafor {prose(random, 300)} Lisbon tor Dr. Okafor {prose(random, 300)} Okafor,"
     assert found_in(tagger, text) == [("name", "Okafor")] * 3
     assert found_in(tagger, text.replace("Dr. ", "")) == []
-    assert len(found_in(replace(tagger, agreement=np.zeros(1, np.float32)), text)) <= 1
+    assert len(found_in(replace(tagger, agreement=np.zeros_like(tagger.agreement)), text)) <= 1
+
+
+def test_many_mentions_do_not_outvote_their_evidence(tagger):
+    random = Random(2)
+    for cue, token, kind in (("Dear", "Okafor", "name"), ("", "password=0a1b2c3d4e5f6a7b8c", "secret")):
+        text = f"{cue} " + " ".join(f"{token} {prose(random, 30)}" for _ in range(6))
+        assert found_in(tagger, text) == [(kind, token)] * 6
 
 
 def test_the_tagger_adds_spans_and_keeps_the_checked_ones(tagger):
