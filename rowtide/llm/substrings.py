@@ -11,7 +11,9 @@ for which an aggregate takes the place of the tree.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from rowtide.llm.documents import (
     with_fields,
 )
 from rowtide.llm.suffix_tree import Anchors, maximal_repeats
-from rowtide.llm.words import Spelling, Words, combine, covered, offsets_of, ranges, run_sums
+from rowtide.llm.words import Spelling, Words, combine, covered, offsets_of, ranges, run_starts, run_sums
 from rowtide.operators.skew import broadcast_if_small, lookup_join, narrowed_to
 from rowtide.storage import Scratch
 
@@ -127,7 +129,7 @@ def _grouped_suffixes(documents: DataFrame, repeats: Repeats, scratch: Scratch)
 def _with_suffixes(documents: DataFrame, suffixes: DataFrame) -> DataFrame:
     """The documents that have any of ``suffixes``, with the list of theirs."""
     suffix = F.struct("position", "lead", "windows", "group")
-    lists = suffixes.groupBy("document").agg(F.collect_set(suffix).alias("suffixes"))
+    lists = suffixes.groupBy("document").agg(F.sort_array(F.collect_set(suffix)).alias("suffixes"))
     return narrowed_to(documents, lists, ["document"]).join(lists, "document")
 
 
@@ -164,20 +166,36 @@ def _spans_from_trees(documents: DataFrame, suffixes: DataFrame, repeats: Repeat
 
 
 def _spans_from_nodes(documents: DataFrame, suffixes: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
-    """Windows are named by 128-bit hashes here, so that every task reduces its copies to one row before the shuffle."""
+    """The spans under stems that are too common for a tree. Windows are known by 128-bit hashes here.
 
-    def hash_windows(texts: pa.Array, keys: pa.Array, suffixes: pa.Array) -> Columns:
+    Most such suffixes are copies of each other. So equal stretches of windows are merged first, and only the
+    earliest of each is taken apart into its windows.
+    """
+
+    def hash_stretches(texts: pa.Array, keys: pa.Array, suffixes: pa.Array) -> Columns:
         words, (owner, first, windows) = Words.split(texts), _unpack(suffixes)
+        anchors = words.offsets[owner] + suffixes.flatten().field("position").to_numpy()
+        stems, bounds = words.window_hashes(repeats.stem_words)[anchors], offsets_of(windows)
+        # In looping text, one stem anchors window after window. Such a run is one stretch.
+        opens = np.flatnonzero(run_starts(owner, stems, first - bounds[:-1]))
         starts = ranges(words.offsets[owner] + first, windows)
-        high, low = (words.window_hashes(repeats.window, seed)[starts].view(np.int64) for seed in (0, 1))
-        return {"document": keys.take(owner.repeat(windows)), "start": ranges(first, windows), "high": high, "low": low}
+        hashes = np.stack([words.window_hashes(repeats.window, seed)[starts] for seed in (0, 1)], axis=1)
+        stretches = [hashes[start:end].tobytes() for start, end in pairwise([*bounds[opens], len(hashes)])]
+        digests = [hashlib.blake2b(stretch, digest_size=16).digest() for stretch in stretches]
+        return {"document": keys.take(owner[opens]), "start": first[opens], "hashes": stretches, "node": digests}
+
+    def with_earliest(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, rows.groupBy("node").agg(F.min("document.doc_id").alias("earliest")), ["node"])
 
-    returns, node = f"{DOCUMENT_FIELD}, start BIGINT, high BIGINT, low BIGINT", ["high", "low"]
+    returns = f"{DOCUMENT_FIELD}, start BIGINT, hashes BINARY, node BINARY"
     located = _with_suffixes(documents, suffixes)
-    leaves = scratch.store(flat_map_texts(located, hash_windows, returns, F.col("document"), F.col("suffixes")))
-    earliest = leaves.groupBy(*node).agg(F.min("document.doc_id").alias("earliest"))
-    copies = lookup_join(leaves, earliest, node).where("document.doc_id > earliest")
-    return copies.select("document", "start", (F.col("start") + repeats.window).alias("end"))
+    stretches = scratch.store(flat_map_texts(located, hash_stretches, returns, F.col("document"), F.col("suffixes")))
+    stretches = scratch.store(with_earliest(stretches).withColumn("windows", F.expr("length(hashes) div 16")))
+    steps = stretches.where("document.doc_id = earliest").selectExpr("*", "explode(sequence(0, windows - 1)) AS step")
+    leaves = steps.selectExpr("document", "start + step AS start", "substring(hashes, 16 * step + 1, 16) AS node")
+    judged = stacked(stretches, with_earliest(leaves).withColumn("windows", F.lit(1)))
+    copies = judged.where("document.doc_id > earliest")
+    return copies.selectExpr("document", "start", f"start + windows + {repeats.window - 1} AS end")
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> Columns:
