@@ -190,12 +190,30 @@ def _spans_from_nodes(documents: DataFrame, suffixes: DataFrame, repeats: Repeat
     returns = f"{DOCUMENT_FIELD}, start BIGINT, hashes BINARY, node BINARY"
     located = _with_suffixes(documents, suffixes)
     stretches = scratch.store(flat_map_texts(located, hash_stretches, returns, F.col("document"), F.col("suffixes")))
-    stretches = scratch.store(with_earliest(stretches).withColumn("windows", F.expr("length(hashes) div 16")))
-    steps = stretches.where("document.doc_id = earliest").selectExpr("*", "explode(sequence(0, windows - 1)) AS step")
-    leaves = steps.selectExpr("document", "start + step AS start", "substring(hashes, 16 * step + 1, 16) AS node")
-    judged = stacked(stretches, with_earliest(leaves).withColumn("windows", F.lit(1)))
-    copies = judged.where("document.doc_id > earliest")
-    return copies.selectExpr("document", "start", f"start + windows + {repeats.window - 1} AS end")
+    end = F.expr(f"start + length(hashes) div 16 + {repeats.window - 1}")
+    stretches = scratch.store(with_earliest(stretches).withColumn("end", end))
+    originals = stretches.where("document.doc_id = earliest").select("document", "start", "hashes")
+    leaves = scratch.store(_distinct_windows(originals, repeats.window))
+    copies = stacked(stretches, with_earliest(leaves)).where("document.doc_id > earliest")
+    return copies.select("document", "start", "end")
+
+
+def _distinct_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """Each window of a stretch as a ``node`` and a span, in which its overlapping occurrences are united."""
+
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
+        packed = batch["hashes"].to_pylist()
+        hashes = np.frombuffer(b"".join(packed), np.uint64).reshape(-1, 2)
+        counts = np.array([len(stretch) // 16 for stretch in packed])
+        rows, starts = np.arange(len(batch)).repeat(counts), ranges(batch["start"].to_numpy(), counts)
+        order = np.lexsort((*hashes.T, rows))
+        rows, starts, hashes = rows[order], starts[order], hashes[order]
+        opens = np.flatnonzero(run_starts(rows, *hashes.T) | (np.diff(starts, prepend=0) > window))
+        spans = {"start": starts[opens], "end": np.maximum.reduceat(starts, opens) + window}
+        nodes = [node.tobytes() for node in hashes[opens]]
+        return pa.record_batch({"document": batch["document"].take(rows[opens]), **spans, "node": nodes})
+
+    return stretches.mapInArrow(lambda batches: map(split, batches), f"{_SPANS}, node BINARY")
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> Columns:
