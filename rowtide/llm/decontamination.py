@@ -3,7 +3,10 @@
 Every window of a benchmark item is a set of positioned shingles, ordered by their rarity in the corpus. A stretch
 of a document that contains enough of the set must contain one of its first few shingles, so only that prefix is
 joined. A matching shingle fixes where the window would lie; candidates that do not fit into the document are
-dropped, and the rest are compared word by word. All is Spark SQL, and the search shuffles only counts and hits.
+dropped, and the rest are compared word by word.
+
+All is Spark SQL. The corpus is searched twice, whatever the size of the benchmark: once for rarity and once for
+candidates. Both times a Bloom filter of bounded size discards nearly all of its shingles where they are read.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.frames import stacked
 from rowtide.llm.documents import document_key, look_up, with_fields
 from rowtide.operators.skew import broadcast_if_small
 from rowtide.storage import Scratch
@@ -27,14 +29,16 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 class Matching:
     """A window occurs where at least ``min_percent`` of its shingles stand in their places.
 
-    The benchmark is broadcast in blocks of about ``block_rows`` rows, some tens of megabytes each, and the
-    corpus is read twice per block.
+    The other two settings bound what is broadcast, to some tens of megabytes each, and do not change the result.
+    A Bloom filter has at most ``max_filter_cells`` cells of 64 bits, and stays selective up to about ten shingles
+    per cell. If there are more than ``max_broadcast_prefixes`` prefix shingles, the candidates are shuffled to them.
     """
 
     window_words: int = 10
     shingle_words: int = 3
     min_percent: int = 100
-    block_rows: int = 200_000
+    max_filter_cells: int = 1 << 20
+    max_broadcast_prefixes: int = 200_000
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -61,11 +65,10 @@ def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> D
         shingles = scratch.store(_window_shingles(benchmark, matching))
         widths = sorted(row.width for row in shingles.select("width").distinct().collect())
         corpus = _corpus_shingles(documents, widths or [matching.shingle_words])
-        wanted = _blocks(shingles.select("shingle").distinct(), matching)
-        counts = stacked(*(corpus.join(block, "shingle", "left_semi") for block in wanted)).groupBy("shingle").count()
+        counts = _screened(corpus, shingles, matching).where("may_match").groupBy("shingle").count()
         prefixes = scratch.store(_prefixes(shingles.join(counts, "shingle", "left")))
-        hits = stacked(*(_occurrences(corpus, block, matching) for block in _blocks(prefixes, matching)))
-        return scratch.keep(_per_document(hits))
+        candidates = _with_surroundings(_screened(corpus, prefixes, matching), matching)
+        return scratch.keep(_per_document(_occurrences(candidates, prefixes, matching)))
 
 
 def _words() -> Column:
@@ -94,8 +97,8 @@ def _window_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _corpus_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
     """One row per word and shingle width, and one for a text without words.
 
-    The rows all refer to their document's ``words``. They are consumed by broadcast joins in the same generated
-    loop, so that array is never copied.
+    The rows all refer to their document's ``words``. They are screened in the same generated loop, so that array
+    is never copied.
     """
     tokenised = documents.select(document_key().alias("document"), _words().alias("words"))
     positions = tokenised.select("*", F.posexplode_outer("words").alias("position", "word")).drop("word")
@@ -103,10 +106,34 @@ def _corpus_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
     return positions.withColumn("width", width).withColumn("shingle", _shingle("words", "position", widths[-1]))
 
 
-def _blocks(rows: DataFrame, matching: Matching) -> list[DataFrame]:
-    count = max(1, -(-rows.count() // matching.block_rows))
-    block = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
-    return [F.broadcast(rows.where(block == number)) for number in range(count)]
+def _screened(corpus: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Add ``may_match``, which is true for every shingle of the stored table ``wanted`` and for few others.
+
+    A shingle's highest bits pick its cell of the Bloom filter, and its lowest pick four bits in that cell.
+    """
+    address_bits = max(1, min(wanted.count(), matching.max_filter_cells).bit_length() - 1)
+    cell = F.shiftrightunsigned("shingle", 64 - address_bits)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int((shingle >> {lowest}) & 63))" for lowest in (0, 6, 12, 18)))
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    probed = corpus.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
+    return probed.withColumn("may_match", F.col("bits").bitwiseAND(mask).eqNullSafe(mask))
+
+
+def _with_surroundings(screened: DataFrame, matching: Matching) -> DataFrame:
+    """The shingles that may match, each with the ``excerpt`` from ``excerpt_start`` on that its windows can reach.
+
+    Each document's first row stays in any case, to carry ``n_words``.
+    """
+    reach = matching.window_words - 1
+    first = F.greatest(F.col("position") - reach, F.lit(0))
+    return screened.where("may_match OR coalesce(position, 0) = 0").select(
+        "document",
+        "shingle",
+        "position",
+        F.size("words").alias("n_words"),
+        first.alias("excerpt_start"),
+        F.slice("words", first + 1, 2 * reach + 1).alias("excerpt"),
+    )
 
 
 def _prefixes(counted: DataFrame) -> DataFrame:
@@ -117,20 +144,21 @@ def _prefixes(counted: DataFrame) -> DataFrame:
     return prefixes.select("shingle", "item_id", "window", "offset", "size", "needed")
 
 
-def _occurrences(corpus: DataFrame, prefixes: DataFrame, matching: Matching) -> DataFrame:
-    """The verified occurrences, and for each document one row that carries its length even if it has none."""
+def _occurrences(candidates: DataFrame, prefixes: DataFrame, matching: Matching) -> DataFrame:
+    """Each candidate with a ``hit`` for every window that it verifies, or a null one. Spark splits hot shingles."""
     start, length = F.col("position") - F.col("offset"), F.size("window")
-    fits = (start >= 0) & (start + length <= F.size("words"))
+    fits = (start >= 0) & (start + length <= F.col("n_words"))
     width = length - F.col("size") + 1
 
     def in_place(offset: int) -> Column:
-        same = F.slice("words", start + offset + 1, width) == F.slice("window", offset + 1, width)
+        found = F.slice("excerpt", start - F.col("excerpt_start") + offset + 1, width)
+        same = found == F.slice("window", offset + 1, width)
         return ((F.col("size") > offset) & same).cast("int")
 
     contained = F.when(fits, sum(map(in_place, range(matching.window_words))) >= F.col("needed"))
     hit = F.when(contained, F.struct("item_id", F.struct(start.alias("start"), length.alias("length")).alias("span")))
-    candidates = corpus.join(prefixes, "shingle", "left").where("offset IS NOT NULL OR coalesce(position, 0) = 0")
-    return candidates.select("document", F.size("words").alias("n_words"), hit.alias("hit"))
+    windows = F.broadcast(prefixes) if prefixes.count() <= matching.max_broadcast_prefixes else prefixes.hint("merge")
+    return candidates.join(windows, "shingle", "left").select("document", "n_words", hit.alias("hit"))
 
 
 def _per_document(hits: DataFrame) -> DataFrame:

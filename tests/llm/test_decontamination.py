@@ -5,14 +5,15 @@ from random import Random
 import pytest
 
 from rowtide.llm.decontamination import Matching, find_contamination
+from rowtide.storage import Scratch, materialize
 from tests.llm import plain
 from tests.llm.corpora import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
-from tests.support.frames import bag
+from tests.support.frames import bag, physical_plan
 
 ITEMS = "item_id BIGINT, text STRING"
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_rows=200)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(max_filter_cells=32, max_broadcast_prefixes=10)])
 def test_hits_match_a_search_for_every_window(spark, matching):
     random = Random(0)
     items = [(number, prose(random, random.randint(9, 30))) for number in range(25)]
@@ -36,6 +37,17 @@ def test_a_lower_threshold_lengthens_the_prefix_and_forgives_an_edit(spark):
     assert bag(found.select("doc_id", "n_hit")) == bag((doc_id, 10 * (doc_id < 10)) for doc_id, _ in rows)
 
 
+def test_a_benchmark_too_large_to_broadcast_adds_no_pass_over_the_corpus(spark, monkeypatch):
+    random, plans, keep = Random(0), [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(physical_plan(rows)) or keep(scratch, rows))
+    items = [(number, prose(random, 30)) for number in range(50)]
+    corpus = materialize(documents(spark, items[:3]))
+    found = find_contamination(corpus, documents(spark, items, ITEMS), Matching(max_broadcast_prefixes=10))
+    assert bag(found.select("doc_id", "n_hit")) == bag([(0, 30), (1, 30), (2, 30)])
+    (search,) = plans
+    assert [search.count(step) for step in ("posexplode", "BroadcastExchange", "SortMergeJoin")] == [1, 1, 1]
+
+
 def test_empty_tables(spark):
     no_items, one_item = documents(spark, [], ITEMS), documents(spark, [(1, "two words")], ITEMS)
     assert find_contamination(documents(spark, [(1, "two words")]), no_items).first()[2:] == (2, 0, [], False)
