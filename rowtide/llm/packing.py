@@ -1,6 +1,6 @@
 """Packing documents into training sequences of several permitted lengths, by best fit.
 
-Only a document longer than the longest sequence is cut. Pieces are dealt at random into shards, each of which
+Only a document longer than the longest sequence is cut. Pieces are dealt by hash into shards, each of which
 sees the corpus's mix of lengths and is packed on its own: longest piece first, into the open sequence that it
 fills best, or else into a new one of the length that costs least per token. In the end every sequence shrinks
 to the cheapest length that holds its contents.
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.documents import DOCUMENT_FIELD, Columns, document_key, flat_map_texts
 from rowtide.llm.tokens import encode
+from rowtide.session import shuffle_partitions
 from rowtide.storage import materialize
 
 _PLACED = f"{DOCUMENT_FIELD}, first_token BIGINT, n_tokens BIGINT, sequence_id BIGINT, offset BIGINT, capacity BIGINT"
+_COPIES_PER_RUN = 100_000
 
 
 def training_costs(lengths: Sequence[int], fixed: float = 64, attention_parity: int = 49_152) -> dict[int, float]:
@@ -47,6 +49,7 @@ def pack_documents(
     The ``n_tokens`` from ``first_token`` of document ``doc_id`` lie at ``offset`` in sequence ``sequence_id``,
     whose length is ``capacity``; ``text_hash`` tells apart documents that share an id. Every row is packed,
     repeated ones too, and ends with one end-of-text token, which is all that a null or empty text has.
+    The same rows give the same sequences, however they are ordered or split into files.
     """
 
     def count_tokens(texts: pa.Array, keys: pa.Array) -> Columns:
@@ -64,15 +67,25 @@ def pack_documents(
 
     longest = max(costs)
     lengths = flat_map_texts(documents, count_tokens, f"{DOCUMENT_FIELD}, length BIGINT", document_key())
-    cut = lengths.withColumn("first_token", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(longest))))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(longest))
+    cut = _number_copies(lengths).withColumn("first_token", F.explode(starts))
     sized = cut.withColumn("n_tokens", F.least(F.col("length") - F.col("first_token"), F.lit(longest)))
-    # The draws are stored, so that a retried task sees the same shard. They spread even identical rows.
-    pieces = materialize(sized.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    draw = F.xxhash64("document", "copy", "first_token").alias("draw")
+    pieces = materialize(sized.select("document", "first_token", "n_tokens", draw))
     shards = max(1, -(-pieces.count() // pieces_per_shard))
-    dealt = pieces.withColumn("shard", F.pmod("draw", F.lit(shards))).drop("length")
+    dealt = pieces.withColumn("shard", F.pmod("draw", F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PLACED).selectExpr("document.*", "* EXCEPT (document)")
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts equal rows from 0. Very many of them are numbered in runs, by several tasks."""
+    counted = rows.groupBy(*rows.columns).count()
+    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_RUN})) AS run")
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "run")
+    copies = F.sequence("run", F.least(F.col("run") + _COPIES_PER_RUN, "count") - 1)
+    return spread.select(*rows.columns, F.explode(copies).alias("copy"))
+
+
 def assemble_sequences(documents: DataFrame, placements: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
     """The sequences that ``placements`` describe: ``sequence_id``, ``capacity``, unpadded ``tokens``, ``offsets``."""
     longest = placements.agg(F.max("n_tokens")).first()[0] or 1

@@ -6,6 +6,7 @@ from random import Random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowtide.llm import packing
 from rowtide.llm.packing import assemble_sequences, best_fit, pack, pack_documents, training_costs
 from rowtide.llm.tokens import encode, load_tokenizer
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -54,5 +55,14 @@ def test_sequences_hold_every_token_once(spark):
     assert tokens == sum(len(ids) for _, ids in encoded) > 0.95 * sum(row.capacity for row in sequences.values())
 
 
+def test_the_sequences_do_not_depend_on_the_order_or_layout_of_the_rows(spark, monkeypatch):
+    random, tokenizer, costs = Random(0), load_tokenizer(), training_costs((128, 256))
+    rows = [(doc_id, prose(random, random.randint(1, 150))) for doc_id in range(100)] + [(None, "the same row")] * 20
+    first = bag(pack_documents(documents(spark, rows), tokenizer, costs, pieces_per_shard=40))
+    monkeypatch.setattr(packing, "_COPIES_PER_RUN", 7)
+    reordered = documents(spark, rows[::-1]).repartition(5)
+    assert bag(pack_documents(reordered, tokenizer, costs, pieces_per_shard=40)) == first
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), load_tokenizer()).collect() == []
