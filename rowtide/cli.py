@@ -15,6 +15,7 @@ from rowtide.model import BIGINT, INT, SourceTable, envelope_record_schema, stru
 from rowtide.operators.topics import as_deliveries
 from rowtide.plans.catalog import all_plans
 from rowtide.session import build_session
+from rowtide.sinks.window_files import WindowFiles
 from rowtide.sources.files import stream_parquet
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.topics import START_POLICIES, BusTopic, FileTopic, KafkaTopic, KeyedTopic
@@ -58,7 +59,10 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     registry, source = SchemaRegistry.at(spark, args.registry), _source(args)
-    options = {"table": args.table, "output": args.output, "start": args.start, "strict": not args.lenient}
+    if args.pretty and not args.output:
+        raise SystemExit("--pretty needs --output")
+    files = WindowFiles(spark, args.output, pretty=args.pretty) if args.output else None
+    options = {"table": args.table, "output": files, "start": args.start, "strict": not args.lenient}
     ingest_topic(_topic(spark, args), registry, source, _consumer(args), **options).awaitTermination()
 
 
@@ -128,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     destination = options.add_mutually_exclusive_group(required=True)
     destination.add_argument("--table", help="a path, or a name in the catalog")
     destination.add_argument("--output", help="folder for one text file per two-second window")
+    options.add_argument("--pretty", action="store_true", help="write the text with one field per line")
     options.add_argument("--start", choices=START_POLICIES, default="earliest")
     options.add_argument("--lenient", action="store_true", help="skip undecodable messages instead of failing")
 

@@ -23,26 +23,35 @@ WINDOW = "window_start_ms"
 
 @dataclass(frozen=True)
 class WindowFiles:
-    """Text files under ``<path>/window_start_ms=<start>/``; lines without a time share one more folder."""
+    """Text files under ``<path>/window_start_ms=<start>/``; lines without a time share one more folder.
+
+    ``pretty`` files are for people to read: they have one field per line, and a blank line after each record.
+    """
 
     spark: SparkSession
     path: str
     window_ms: int = TRANSPORT_WINDOW_MS
+    pretty: bool = False
+
+    @property
+    def record_end(self) -> str:
+        return "\n\n" if self.pretty else "\n"
 
     def lines_of(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row as a ``line`` in the window of its column ``time``, which the line leaves out."""
-        line = json_line(F.struct(*rows.drop(time).columns)).alias("line")
+        line = json_line(F.struct(*rows.drop(time).columns), self.pretty).alias("line")
         return rows.select(window_start_ms(time, self.window_ms).alias(WINDOW), line)
 
     def write_windows(self, lines: DataFrame) -> None:
         """Write whole windows, as one file each. Each takes the place of what its window held; other windows stay."""
         gathered = lines.select(WINDOW, "line").repartition(shuffle_partitions(self.spark), WINDOW)
         writer = gathered.write.partitionBy(WINDOW).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").text(self.path)
+        writer.mode("overwrite").text(self.path, lineSep=self.record_end)
 
     def stream_writer(self, lines: DataFrame) -> DataStreamWriter:
         """Add files as lines arrive, one per task and window, with no shuffle and no rewriting."""
-        return lines.select(WINDOW, "line").writeStream.format("text").partitionBy(WINDOW).option("path", self.path)
+        writer = lines.select(WINDOW, "line").writeStream.format("text").partitionBy(WINDOW)
+        return writer.options(path=self.path, lineSep=self.record_end)
 
     def read(self, columns: StructType) -> DataFrame:
         """The lines as typed rows, after the start of their window. An unreadable line is an error."""
@@ -52,7 +61,8 @@ class WindowFiles:
         # By default Spark would start a task for each folder just to list its one file.
         listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            return self.spark.read.schema(schema).json(self.path, mode="FAILFAST").select(WINDOW, *columns.names)
+            records = self.spark.read.schema(schema).json(self.path, mode="FAILFAST", lineSep=self.record_end)
+            return records.select(WINDOW, *columns.names)
 
 
 @dataclass(frozen=True)
@@ -67,7 +77,8 @@ class MomentWriter:
         window = root / f"{WINDOW}={self.moment_ms - self.moment_ms % self.files.window_ms}"
         staged, target = root / f"_staged/{uuid.uuid4().hex}", window / f"written_by={load or Load()}"
         if not target.exists():
-            rows.select(json_line(F.struct("*"))).write.text(staged.path)
+            lines = rows.select(json_line(F.struct("*"), self.files.pretty))
+            lines.write.text(staged.path, lineSep=self.files.record_end)
             window.make_folder()
             staged.move_to(target)
 

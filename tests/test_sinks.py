@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from rowtide.model import BIGINT, STRING, struct_of
 from rowtide.sinks.append_table import AppendTable, open_table
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
-from rowtide.sinks.window_files import WindowFiles, WindowWriter
+from rowtide.sinks.window_files import MomentWriter, WindowFiles, WindowWriter
 from rowtide.storage import NumberedFiles, SharedPath, work_folder
 from tests.support.faults import CRASH, crash_at_step
 from tests.support.frames import bag, frame, session_settings
@@ -141,6 +142,23 @@ def test_a_batch_of_lines_reads_and_writes_only_its_own_minute(spark, tmp_path,
     assert [(len(files), lines) for files, lines in work] == [(1, 10)] * 20
 
 
+@pytest.mark.parametrize("route", ["by window", "by moment", "as a stream"])
+def test_pretty_files_have_a_field_per_line_and_read_back(spark, tmp_path, path, rows, consumer, route):
+    files, values = WindowFiles(spark, path, pretty=True), [(1, "blank\n\nline"), (2, None)]
+    timed = rows(*values).withColumn("msg_ts", F.timestamp_seconds(F.lit(3)))
+    if route == "by window":
+        WindowWriter(files, str(tmp_path / "journal")).append(timed, Load("job", 0))
+    elif route == "by moment":
+        MomentWriter(files, 3000).append(rows(*values))
+    else:
+        timed.write.parquet(str(tmp_path / "feed"))
+        feed = spark.readStream.schema(timed.schema).parquet(str(tmp_path / "feed"))
+        consumer.start(spark, files.stream_writer(files.lines_of(feed, "msg_ts")))
+    text = "".join(file.read_text() for file in Path(path).rglob("part-*.txt"))
+    assert '{\n  "id" : 2,\n  "name" : null\n}\n\n' in text
+    assert bag(files.read(SCHEMA)) == bag((2000, *row) for row in values)
+
+
 def test_a_small_batch_reads_a_small_share_of_a_clustered_table(spark, path, rows):
     table = VersionedTable(spark, path, SCHEMA, ["id"], cluster_by="id")
     table.replace(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS id", "'base' AS name"))
