@@ -15,9 +15,10 @@ from rowtide.model import REGISTRY_SCHEMA
 from rowtide.operators.skew import broadcast_if_small
 
 # Schemas always travel with the tasks. A registry within both limits (64 MiB in all) goes whole, which spares
-# a pass over the messages; of a larger one go the schemas that the messages name.
+# a pass over the messages; of a larger one go the schemas that the messages name. A stream may come to name any.
 MAX_INLINE_SCHEMAS = 2048
 MAX_INLINE_SCHEMA_BYTES = 32 * 1024
+MAX_STREAM_SCHEMA_BYTES = MAX_INLINE_SCHEMAS * MAX_INLINE_SCHEMA_BYTES
 
 # Spark searches a map entry by entry, so beyond this many subjects a join is faster.
 MAX_SEARCHED_SUBJECTS = 64
@@ -111,6 +112,8 @@ class SchemaRegistry:
 
     def _named_by(self, rows: DataFrame, schema_ids: list[Column]) -> list[Row]:
         if rows.isStreaming:
-            raise ValueError("with a registry this large, code a stream batch by batch")
+            if self.texts().agg(F.sum(F.octet_length("schema_json"))).first()[0] > MAX_STREAM_SCHEMA_BYTES:
+                raise ValueError("with a registry this large, code a stream batch by batch")
+            return self.texts().collect()
         named = rows.select(F.explode(F.array(*schema_ids)).alias("schema_id")).distinct()
         return self.texts().join(named, "schema_id", "left_semi").collect()

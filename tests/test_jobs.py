@@ -87,6 +87,16 @@ def test_a_large_registry_changes_neither_the_results_nor_the_plan(spark, data,
     assert "Exchange" not in plan and "schema_json" not in plan
 
 
+def test_one_long_unrelated_schema_does_not_stop_a_stream(spark, data, registry, consumer, tmp_path):
+    def report(deliveries, source):
+        return codec.decode_report(deliveries, source, CHANGELOG_COLUMNS, "payload", DELIVERY_ID)
+
+    unrelated = spark.range(10_000, 10_001).selectExpr("id", "'other'", "1", "rpad('\"int\"', 33000)")
+    streamed = report(data.stream("bus_messages"), SchemaRegistry(lambda: registry.table.union(unrelated)))
+    consumer.start(spark, streamed.writeStream.format("parquet").option("path", str(tmp_path / "report")))
+    assert bag(spark.read.parquet(str(tmp_path / "report"))) == bag(report(data.read("bus_messages"), registry))
+
+
 def test_converting_or_compacting_twice_changes_nothing_more(data, registry):
     def convert(messages):
         converted = codec.reencode(messages, registry, OUTLET_CUSTOMERS.value_subject, 4).where("status = 'converted'")
