@@ -150,12 +150,13 @@ def _occurrences(candidates: DataFrame, prefixes: DataFrame, matching: Matching)
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     width = length - F.col("size") + 1
 
-    def in_place(offset: int) -> Column:
+    def in_place(offset: Column) -> Column:
         found = F.slice("excerpt", start - F.col("excerpt_start") + offset + 1, width)
-        same = found == F.slice("window", offset + 1, width)
-        return ((F.col("size") > offset) & same).cast("int")
+        return found == F.slice("window", offset + 1, width)
 
-    contained = F.when(fits, sum(map(in_place, range(matching.window_words))) >= F.col("needed"))
+    # As a higher-order function, this stays out of the loop over all words, which it would make too long to compile.
+    matched = F.size(F.filter(F.sequence(F.lit(0), F.col("size") - 1), in_place))
+    contained = F.when(fits, matched >= F.col("needed"))
     hit = F.when(contained, F.struct("item_id", F.struct(start.alias("start"), length.alias("length")).alias("span")))
     windows = F.broadcast(prefixes) if prefixes.count() <= matching.max_broadcast_prefixes else prefixes.hint("merge")
     return candidates.join(windows, "shingle", "left").select("document", "n_words", hit.alias("hit"))
