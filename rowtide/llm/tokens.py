@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import tiktoken
@@ -11,7 +13,12 @@ import tiktoken
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
+
+# The look-ahead above takes a stack entry per blank, and a million overflow the stack. Blanks that end a text take
+# none, so a text is encoded in parts that end in its long runs. Only Python counts \x1c to \x1f as blanks.
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK_RUN = re.compile(rf"(?<!{_BLANK}){_BLANK}{{100000,}}+(?!\Z)")
 
 
 def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
@@ -31,4 +38,9 @@ def end_of_text(tokenizer: tiktoken.Encoding) -> int:
 
 def encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
     """A document's token ids, closed by ``end_of_text``."""
-    return [*tokenizer.encode_ordinary(text), end_of_text(tokenizer)]
+    # The split pattern itself cuts before the last blank of a run, so these cuts change no token.
+    cuts = [run.end() - 1 for run in _LONG_BLANK_RUN.finditer(text)]
+    ids = []
+    for start, end in pairwise([0, *cuts, len(text)]):
+        ids += tokenizer.encode_ordinary(text[start:end])
+    return [*ids, end_of_text(tokenizer)]
