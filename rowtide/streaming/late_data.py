@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +17,7 @@ from rowtide.operators.topics import assign_windows
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
-from rowtide.storage import cached
+from rowtide.storage import SharedPath, cached
 from rowtide.streaming.consumer import Consumer
 
 
@@ -32,9 +35,13 @@ def count_with_cutoff(
     """Count messages per topic and window without end, in bounded state, and without losing any.
 
     A window is closed, and appended to ``closed_path`` for good, once its topic has had a message at least
-    ``lateness_ms`` past its end. Messages that a later batch brings for it go to ``late_path``, as do those
+    ``lateness_ms`` past its end. Messages that a later lot brings for it go to ``late_path``, as do those
     without a time. Spark's own watermark would drop these silently, so it is derived here from the open windows.
 
+    A lot is all that one run reads, or one trigger if the consumer has an interval. Its files are in no order of
+    time, so its batches are only gathered, in the consumer's ``lots`` folder, and then judged together. Messages
+    that are sure to count are gathered as counts. A judged lot is never read again and may be expired.
+
     A wrong clock must not close everything. So a minority of messages that lie beyond an empty period of
     ``max_gap_ms`` goes to ``late_path`` too, unless their time is that close to the moment at which they are read.
     """
@@ -44,30 +51,55 @@ def count_with_cutoff(
     closed, late = AppendTable(spark, closed_path, schema), AppendTable(spark, late_path, placed.schema)
     is_closed = F.expr(f"coalesce(window_start_ms + {window_ms + lateness_ms:d} <= clock_ms, false)")
     is_ahead = F.expr(f"coalesce(window_start_ms >= ahead_ms AND abs(newest_ms - read_ms) > {max_gap_ms:d}, false)")
-    is_late = F.isnull("msg_ts") | is_closed | is_ahead
+    is_late = F.isnull("newest_ms") | is_closed | is_ahead
+    may_be_late = F.isnull("newest_ms") | is_closed | (F.abs(F.col("newest_ms") - F.col("read_ms")) > max_gap_ms)
+    sums = [F.sum("messages").alias("messages"), F.max("newest_ms").alias("newest_ms")]
+    times = {"newest_ms": F.unix_millis("msg_ts"), "read_ms": F.unix_millis(F.current_timestamp())}
+    stamped = placed.withColumns(times).withColumn("messages", F.lit(1).cast(BIGINT))
 
-    def apply(batch: DataFrame, load: Load) -> None:
-        # The open windows are written last, so they are unchanged whenever the rest has to be repeated.
+    def lot_path(name: str) -> SharedPath:
+        return SharedPath(spark, consumer.state_path(f"lots/{still_open.identity}-{still_open.version}/{name}"))
+
+    def gather(batch: DataFrame, load: Load) -> None:
         if still_open.has_taken(load):
             return
-        earlier = still_open.read()
-        with cached(_horizons(batch, earlier, max_gap_ms)) as horizons:
-            judged = batch.join(broadcast_if_small(horizons), "topic", "left")
+        clocks = still_open.read().groupBy("topic").agg(F.max("newest_ms").alias("clock_ms"))
+        clocked = batch.join(broadcast_if_small(clocks), "topic", "left")
+        counts = clocked.where(~may_be_late).groupBy(*TOPIC_WINDOW).agg(*sums)
+        rows = stacked(clocked.where(may_be_late).select(stamped.columns), counts)
+        AppendTable(spark, lot_path("rows").path, stamped.schema.toNullable()).append(rows, load)
+        if consumer.interval:
+            end_lot(load)
+
+    def end_lot(load: Load) -> None:
+        lot_path("end").create_text(json.dumps(asdict(load)))
+        judge_lot()
+
+    def judge_lot() -> None:
+        # The open windows are written last, so they are unchanged whenever the rest has to be repeated.
+        load = Load(**json.loads(lot_path("end").read_text()))
+        lot, earlier = AppendTable(spark, lot_path("rows").path).read(), still_open.read()
+        with cached(_horizons(lot, earlier, max_gap_ms)) as horizons:
+            judged = lot.join(broadcast_if_small(horizons), "topic", "left")
             late.append(judged.where(is_late).select(placed.columns), load)
             timely = judged.where(~is_late).select(schema.names)
-            sums = [F.sum("messages").alias("messages"), F.max("newest_ms").alias("newest_ms")]
             windows = timely.unionByName(earlier).groupBy(*TOPIC_WINDOW).agg(*sums)
             with cached(windows.withColumn("clock_ms", F.max("newest_ms").over(Window.partitionBy("topic")))) as timed:
                 closed.append(timed.where(is_closed).select(schema.names), load)
                 still_open.replace(timed.where(~is_closed), load)
 
-    times = {"newest_ms": F.unix_millis("msg_ts"), "read_ms": F.unix_millis(F.current_timestamp())}
-    return consumer.each_batch(placed.withColumns(times).withColumn("messages", F.lit(1)), apply)
+    # A lot whose results are partly written must take no further messages.
+    if lot_path("end").exists():
+        judge_lot()
+    query = consumer.each_batch(stamped, gather)
+    if not consumer.interval and lot_path("rows").exists():
+        end_lot(Load(still_open.identity, still_open.version))
+    return query
 
 
-def _horizons(batch: DataFrame, open_windows: DataFrame, max_gap_ms: int) -> DataFrame:
-    """Per topic, its newest time before ``batch`` as ``clock_ms``, and from when on times are too far ``ahead_ms``."""
-    both = stacked(batch.select(*TOPIC_WINDOW, "messages"), open_windows)
+def _horizons(lot: DataFrame, open_windows: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Per topic, its newest time before ``lot`` as ``clock_ms``, and from when on times are too far ``ahead_ms``."""
+    both = stacked(lot.select(*TOPIC_WINDOW, "messages"), open_windows)
     periods = both.groupBy("topic", floor_to("window_start_ms", max_gap_ms).alias("period"))
     periods = periods.agg(F.sum("messages").alias("messages"), F.max("newest_ms").alias("newest_ms"))
     topic = Window.partitionBy("topic")

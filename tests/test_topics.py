@@ -32,7 +32,7 @@ from rowtide.streaming.monitors import DECODE_METRICS, count_decoding, count_ope
 from rowtide.streaming.relay_match import match_sightings, sightings
 from rowtide.streaming.transport import archive, relay, resume_group, resume_relay
 from tests.support.brute_force import BruteForce
-from tests.support.faults import run_with_crashes
+from tests.support.faults import CRASH, crash_after_each_write, run_with_crashes
 from tests.support.frames import add_file, bag, frame
 from tests.support.plain_avro import EPOCH, encode_message
 
@@ -293,6 +293,20 @@ def test_neither_a_future_time_nor_another_topic_closes_windows(spark, topic, se
     assert bag(cutoff_report(spark, **paths).drop("topic")) == bag(report)
 
 
+def test_batches_of_one_lot_close_no_windows_for_each_other(spark, topic, send, consumer, tmp_path, one_file_per_batch):
+    paths = {f"{name}_path": str(tmp_path / name) for name in ("closed", "open", "late")}
+    send(message(0, at_ms=60_000))
+    send(message(1), message(2, at_ms=None))
+    # Stop after either batch, and then after the lot's first result.
+    for _ in range(3):
+        with crash_after_each_write(), pytest.raises(Exception, match=CRASH):
+            count_with_cutoff(topic.stream(consumer), consumer, lateness_ms=5000, **paths)
+    send(message(3))
+    count_with_cutoff(topic.stream(consumer), consumer, lateness_ms=5000, **paths)
+    report = [(0, 1, 1, True), (60_000, 1, 0, False), (None, 0, 1, True)]
+    assert bag(cutoff_report(spark, **paths).drop("topic")) == bag(report)
+
+
 def test_the_registry_can_be_read_from_its_own_topic(spark):
     def entry(offset, subject, version, **fields):
         key = {"keytype": "SCHEMA", "subject": subject, "version": version}
