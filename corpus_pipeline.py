@@ -14,7 +14,7 @@ from rowtide.llm.documents import restore_columns, set_columns_aside
 from rowtide.llm.jaccard import drop_near_duplicates
 from rowtide.llm.language import UNDETERMINED, fit_language_model, identify_language
 from rowtide.llm.lines import drop_common_lines
-from rowtide.llm.packing import pack_documents
+from rowtide.llm.packing import pack_sequences
 from rowtide.llm.queries import read_table
 from rowtide.llm.tokens import load_tokenizer
 from rowtide.storage import work_folder, write_table
@@ -50,8 +50,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document's tokens their place in a training sequence."""
-    return pack_documents(docs, load_tokenizer())
+    """Assemble the documents' tokens into training sequences, each of which names the ``pieces`` that it holds."""
+    return pack_sequences(docs, load_tokenizer())
 
 
 STAGES = [

@@ -11,19 +11,23 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.documents import DOCUMENT_FIELD, Columns, document_key, flat_map_texts
-from rowtide.llm.tokens import encode
+from rowtide.llm.tokens import encode, end_of_text
 from rowtide.session import shuffle_partitions
-from rowtide.storage import materialize
+from rowtide.storage import materialize, work_folder, write_table
 
 _PLACED = f"{DOCUMENT_FIELD}, first_token BIGINT, n_tokens BIGINT, sequence_id BIGINT, offset BIGINT, capacity BIGINT"
+_PIECE = "STRUCT<doc_id: BIGINT, first_token: BIGINT, n_tokens: BIGINT, offset: BIGINT>"
+_SEQUENCE = f"sequence_id BIGINT, capacity BIGINT, tokens ARRAY<INT>, pieces ARRAY<{_PIECE}>"
 _COPIES_PER_RUN = 100_000
 
 
@@ -56,49 +60,99 @@ def pack_documents(
         return {"document": keys, "length": [len(encode(tokenizer, text)) for text in texts.to_pylist()]}
 
     def pack_shard(pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by([("n_tokens", "descending"), ("draw", "ascending")])
-        plan = pack(pieces["n_tokens"].to_pylist(), costs)
-        placed = {
-            "sequence_id": np.array(plan.bins) * shards + pieces["shard"].to_numpy(),
-            "offset": np.array(plan.offsets),
-            "capacity": np.array(plan.capacities)[plan.bins],
-        }
-        return pa.table({name: pieces[name] for name in ("document", "first_token", "n_tokens")} | placed)
+        return _place(pieces, costs, shards)
 
     longest = max(costs)
     lengths = flat_map_texts(documents, count_tokens, f"{DOCUMENT_FIELD}, length BIGINT", document_key())
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(longest))
-    cut = _number_copies(lengths).withColumn("first_token", F.explode(starts))
+    cut = _number_copies(lengths.groupBy(*lengths.columns).count()).withColumn("first_token", F.explode(starts))
     sized = cut.withColumn("n_tokens", F.least(F.col("length") - F.col("first_token"), F.lit(longest)))
-    draw = F.xxhash64("document", "copy", "first_token").alias("draw")
-    pieces = materialize(sized.select("document", "first_token", "n_tokens", draw))
+    pieces = materialize(sized.select("document", "first_token", "n_tokens", _draw()))
     shards = max(1, -(-pieces.count() // pieces_per_shard))
     dealt = pieces.withColumn("shard", F.pmod("draw", F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PLACED).selectExpr("document.*", "* EXCEPT (document)")
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy``, which counts equal rows from 0. Very many of them are numbered in runs, by several tasks."""
-    counted = rows.groupBy(*rows.columns).count()
+def pack_sequences(
+    documents: DataFrame,
+    tokenizer: tiktoken.Encoding,
+    costs: Mapping[int, float] = DEFAULT_COSTS,
+    pieces_per_shard: int = 4096,
+) -> DataFrame:
+    """The training sequences: ``sequence_id``, ``capacity``, unpadded ``tokens``, and the ``pieces`` that they hold.
+
+    They are those that ``assemble_sequences`` makes of the plan of ``pack_documents``. But here the tokens travel
+    with their piece to its shard and are assembled there, so no text is tokenised twice and nothing is joined.
+    """
+    longest, token_type = max(costs), np.min_scalar_type(end_of_text(tokenizer))
+
+    def cut_pieces(texts: pa.Array, keys: pa.Array) -> Columns:
+        pieces = _cut_pieces(tokenizer, longest, texts, keys)
+        return {**pieces, "tokens": [np.array(ids, token_type).tobytes() for ids in pieces["tokens"]]}
+
+    def assemble_shard(pieces: pa.Table) -> pa.Table:
+        placed = _place(pieces, costs, shards).sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        firsts = np.flatnonzero(placed["offset"].to_numpy() == 0)
+        piece_bounds = np.append(firsts, len(placed))
+        token_bounds = np.append(0, placed["n_tokens"].to_numpy().cumsum())[piece_bounds]
+        tokens = np.frombuffer(b"".join(placed["tokens"].to_pylist()), token_type).astype(np.int32)
+        held = placed.select(["first_token", "n_tokens", "offset"])
+        held = held.add_column(0, "doc_id", pc.struct_field(placed["document"], "doc_id"))
+        lists = {
+            "tokens": pa.ListArray.from_arrays(token_bounds, tokens),
+            "pieces": pa.ListArray.from_arrays(piece_bounds, held.to_struct_array().combine_chunks()),
+        }
+        return pa.table({name: placed[name].take(firsts) for name in ("sequence_id", "capacity")} | lists)
+
+    cut = flat_map_texts(documents, cut_pieces, f"{DOCUMENT_FIELD}, first_token BIGINT, tokens BINARY", document_key())
+    counted = write_table(cut.groupBy(*cut.columns).count(), work_folder(documents.sparkSession, "step"))
+    shards = max(1, -(-(counted.agg(F.sum("count")).first()[0] or 0) // pieces_per_shard))
+    single = counted.where("count = 1").selectExpr(*cut.columns, "0L AS copy")
+    numbered = single.unionByName(_number_copies(counted.where("count > 1")))
+    size = F.expr(f"length(tokens) DIV {token_type.itemsize}").alias("n_tokens")
+    dealt = numbered.select(*cut.columns, size, _draw()).withColumn("shard", F.pmod("draw", F.lit(shards)))
+    return dealt.groupBy("shard").applyInArrow(assemble_shard, _SEQUENCE)
+
+
+def _draw() -> Column:
+    return F.xxhash64("document", "copy", "first_token").alias("draw")
+
+
+def _place(pieces: pa.Table, costs: Mapping[int, float], shards: int) -> pa.Table:
+    """One shard's pieces, with ``sequence_id``, ``offset`` and ``capacity`` in place of ``draw`` and ``shard``."""
+    pieces = pieces.sort_by([("n_tokens", "descending"), ("draw", "ascending")])
+    plan = pack(pieces["n_tokens"].to_pylist(), costs)
+    placed = {
+        "sequence_id": np.array(plan.bins) * shards + pieces["shard"].to_numpy(),
+        "offset": np.array(plan.offsets),
+        "capacity": np.array(plan.capacities)[plan.bins],
+    }
+    return pa.table({name: pieces[name] for name in pieces.column_names if name not in ("draw", "shard")} | placed)
+
+
+def _number_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``count`` times, as ``copy`` 0, 1 and so on. Very many are made in runs, by several tasks."""
+    columns = counted.drop("count").columns
     runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_RUN})) AS run")
-    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "run")
+    spread = runs.repartition(shuffle_partitions(counted.sparkSession), *columns, "run")
     copies = F.sequence("run", F.least(F.col("run") + _COPIES_PER_RUN, "count") - 1)
-    return spread.select(*rows.columns, F.explode(copies).alias("copy"))
+    return spread.select(*columns, F.explode(copies).alias("copy"))
+
+
+def _cut_pieces(tokenizer: tiktoken.Encoding, longest: int, texts: pa.Array, keys: pa.Array) -> Columns:
+    encoded = [encode(tokenizer, text) for text in texts.to_pylist()]
+    pieces = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), longest)]
+    return {
+        "document": keys.take([row for row, _ in pieces]),
+        "first_token": [start for _, start in pieces],
+        "tokens": [encoded[row][start : start + longest] for row, start in pieces],
+    }
 
 
 def assemble_sequences(documents: DataFrame, placements: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
     """The sequences that ``placements`` describe: ``sequence_id``, ``capacity``, unpadded ``tokens``, ``offsets``."""
     longest = placements.agg(F.max("n_tokens")).first()[0] or 1
-
-    def cut_pieces(texts: pa.Array, keys: pa.Array) -> Columns:
-        encoded = [encode(tokenizer, text) for text in texts.to_pylist()]
-        pieces = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids), longest)]
-        return {
-            "document": keys.take([row for row, _ in pieces]),
-            "first_token": [start for _, start in pieces],
-            "tokens": [encoded[row][start : start + longest] for row, start in pieces],
-        }
-
+    cut_pieces = partial(_cut_pieces, tokenizer, longest)
     returns = f"{DOCUMENT_FIELD}, first_token BIGINT, tokens ARRAY<INT>"
     pieces = flat_map_texts(documents.select("doc_id", "text").distinct(), cut_pieces, returns, document_key())
     keyed = placements.withColumn("document", F.struct("doc_id", "text_hash"))

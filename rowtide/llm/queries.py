@@ -13,7 +13,7 @@ from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.jaccard import find_near_duplicates
 from rowtide.llm.language import fit_language_model, identify_language
 from rowtide.llm.lines import drop_common_lines
-from rowtide.llm.packing import pack_documents
+from rowtide.llm.packing import pack_sequences
 from rowtide.llm.personal_data import find_personal_data, fit_tagger
 from rowtide.llm.substrings import remove_repeats
 from rowtide.llm.tokens import load_tokenizer
@@ -123,5 +123,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document's tokens go, in sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), load_tokenizer()).drop("text_hash")
+    """Where every document's tokens lie in sequences of 512 to 8,192 tokens, with each assembled sequence's digest."""
+    sequences = pack_sequences(read_table(spark, data_dir, "documents"), load_tokenizer())
+    listed = F.array_join(F.col("tokens").cast("ARRAY<STRING>"), ",")
+    digested = sequences.withColumn("sequence_sha256", _digest(listed))
+    pieces = digested.selectExpr("inline(pieces)", "sequence_id", "capacity", "sequence_sha256")
+    return pieces.select("doc_id", "first_token", "n_tokens", "sequence_id", "offset", "capacity", "sequence_sha256")

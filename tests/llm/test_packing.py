@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm import packing
-from rowtide.llm.packing import assemble_sequences, best_fit, pack, pack_documents, training_costs
+from rowtide.llm.packing import assemble_sequences, best_fit, pack, pack_documents, pack_sequences, training_costs
 from rowtide.llm.tokens import encode, load_tokenizer
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support.frames import bag
@@ -64,5 +64,17 @@ def test_the_sequences_do_not_depend_on_the_order_or_layout_of_the_rows(spark, m
     assert bag(pack_documents(reordered, tokenizer, costs, pieces_per_shard=40)) == first
 
 
+def test_packing_in_one_step_gives_the_sequences_of_the_plan(spark):
+    random, tokenizer, costs = Random(0), load_tokenizer(), training_costs((128, 256, 512))
+    rows = [(doc_id, prose(random, random.randint(1, 150))) for doc_id in range(100)]
+    corpus = with_clashing_columns(documents(spark, rows + odd_rows(long_words=5000) + [(7000, "the same row")] * 100))
+    placements = pack_documents(corpus, tokenizer, costs, pieces_per_shard=60)
+    sequences = pack_sequences(corpus, tokenizer, costs, pieces_per_shard=60)
+    assembled = assemble_sequences(corpus, placements, tokenizer)
+    assert bag(sequences.selectExpr("* EXCEPT (pieces)", "pieces.offset")) == bag(assembled)
+    pieces = sequences.selectExpr("sequence_id", "capacity", "inline(pieces)")
+    assert bag(pieces) == bag(placements.select(pieces.columns))
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), load_tokenizer()).collect() == []

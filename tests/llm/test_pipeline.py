@@ -5,8 +5,9 @@ from random import Random
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from rowtide.llm.tokens import encode, load_tokenizer
 from tests.llm.corpora import SYLLABLES, assert_other_columns_kept, documents, prose, with_clashing_columns
-from tests.support.frames import add_file
+from tests.support.frames import add_file, bag
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 ITEMS = "item_id BIGINT, text STRING"
@@ -29,13 +30,18 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
         before = docs
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        kept = {row.doc_id for row in docs.collect()}
+        kept = {row.doc_id for row in (docs.selectExpr("inline(pieces)") if name == "packing" else docs).collect()}
         dropped.append(alive - kept)
         alive = kept
     assert dropped == [{100, 101}, {102}, {103}, {104}, set()]
     survivors = before.where("doc_id IS NOT NULL").orderBy("doc_id").collect()
     assert [(row.text, row.n_chars) for row in survivors] == [(text, len(text)) for text, _ in clean.values()]
     assert_other_columns_kept(before)
+    packed = docs.selectExpr("tokens", "inline(pieces)")
+    packed = packed.selectExpr("doc_id", "first_token", "slice(tokens, int(offset) + 1, int(n_tokens))")
+    tokenizer = load_tokenizer()
+    encoded = [(row.doc_id, encode(tokenizer, row.text)) for row in before.collect()]
+    assert bag(packed) == bag((key, at, ids[at : at + 8192]) for key, ids in encoded for at in range(0, len(ids), 8192))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

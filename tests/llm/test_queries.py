@@ -7,6 +7,7 @@ import zlib
 import pytest
 
 from rowtide.llm import queries, queries_sql
+from rowtide.llm.tokens import encode, load_tokenizer
 from tests.llm import plain
 from tests.support.frames import assert_matches_sql, bag, stored_rows
 
@@ -62,6 +63,16 @@ def test_url_verdicts(spark, sample_dir):
     assert bag(found) == bag((page["page_id"], *plain.url_rule(page["url"], queries.URL_RULES)) for page in pages)
 
 
+def test_each_sequence_is_digested_with_all_its_tokens(spark, sample_dir, rows):
+    tokenizer, texts, sequences = load_tokenizer(), dict(rows), {}
+    pieces = sorted(queries.packed_sequences(spark, sample_dir).collect(), key=lambda row: row.offset)
+    for row in pieces:
+        ids = encode(tokenizer, texts[row.doc_id] or "")[row.first_token : row.first_token + row.n_tokens]
+        sequences.setdefault(row.sequence_id, []).extend(map(str, ids))
+    assert {row.doc_id for row in pieces} == set(texts)
+    assert all(row.sequence_sha256 == plain.digest(",".join(sequences[row.sequence_id])) for row in pieces)
+
+
 def test_personal_data_spans(spark, sample_dir, rows):
     found = {row.doc_id: row for row in queries.personal_data_spans(spark, sample_dir).collect()}
     for doc_id, text in rows:
