@@ -2,7 +2,8 @@
 
 Trust flows forwards along links from hosts with allowed pages, as personalised PageRank. Distrust flows
 backwards from hosts with blocked pages, since linking to a bad host is the linker's doing and being linked from
-one is not. Everything here is a Spark SQL expression.
+one is not. Distrust thins out among a host's linkers, so it also spreads as exposure: each host takes the mean over
+its own links, however many others link to the same hosts. Everything here is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINK_TARGET = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+_SCORES = ("trust", "distrust", "exposure")
 _ITERATIONS_PER_TABLE = 5
 _DNS_MAX_LABELS = 127
 
@@ -31,9 +33,9 @@ _DNS_MAX_LABELS = 127
 class Propagation:
     """How reputation spreads and when it blocks. A host whose pages are all allowed, or all blocked, sends out 1.
 
-    A host is blocked if its distrust is at least ``min_distrust`` and ``block_ratio`` times its trust. With
-    ``link_subdomains``, a host and its parent domain vouch for each other, unless the parent is a top-level
-    domain or one of the ``shared_domains`` under which unrelated parties register.
+    A host is blocked if its distrust or its exposure is at least ``min_distrust``, and its distrust is at least
+    ``block_ratio`` times its trust. With ``link_subdomains``, a host and its parent domain vouch for each other,
+    unless the parent is a top-level domain or one of the ``shared_domains`` under which unrelated parties register.
     """
 
     damping: float = 0.85
@@ -51,12 +53,12 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` to pages with ``url`` and ``html``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and the host's scores to pages with ``url`` and ``html``.
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest fitting rule
     decides, and on a tie one that blocks. Pages without a rule get their host's reputation, and are allowed if
     it has none. A null URL, or one without ``://``, has an empty host and path; a null ``html`` has no links.
-    Rules with a null in them are ignored.
+    Rules with a null in them are ignored. The scores are ``trust``, ``distrust`` and ``exposure``.
     """
     located = pages.withColumns({"host": _ascii_lower(_url_part(1)), "path": _url_part(2)})
     with Scratch(pages.sparkSession, "urls") as scratch:
@@ -65,10 +67,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, settings: Propagation = Prop
         edges = scratch.store(host_edges(located, settings))
         reputations = scratch.keep(propagate(edges, seeds, settings, scratch))
     joined, found = look_up(ruled, F.col("host"), reputations)
-    trust, distrust = (F.coalesce(F.col(found)[name], F.lit(0.0)) for name in ("trust", "distrust"))
-    disreputable = (distrust >= settings.min_distrust) & (distrust >= settings.block_ratio * trust)
+    scores = {name: F.coalesce(F.col(found)[name], F.lit(0.0)) for name in _SCORES}
+    suspect = F.greatest(scores["distrust"], scores["exposure"]) >= settings.min_distrust
+    disreputable = suspect & (scores["distrust"] >= settings.block_ratio * scores["trust"])
     verdict = F.coalesce("verdict", F.when(disreputable, BLOCK).otherwise(ALLOW))
-    return joined.withColumns({"verdict": verdict, "trust": trust, "distrust": distrust}).drop(found)
+    return joined.withColumns({"verdict": verdict, **scores}).drop(found)
 
 
 def host_edges(pages: DataFrame, settings: Propagation) -> DataFrame:
@@ -84,18 +87,20 @@ def host_edges(pages: DataFrame, settings: Propagation) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation, scratch: Scratch) -> DataFrame:
-    """``(host, trust, distrust)`` after spreading ``seeds`` (``trusting``, ``host``, ``score``) over stored ``edges``.
+    """Each ``host`` with its scores, after spreading ``seeds`` (``kind``, ``host``, ``score``) over stored ``edges``.
 
-    Both directions run in the same passes. A host divides its score evenly among its neighbours; the score of
-    a host without any is lost, so that scores do not depend on parts of the graph that cannot reach them.
+    All kinds run in the same passes. A host divides its trust and distrust evenly among its neighbours, while
+    exposure is divided by the links of the host that receives it. The score of a host without neighbours is lost,
+    so that scores do not depend on parts of the graph that cannot reach them.
     """
-    node = ["trusting", "host"]
+    node, divider = ["kind", "host"], ["kind", "divider"]
     steps = stacked(
-        edges.selectExpr("true AS trusting", "source AS host", "target AS neighbour"),
-        edges.selectExpr("false AS trusting", "target AS host", "source AS neighbour"),
+        edges.selectExpr("'trust' AS kind", "source AS host", "target AS neighbour", "source AS divider"),
+        edges.selectExpr("'distrust' AS kind", "target AS host", "source AS neighbour", "target AS divider"),
+        edges.selectExpr("'exposure' AS kind", "target AS host", "source AS neighbour", "source AS divider"),
     )
-    shares = steps.groupBy(*node).agg((settings.damping / F.count("*")).alias("share"))
-    steps = scratch.store(lookup_join(steps, shares, node))
+    shares = steps.groupBy(*divider).agg((settings.damping / F.count("*")).alias("share"))
+    steps = scratch.store(lookup_join(steps, shares, divider).drop("divider"))
     hubs = HotKeys.find(steps, node)
     few_hosts = steps.count() + seeds.count() <= MAX_BROADCAST_ROWS
     restart = seeds.withColumn("score", F.col("score") * (1 - settings.damping))
@@ -104,10 +109,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation, scratch
         if iteration and (iteration % _ITERATIONS_PER_TABLE == 0 or hubs.hashes):
             scores = scratch.store(scores)
         sent = steps.join(F.broadcast(scores), node) if few_hosts else hubs.join(steps, scores, "inner")
-        received = sent.selectExpr("trusting", "neighbour AS host", "score * share AS score")
+        received = sent.selectExpr("kind", "neighbour AS host", "score * share AS score")
         scores = stacked(received, restart).groupBy(*node).agg(F.sum("score").alias("score"))
-    sides = {"trust": F.col("trusting"), "distrust": ~F.col("trusting")}
-    totals = [F.round(F.sum(F.when(side, F.col("score"))), 9).alias(name) for name, side in sides.items()]
+    totals = [F.round(F.sum(F.when(F.col("kind") == name, F.col("score"))), 9).alias(name) for name in _SCORES]
     return scores.groupBy("host").agg(*totals)
 
 
@@ -166,5 +170,5 @@ def _seeds(ruled: DataFrame) -> DataFrame:
     """The share of each host's pages that rules allow, and the share that they block."""
     shares = [(F.count_if(F.col("verdict") == name) / F.count("*")).alias(name) for name in (ALLOW, BLOCK)]
     per_host = ruled.groupBy("host").agg(*shares)
-    seeds = per_host.selectExpr("host", f"stack(2, true, {ALLOW}, false, {BLOCK}) AS (trusting, score)")
-    return seeds.where("score > 0")
+    kinds = f"stack(3, 'trust', {ALLOW}, 'distrust', {BLOCK}, 'exposure', {BLOCK}) AS (kind, score)"
+    return per_host.selectExpr("host", kinds).where("score > 0")

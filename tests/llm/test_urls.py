@@ -58,6 +58,16 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark, monkeypatch,
         assert [found[host][name] for host in hosts] == pytest.approx(exact, abs=1e-8)
 
 
+def test_hosts_that_lead_only_to_a_blocked_one_are_blocked_however_many_they_are(spark):
+    # A made-up web, with hundreds of linkers both one and two links away from the blocked host.
+    farms = {f"farm{number}.test": ["bad.test"] for number in range(300)}
+    farms |= {f"feeder{number}.test": ["farm0.test"] for number in range(300)}
+    web = farms | {"bad.test": [], "index.test": ["bad.test", *(f"site{number}.test" for number in range(50))]}
+    rows = [(f"http://{host}/", "".join(f'<a href="//{to}/">' for to in links)) for host, links in web.items()]
+    judged = filter_urls(documents(spark, rows, PAGES), rule_table(spark, [("block", "bad.test", "/")]), BRIEF)
+    assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"bad.test", *farms}
+
+
 def test_subdomains_share_a_reputation_unless_their_domain_is_shared(spark):
     hosts = ["spam.shop.test", "www.shop.test", "spam.pages.test", "www.pages.test"]
     pages = documents(spark, [(f"http://{host}/", "") for host in hosts], PAGES)
