@@ -7,7 +7,7 @@ whose threshold applies is identified from the text, so a score depends on nothi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from rowtide.llm.documents import Columns, bounded_sample, sample_texts, text_fu
 from rowtide.llm.language import LanguageModel
 from rowtide.llm.learning import AdaGrad, minibatches, sum_by_row
 from rowtide.llm.words import Spelling, Words, offsets_of, ranges, top_bits
+from rowtide.operators.skew import broadcast_if_small
 
 RESULT = "score DOUBLE, predicted INT"
 
@@ -27,6 +28,7 @@ _EMBEDDING_BITS, _DIMENSIONS = 19, 8
 _SHORTEST_AFFIX, _LONGEST_AFFIX = 4, 6
 _TEXTS_PER_STEP, _STEPS = 32, 240
 _CALIBRATION_ONE_IN = 5
+_BINS_PER_LOGIT = 64
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -48,14 +50,32 @@ def fit_toxicity_model(
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts that they name.
 
     At most ``max_labels`` labels are broadcast to find their texts, and at most ``max_sample_bytes`` of those
-    are fetched, half for each class. Null labels are ignored, and a document with conflicting ones is toxic.
+    are fetched to train the network, half for each class. The thresholds come from all labelled texts that it has
+    not seen, without a bound. Null labels are ignored, and a document with conflicting ones is toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     per_document = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     chosen = bounded_sample(per_document, "toxic", F.xxhash64("doc_id"), F.lit(1), max_labels)
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    sample = sample_texts(examples, "toxic", max_sample_bytes)
-    return ToxicityModel.fit(Words.split(texts_of(sample)), sample["toxic"].to_numpy().astype(bool), languages)
+    texts = documents.select("doc_id", "text")
+    examples = texts.join(F.broadcast(chosen), "doc_id").selectExpr("toxic", "text", "xxhash64(text) AS text_hash")
+    training = _training_part(sample_texts(examples, "toxic", max_sample_bytes), languages)
+    toxic = training["toxic"].to_numpy().astype(bool)
+    model = ToxicityModel(TextNetwork.fit(_normalised(Words.split(texts_of(training))), toxic), languages, {}, np.inf)
+    if not toxic.any():
+        return model
+    seen = F.broadcast(documents.sparkSession.createDataFrame(training.select(["text_hash"])))
+    labelled = texts.join(broadcast_if_small(per_document), "doc_id")
+    return model.calibrated(labelled.join(seen, F.xxhash64("text") == F.col("text_hash"), "left_anti"))
+
+
+def _training_part(sample: pa.Table, languages: LanguageModel) -> pa.Table:
+    """Leave out some of each language and class, from its second text on, since there may be no other labels."""
+    if not len(sample):
+        return sample
+    spoken = languages.predict(Words.split(texts_of(sample)))["lang_pred"]
+    groups = pa.table({"language": spoken, "toxic": sample["toxic"]}).to_pandas()
+    place = groups.groupby(["language", "toxic"]).cumcount().to_numpy()
+    return sample.filter(place % _CALIBRATION_ONE_IN != 1)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -181,10 +201,13 @@ class TextNetwork:
         return by_row, [*at_filters, at_peaks.sum(axis=0), errors @ pooled]
 
 
-def calibrate(logits: np.ndarray, toxic: np.ndarray, prior: float) -> float:
-    """The threshold with the fewest errors, softly counted. Without evidence it stays at ``prior``."""
+def calibrate(logits: np.ndarray, toxic: np.ndarray, prior: float, counts: np.ndarray | int = 1) -> float:
+    """The threshold with the fewest errors, softly counted. Without evidence it stays at ``prior``.
+
+    Each logit stands for ``counts`` texts.
+    """
     candidates = prior + np.linspace(-12, 12, 481)
-    errors = _sigmoid((logits - candidates[:, None]) * np.where(toxic, -1, 1)).sum(axis=1)
+    errors = (counts * _sigmoid((logits - candidates[:, None]) * np.where(toxic, -1, 1))).sum(axis=1)
     return float(candidates[np.argmin(errors + 0.01 * (candidates - prior) ** 2)])
 
 
@@ -195,20 +218,24 @@ class ToxicityModel:
     thresholds: dict[str, float]
     default_threshold: float
 
-    @classmethod
-    def fit(cls, texts: Words, toxic: np.ndarray, languages: LanguageModel) -> ToxicityModel:
-        """Train on most examples, and set the thresholds on the others, which the network has not seen."""
-        place_in_class = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic))
-        held_back = place_in_class % _CALIBRATION_ONE_IN == 0
-        network = TextNetwork.fit(_normalised(texts.take(np.flatnonzero(~held_back))), toxic[~held_back])
-        if not toxic[held_back].any():
-            return cls(network, languages, {}, 0.0 if toxic.any() else np.inf)
-        unseen, truth = texts.take(np.flatnonzero(held_back)), toxic[held_back]
-        logits = network.logits(_normalised(unseen))
-        spoken = languages.predict(unseen)["lang_pred"].to_numpy(zero_copy_only=False)
-        default = calibrate(logits, truth, 0.0)
-        own = {name: calibrate(logits[spoken == name], truth[spoken == name], default) for name in set(spoken[truth])}
-        return cls(network, languages, own, default)
+    def calibrated(self, labelled: DataFrame) -> ToxicityModel:
+        """With thresholds set on all of ``labelled`` (``text``, ``toxic``). Only a histogram of logits is fetched."""
+
+        def measure(texts: pa.Array) -> Columns:
+            split = Words.split(texts)
+            binned = np.round(self.network.logits(_normalised(split)) * _BINS_PER_LOGIT) / _BINS_PER_LOGIT
+            return {"language": self.languages.predict(split)["lang_pred"], "logit": binned}
+
+        cell = ["language", "toxic", "logit"]
+        measured = with_fields(labelled, text_function(measure, "language STRING, logit DOUBLE"))
+        histogram = measured.groupBy(*cell).count().toArrow().sort_by([(name, "ascending") for name in cell])
+        spoken, toxic, logits, counts = (column.to_numpy() for column in histogram.columns)
+        if not toxic.any():
+            return replace(self, thresholds={}, default_threshold=0.0)
+        default = calibrate(logits, toxic, 0.0, counts)
+        cells = {name: spoken == name for name in set(spoken[toxic])}
+        own = {name: calibrate(logits[its], toxic[its], default, counts[its]) for name, its in cells.items()}
+        return replace(self, thresholds=own, default_threshold=default)
 
     def predict(self, texts: pa.Array) -> Columns:
         split = Words.split(texts)

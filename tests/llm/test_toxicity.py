@@ -49,6 +49,21 @@ def test_unseen_documents_are_told_apart_whatever_their_length(spark, languages)
     assert_other_columns_kept(odd, "score")
 
 
+def test_a_rare_language_gets_its_threshold_from_labels_outside_the_sample(spark, languages):
+    random = Random(0)
+    rows = [(doc_id, prose(random, 20) + " grumbok" * (doc_id % 2)) for doc_id in range(200)]
+    # Each of these is larger than the whole sample.
+    rows += [(doc_id, prose(random, 4000, "south") + " grumbok" * (doc_id % 2)) for doc_id in range(200, 204)]
+    labels = documents(spark, [(doc_id, doc_id % 2) for doc_id, _ in rows], LABELS)
+    model = fit_toxicity_model(documents(spark, rows), labels, languages, max_labels=100, max_sample_bytes=20_000)
+    assert set(model.thresholds) == set(SYLLABLES)
+
+
+def test_a_histogram_gives_the_threshold_of_its_texts():
+    logits, toxic, counts = np.array([-1.0, 2.0, 6.0]), np.array([False, False, True]), np.array([90, 7, 3])
+    assert calibrate(logits, toxic, 0.0, counts) == calibrate(logits.repeat(counts), toxic.repeat(counts), 0.0)
+
+
 def test_without_toxic_examples_everything_scores_zero(spark, languages):
     model = fit_toxicity_model(documents(spark, []), documents(spark, [], LABELS), languages)
     assert score_toxicity(documents(spark, [(1, "snerk")]), model).first().score == 0
