@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import json_line, window_start_ms
+from rowtide.functions.frames import MAX_FETCHED_VALUES, covering_ranges
 from rowtide.jobs.maintenance import write_replicas
 from rowtide.model import BIGINT, BOOLEAN, LINE_SCHEMA, STRING, struct_of
 from rowtide.sources.json_envelopes import image_columns, parse_lines
@@ -80,3 +81,12 @@ def test_discovered_tables_survive_awkward_names(spark, tmp_path):
     own = {"id": "bigint", "ID_": "string", "__lsn_": "boolean", "a.b": "variant", "_": "variant"}
     assert dict(replica.read().dtypes) == {**own, "__lsn": "bigint", "__source_ts_ms": "bigint"}
     assert bag(replica.read().selectExpr("id", "to_json(`a.b`)")) == bag([(1, "1"), (2, '"one"')])
+
+
+def test_the_ranges_of_a_large_batch_hold_all_its_values_and_skip_its_wide_gaps(spark):
+    size = 2 * MAX_FETCHED_VALUES
+    extremes = frame(spark, [(None,), (-(2**63),), (2**63 - 1,)], struct_of(id=BIGINT))
+    batch = spark.range(size).union(spark.range(3 * size, 4 * size)).union(extremes)
+    stored = spark.range(-size, 6 * size).union(extremes)
+    assert bag(stored.where(covering_ranges(batch, "id"))) == bag(batch)
+    assert bag(stored.where(covering_ranges(batch.limit(0), "id"))) == bag([(None,)])

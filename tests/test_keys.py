@@ -6,9 +6,11 @@ import pytest
 
 from rowtide.model import BIGINT, LINE_SCHEMA, STRING, SourceTable, struct_of
 from rowtide.operators.changelog import current_state
+from rowtide.operators.skew import greatest_per_key
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.files import stream_parquet
 from rowtide.sources.json_envelopes import parse_lines
+from rowtide.streaming import replicas
 from rowtide.streaming.json_ingest import ingest_tables
 from rowtide.streaming.replicas import keep_replicas
 from tests.support.faults import run_with_crashes
@@ -55,3 +57,39 @@ def test_their_replicas_survive_crashes_and_stale_changes(spark, tables, consume
         run_with_crashes(run)
     assert [bag(VersionedTable(spark, path).read().select(table.row.names)) for path, table in tables.items()] == LIVING
     assert bag(spark.read.parquet(str(tmp_path / "aside")).select("lsn", "reason")) == bag([(7, "null_key")])
+
+
+@pytest.fixture
+def replicate(spark, tables, consumer, tmp_path):
+    def run(lot):
+        add_file(tmp_path / "feed", lot, LINE_SCHEMA)
+        changes = parse_lines(stream_parquet(spark, str(tmp_path / "feed"), LINE_SCHEMA), key=None)
+        return keep_replicas(changes, tables, consumer, set_aside_path=str(tmp_path / "aside"))
+
+    return run
+
+
+def test_a_batch_is_read_once_for_all_replicas(replicate):
+    assert sum(progress.numInputRows for progress in replicate(FIRST).recentProgress) == len(FIRST)
+
+
+def test_a_large_batch_meets_only_stored_changes_that_could_outrank_it(spark, replicate, tmp_path, monkeypatch):
+    def stock(lsn, op, shop, units=None):
+        return change_line(lsn, "stock", op, shop=shop, item=1, units=units)
+
+    def ranked(rows, keys, order):
+        if keys == STOCK.keys:
+            met.append(bag(rows.where("_stored").select("shop", "units")))
+        return greatest_per_key(rows, keys, order)
+
+    met = []
+    monkeypatch.setattr(replicas, "greatest_per_key", ranked)
+    monkeypatch.setattr("rowtide.operators.skew.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("rowtide.functions.frames.MAX_FETCHED_VALUES", 2)
+    replicate([stock(1, "r", shop, 5) for shop in range(10)])
+    replicate([stock(3, "u", 0, 6), stock(3, "u", 1, 6), stock(3, "d", 2)])
+    replicate([stock(2, "u", 0, 9), stock(3, "u", 1, 7), stock(2, "u", 2, 9), stock(1, "r", 3, 4)])
+    assert not met[1]
+    assert met[2] == bag([(0, 6), (1, 6), (2, None), (3, 5)])
+    living = VersionedTable(spark, str(tmp_path / STOCK.topic)).read().select("shop", "units")
+    assert bag(living) == bag([(0, 6), (1, 7), *((shop, 5) for shop in range(3, 10))])
