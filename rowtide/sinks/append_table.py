capture_whole_database: write snapshots without sorting them

Symptom: Publishing a large table spilled to disk, because every task held all of its encoded messages in a sort before writing them.
Evidence: The cache ahead of the write hid that a snapshot has one topic, so Spark sorted by it. With orders and lineitem at 18 times sf0.1 (0.23 GB), the lineitem write held 218 MB in a task and spilled 322 MB.
Fix: A snapshot's topic is left out of the cache and added afterwards as a literal, so Spark drops the sort and streams the messages into the topic's folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 857 s, shuffle 0.00 -> 0.00 GB, spill 1.63 -> 0.00 GB, read 7.66 -> 7.89 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 638 -> 34 MB; at 6 GB of input CPU 5416 -> 4206 s, shuffle 0.00 -> 0.00 GB, spill 12.34 -> 0.00 GB, read 44.17 -> 42.70 GB, longest task 114 -> 70 s, peak JVM execution memory of a task 1174 -> 34 MB; with hot keys, at 1 GB of input CPU 1088 -> 954 s, shuffle 0.00 -> 0.00 GB, spill 1.45 -> 0.00 GB, read 7.57 -> 7.70 GB, longest task 54 -> 47 s, peak JVM execution memory of a task 772 -> 34 MB.

@@ -154,12 +154,21 @@ def open_table(spark: SparkSession, name_or_path: str, schema: StructType) -> Ap
 
 
 def append_or_set_aside(
-    rows: DataFrame, columns: Sequence[Column | str], table: Destination, set_aside: AppendTable, load: Load | None
+    rows: DataFrame,
+    columns: Sequence[Column | str],
+    table: Destination,
+    set_aside: AppendTable,
+    load: Load | None,
+    **constants: Column,
 ) -> None:
-    """Append ``columns`` of the rows without a ``reason`` to ``table``, and the other rows to ``set_aside``."""
+    """Append ``columns`` of the rows without a ``reason`` to ``table``, and the other rows to ``set_aside``.
+
+    ``constants`` are further, literal columns for ``table``. Spark sorts each task's rows by a table's partition
+    columns unless it sees that they are constant, which it cannot see through the cache that holds ``columns``.
+    """
     aside = F.when(F.isnotnull("reason"), F.struct(*set_aside.schema.names)).alias("_aside")
     with cached(rows.select(*columns, F.isnull("reason").alias("_accepted"), aside)) as routed:
-        accepted = routed.where("_accepted").drop("_accepted", "_aside")
+        accepted = routed.where("_accepted").drop("_accepted", "_aside").withColumns(constants)
         refused = routed.where("NOT _accepted").select("_aside.*")
         if isinstance(table, AppendTable):
             AppendTable.append_together({table: accepted, set_aside: refused}, load)

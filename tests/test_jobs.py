@@ -205,6 +205,25 @@ def test_a_second_snapshot_follows_the_first(spark, data, registry, at):
     assert max(first) < min(second) and len(set(second)) == len(second)
 
 
+def test_a_snapshot_needs_no_sort_to_reach_its_topic_folder(spark, registry, at, monkeypatch):
+    def append_together(writes, load):
+        plans.append(physical_plan(writes[store].to(store.schema).sortWithinPartitions(*store.partition_by)))
+        append(writes, load)
+
+    plans, append, store = [], AppendTable.append_together, topic_store(spark, at("topics"))
+    monkeypatch.setattr(AppendTable, "append_together", append_together)
+    # Made-up customers: a repeated one, one without a key, and one whose key is too large for its schema.
+    rows = frame(spark, [(key, "Ann", "Lee", "ann@example.com") for key in (1, 1, 2, None, 2**40)], CUSTOMERS.row)
+    publisher = Publisher(registry, store, at("aside"))
+    for snapshot in (rows, rows.limit(0)):
+        publisher.publish_snapshot(snapshot, CUSTOMERS, 0, 0)
+    published = codec.decode_lenient(store.read(), registry, ReaderSchema(CUSTOMERS.with_only().row), keep=["topic"])
+    assert bag(published) == bag((CUSTOMERS.topic, key) for key in (1, 1, 2))
+    refused = spark.read.parquet(at("aside")).select("topic", "reason")
+    assert bag(refused) == bag([(CUSTOMERS.topic, "value_misfit:id")] * 2)
+    assert "Sort" not in plans[0]
+
+
 def test_a_captured_database_decodes_to_its_rows_after_crashes_and_a_rerun(spark, sample_dir, consumer, at):
     data = Dataset(spark, sample_dir)
     items, rows = data.trade_table("lineitem")
