@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.load import Load
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.json_envelopes import image_columns
-from rowtide.storage import Scratch, cached
+from rowtide.storage import Scratch, cached, no_rows
 from rowtide.streaming.consumer import Consumer
 
 # The bytes of some tables take longer to type than those of others, so one task each would leave cores waiting.
@@ -61,29 +61,34 @@ def keep_replicas(
     set_aside = AppendTable(spark, set_aside_path, refused)
     slots = {f"row_{number}": table for number, table in enumerate(tables.values())}
 
-    def merge(rows: DataFrame, path: str, table: SourceTable, load: Load) -> None:
+    def merge(rows: DataFrame, tally: Row, path: str, table: SourceTable, load: Load) -> None:
         columns, order = struct_of(table.row, **{OP: STRING, LSN: BIGINT}), [LSN, *table.precedence, *table.values, OP]
         replica, deleted = (
             VersionedTable(spark, place, columns, table.keys, cluster_by=table.keys[0])
             for place in (path, consumer.state_path(f"deleted-{table.topic}"))
         )
+        if not tally.changes:
+            return
         rivals = rows.withColumn("_stored", F.lit(False))
         if replica.version or deleted.version:
             # A replaced row loses again to the change that replaced it, so the patches need not be applied first.
-            stored = _able_to_outrank(stacked(replica.read_unmerged(), deleted.read_unmerged()), rows, table.keys)
+            stored = stacked(replica.read_unmerged(), deleted.read_unmerged())
+            stored = _able_to_outrank(stored, rows, table.keys, tally)
             rivals = stacked(rivals, stored.withColumn("_stored", F.lit(True)))
         with cached(greatest_per_key(rivals, table.keys, [*order, "_stored"]).where("NOT _stored")) as newer:
             replica.merge(newer, load, delete=is_delete())
-            deleted.merge(newer.where(is_delete()), load)
+            deleted.merge(newer.where(is_delete()) if tally.deletes else no_rows(spark, columns), load)
 
     def apply(batch: DataFrame, load: Load) -> None:
         # Typing the images is the costliest step, so it is done once and stored by column for all that follow.
         with Scratch(spark, "replicas") as scratch:
-            typed = scratch.store(batch)
-            set_aside.append(typed.where("reason IS NOT NULL").select(refused.names), load)
+            seen, tallies = Observation(), (_tally(table).alias(slot) for slot, table in slots.items())
+            typed = scratch.store(batch.observe(seen, F.count("reason").alias("refused"), *tallies))
+            aside = typed.where("reason IS NOT NULL").select(refused.names)
+            set_aside.append(aside if seen.get["refused"] else no_rows(spark, refused), load)
             for path, (slot, table) in zip(tables, slots.items(), strict=True):
-                own = typed.where((F.col("topic") == table.topic) & F.isnull("reason"))
-                merge(own.selectExpr(f"{slot}.*", f"op AS {OP}", f"lsn AS {LSN}"), path, table, load)
+                own = typed.where(_is_accepted(table)).selectExpr(f"{slot}.*", f"op AS {OP}", f"lsn AS {LSN}")
+                merge(own, seen.get[slot], path, table, load)
 
     tasks = TYPING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     with unless_set(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
@@ -104,12 +109,29 @@ def _has_whole_key(row: Column, table: SourceTable) -> Column:
     return reduce(and_, (row[name].isNotNull() for name in table.keys))
 
 
-def _able_to_outrank(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _is_accepted(table: SourceTable) -> Column:
+    return (F.col("topic") == table.topic) & F.isnull("reason")
+
+
+def _tally(table: SourceTable) -> Column:
+    """An aggregate of a table's accepted changes. Observed while a batch is stored, it needs no scan of its own."""
+    own = _is_accepted(table)
+    return F.struct(
+        F.count_if(own).alias("changes"),
+        F.count_if(own & is_delete("op")).alias("deletes"),
+        F.min(F.when(own, F.col("lsn"))).alias("lowest_lsn"),
+        F.max(F.when(own, F.col("lsn"))).alias("highest_lsn"),
+    )
+
+
+def _able_to_outrank(stored: DataFrame, batch: DataFrame, keys: Sequence[str], tally: Row) -> DataFrame:
     """At least those ``stored`` changes that have the key of a change in ``batch`` and no lower position."""
-    lsn, lowest = F.col(LSN), F.lit(batch.agg(F.min(LSN)).first()[0])
+    lsn, lowest = F.col(LSN), tally.lowest_lsn
+    reached = (lsn >= lowest) & F.expr(covering_ranges(batch.where(lsn == lowest), keys[0]))
     # A snapshot has one position. In the batch where it ends, the changes that follow need none of its stored rows.
-    first, later = (F.expr(covering_ranges(batch.where(part), keys[0])) for part in (lsn == lowest, lsn > lowest))
-    return narrowed_to(stored.where(((lsn >= lowest) & first) | ((lsn > lowest) & later)), batch, keys)
+    if tally.highest_lsn > lowest:
+        reached |= (lsn > lowest) & F.expr(covering_ranges(batch.where(lsn > lowest), keys[0]))
+    return narrowed_to(stored.where(reached), batch, keys, tally.changes)
 
 
 def keep_history(

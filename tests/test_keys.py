@@ -10,6 +10,7 @@ from rowtide.operators.skew import greatest_per_key
 from rowtide.sinks.versioned_table import VersionedTable
 from rowtide.sources.files import stream_parquet
 from rowtide.sources.json_envelopes import parse_lines
+from rowtide.storage import Scratch
 from rowtide.streaming import replicas
 from rowtide.streaming.json_ingest import ingest_tables
 from rowtide.streaming.replicas import keep_replicas
@@ -73,6 +74,41 @@ def test_a_batch_is_read_once_for_all_replicas(replicate):
     assert sum(progress.numInputRows for progress in replicate(FIRST).recentProgress) == len(FIRST)
 
 
+def test_a_typed_batch_is_scanned_only_for_its_key_ranges_and_its_ranking(spark, replicate, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def scans_of(lot):
+        scanned.value = 0
+        replicate(lot)
+        return scanned.value / len(lot)
+
+    scanned, store = spark.sparkContext.accumulator(0), Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, rows: store(scratch, rows).mapInArrow(counted, rows.schema))
+    monkeypatch.setattr("rowtide.operators.skew.MAX_BROADCAST_ROWS", 0)
+    snapshot = [change_line(1, "stock", "r", shop=shop, item=1, units=5) for shop in range(20)]
+    assert [scans_of(snapshot[:10]), scans_of(snapshot[10:])] == [1, 2]
+
+
+def test_batches_may_lack_changes_deletes_or_one_of_the_tables(spark, tables, replicate, tmp_path):
+    def living_after(lot):
+        replicate(lot)
+        return [bag(VersionedTable(spark, path).read().select(table.row.names)) for path, table in tables.items()]
+
+    def reasons():
+        return sorted(row.reason for row in spark.read.parquet(str(tmp_path / "aside")).collect())
+
+    created, deleted = FIRST[0], FIRST[2]
+    unplaced = [change_line(8, "stock", "d", shop=1), change_line(9, "other", "c", shop=1, item=1)]
+    assert living_after([]) == [bag([]), bag([])] and reasons() == []
+    assert living_after([deleted, deleted]) == [bag([]), bag([])]
+    assert living_after([created, FIRST[1], FIRST[1]]) == [LIVING[0], bag([])]
+    assert living_after(unplaced) == [LIVING[0], bag([])]
+    assert living_after([SECOND[1]]) == LIVING and reasons() == ["null_key", "unknown_table"]
+
+
 def test_a_large_batch_meets_only_stored_changes_that_could_outrank_it(spark, replicate, tmp_path, monkeypatch):
     def stock(lsn, op, shop, units=None):
         return change_line(lsn, "stock", op, shop=shop, item=1, units=units)
