op5_pii: tag texts of similar length together

Symptom: Finding personal data spent most of its CPU in Python, stepping through long texts nearly alone.
Evidence: On 0.51 GB, Python took 248 of 290 CPU seconds a GB. The forward-backward sweeps led the profile: each takes a step per word of the longest text in its chunk, and with mixed lengths every chunk has a long one.
Fix: Each Arrow batch is cut into chunks in order of length, so long texts share their steps, and results go back to their rows. Repeated sweeps work in place, so that a chunk of long texts needs no more memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 328 -> 334 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2608 -> 1779 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 234 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -74,20 +74,29 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def _chunks(texts: pa.Array) -> Iterator[slice]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+def _chunks(texts: pa.Array, order: np.ndarray | slice = slice(None)) -> Iterator[slice]:
+    ends = np.cumsum(pc.binary_length(texts).to_numpy()[order], dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def text_function(kernel: Callable[..., Columns], returns: str, *arguments: Column) -> Column:
-    """A struct column: ``kernel(texts, *arguments)`` gives the columns of ``returns``, one row per text."""
+def text_function(kernel: Callable[..., Columns], returns: str, *arguments: Column, by_length: bool = False) -> Column:
+    """A struct column: ``kernel(texts, *arguments)`` gives the columns of ``returns``, one row per text.
+
+    With ``by_length``, a chunk holds texts of similar length. That suits a kernel whose cost follows the longest one.
+    """
     schema = arrow_schema(returns)
 
+    def joined(parts: Iterator[Columns]) -> pa.Array:
+        return pa.concat_arrays([record_batch(part, schema).to_struct_array() for part in parts])
+
     def run(texts: pa.Array, *others: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
-        parts = [kernel(texts[chunk], *(other[chunk] for other in others)) for chunk in _chunks(texts)]
-        return pa.concat_arrays([record_batch(part, schema).to_struct_array() for part in parts])
+        if not by_length:
+            return joined(kernel(texts[chunk], *(other[chunk] for other in others)) for chunk in _chunks(texts))
+        order = np.argsort(pc.binary_length(texts).to_numpy(), kind="stable")
+        parts = (kernel(*(values.take(order[chunk]) for values in (texts, *others))) for chunk in _chunks(texts, order))
+        return joined(parts).take(np.argsort(order))
 
     # Otherwise Spark would copy the call into a later filter, and run the kernel twice.
     return F.arrow_udf(run, StructType.fromDDL(returns)).asNondeterministic()(clean_text(), *arguments)

@@ -67,17 +67,27 @@ class Chains:
     def forward_backward(self, emissions: np.ndarray, transitions: np.ndarray) -> Beliefs:
         """``emissions`` are ``potentials`` per item, chain after chain; ``transitions`` are scores per label pair."""
         moves = np.exp(transitions - transitions.max())
+        forward, backward = self._sweep(emissions.take(self._item, axis=0), moves)
+        return Beliefs(emissions, moves, forward.take(self._slot, axis=0), backward.take(self._slot, axis=0))
+
+    def sweep_again(self, beliefs: Beliefs, items: np.ndarray) -> None:
+        """Update ``beliefs`` in place at ``items``, which make up these chains, after their emissions have changed."""
+        places = items[self._item]
+        swept = self._sweep(beliefs.emissions.take(places, axis=0), beliefs.moves)
+        beliefs.forward[places], beliefs.backward[places] = swept
+
+    def _sweep(self, laid_out: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forward and backward messages in this layout. The forward ones overwrite the ``laid_out`` emissions."""
         ones, backwards = np.ones_like(moves), moves.T.copy()
-        laid_out = emissions.take(self._item, axis=0)
-        forward, backward = laid_out.copy(), np.ones_like(laid_out)
+        forward, backward = laid_out, np.ones_like(laid_out)
+        for before, start, width in zip(*self._steps[::-1].T.tolist(), strict=True):
+            message = (laid_out[start : start + width] * backward[start : start + width]).dot(backwards)
+            np.divide(message, message.dot(ones), out=backward[before : before + width])
         for before, start, width in zip(*self._steps.T.tolist(), strict=True):
             step = forward[start : start + width]
             step *= forward[before : before + width].dot(moves)
             step /= step.dot(ones)
-        for before, start, width in zip(*self._steps[::-1].T.tolist(), strict=True):
-            message = (laid_out[start : start + width] * backward[start : start + width]).dot(backwards)
-            np.divide(message, message.dot(ones), out=backward[before : before + width])
-        return Beliefs(emissions, moves, forward.take(self._slot, axis=0), backward.take(self._slot, axis=0))
+        return forward, backward
 
 
 class AdaGrad:

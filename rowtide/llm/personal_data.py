@@ -50,7 +50,8 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataFra
     Spans with ``by_pattern`` are the checked emails, IP addresses, cards and phone numbers, in that order of
     kinds. The tagger adds spans that overlap none of those. A null or empty text has no spans.
     """
-    return with_fields(documents, text_function(tagger.find_spans, RESULT))
+    # Each sweep of a chunk takes as many steps as its longest text has words, so long texts should share their steps.
+    return with_fields(documents, text_function(tagger.find_spans, RESULT, by_length=True))
 
 
 def fit_tagger(documents: DataFrame, max_sample_bytes: int = 1_000_000) -> SkipChainTagger:
@@ -174,8 +175,9 @@ class SkipChainTagger:
         After the first sweep, only texts in which a new message would move some belief are swept again.
         """
         words, earlier, later = tokens.words, tokens.earlier, tokens.later
-        local = self._emissions(tokens)
-        beliefs = Chains(words.counts).forward_backward(local.copy(), self.transitions)
+        beliefs = Chains(words.counts).forward_backward(self._emissions(tokens), self.transitions)
+        # Messages change the emissions only at the ends of edges, so only those are kept to start again from.
+        at_earlier, at_later = beliefs.emissions[earlier], beliefs.emissions[later]
         to_earlier, to_later = np.ones((2, len(earlier), len(self.labels)), np.float32)
         edges, support = np.arange(len(earlier)), tokens.support(beliefs)
         for _ in range(_MAX_SWEEPS):
@@ -192,12 +194,11 @@ class SkipChainTagger:
                 break
             active, items = np.isin(texts, restless), ranges(words.offsets[restless], words.counts[restless])
             edges = edges[active]
-            beliefs.emissions[items] = local[items]
+            beliefs.emissions[earlier[edges]], beliefs.emissions[later[edges]] = at_earlier[edges], at_later[edges]
             for (end, sent), message in zip(sides, messages, strict=True):
                 sent[edges] = message[active]
                 beliefs.emissions[end[active]] *= message[active]
-            swept = Chains(words.counts[restless]).forward_backward(beliefs.emissions[items], self.transitions)
-            beliefs.forward[items], beliefs.backward[items] = swept.forward, swept.backward
+            Chains(words.counts[restless]).sweep_again(beliefs, items)
         return beliefs, support, to_earlier, to_later
 
     def tag(self, words: Words) -> np.ndarray:

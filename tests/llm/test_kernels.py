@@ -51,6 +51,16 @@ def test_forward_backward_matches_a_sum_over_all_labellings():
     assert np.allclose(found, np.concatenate(expected))
 
 
+def test_sweeping_some_chains_again_equals_a_fresh_start():
+    random, lengths, items = np.random.default_rng(2), np.array([3, 0, 5, 1, 6]), np.r_[0:3, 9:15]
+    transitions = random.normal(size=(3, 3))
+    beliefs = Chains(lengths).forward_backward(potentials(random.normal(size=(15, 3))), transitions)
+    beliefs.emissions[items] = potentials(random.normal(size=(len(items), 3)))
+    expected = Chains(lengths).forward_backward(beliefs.emissions.copy(), transitions)
+    Chains(lengths[[0, 4]]).sweep_again(beliefs, items)
+    assert np.allclose(beliefs.marginals(), expected.marginals()) and (beliefs.emissions == expected.emissions).all()
+
+
 def test_a_training_sample_keeps_its_bound_and_its_rare_strata(spark):
     random = Random(0)
     rows = [("common", prose(random, 20)) for _ in range(2000)] + [("rare", prose(random, 20)) for _ in range(5)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from rowtide.llm.identifiers import find_identifiers
 from rowtide.llm.personal_data import find_personal_data, fit_tagger
 from tests.llm import plain
 from tests.llm.corpora import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.support.frames import bag
 
 FRAGMENTS = [*"aé_@.- +(0", "25", "256", "1.2.", "b.c", "4111 1111 1111 1111", "5550100"]
 
@@ -72,6 +74,28 @@ def test_odd_and_clean_rows_have_no_spans(spark, tagger):
     assert_other_columns_kept(result)
 
 
+def test_long_texts_share_their_sweeps(spark, monkeypatch):
+    def note_longest(texts):
+        longest = max(map(len, texts.to_pylist()))
+        return {"pii_spans": [[("longest", 0, longest, False)], *[[]] * (len(texts) - 1)]}
+
+    monkeypatch.setattr("rowtide.llm.documents.CHUNK_BYTES", 4000)
+    rows = [(number, "a " * (50 if number % 30 else 500)) for number in range(240)]
+    noted = find_personal_data(documents(spark, rows).coalesce(1), SimpleNamespace(find_spans=note_longest))
+    longest = [span.end for row in noted.collect() for span in row.pii_spans]
+    assert len(longest) == 8 and longest.count(1000) <= 3
+
+
+def test_spans_stay_with_their_rows_in_any_order_of_lengths(spark, tagger, monkeypatch):
+    monkeypatch.setattr("rowtide.llm.documents.CHUNK_BYTES", 1000)
+    random = Random(3)
+    texts = [f"Dr. Okafor {prose(random, words)} Okafor at 10.0.0.1" for words in (400, 3, 90, 3, 250, 20)]
+    rows = [(number % 4, text) for number, text in enumerate([*texts[:3], None, "", *texts[2:], " "])]
+    expected = [(key, text, tagger.find_spans(pa.array([text or ""]))["pii_spans"][0]) for key, text in rows]
+    found = find_personal_data(documents(spark, rows).coalesce(1), tagger)
+    assert bag(found.select("doc_id", "text", "pii_spans")) == bag(expected)
+
+
 def test_a_tagger_fitted_on_nothing_still_finds_the_checked_kinds(spark):
     tagger = fit_tagger(documents(spark, []))
     assert found_in(tagger, "Dr. Okafor at 10.0.0.1") == [("ip", "10.0.0.1")]
